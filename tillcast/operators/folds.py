@@ -101,7 +101,7 @@ def time_folds(rows: DataFrame, count: int = FOLD_COUNT, order: str = HOUR) -> T
     ranked = hours.where(F.col("month").isin([month for month, _, _ in cuts])).select(
         "month",
         F.row_number().over(in_month).alias("rank"),
-        F.col(order).alias("start"),
+        F.col(order).cast("timestamp_ntz").alias("start"),
         (F.sum("rows").over(in_month) - F.col("rows")).alias("earlier"),
     )
     candidates = ranked.where(F.col("rank").isin([rank for _, rank, _ in cuts])).collect()

@@ -58,7 +58,7 @@ def preview(rows: DataFrame, order: str, count: int = 20) -> DataFrame:
 
 def time_slices(rows: DataFrame, order: str, count: int) -> dict[str, Column]:
     """Conditions that cut the rows into equal spans of time, earliest first, named by their bounds."""
-    first, last = rows.agg(F.min(order), F.max(order)).first()
+    first, last = rows.agg(*(end(order).cast("timestamp_ntz") for end in (F.min, F.max))).first()
     if first is None:
         return {}
     span = last - first + timedelta(microseconds=1)

@@ -41,8 +41,8 @@ def profile(rows: DataFrame) -> DataFrame:
         else:
             quartiles = f"percentile_approx({value}, array(0.25D, 0.5D, 0.75D), {SKETCH_ACCURACY})"
             found = {
-                "mean": f"avg(double({value}))",
-                "stddev": f"stddev_samp({value})",
+                "mean": _moment("avg", value, column),
+                "stddev": _moment("stddev_samp", value, column),
                 "min_number": f"min({value})",
                 "max_number": f"max({value})",
                 **{name: f"{quartiles}[{index}]" for index, name in enumerate(("p25", "p50", "p75"))},
@@ -92,6 +92,14 @@ def _per_column(
     return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
 
+def _moment(function: str, value: str, column: StructField) -> str:
+    """A mean or deviation. Doubles whose squares would overflow are measured in a larger unit."""
+    plain = f"{function}(double({value}))"
+    if not isinstance(column.dataType, DoubleType):
+        return plain
+    return f"if(max(abs({value})) < 1E140, {plain}, {function}({value} / 1E170) * 1E170)"
+
+
 def _present(column: StructField) -> str:
     """The column with NaN as null. Adding zero turns -0.0 into 0.0."""
     return f"nanvl({_quoted(column)}, NULL) + 0" if _is_floating(column) else _quoted(column)
