@@ -75,6 +75,7 @@ BODIES = [
 
 HEADER = "order_date,order_time,quantity,total_price,pizza_size,pizza_category,pizza_ingredients"
 RECORD = '1/2/2024,12:00:00,2,25.50,M,Classic,"Tomato, Cheese"'
+NUMBER_TEXTS = ["two", " 1", "1.", ".5", "+1", "1e3", "nan", "-0", "007"]
 RECORDS = [
     *(RECORD, RECORD, "", " ", ",,,,,,", '"","","","","","",""', HEADER, "too,short", RECORD + ",extra", RECORD + ","),
     '"1/2/2024",lunch,"-3","NaN", M ,"a ""quoted"" word",""""',
@@ -85,7 +86,7 @@ RECORDS = [
     '1/2/2024,12:00:00,1,9,M,Classic,x,"broken extra',
     "1/2/2024,12:00:00,1,9,M,Classic,inner\rreturn",
     '1/2/2024,12:00:00,1,9,M,Classic,"' + 'a ""b"", ' * 20000 + '"',
-    *(f"1/2/2024,12:00:00,{number},9,M,Classic,Ham" for number in ("two", " 1", "1.", ".5", "+1", "1e3", "nan", "-0", "007")),
+    *(f"1/2/2024,12:00:00,{number},9,M,Classic,Ham" for number in NUMBER_TEXTS),
     "1/2/2024,12:00:00,1,$9,M,Classic,番茄",
 ]
 CSV_TEXTS = [
@@ -113,7 +114,8 @@ def order_lines() -> list[dict]:
     days += [datetime(2025, 1, 1), datetime(2025, 2, 3)]
     rows = []
     for line_id in range(2500):
-        sold = draw.choice(days) + timedelta(hours=draw.choice((0, 1, 2, 11, 12, 13, 18, 23)), seconds=draw.randrange(3600))
+        hour = draw.choice((0, 1, 2, 11, 12, 13, 18, 23))
+        sold = draw.choice(days) + timedelta(hours=hour, seconds=draw.randrange(3600))
         spelling = draw.choice((f"{sold.day}/{sold.month}/{sold.year}", f"{sold:%d-%m-%Y}", f"{sold:%m/%d/%Y}"))
         rows.append(
             line(
@@ -147,8 +149,9 @@ def order_lines() -> list[dict]:
 
 
 def order_files() -> list[dict]:
+    usual = {"file_name": "day.csv", "received_at": datetime(2024, 2, 2)}
     return [
-        {"file_id": number, "store_id": number % 3, "file_name": "day.csv", "csv_text": text, "received_at": datetime(2024, 2, 2)}
+        {"file_id": number, "store_id": number % 3, "csv_text": text, **usual}
         for number, text in enumerate([*CSV_TEXTS, CSV_TEXTS[2]])
     ]
 
@@ -178,7 +181,8 @@ def hourly_history() -> list[dict]:
 
 
 def score_requests() -> list[dict]:
+    moments = [datetime(2024, 3, 10) + timedelta(minutes=37 * step) for step in range(9)]
     return [
-        {"request_id": number // 2, "request_body": body, "received_at": datetime(2024, 3, 10) + timedelta(minutes=37 * (number % 9))}
+        {"request_id": number // 2, "request_body": body, "received_at": moments[number % 9]}
         for number, body in enumerate(BODIES * 2)
     ]

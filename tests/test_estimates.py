@@ -23,7 +23,10 @@ def source(request) -> str:
 def columns(source) -> dict[str, list]:
     """Each column's sorted values, without nulls and NaN."""
     table = duck(source).sql("FROM order_lines").to_arrow_table().to_pydict()
-    return {name: sorted(value for value in values if value is not None and value == value) for name, values in table.items()}
+    return {
+        name: sorted(value for value in values if value is not None and value == value)
+        for name, values in table.items()
+    }
 
 
 def assert_near_rank(value, values: list, share: float) -> None:
@@ -34,7 +37,8 @@ def assert_near_rank(value, values: list, share: float) -> None:
 
 def test_profile(spark, source, columns):
     found = {row.column_name: row for row in order_line_profile_report(spark, source).collect()}
-    assert {name: row.data_type for name, row in found.items()} | {"received_at": "timestamp_ntz"} == ORDER_LINES.columns
+    types = {name: row.data_type for name, row in found.items()}
+    assert types | {"received_at": "timestamp_ntz"} == ORDER_LINES.columns
     for name, row in found.items():
         values = [value for value in columns[name] if isinstance(value, str) or math.isfinite(value)]
         assert row.value_count == len(values)
@@ -62,7 +66,8 @@ def test_cardinality(spark, source, columns):
 
 def test_price_fences(spark, source):
     prices = defaultdict(list)
-    query = "SELECT pizza_category, pizza_size, TRY_CAST(total_price::VARCHAR AS DECIMAL(10, 2)) FROM order_lines ORDER BY 3"
+    revenue = "TRY_CAST(total_price::VARCHAR AS DECIMAL(10, 2))"
+    query = f"SELECT pizza_category, pizza_size, {revenue} FROM order_lines ORDER BY 3"
     for category, size, price in duck(source).sql(query).fetchall():
         if price is not None:
             prices[category, size].append(price)

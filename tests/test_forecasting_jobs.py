@@ -21,6 +21,7 @@ FITTED = """
     final_model_training saved_model_round_trip last_fold_residuals outlier_filtered_backtest
     store_boosted_models boosting_round_curve next_week_forecast size_and_category_forecast
     request_scoring_batch request_scoring_stream forecast_error_stream lines_to_forecast_run
+    forecast_range_coverage next_week_ingredient_plan
 """.split()
 
 
@@ -70,7 +71,7 @@ def test_grid_covers_every_model_feature_set_and_fold(result, rows):
 def test_backtests_keep_each_test_row_once(result, rows, name, model, feature_set):
     found = result(name).sort_values([STORE, HOUR])
     tested = rows[rows.fold > 0]
-    assert found[[STORE, HOUR, "fold", "actual"]].values.tolist() == tested[[STORE, HOUR, "fold", "target"]].values.tolist()
+    assert found.drop(columns="predicted").values.tolist() == tested[[STORE, HOUR, "fold", "target"]].values.tolist()
     errors = found.actual - found.predicted
     assert rmse(errors) < 0.95 * training_mean_rmse(rows)
     grid = result("model_comparison_grid").set_index(["model", "feature_set", "fold"]).sort_index()
@@ -146,6 +147,25 @@ def test_next_week_covers_each_stores_trading_hours(result, rows):
     assert 1 / 1.3 < large.predicted_quantity.sum() / large.target.sum() < 1.3
 
 
+def test_ingredient_plan_follows_the_forecast(result, sample):
+    week = result("next_week_forecast")
+    days = week.groupby([STORE, week.forecast_hour.dt.date.rename("forecast_date")]).predicted_quantity.sum()
+    mix = sql_result(JOBS["ingredient_need_by_weekday"], sample).to_pandas()
+    keys = [STORE, "forecast_date", "ingredient"]
+    expected = days.reset_index().merge(mix.drop_duplicates([STORE, "ingredient"])).sort_values(keys)
+    plan = result("next_week_ingredient_plan").sort_values(keys)
+    assert plan[keys].values.tolist() == expected[keys].values.tolist()
+    np.testing.assert_allclose(plan.expected_portions, expected.predicted_quantity * expected.portions_per_unit)
+
+
+def test_forecast_ranges_hold_on_the_last_fold(result, rows):
+    ranges = result("forecast_range_coverage").set_index("hour")
+    assert ranges.test_rows.sum() == rows[rows.fold == 5].hour.isin(rows[rows.fold.between(1, 4)].hour).sum()
+    assert np.average(ranges.coverage, weights=ranges.test_rows) == pytest.approx(0.8, abs=0.05)
+    width = ranges.above - ranges.below
+    assert width[12] > width[15] > 0
+
+
 def test_size_and_category_forecasts_beat_their_means(result, rows, sample):
     found = result("size_and_category_forecast")
     assert found.groupby("measure").size().to_dict() == dict.fromkeys(BREAKDOWNS, (rows.fold == 5).sum())
@@ -201,11 +221,11 @@ def test_whole_run_beats_the_mean_on_held_out_hours(result, sample):
 def awkward_results(request, spark, odd, tmp_path_factory):
     source = odd
     if request.param == "six hours":
-        hours = hours_from(datetime(2024, 1, 15, 12), 6)
+        hours = hours_from(datetime(2024, 1, 15, 12), 6, step=24)
         source = write_tables(
             tmp_path_factory.mktemp("six"),
             hourly_history=[store_hour(1, hour, 3, veggie=None) for hour in hours],
-            order_lines=[line(order_time=f"{hour:%H:%M:%S}") for hour in hours],
+            order_lines=[line(order_date=f"{hour:%d/%m/%Y}") for hour in hours],
             score_requests=odd_rows.score_requests(),
         )
     return in_parallel({name: partial(lambda job: job(spark, source).toArrow(), JOBS[name]) for name in FITTED})

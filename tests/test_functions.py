@@ -92,8 +92,9 @@ def test_only_well_formed_text_is_a_date_or_a_time(session):
 def test_a_time_skipped_by_daylight_saving_stays_put(session):
     sold = frame(session, [("10/3/2024", "02:30:15")], day="string", time="string")
     moment = dates.parse_timestamp("day", "time")
-    found = sold.select(moment, dates.hour_start(moment), dates.parse_hour_start("day", "time"), dates.weekday_name(moment))
-    assert found.first() == (datetime(2024, 3, 10, 2, 30, 15), datetime(2024, 3, 10, 2), datetime(2024, 3, 10, 2), "Sunday")
+    hour_starts = [dates.hour_start(moment), dates.parse_hour_start("day", "time")]
+    found = sold.select(moment, dates.weekday_name(moment), *hour_starts).first()
+    assert found == (datetime(2024, 3, 10, 2, 30, 15), "Sunday", *[datetime(2024, 3, 10, 2)] * 2)
 
 
 def test_a_separator_is_no_pattern(spark):

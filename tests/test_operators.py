@@ -55,7 +55,7 @@ def test_positions_run_on_across_months(spark, by):
 
 
 def test_lags_count_rows_and_restart(spark):
-    hours = [datetime(2023, 1, 2), datetime(2023, 1, 30), datetime(2023, 2, 1), datetime(2024, 1, 1), datetime(2024, 1, 2)]
+    hours = [datetime(*day) for day in ((2023, 1, 2), (2023, 1, 30), (2023, 2, 1), (2024, 1, 1), (2024, 1, 2))]
     rows = frame(spark, zip(hours, [1, 2, 3, None, 5]), **{HOUR: "timestamp_ntz", "y": "bigint"})
 
     def first_lags(restart: str) -> list[int]:
@@ -77,7 +77,8 @@ def test_continuous_lags_cross_stretches(spark, stretch_rows):
 def test_fences_include_their_bounds(spark, by, last, flagged):
     rows = series(spark, [*range(1, 10), last, None, float("nan")])
     assert tuples(outliers.iqr_fences(rows, "y", by), *outliers.FENCES) == [(3.25, 7.75, -3.5, 14.5)]
-    assert tuples(outliers.flag_outliers(rows.dropna(), "y", by, spread_by=HOUR).where("is_outlier"), "y") == flagged
+    assert tuples(outliers.flag_outliers(rows.dropna(), "y", by).where("is_outlier"), "y") == flagged
+    assert outliers.drop_outliers(rows, "y", by).count() == 10 - len(flagged)
     report = outliers.fence_report(rows, "y", by).first()
     assert (report.kept_rows, report.removed_rows) == (10 - len(flagged), len(flagged))
 

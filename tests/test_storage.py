@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests import odd_rows
 from tests.builders import frame, hours_from, line, meal_peak_history, store_hour, tuples, write_tables
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_table, sql_result
 from tests.stops import stopped_before_commit
 from tillcast.models.calendar_trees import CalendarTrees
 from tillcast.operators.features import model_rows
@@ -101,6 +101,15 @@ def test_upserts_resume_after_a_stop_and_ignore_a_replay(spark, odd, tmp_path, j
         assert_matches_sql(job(spark, odd, str(tmp_path)), job, odd)
 
 
+@pytest.mark.parametrize("job", [latest_line_upsert, late_line_feature_upsert])
+def test_upserts_take_only_what_has_arrived_since(spark, odd, tmp_path, job):
+    lines, cut = odd_rows.order_lines(), datetime(2024, 3, 10, 12, 30)
+    for arrived_by_then in (True, False):
+        part = [row for row in lines if (row["received_at"] <= cut) == arrived_by_then]
+        table = job(spark, write_tables(tmp_path / "input", order_lines=part), str(tmp_path)).drop("action")
+    assert_same_table(table.toArrow(), sql_result(job, odd).select(table.columns))
+
+
 def test_older_deliveries_never_overwrite_newer_ones(spark, odd, tmp_path):
     newest_first = sorted(odd_rows.order_lines(), key=lambda row: row["received_at"], reverse=True)
     for name, rows in (("newer", newest_first[:1500:2]), ("older", newest_first[1:1500:2] + newest_first[1500:])):
@@ -151,10 +160,10 @@ def test_kept_training_rows_are_delivered(spark, odd, tmp_path):
 
 def test_training_again_replaces_the_model_that_scoring_uses(spark, odd, tmp_path):
     models, predictions = str(tmp_path / "new" / "models"), []
-    for remove_outliers in (False, True):
-        final_model_training(spark, odd, str(tmp_path / "new"), remove_outliers=remove_outliers)
+    for options in ({}, {"remove_outliers": True}, {"remove_outliers": True, "refit": True}):
+        final_model_training(spark, odd, str(tmp_path / "new"), **options)
         predictions.append(tuples(request_scoring_batch(spark, odd, str(tmp_path), models), "predicted_sales"))
-    assert predictions[0] != predictions[1]
+    assert predictions[0] != predictions[1] != predictions[2]
     assert [path.name for path in Path(models).iterdir()] == ["boosted_trees_model"]
     rejected = spark.read.json(str(tmp_path / "responses" / "status=rejected"))
     assert rejected.where("error IS NOT NULL").count() + len(predictions[1]) == len(odd_rows.score_requests())
@@ -185,7 +194,8 @@ def test_each_stage_runs_alone_from_the_files_before_it(spark, odd, tmp_path):
 
 def test_a_stores_model_is_its_own_and_can_be_loaded(spark, tmp_path):
     own = meal_peak_history(days=30)
-    others = [store_hour(store, hour, 500) for store, length in ((2, 90), (3, 5)) for hour in hours_from(own[0][HOUR], length)]
+    lengths = {2: 90, 3: 5}
+    others = [store_hour(store, hour, 500) for store in lengths for hour in hours_from(own[0][HOUR], lengths[store])]
     store_boosted_models(spark, write_tables(tmp_path / "chain", hourly_history=own + others), str(tmp_path))
 
     alone = labelled_history(spark, write_tables(tmp_path / "alone", hourly_history=own[:300]))

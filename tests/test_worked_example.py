@@ -110,7 +110,8 @@ def test_ingredient_threshold_is_strict(spark, sales):
 
 def test_monthly_sizes_come_in_month_and_size_order(spark, sales, tmp_path):
     over_time.monthly_size_report(spark, sales, str(tmp_path))
-    rows = ["{month_name} {pizza_size} {quantity}".format(**row) for row in written(tmp_path / "units_by_month_and_size")]
+    report = written(tmp_path / "units_by_month_and_size")
+    rows = ["{month_name} {pizza_size} {quantity}".format(**row) for row in report]
     assert rows == ["Jan L 5", "Jan S 4", "Jan XS 1", "Apr L 1", "Apr M 2", "Apr S 1", "Apr XL 3"]
 
 

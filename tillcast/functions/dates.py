@@ -36,6 +36,7 @@ DIALECTS = {
     "day_first": (DateLayout(day_first=True, dashes=True),),
     "month_first": (DateLayout(day_first=False, dashes=False),),
     "mixed": (DateLayout(day_first=True, dashes=True), DateLayout(day_first=False, dashes=True)),
+    "month_first_dashed": (DateLayout(day_first=False, dashes=True),),
 }
 
 
@@ -104,7 +105,7 @@ def _on_date(date: Column | str, dialect: str, hour: Column, minute: Column, sec
     slashed = F.replace(date, F.lit("-"), F.lit("/"))
     leading = F.substring_index(slashed, "/", 1).try_cast("int")
     middle = F.substring_index(F.substring_index(slashed, "/", 2), "/", -1).try_cast("int")
-    year = F.substring_index(slashed, "/", -1).try_cast("int")
+    year = F.substring(date, -4, 4).try_cast("int")
     readings = []
     for layout in DIALECTS[dialect]:
         day, month = (leading, middle) if layout.day_first else (middle, leading)

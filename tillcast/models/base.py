@@ -1,10 +1,12 @@
 """What the estimators and their fitted models have in common."""
 
 from abc import abstractmethod
-from collections.abc import Hashable, Iterable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from datetime import datetime
+from typing import Self
 
 import numpy as np
+import pandas as pd
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCols
@@ -31,7 +33,7 @@ class FittedModel(Model, HasInputCols, DefaultParamsReadable, DefaultParamsWrita
     def fitted(self, name: str) -> np.ndarray:
         return np.asarray(self.getOrDefault(self.numbers)[name])
 
-    def holding_out(self, first_hour: datetime) -> "FittedModel":
+    def holding_out(self, first_hour: datetime) -> Self:
         """Record where the training rows end, so that monitoring judges the model on unseen hours only."""
         return self._set(heldOutFrom=str(first_hour))
 
@@ -41,15 +43,17 @@ class FittedModel(Model, HasInputCols, DefaultParamsReadable, DefaultParamsWrita
             return F.lit(True)
         return F.col(HOUR) >= wall_clock(self.getOrDefault(self.heldOutFrom))
 
+    def prediction(self) -> Column:
+        return self.choose({0: self}, "0")
+
+    @classmethod
     @abstractmethod
-    def prediction(self) -> Column: ...
+    def choose(cls, models: Mapping[int, Self], key: str) -> Column:
+        """For each row, the prediction of the model that the SQL expression `key` names."""
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(PREDICTION, self.prediction())
 
-    def _inputs(self) -> Column:
-        return F.expr(f"struct({', '.join(as_doubles(self.getInputCols()))})")
-
 
 class FormulaModel(FittedModel):
     """A model that is one SQL expression, so scoring stays inside whole-stage code generation."""
@@ -57,8 +61,32 @@ class FormulaModel(FittedModel):
     @abstractmethod
     def formula(self) -> str: ...
 
-    def prediction(self) -> Column:
-        return F.expr(self.formula())
+    @classmethod
+    def choose(cls, models: Mapping[int, Self], key: str) -> Column:
+        cases = " ".join(f"WHEN {number} THEN {model.formula()}" for number, model in models.items())
+        return F.expr(f"CASE {key} {cases} END")
+
+
+class ArrayModel(FittedModel):
+    """A model that is too large for an expression, and is evaluated on Arrow batches instead."""
+
+    @abstractmethod
+    def predictor(self) -> Callable[[np.ndarray], np.ndarray]:
+        """A function from rows of feature values to their predictions."""
+
+    @classmethod
+    def choose(cls, models: Mapping[int, Self], key: str) -> Column:
+        (features,) = {tuple(model.getInputCols()) for model in models.values()}
+        predictors = {number: model.predictor() for number, model in models.items()}
+
+        @F.pandas_udf("double")
+        def predict(keys: pd.Series, inputs: pd.DataFrame) -> pd.Series:
+            predictions = pd.Series(np.nan, index=inputs.index)
+            for number, rows in inputs.groupby(keys):
+                predictions[rows.index] = predictors[number](rows.to_numpy())
+            return predictions
+
+        return predict(F.expr(key), F.expr(f"struct({', '.join(as_doubles(features))})"))
 
 
 class SharedPassEstimator(Estimator):

@@ -28,6 +28,12 @@ CELL_COUNT = prod(CELL_SHAPE)
 BAG = "sample_bag"
 BAGS = 10
 CELL_SUM_COLUMNS = {CELL: "int", BAG: "int", "rows": "bigint", "total": "double", "squares": "double"}
+_FIT_COLUMNS = {
+    "forecasts": "array<double>",
+    "cell_rows": "array<bigint>",
+    "train_rows": "bigint",
+    "train_mean": "double",
+}
 
 
 def cell_formula(**fixed: int) -> str:
@@ -105,11 +111,10 @@ class CalendarTrees(SharedPassEstimator):
             return pd.DataFrame([(*key, forecasts, cell_rows, count, bags["total"].sum() / count)])
 
         types = dict(sums.dtypes)
-        fitted = {"forecasts": "array<double>", "cell_rows": "array<bigint>", "train_rows": "bigint", "train_mean": "double"}
         # A fit is much work for few bytes, so adaptive execution must not pack the groups into one task.
         tasks = 2 * sums.sparkSession.sparkContext.defaultParallelism
         groups = sums.repartition(tasks, *by).groupBy(*by)
-        return groups.applyInPandas(fit, ddl({key: types[key] for key in by} | fitted))
+        return groups.applyInPandas(fit, ddl({key: types[key] for key in by} | _FIT_COLUMNS))
 
     def error_curve(self, rows: DataFrame, trains: Column) -> DataFrame:
         """Training and test RMSE after each tree. Rows for which `trains` is false are the test rows."""

@@ -26,7 +26,8 @@ def predict_by_store(rows: DataFrame, models: DataFrame) -> DataFrame:
 def forecast_trading_hours(models: DataFrame, after: datetime, hours: int = HOURS_PER_WEEK) -> DataFrame:
     """Each store's forecast for those coming hours whose weekday and hour of day it has traded in."""
     coming = models.withColumn("_ahead", F.explode(F.sequence(F.lit(1), F.lit(hours))))
-    timed = with_calendar(coming.withColumn("forecast_hour", plus_hours(wall_clock(after), F.col("_ahead"))), "forecast_hour")
+    hour = plus_hours(wall_clock(after), F.col("_ahead"))
+    timed = with_calendar(coming.withColumn("forecast_hour", hour), "forecast_hour")
     rows_in_any_month = " + ".join(f"cell_rows[{cell_formula(month=month)}]" for month in CALENDAR_RANGES["month"])
     return timed.where(F.expr(rows_in_any_month) > 0).select(
         STORE, "forecast_hour", F.expr(f"forecasts[{cell_formula()}]").alias("predicted_quantity")

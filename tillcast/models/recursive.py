@@ -20,8 +20,9 @@ def forecast_recursively(
     """
     reach = max(offsets)
     latest = top_per_group(series.select(STORE, HOUR, TARGET), [STORE], [F.desc(HOUR)], reach)
-    oldest_first = [F.zeroifnull(F.max(F.when(F.col("position") == back, F.col(TARGET)))) for back in range(reach, 0, -1)]
-    recent = latest.groupBy(STORE).agg(F.max(HOUR).alias("last"), F.array(*oldest_first).cast("array<double>").alias("known"))
+    by_age = [F.zeroifnull(F.max(F.when(F.col("position") == age + 1, F.col(TARGET)))) for age in range(reach)]
+    known = F.array(*reversed(by_age)).cast("array<double>")
+    recent = latest.groupBy(STORE).agg(F.max(HOUR).alias("last"), known.alias("known"))
     trading = series.groupBy(STORE).agg(F.expr(f"bit_or(shiftleft(1, hour({HOUR})))").alias("open_hours"))
 
     # Every day has a trading hour, so `steps` days are always enough.

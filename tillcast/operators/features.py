@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions import dates
 from tillcast.functions.amounts import money
-from tillcast.operators.lines import CENTS, UNITS, with_amounts, with_sale_hour
+from tillcast.operators.lines import CENTS, SALE_DATE, UNITS, dated_sums, has_valid_time, timed_sums, with_amounts
+from tillcast.operators.mix import total_by
 from tillcast.operators.ordering import INDEX, with_series_index
 from tillcast.schema import (
     BREAKDOWNS,
@@ -21,25 +22,27 @@ from tillcast.schema import (
     lag_name,
 )
 
+# Measure -> the column and value whose units it sums. Other lines add 0 to it.
+Breakdowns = Mapping[str, tuple[str, str]]
+
 # Where lags start again at 0. With `month_of_year`, each January continues the January before it.
 RESTARTS = {"month": dates.month_start, "month_of_year": F.month}
 
 
-def bucket_rollup(
-    lines: DataFrame, keys: Sequence[str], breakdowns: Mapping[str, tuple[str, str]] = BREAKDOWNS
+def hourly_rollup(
+    lines: DataFrame, by: Sequence[str] = (), dialect: str = "day_first", breakdowns: Breakdowns = BREAKDOWNS
 ) -> DataFrame:
-    """Total units and revenue per key, and the units of each `(column, value)` in `breakdowns`."""
-    parts = [
-        F.sum(F.when(F.col(column) == value, F.col(UNITS)).otherwise(0)).alias(name)
-        for name, (column, value) in breakdowns.items()
-    ]
-    totals = [F.sum(UNITS).alias(TARGET), money(F.sum(CENTS)).alias(SALES)]
-    return with_amounts(lines).groupBy(*keys).agg(*parts, *totals)
+    """The measures of each clock hour that has a sale. Empty hours are not filled in."""
+    slots = timed_sums(with_amounts(lines), by, dialect, **_line_measures(breakdowns))
+    return _rollup(slots, [*by, HOUR], breakdowns)
 
 
-def hourly_rollup(lines: DataFrame, by: Sequence[str] = (), dialect: str = "day_first") -> DataFrame:
-    """The measures of each clock hour that has a sale. Empty hours are not filled in."""
-    return bucket_rollup(with_sale_hour(lines, dialect), [*by, HOUR])
+def daily_rollup(
+    lines: DataFrame, by: Sequence[str] = (), dialect: str = "day_first", breakdowns: Breakdowns = BREAKDOWNS
+) -> DataFrame:
+    """The same lines and measures as in `hourly_rollup`, by day."""
+    days = dated_sums(with_amounts(lines.where(has_valid_time())), by, dialect, **_line_measures(breakdowns))
+    return _rollup(days, [*by, SALE_DATE], breakdowns)
 
 
 def with_calendar(rows: DataFrame, timestamp: str = HOUR) -> DataFrame:
@@ -104,6 +107,18 @@ def model_rows(history: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.selectExpr(STORE, HOUR, TARGET, *features)
 
 
+def _line_measures(breakdowns: Breakdowns) -> dict[str, Column | str]:
+    parts = {
+        name: F.when(F.col(column) == value, F.col(UNITS)).otherwise(0) for name, (column, value) in breakdowns.items()
+    }
+    return {**parts, TARGET: UNITS, SALES: CENTS}
+
+
+def _rollup(sums: DataFrame, keys: Sequence[str], breakdowns: Breakdowns) -> DataFrame:
+    totals = total_by(sums, keys, **{name: name for name in (*breakdowns, TARGET, SALES)})
+    return totals.withColumn(SALES, money(SALES))
+
+
 def _lag_within(
     rows: DataFrame, measures: Sequence[str], offsets: Sequence[int], partition: Sequence[str], order: str
 ) -> DataFrame:

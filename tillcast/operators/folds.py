@@ -51,6 +51,10 @@ class TimeFolds:
     def last(self) -> Fold:
         return self.folds[-1]
 
+    @property
+    def row_count(self) -> int:
+        return self.last.train_rows + self.last.test_rows
+
     def trains(self, fold: Fold) -> Column:
         return F.col(self.order) < wall_clock(fold.test_start)
 

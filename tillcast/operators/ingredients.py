@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.lists import ITEM_SEPARATOR, list_items
+from tillcast.operators.joins import attach
 from tillcast.operators.lines import UNITS
 from tillcast.operators.mix import total_by
-from tillcast.schema import INGREDIENTS
+from tillcast.schema import INGREDIENTS, STORE
 
 
 def item_demand(
@@ -28,3 +29,22 @@ def item_demand(
     split = recipes.withColumn("ingredient", F.explode(list_items(items, separator)))
     demand = total_by(split, [*by, "ingredient"], quantity="_amount")
     return demand if above is None else demand.where(F.col("quantity") > above)
+
+
+def portions_needed(lines: DataFrame, demand: DataFrame, period: str) -> DataFrame:
+    """Turn `expected_units` per store and period into portions, by the ingredient mix of the store's lines.
+
+    A store's periods travel as one array, so there must be few of them, such as the days of a week.
+    """
+    plans = demand.groupBy(STORE).agg(F.collect_list(F.struct(period, "expected_units")).alias("periods"))
+    stores = total_by(lines, [STORE], store_units=UNITS).where(F.col("store_units") > 0).join(plans, STORE)
+    used = attach(item_demand(lines, [STORE], above=0), stores, [STORE], spread_by="ingredient")
+    portions = F.col("quantity") / F.col("store_units")
+    return used.select("*", F.inline("periods")).select(
+        STORE,
+        period,
+        "ingredient",
+        "expected_units",
+        portions.alias("portions_per_unit"),
+        (F.col("expected_units") * portions).alias("expected_portions"),
+    )

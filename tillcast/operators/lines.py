@@ -1,5 +1,7 @@
 """Typing raw order lines: when each was sold, how many units, and for how much."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,13 +38,39 @@ def with_sale_time(
     return _keep_readable(lines, SALE_TIME, dates.parse_timestamp(date, time, dialect))
 
 
-def sale_time_problem(dialect: str = "day_first", date: str = "order_date", time: str = "order_time") -> Column:
-    """The first reason why a line has no sale time; null if it has one."""
+def dated_sums(
+    lines: DataFrame, by: Sequence[str], dialect: str = "day_first", /, **measures: Column | str
+) -> DataFrame:
+    """Like `with_sale_date`, for callers that go on to sum: one row per key and spelling of a day.
+
+    Reading a date costs several times as much as grouping by its text, so the lines are summed first.
+    """
+    sums = [F.sum(measure).alias(name) for name, measure in measures.items()]
+    return with_sale_date(lines.groupBy(*by, "order_date").agg(*sums), dialect).drop("order_date")
+
+
+def timed_sums(
+    lines: DataFrame, by: Sequence[str], dialect: str = "day_first", /, **measures: Column | str
+) -> DataFrame:
+    """Like `with_sale_hour`, for callers that go on to sum. See `dated_sums`."""
+    timed = _keep_readable(lines, "_hour", dates.parse_hour("order_time"))
+    slots = dated_sums(timed, [*by, "_hour"], dialect, **measures)
+    start = dates.plus_hours(F.col(SALE_DATE).cast("timestamp_ntz"), F.col("_hour"))
+    return slots.withColumn(HOUR, start).drop("_hour")
+
+
+def has_valid_time(time: str = "order_time") -> Column:
+    """Whether the time of day can be read; null if there is none."""
+    return F.col(time).rlike(dates.TIME_PATTERN)
+
+
+def sale_time_problem(time_is_valid: Column, dialect: str = "day_first", date: str = "order_date") -> Column:
+    """The first reason why a line has no sale time, given its `has_valid_time`; null if it has one."""
     return (
         F.when(F.isnull(date), "missing_date")
         .when(dates.parse_date(date, dialect).isNull(), "bad_date")
-        .when(F.isnull(time), "missing_time")
-        .when(dates.parse_hour(time).isNull(), "bad_time")
+        .when(time_is_valid.isNull(), "missing_time")
+        .when(~time_is_valid, "bad_time")
     )
 
 

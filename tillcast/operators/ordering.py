@@ -1,9 +1,8 @@
 """Row positions, leading fractions and top rows, without sending a whole series to one task."""
 
 from collections.abc import Sequence
-from datetime import timedelta
+from datetime import datetime
 from fractions import Fraction
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,14 +55,13 @@ def preview(rows: DataFrame, order: str, count: int = 20) -> DataFrame:
     return rows.orderBy(order).limit(count).withColumn("position", F.row_number().over(Window.orderBy(order)))
 
 
-def time_slices(rows: DataFrame, order: str, count: int) -> dict[str, Column]:
-    """Conditions that cut the rows into equal spans of time, earliest first, named by their bounds."""
+def time_slices(rows: DataFrame, order: str, count: int) -> dict[datetime, Column]:
+    """Conditions that cut the rows into equal spans of time, earliest first, by each span's last moment."""
     first, last = rows.agg(*(end(order).cast("timestamp_ntz") for end in (F.min, F.max))).first()
     if first is None:
         return {}
-    span = last - first + timedelta(microseconds=1)
-    bounds = sorted({first + span * step // count for step in range(count + 1)})
-    return {
-        f"{start} to {end}": (F.col(order) >= wall_clock(start)) & (F.col(order) < wall_clock(end))
-        for start, end in pairwise(bounds)
-    }
+    slices, not_yet_covered = {}, F.lit(True)
+    for end in sorted({first + (last - first) * step // count for step in range(1, count + 1)}):
+        slices[end] = not_yet_covered & (F.col(order) <= wall_clock(end))
+        not_yet_covered = F.col(order) > wall_clock(end)
+    return slices

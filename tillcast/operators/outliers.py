@@ -3,35 +3,29 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.operators.folds import FOLD, TimeFolds
 from tillcast.operators.joins import attach
+from tillcast.operators.quantiles import FREQUENCY, discrete_quantiles, histogram, interpolated_quantiles
+from tillcast.schema import HOUR
 
 FENCE_FACTOR = 1.5
 FENCES = ("q1", "q3", "lower_fence", "upper_fence")
-
-# The sketch's quartiles are off by at most 1 / SKETCH_ACCURACY of the rows.
-SKETCH_ACCURACY = 10_000
+_QUARTILES = {"q1": 0.25, "q3": 0.75}
 
 
 def iqr_fences(rows: DataFrame, value: str, by: Sequence[str] = (), factor: float = FENCE_FACTOR) -> DataFrame:
-    """Each group's exact, linearly interpolated quartiles and its fences.
-
-    The quartiles are read off a histogram, so a group is never sorted, only its distinct values. For
-    hourly counts those are few however many rows there are. For other measures see `sketched_fences`.
-    """
-    return _fences_of(_histogram(rows, value, by), value, by, factor)
+    """Each group's exact, linearly interpolated quartiles and its fences."""
+    return _with_fences(interpolated_quantiles(rows, value, by, **_QUARTILES), F.lit(float(factor)))
 
 
-def sketched_fences(
-    rows: DataFrame, value: str, by: Sequence[str] = (), factor: float = FENCE_FACTOR
+def discrete_fences(
+    rows: DataFrame, value: str, by: Sequence[str], band: float, factor: float = FENCE_FACTOR
 ) -> DataFrame:
-    """Like `iqr_fences` in bounded memory: quartiles are values of the group close to the right rank."""
-    sketch = F.percentile_approx(value, [0.25, 0.75], SKETCH_ACCURACY)
-    quartiles = rows.groupBy(*by).agg(sketch[0].alias("q1"), sketch[1].alias("q3"))
-    return _with_fences(quartiles, F.lit(Decimal(str(factor))))
+    """Fences from `discrete_quantiles`. For whole numbers they are exact decimals."""
+    return _with_fences(discrete_quantiles(rows, value, by, band, **_QUARTILES), F.lit(Decimal(str(factor))))
 
 
 def is_outside(value: str) -> Column:
@@ -40,13 +34,20 @@ def is_outside(value: str) -> Column:
 
 
 def flag_outliers(
-    rows: DataFrame, value: str, by: Sequence[str], spread_by: str, factor: float = FENCE_FACTOR
+    rows: DataFrame, value: str, by: Sequence[str] = (), factor: float = FENCE_FACTOR, spread_by: str = HOUR
 ) -> DataFrame:
     """Add each row's group fences and `is_outlier`. `spread_by` is any column that varies in a group."""
     fenced = attach(rows, iqr_fences(rows, value, by, factor), by, spread_by)
     return fenced.withColumn("is_outlier", is_outside(value))
 
 
+def drop_outliers(
+    rows: DataFrame, value: str, by: Sequence[str] = (), factor: float = FENCE_FACTOR, spread_by: str = HOUR
+) -> DataFrame:
+    """The rows whose value lies within their group's fences, bounds included."""
+    return flag_outliers(rows, value, by, factor, spread_by).where(~F.col("is_outlier")).select(*rows.columns)
+
+
 def fence_report(
     rows: DataFrame,
     value: str,
@@ -54,21 +55,20 @@ def fence_report(
     factor: float = FENCE_FACTOR,
     fences: DataFrame | None = None,
 ) -> DataFrame:
-    """Each group's fences, exact unless given, and how its rows fall below, between and above them."""
-    histogram = _histogram(rows, value, by)
+    """Each group's fences, interpolated unless given, and how its rows fall below, between and above them."""
     if fences is None:
-        fences = _fences_of(histogram, value, by, factor)
+        fences = iqr_fences(rows, value, by, factor)
 
     def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("_rows")).otherwise(0))
+        return F.sum(F.when(condition, F.col(FREQUENCY)).otherwise(0))
 
     inside = ~is_outside(value)
-    kept_sum = F.sum(F.when(inside, F.col(value).cast("double") * F.col("_rows")))
+    kept_sum = F.sum(F.when(inside, F.col(value).cast("double") * F.col(FREQUENCY)))
     return (
-        attach(histogram, fences, by, spread_by=value)
+        attach(histogram(rows, value, by), fences, by, spread_by=value)
         .groupBy(*by, *FENCES)
         .agg(
-            F.sum("_rows").alias("row_count"),
+            F.sum(FREQUENCY).alias("row_count"),
             rows_where(F.col(value) < F.col("lower_fence")).alias("below_count"),
             rows_where(F.col(value) > F.col("upper_fence")).alias("above_count"),
             rows_where(inside).alias("kept_rows"),
@@ -85,28 +85,6 @@ def training_fence_report(
     return fence_report(folds.assign(rows).where(F.col("role") == "train"), value, [FOLD], factor)
 
 
-def _histogram(rows: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
-    return rows.dropna(subset=[value]).groupBy(*by, value).agg(F.count("*").alias("_rows"))
-
-
-def _fences_of(histogram: DataFrame, value: str, by: Sequence[str], factor: float) -> DataFrame:
-    group = Window.partitionBy(*by)
-    ranked = histogram.withColumns(
-        {"_through": F.sum("_rows").over(group.orderBy(value)), "_all": F.sum("_rows").over(group)}
-    )
-
-    def value_at(index: Column) -> Column:
-        return F.min(F.when(F.col("_through") > index, F.col(value))).cast("double")
-
-    def quantile(share: float) -> Column:
-        position = (F.col("_all") - 1) * share
-        lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
-        return lower + (upper - lower) * F.min(position % 1)
-
-    quartiles = ranked.groupBy(*by).agg(quantile(0.25).alias("q1"), quantile(0.75).alias("q3"))
-    return _with_fences(quartiles, F.lit(float(factor)))
-
-
 def _with_fences(quartiles: DataFrame, factor: Column) -> DataFrame:
     reach = (F.col("q3") - F.col("q1")) * factor
     return quartiles.withColumns({"lower_fence": F.col("q1") - reach, "upper_fence": F.col("q3") + reach})

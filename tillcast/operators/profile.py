@@ -1,112 +1,136 @@
-"""Column statistics for any table. Each operator is one pass with a fixed amount of state per column."""
+"""Column statistics for any table, with a fixed amount of state per column."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType, StructField
 
-from tillcast.operators.outliers import SKETCH_ACCURACY
-
 _PROFILE_COLUMNS = {
+    "column_name": "string",
+    "data_type": "string",
+    "value_count": "bigint",
     **dict.fromkeys(("mean", "stddev", "min_number", "p25", "p50", "p75", "max_number"), "double"),
     **dict.fromkeys(("min_text", "max_text"), "string"),
 }
+_QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+# This size keeps a quartile's rank within about 0.02% of the rows.
+_QUANTILE_SKETCH_SIZE = 16_384
 # 2 ** 15 registers give a standard error of about 0.6%.
 _DISTINCT_SKETCH_BITS = 15
+_MERGE_GROUPS = 100
 
 
 def column_types(rows: DataFrame) -> DataFrame:
     """The schema as a table, timestamp and nested columns included."""
-    entries = [
-        F.struct(F.lit(position).alias("position"), F.lit(name).alias("column_name"), F.lit(kind).alias("data_type"))
-        for position, (name, kind) in enumerate(rows.dtypes, start=1)
-    ]
-    return rows.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*entries)))
+    names, kinds = zip(*rows.dtypes)
+    pairs = F.map_from_arrays(F.lit(list(names)), F.lit(list(kinds)))
+    listed = rows.sparkSession.range(1, numPartitions=1).select(F.posexplode(pairs))
+    return listed.selectExpr("pos + 1 AS position", "key AS column_name", "value AS data_type")
 
 
 def profile(rows: DataFrame) -> DataFrame:
     """Count, mean, sample deviation, extremes and sketched quartiles of number and text columns.
 
-    Nulls, NaN and infinities are left out. Statistics that do not apply to a column are null.
+    Nulls, NaN and infinities are left out. Statistics that do not apply to a column are null. Numbers,
+    texts and sketches are aggregated apart, as the latter two would cost the former its generated code.
     """
-
-    def statistics(column: StructField) -> dict[str, str]:
-        value = _quoted(column)
-        if _is_floating(column):
-            value = f"if(abs({value}) < double('Infinity'), {value}, NULL)"
-        if isinstance(column.dataType, StringType):
-            found = {"min_text": f"min({value})", "max_text": f"max({value})"}
-        else:
-            quartiles = f"percentile_approx({value}, array(0.25D, 0.5D, 0.75D), {SKETCH_ACCURACY})"
-            found = {
-                "mean": _moment("avg", value, column),
-                "stddev": _moment("stddev_samp", value, column),
-                "min_number": f"min({value})",
-                "max_number": f"max({value})",
-                **{name: f"{quartiles}[{index}]" for index, name in enumerate(("p25", "p50", "p75"))},
-            }
-        return {
-            "data_type": f"'{column.dataType.simpleString()}'",
-            "value_count": f"count({value})",
-            **{name: f"CAST({found.get(name, 'NULL')} AS {kind})" for name, kind in _PROFILE_COLUMNS.items()},
-        }
-
-    columns = [column for column in rows.schema if isinstance(column.dataType, NumericType | StringType)]
-    return _per_column(rows, columns, statistics)
+    numbers = {
+        column.name: f"if(abs(double({_quoted(column)})) < double('Infinity'), double({_quoted(column)}), NULL)"
+        for column in rows.schema
+        if isinstance(column.dataType, NumericType)
+    }
+    texts = {column.name: _quoted(column) for column in rows.schema if isinstance(column.dataType, StringType)}
+    parts = []
+    if numbers:
+        moments = _per_column(rows, numbers, _number_statistics)
+        parts.append(moments.join(_quartiles(rows, numbers), "column_name", "left"))
+    if texts:
+        parts.append(_per_column(rows, texts, _text_statistics))
+    found = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
+    typed = found.join(column_types(rows), "column_name")
+    absent = {name: F.lit(None).cast(kind) for name, kind in _PROFILE_COLUMNS.items() if name not in typed.columns}
+    return typed.withColumns(absent).orderBy("position").select(*_PROFILE_COLUMNS)
 
 
 def missing_counts(rows: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
     """How often each column is null or NaN. Empty text is not missing."""
-    columns = [column for column in rows.schema if column.name not in exclude]
-    return _per_column(rows, columns, lambda column: {"missing": f"count(*) - count({_present(column)})"})
+    values = {column.name: _present(column) for column in rows.schema if column.name not in exclude}
+    return _per_column(rows, values, lambda value: {"missing": f"count(*) - count({value})"})
 
 
 def distinct_estimates(rows: DataFrame) -> DataFrame:
     """Each column's exact number of values, and a HyperLogLog estimate of how many of them differ."""
 
-    def statistics(column: StructField) -> dict[str, str]:
+    def sketched(column: StructField) -> Column:
         value = _present(column)
         # The sketch takes few types and skips empty text, so it is given the values' hashes.
         sketch = f"hll_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {_DISTINCT_SKETCH_BITS})"
-        return {
-            "value_count": f"count({value})",
-            "distinct_estimate": f"least(hll_sketch_estimate({sketch}), count({value}))",
-        }
+        return F.expr(f"struct(count({value}) AS n, {sketch} AS sketch)").alias(column.name)
+
+    def merged(part: str) -> dict[str, str]:
+        count = f"coalesce(sum({part}.n), 0)"
+        estimate = f"hll_sketch_estimate(hll_union_agg({part}.sketch))"
+        return {"value_count": count, "distinct_estimate": f"least({estimate}, {count})"}
+
+    partials = _with_merge_group(rows).groupBy("_group").agg(*map(sketched, rows.schema))
+    return _per_column(partials, {column.name: _quoted(column) for column in rows.schema}, merged)
+
+
+def _number_statistics(value: str) -> dict[str, str]:
+    def moment(function: str) -> str:
+        # Numbers whose squares would overflow are measured in a larger unit.
+        return f"if(max(abs({value})) < 1E140, {function}({value}), {function}({value} / 1E170) * 1E170)"
+
+    return {
+        "value_count": f"count({value})",
+        "mean": moment("avg"),
+        "stddev": moment("stddev_samp"),
+        "min_number": f"min({value})",
+        "max_number": f"max({value})",
+    }
 
-    return _per_column(rows, rows.schema.fields, statistics)
 
+def _text_statistics(value: str) -> dict[str, str]:
+    return {"value_count": f"count({value})", "min_text": f"min({value})", "max_text": f"max({value})"}
 
-def _per_column(
-    rows: DataFrame, columns: Sequence[StructField], statistics: Callable[[StructField], dict[str, str]]
-) -> DataFrame:
-    """Compute all columns' SQL aggregates together and return one row per column."""
+
+def _quartiles(rows: DataFrame, numbers: Mapping[str, str]) -> DataFrame:
+    pairs = F.array(*(F.struct(F.lit(name), F.expr(value)) for name, value in numbers.items()))
+    values = _with_merge_group(rows.select(F.inline(pairs)).toDF("column_name", "value").dropna())
+    sketches = (
+        values.groupBy("column_name", "_group")
+        .agg(F.kll_sketch_agg_double("value", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+        .groupBy("column_name")
+        .agg(F.kll_merge_agg_double("sketch", _QUANTILE_SKETCH_SIZE).alias("sketch"))
+    )
+    quartiles = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(share)) for name, share in _QUARTILES.items()}
+    return sketches.withColumns(quartiles).drop("sketch")
+
+
+def _with_merge_group(rows: DataFrame) -> DataFrame:
+    """Sketches are first merged by `_group`, or a single task would have to fetch those of all others."""
+    return rows.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS)
+
+
+def _per_column(rows: DataFrame, values: Mapping[str, str], statistics: Callable[[str], dict[str, str]]) -> DataFrame:
+    """One row per named SQL value, with the SQL aggregates that `statistics` makes of it."""
     entries = [
         F.struct(
-            F.lit(column.name).alias("column_name"),
-            *(F.expr(f"{aggregate} AS {name}") for name, aggregate in statistics(column).items()),
+            F.lit(column).alias("column_name"),
+            *(F.expr(f"{aggregate} AS {name}") for name, aggregate in statistics(value).items()),
         )
-        for column in columns
+        for column, value in values.items()
     ]
     return rows.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
 
 
-def _moment(function: str, value: str, column: StructField) -> str:
-    """A mean or deviation. Doubles whose squares would overflow are measured in a larger unit."""
-    plain = f"{function}(double({value}))"
-    if not isinstance(column.dataType, DoubleType):
-        return plain
-    return f"if(max(abs({value})) < 1E140, {plain}, {function}({value} / 1E170) * 1E170)"
-
-
 def _present(column: StructField) -> str:
     """The column with NaN as null. Adding zero turns -0.0 into 0.0."""
-    return f"nanvl({_quoted(column)}, NULL) + 0" if _is_floating(column) else _quoted(column)
-
-
-def _is_floating(column: StructField) -> bool:
-    return isinstance(column.dataType, DoubleType | FloatType)
+    is_floating = isinstance(column.dataType, DoubleType | FloatType)
+    return f"nanvl({_quoted(column)}, NULL) + 0" if is_floating else _quoted(column)
 
 
 def _quoted(column: StructField) -> str:

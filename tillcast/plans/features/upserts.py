@@ -1,18 +1,22 @@
 """Merging new order lines into stored hourly tables. A merge rewrites only the months that it touches."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators.features import bucket_rollup, hourly_rollup, with_lags
-from tillcast.operators.lines import with_sale_hour
+from tillcast.functions.amounts import money
+from tillcast.functions.dates import wall_clock
+from tillcast.operators.features import hourly_rollup, with_lags
+from tillcast.operators.lines import CENTS, SALE_DATE, UNITS, timed_sums
 from tillcast.operators.upserts import ACTION, STORE_HOUR, add_and_relag, replace_and_label
-from tillcast.schema import HOUR, HOURLY_HISTORY, ORDER_LINES, STORE, TOTALS, hourly_columns, lag_names
+from tillcast.plans.inputs import priced_lines
+from tillcast.schema import HOURLY_HISTORY, ORDER_LINES, SALES, STORE, TARGET, TOTALS, hourly_columns, lag_names
 from tillcast.sources.files import child
 from tillcast.sources.snapshots import Batch, monthly_table
 from tillcast.sources.tables import read_table
-from tillcast.sources.workspace import output_folder
+from tillcast.sources.workspace import materialize, output_folder
 
 
 def hourly_history_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -32,15 +36,28 @@ def hourly_history_upsert(spark: SparkSession, source: str, output: str | None =
 def late_line_feature_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Build `repaired_features` from lines that arrived on their day of sale, then fold in the late ones.
 
-    A late line changes its own hour and the lags of the rows after it. `action` says which rows were
-    `inserted`, `updated` or left `unchanged`. Each step is applied once, however often the job runs.
+    A late line changes its own hour and the lags of the rows after it. `action` says which rows the last
+    merge of their month `inserted`, `updated` or left `unchanged`. The table remembers the last arrival
+    it has seen, so a rerun folds in only what has come since.
     """
     columns = {**hourly_columns(*STORE_HOUR, *TOTALS, *lag_names(TOTALS)), ACTION: "string"}
     table = monthly_table(spark, child(output_folder(spark, output), "repaired_features"), columns)
-    lines = with_sale_hour(read_table(spark, source, ORDER_LINES))
-    is_late = F.col("received_at").cast("date") > F.col(HOUR).cast("date")
-    on_time, late = (bucket_rollup(lines.where(kept), STORE_HOUR, breakdowns={}) for kept in (~is_late, is_late))
-
-    table.replace(with_lags(on_time, TOTALS).withColumn(ACTION, F.lit("unchanged")), Batch("on-time lines"))
-    table.merge(late, add_and_relag, Batch(f"late lines of {source}"))
+    before, received = table.snapshot(), F.col("received_at")
+    lines = priced_lines(spark, source).where(received > wall_clock(before.mark("merged")))
+    (newest,) = lines.agg(F.max(received)).first()
+    if newest is None:
+        return table.read()
+
+    # Whatever arrives after the first build is late for it, even on its day of sale.
+    built = before.mark("built") if before.version else newest
+    arrival_day = F.when(received <= wall_clock(built), received.cast("date")).otherwise(date.max)
+    lines = lines.where(received <= wall_clock(newest)).withColumn("arrival_day", arrival_day)
+    slots = materialize(timed_sums(lines, [STORE, "arrival_day"], units=UNITS, cents=CENTS))
+    is_late = F.col("arrival_day") > F.col(SALE_DATE)
+    totals = [F.sum(UNITS).alias(TARGET), money(F.sum(CENTS)).alias(SALES)]
+    on_time, late = (slots.where(kept).groupBy(*STORE_HOUR).agg(*totals) for kept in (~is_late, is_late))
+
+    if not before.version:
+        table.replace(with_lags(on_time, TOTALS).withColumn(ACTION, F.lit("unchanged")), marks={"built": built})
+    table.merge(late, add_and_relag, marks={"merged": newest}, cache=False)
     return table.read()

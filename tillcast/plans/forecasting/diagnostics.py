@@ -9,7 +9,10 @@ from tillcast.models.elastic_net import ElasticNet
 from tillcast.models.sharded_trees import ShardedTrees
 from tillcast.operators.evaluation import PREDICTION, error_metrics, residual
 from tillcast.operators.features import model_rows
+from tillcast.operators.folds import FOLD
+from tillcast.operators.joins import attach
 from tillcast.operators.ordering import INDEX, with_series_index
+from tillcast.operators.quantiles import discrete_quantiles
 from tillcast.plans.forecasting.training import fit_final_model
 from tillcast.plans.inputs import labelled_history, rows_and_folds
 from tillcast.schema import FEATURE_SETS, HOUR, STORE, TARGET
@@ -35,6 +38,26 @@ def last_fold_residuals(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def forecast_range_coverage(spark: SparkSession, source: str, level: float = 0.8) -> DataFrame:
+    """Per hour of the day, how far below and above the forecast demand falls, and whether that holds up.
+
+    The range spans the central `level` of the calendar model's residuals in the earlier folds, in
+    hundredths of a unit. `coverage` is the share of the last fold's hours that stayed inside it.
+    """
+    rows, folds = rows_and_folds(spark, source)
+    predictions = backtest(rows, CalendarTrees(), folds).predictions
+    errors = predictions.select(FOLD, "hour", F.round(residual(), 2).alias("residual"))
+    is_last = F.col(FOLD) == folds.last.number
+    tail = round((1 - level) / 2, 9)
+    ranges = discrete_quantiles(errors.where(~is_last), "residual", ["hour"], 100, below=tail, above=1 - tail)
+    inside = F.col("residual").between(F.col("below"), F.col("above")).cast("int")
+    return (
+        attach(errors.where(is_last), ranges, ["hour"], spread_by="residual")
+        .groupBy("hour", "below", "above")
+        .agg(F.count("*").alias("test_rows"), F.avg(inside).alias("coverage"))
+    )
+
+
 def boosting_round_curve(spark: SparkSession, source: str) -> DataFrame:
     """The saved model's training and test error after each tree, to see how many trees it needs."""
     rows, folds = rows_and_folds(spark, source)

@@ -1,5 +1,6 @@
 """Forecasts for stores and kitchens."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,9 @@ from tillcast.models.per_store import forecast_trading_hours
 from tillcast.models.recursive import forecast_recursively
 from tillcast.operators.features import model_rows, with_calendar, with_continuous_lags
 from tillcast.operators.folds import time_folds
+from tillcast.operators.ingredients import portions_needed
 from tillcast.operators.upserts import replace_rows
-from tillcast.plans.inputs import labelled_history
+from tillcast.plans.inputs import labelled_history, priced_lines
 from tillcast.schema import BREAKDOWNS, CALENDAR, HOUR, STORE, TARGET, lag_names
 from tillcast.sources.files import child
 from tillcast.sources.snapshots import monthly_table
@@ -24,17 +26,23 @@ def next_week_forecast(spark: SparkSession, source: str, output: str | None = No
 
     The forecasts are merged into `forecasts`, where they replace those of the same store and hour.
     """
-    columns = {STORE: "bigint", "forecast_hour": "timestamp_ntz", "predicted_quantity": "double"}
-    table = monthly_table(spark, child(output_folder(spark, output), "forecasts"), columns, "forecast_hour")
-    rows = model_rows(labelled_history(spark, source), CALENDAR)
-    (latest,) = rows.agg(F.max(HOUR)).first()
-    if latest is None:
-        return table.read().limit(0)
-    forecasts = materialize(forecast_trading_hours(CalendarTrees().fit_by(rows, [STORE]), after=latest))
-    table.merge(forecasts, partial(replace_rows, keys=[STORE, "forecast_hour"]))
+    forecasts = materialize(_coming_week(spark, source))
+    location = child(output_folder(spark, output), "forecasts")
+    table = monthly_table(spark, location, dict(forecasts.dtypes), "forecast_hour")
+    table.merge(forecasts, partial(replace_rows, keys=[STORE, "forecast_hour"]), cache=False)
     return forecasts
 
 
+def next_week_ingredient_plan(spark: SparkSession, source: str) -> DataFrame:
+    """Portions to order per store and day of the coming week: forecast units times the store's ingredient mix.
+
+    Unlike `ingredient_need_by_weekday`, this follows the season. A day forecast below zero counts as zero.
+    """
+    days = _coming_week(spark, source).groupBy(STORE, F.col("forecast_hour").cast("date").alias("forecast_date"))
+    demand = days.agg(F.greatest(F.sum("predicted_quantity"), F.lit(0.0)).alias("expected_units"))
+    return portions_needed(priced_lines(spark, source), demand, "forecast_date")
+
+
 def recursive_lag_forecast(spark: SparkSession, source: str, steps: int = 24) -> DataFrame:
     """Each store's next trading hours from one elastic net on the calendar and the latest demand."""
     series = labelled_history(spark, source).select(STORE, HOUR, TARGET)
@@ -55,3 +63,10 @@ def size_and_category_forecast(spark: SparkSession, source: str) -> DataFrame:
     by_measure = [F.when(F.col("measure") == measure, model.prediction()) for measure, model in models.items()]
     predicted = F.coalesce(*by_measure, F.lit(0.0)).alias("predicted")
     return long.where(folds.tests(folds.last)).select(STORE, HOUR, "measure", "actual", predicted)
+
+
+def _coming_week(spark: SparkSession, source: str) -> DataFrame:
+    """The stores' forecasts for the 168 hours after the chain's last one."""
+    rows = model_rows(labelled_history(spark, source), CALENDAR)
+    (latest,) = rows.agg(F.max(HOUR)).first()
+    return forecast_trading_hours(CalendarTrees().fit_by(rows, [STORE]), after=latest or datetime.min)

@@ -14,9 +14,10 @@ from tillcast.models.per_store import predict_by_store
 from tillcast.operators.evaluation import PREDICTION, error_metrics, residual
 from tillcast.operators.features import model_rows
 from tillcast.operators.folds import FOLD, FOLD_COUNT, TimeFolds, short_series, with_series_block
+from tillcast.operators.outliers import drop_outliers
 from tillcast.plans.forecasting.backtests import model_comparison_grid
-from tillcast.plans.inputs import labelled_history, rows_and_folds
-from tillcast.schema import CALENDAR, STORE
+from tillcast.plans.inputs import labelled_history, rows_and_folds, stored_for_fitting
+from tillcast.schema import CALENDAR, STORE, TARGET
 from tillcast.sources.files import child
 from tillcast.sources.model_store import has_model, load_model, save_model, save_store_models
 from tillcast.sources.sinks import deliver_report
@@ -26,12 +27,18 @@ MODELS = "models"
 
 
 def final_model_training(
-    spark: SparkSession, source: str, output: str | None = None, mode: str = "final", remove_outliers: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    mode: str = "final",
+    remove_outliers: bool = False,
+    refit: bool = False,
 ) -> DataFrame:
     """Backtest the calendar model, save its last fold's fit under `models`, and return the folds' errors.
 
     `source` may also be an exported feature file. With `mode="evaluate"`, all model types and feature
-    sets are compared instead, and nothing is saved.
+    sets are compared instead, and nothing is saved. The last fold has not seen the newest sixth of the
+    hours; `refit` saves a model of all hours instead.
     """
     if mode == "evaluate":
         return model_comparison_grid(spark, source, remove_outliers)
@@ -39,7 +46,10 @@ def final_model_training(
         raise ValueError(f"mode must be 'final' or 'evaluate', not {mode!r}")
     rows, folds = rows_and_folds(spark, source)
     result = backtest(rows, CalendarTrees(), folds, remove_outliers)
-    model = result.models[folds.last.number].holding_out(folds.last.test_start)
+    if refit:
+        model = CalendarTrees().fit(drop_outliers(rows, TARGET) if remove_outliers else rows)
+    else:
+        model = result.models[folds.last.number].holding_out(folds.last.test_start)
     save_model(spark, model, child(output_folder(spark, output), MODELS))
     return result.scores
 
@@ -48,7 +58,8 @@ def saved_model_round_trip(spark: SparkSession, source: str, output: str | None
     """Save and reload a model of each type, and show both copies' predictions for every calendar cell."""
     folder = child(output_folder(spark, output), MODELS)
     rows, folds = rows_and_folds(spark, source)
-    training, cells = rows.where(folds.trains(folds.last)), all_cells(spark)
+    training = stored_for_fitting(rows.where(folds.trains(folds.last)), folds.last.train_rows)
+    cells = all_cells(spark)
 
     def compare(model_type: str) -> DataFrame:
         fitted = MODEL_TYPES[model_type](CALENDAR).fit(training)

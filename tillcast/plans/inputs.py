@@ -1,6 +1,7 @@
 """The inputs that most jobs start from."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,7 @@ from tillcast.operators.folds import TimeFolds, time_folds
 from tillcast.operators.lines import with_amounts
 from tillcast.schema import CALENDAR, HOURLY_HISTORY, ORDER_LINES
 from tillcast.sources.tables import read_table
+from tillcast.sources.workspace import materialize
 
 
 def priced_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -27,3 +29,8 @@ def rows_and_folds(
     """The history as model rows, and its five folds over all stores."""
     history = labelled_history(spark, source)
     return model_rows(history, features), time_folds(history)
+
+
+def stored_for_fitting(rows: DataFrame, row_count: int) -> DataFrame:
+    """Write model rows once for a fit of several passes, in enough files to keep every core busy."""
+    return materialize(rows, max_file_rows=ceil(row_count / rows.sparkSession.sparkContext.defaultParallelism))

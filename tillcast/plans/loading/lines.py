@@ -5,22 +5,27 @@ from pyspark.sql import functions as F
 
 from tillcast.concurrency import concurrently
 from tillcast.functions.amounts import money
+from tillcast.functions.dates import wall_clock
 from tillcast.functions.lists import list_items
 from tillcast.operators.features import with_calendar
-from tillcast.operators.lines import CENTS, SALE_TIME, UNITS, sale_time_problem, with_amounts, with_sale_time
+from tillcast.operators.lines import (
+    CENTS,
+    SALE_TIME,
+    UNITS,
+    has_valid_time,
+    sale_time_problem,
+    with_amounts,
+    with_sale_time,
+)
 from tillcast.operators.ordering import time_slices
 from tillcast.operators.upserts import DELIVERIES, as_deliveries, keep_latest
 from tillcast.schema import CATEGORY, INGREDIENTS, ORDER_LINES, SIZE, STORE
 from tillcast.sources.files import child
 from tillcast.sources.sinks import clustered, write_table
-from tillcast.sources.snapshots import Batch, SnapshotTable
+from tillcast.sources.snapshots import SnapshotTable
 from tillcast.sources.tables import read_table
 from tillcast.sources.workspace import output_folder
 
-# Neighbouring line ids share a partition, so a batch of recent lines rewrites few of them.
-LINE_IDS_PER_RANGE = 2**24
-LINE_PARTITIONS = 1024
-
 
 def typed_order_lines(
     spark: SparkSession, source: str, output: str | None = None, dialect: str = "day_first"
@@ -32,7 +37,8 @@ def typed_order_lines(
     """
     folder = output_folder(spark, output)
     lines = read_table(spark, source, ORDER_LINES)
-    untimed = lines.withColumn("problem", sale_time_problem(dialect)).where(F.isnotnull("problem"))
+    problem = sale_time_problem(has_valid_time(), dialect)
+    untimed = lines.withColumn("problem", problem).where(F.isnotnull("problem"))
     typed = with_calendar(with_amounts(with_sale_time(lines, dialect)), SALE_TIME).select(
         "line_id",
         STORE,
@@ -59,19 +65,26 @@ def typed_order_lines(
 def latest_line_upsert(spark: SparkSession, source: str, output: str | None = None, batches: int = 3) -> DataFrame:
     """Keep `current_lines`, the last version of each line, absorbing copies and corrections.
 
-    The deliveries at `source` are merged in `batches` slices of arrival time. The table remembers each
-    slice by its location and bounds, so a rerun merges only what is missing. Deliver further lines at
-    a new location; they may be older or newer than the stored ones.
+    The deliveries at `source` are merged in `batches` slices of arrival time. The table remembers how far
+    it has read each source, so a rerun takes only what has arrived since. Another source may bring
+    deliveries of any age.
     """
     table = current_lines_table(spark, output_folder(spark, output))
-    deliveries = as_deliveries(read_table(spark, source, ORDER_LINES))
-    for name, in_slice in time_slices(deliveries, "received_at", batches).items():
-        table.merge(deliveries.where(in_slice), keep_latest, Batch(f"{source} {name}"))
+    unread = F.col("received_at") > wall_clock(table.snapshot().mark(str(source)))
+    deliveries = as_deliveries(read_table(spark, source, ORDER_LINES).where(unread))
+    for end, in_slice in time_slices(deliveries, "received_at", batches).items():
+        table.merge(deliveries.where(in_slice), keep_latest, marks={str(source): end}, cache=False)
     numbers = {name: F.nanvl(name, F.lit(None)) for name in ("quantity", "total_price")}
     return table.read().withColumns(numbers)
 
 
 def current_lines_table(spark: SparkSession, folder: str) -> SnapshotTable:
-    partition = F.expr(f"pmod(line_id div {LINE_IDS_PER_RANGE}, {LINE_PARTITIONS})")
+    """The lines by ranges of their ids, so that a batch of recent lines rewrites only the last few.
+
+    A range holds at least 2 ** 16 ids and at most 1/64 of those before it. The number of partitions
+    thus grows with the logarithm of the table, while each stays a small part of it.
+    """
+    dropped_bits = "int(greatest(16, log2(abs(double(line_id))) - 6))"
+    first_id = F.expr(f"shiftleft(shiftright(line_id, {dropped_bits}), {dropped_bits})")
     columns = {**ORDER_LINES.columns, DELIVERIES: "bigint"}
-    return SnapshotTable(spark, child(folder, "current_lines"), columns, partition)
+    return SnapshotTable(spark, child(folder, "current_lines"), columns, first_id)

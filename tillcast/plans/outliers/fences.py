@@ -47,7 +47,7 @@ def leading_hours_outlier_report(
 ) -> DataFrame:
     """Every hour in the first 80% of its store's series, marked as inside or outside those hours' fences."""
     leading = leading_fraction(labelled_history(spark, source).select(STORE, HOUR, TARGET), fraction, [STORE])
-    return outliers.flag_outliers(leading, TARGET, [STORE], spread_by=HOUR, factor=factor).drop("q1", "q3")
+    return outliers.flag_outliers(leading, TARGET, [STORE], factor).drop("q1", "q3")
 
 
 def outlier_hour_drivers(spark: SparkSession, source: str, factor: float = FENCE_FACTOR) -> DataFrame:
@@ -58,7 +58,7 @@ def outlier_hour_drivers(spark: SparkSession, source: str, factor: float = FENCE
     hours = orders.groupBy(STORE, HOUR).agg(
         F.sum(UNITS).alias(TARGET), F.count("order_id").alias("order_count"), F.min(largest_first).alias("top")
     )
-    fenced = outliers.flag_outliers(hours, TARGET, [STORE], spread_by=HOUR, factor=factor)
+    fenced = outliers.flag_outliers(hours, TARGET, [STORE], factor)
     return fenced.where(F.col(TARGET) > F.col("upper_fence")).select(
         STORE,
         HOUR,
@@ -71,9 +71,13 @@ def outlier_hour_drivers(spark: SparkSession, source: str, factor: float = FENCE
 
 
 def approx_price_fences(spark: SparkSession, source: str) -> DataFrame:
-    """Estimated fences for the revenue of a line in each category and size, and the lines beyond them."""
+    """Fences for the revenue of a line in each category and size, and how many lines lie beyond them.
+
+    Estimates would do, but prices repeat so much that one histogram gives exact fences and the counts
+    from a single scan, where a sketch would need two.
+    """
     lines = priced_lines(spark, source)
-    fences = outliers.sketched_fences(lines, CENTS, PRODUCT)
+    fences = outliers.discrete_fences(lines, CENTS, PRODUCT, band=100_000)
     return outliers.fence_report(lines, CENTS, PRODUCT, fences=fences).select(
         *PRODUCT,
         F.col("row_count").alias("line_count"),

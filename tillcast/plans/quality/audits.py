@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.amounts import money
-from tillcast.functions.dates import DIALECTS, parse_date
-from tillcast.operators.lines import CENTS, UNITS, sale_time_problem
+from tillcast.functions.dates import parse_date
+from tillcast.operators.lines import CENTS, UNITS, has_valid_time, sale_time_problem
 from tillcast.operators.mix import total_by
 from tillcast.plans.inputs import priced_lines
 from tillcast.schema import ORDER_LINES, STORE
@@ -14,30 +14,60 @@ from tillcast.sources.tables import read_table
 
 def date_dialect_audit(spark: SparkSession, source: str) -> DataFrame:
     """Per store, how many dates each dialect accepts, and how many are different days in two of them."""
+    dialects = ("day_first", "month_first", "mixed")
     spellings = read_table(spark, source, ORDER_LINES).groupBy(STORE, "order_date").count()
-    readings = spellings.withColumns({dialect: parse_date("order_date", dialect) for dialect in DIALECTS})
-
-    def lines_where(condition: Column) -> Column:
-        return F.when(condition, F.col("count")).otherwise(0)
-
+    readings = spellings.withColumns({dialect: parse_date("order_date", dialect) for dialect in dialects})
     return total_by(
         readings,
         [STORE],
         line_count="count",
-        **{dialect: lines_where(F.isnotnull(dialect)) for dialect in DIALECTS},
-        conflicting=lines_where(F.col("day_first") != F.col("month_first")),
-        unreadable=lines_where(F.isnull("mixed")),
+        **{dialect: _lines_where(F.isnotnull(dialect)) for dialect in dialects},
+        conflicting=_lines_where(F.col("day_first") != F.col("month_first")),
+        unreadable=_lines_where(F.isnull("mixed")),
     )
 
 
+def store_date_order(spark: SparkSession, source: str) -> DataFrame:
+    """Whether each store writes the day or the month first, and what reading it day first does to its lines.
+
+    A date like 1/2/2024 cannot tell, but its arrival can: nearly all lines reach head office on their day
+    of sale. Each reading scores a match when it gives that day, and the one with more matches wins. For
+    a month-first store, `misdated_lines` land on a wrong day and `lost_lines` cannot be read at all.
+    """
+    lines = read_table(spark, source, ORDER_LINES)
+    spellings = lines.groupBy(STORE, "order_date", F.col("received_at").cast("date").alias("arrival")).count()
+    readings = spellings.withColumns(
+        {"usual": parse_date("order_date"), "swapped": parse_date("order_date", "month_first_dashed")}
+    )
+    usual, swapped, arrival = map(F.col, ("usual", "swapped", "arrival"))
+    stores = total_by(
+        readings,
+        [STORE],
+        day_first_matches=_lines_where(usual == arrival),
+        month_first_matches=_lines_where(swapped == arrival),
+        misdated_lines=_lines_where(usual != swapped),
+        lost_lines=_lines_where(usual.isNull() & swapped.isNotNull()),
+    )
+    month_first = F.col("month_first_matches") > F.col("day_first_matches")
+    damage = {name: F.when(month_first, F.col(name)).otherwise(0) for name in ("misdated_lines", "lost_lines")}
+    return stores.withColumns({**damage, "date_order": F.when(month_first, "month_first").otherwise("day_first")})
+
+
 def dropped_line_reconciliation(spark: SparkSession, source: str, dialect: str = "day_first") -> DataFrame:
     """Lines, units and revenue that are kept or dropped, by reason, and the grand totals they add up to."""
-    outcome = F.coalesce(sale_time_problem(dialect), F.lit("kept")).alias("outcome")
-    outcomes = total_by(priced_lines(spark, source), [outcome], lines=F.lit(1), units=UNITS, cents=CENTS)
-    grand = total_by(outcomes, [], lines="lines", units=UNITS, cents=CENTS).withColumn("outcome", F.lit("all"))
+    keys = ["order_date", has_valid_time().alias("timed")]
+    spellings = total_by(priced_lines(spark, source), keys, lines=F.lit(1), units=UNITS, cents=CENTS)
+    outcome = F.coalesce(sale_time_problem(F.col("timed"), dialect), F.lit("kept")).alias("outcome")
+    measures = {name: name for name in ("lines", UNITS, CENTS)}
+    outcomes = total_by(spellings, [outcome], **measures)
+    grand = total_by(outcomes, [], **measures).withColumn("outcome", F.lit("all"))
     return outcomes.unionByName(grand).select(
         "outcome",
         F.zeroifnull("lines").alias("line_count"),
         F.col(UNITS).alias("quantity"),
         money(CENTS).alias("revenue"),
     )
+
+
+def _lines_where(condition: Column) -> Column:
+    return F.when(condition, F.col("count")).otherwise(0)

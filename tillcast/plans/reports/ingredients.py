@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import month_start
-from tillcast.operators.ingredients import item_demand
-from tillcast.operators.joins import attach, with_scalars
+from tillcast.operators.ingredients import item_demand, portions_needed
+from tillcast.operators.joins import with_scalars
 from tillcast.operators.lines import SALE_DATE, UNITS, with_sale_date
 from tillcast.operators.mix import total_by
 from tillcast.operators.ordering import top_per_group
@@ -44,17 +44,4 @@ def ingredient_need_by_weekday(spark: SparkSession, source: str) -> DataFrame:
     """Portions to stock per store and weekday: its usual units that day times its ingredient mix."""
     days = total_by(labelled_history(spark, source), [STORE, F.col(HOUR).cast("date").alias("day")], units=TARGET)
     weekdays = days.groupBy(STORE, F.dayofweek("day").alias("day_of_week")).agg(F.avg(UNITS).alias("expected_units"))
-    weeks = weekdays.groupBy(STORE).agg(F.collect_list(F.struct("day_of_week", "expected_units")).alias("week"))
-
-    lines = priced_lines(spark, source)
-    stores = total_by(lines, [STORE], store_units=UNITS).where(F.col("store_units") > 0).join(weeks, STORE)
-    used = attach(item_demand(lines, [STORE], above=0), stores, [STORE], spread_by="ingredient")
-    portions = F.col("quantity") / F.col("store_units")
-    return used.select("*", F.inline("week")).select(
-        STORE,
-        "day_of_week",
-        "ingredient",
-        "expected_units",
-        portions.alias("portions_per_unit"),
-        (F.col("expected_units") * portions).alias("expected_portions"),
-    )
+    return portions_needed(priced_lines(spark, source), weekdays, "day_of_week")

@@ -7,7 +7,7 @@ from tillcast.functions.amounts import money
 from tillcast.functions.dates import month_start
 from tillcast.operators import mix
 from tillcast.operators.joins import attach
-from tillcast.operators.lines import CENTS, SALE_DATE, UNITS, with_sale_date
+from tillcast.operators.lines import CENTS, SALE_DATE, UNITS, dated_sums
 from tillcast.plans.inputs import priced_lines
 from tillcast.schema import CATEGORY, ORDER_LINES, PRODUCT, SIZE, SIZES, STORE
 from tillcast.sources.sinks import deliver_report
@@ -57,6 +57,6 @@ def store_share_against_chain(spark: SparkSession, source: str) -> DataFrame:
 
 def monthly_category_size_crosstab(spark: SparkSession, source: str) -> DataFrame:
     """Monthly revenue with categories down and sizes across, plus month subtotals and a grand total."""
-    lines = with_sale_date(priced_lines(spark, source)).withColumn("month_start", month_start(SALE_DATE))
+    days = dated_sums(priced_lines(spark, source), PRODUCT, cents=CENTS)
     levels = {"category": ["month_start", CATEGORY], "month": ["month_start"], "all": []}
-    return mix.revenue_crosstab(lines, levels, SIZE, SIZES)
+    return mix.revenue_crosstab(days.withColumn("month_start", month_start(SALE_DATE)), levels, SIZE, SIZES)

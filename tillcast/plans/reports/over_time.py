@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillcast.functions import dates
 from tillcast.functions.amounts import truncated_units
 from tillcast.operators import over_time
-from tillcast.operators.features import bucket_rollup
-from tillcast.operators.lines import SALE_DATE, UNITS, with_sale_date, with_sale_hour
+from tillcast.operators.features import daily_rollup, hourly_rollup
+from tillcast.operators.lines import SALE_DATE, UNITS, dated_sums, has_valid_time, timed_sums, with_sale_date
 from tillcast.operators.mix import total_by
 from tillcast.operators.ordering import preview, top_per_group
 from tillcast.plans.inputs import priced_lines
@@ -61,33 +61,34 @@ def monthly_size_report(
     spark: SparkSession, source: str, output: str | None = None, dialect: str = "month_first"
 ) -> DataFrame:
     """Whole pizzas of each size in each month of the year, in month and size order. Fractions are cut off."""
-    lines = with_sale_hour(read_table(spark, source, ORDER_LINES), dialect)
-    totals = over_time.monthly_totals(lines.withColumn(UNITS, truncated_units("quantity")), HOUR, by=[SIZE])
+    lines = read_table(spark, source, ORDER_LINES).where(has_valid_time())
+    days = dated_sums(lines, [SIZE], dialect, units=truncated_units("quantity"))
+    totals = over_time.monthly_totals(days, by=[SIZE])
     report = totals.select("month", dates.month_name("month").alias("month_name"), SIZE, "quantity")
     return deliver_report(report.orderBy("month", SIZE), output, "units_by_month_and_size")
 
 
 def top_size_per_month(spark: SparkSession, source: str) -> DataFrame:
     """The best-selling size of each month of the year; ties go to the size that sorts first."""
-    totals = over_time.monthly_totals(with_sale_hour(priced_lines(spark, source)), HOUR, by=[SIZE])
+    days = dated_sums(priced_lines(spark, source).where(has_valid_time()), [SIZE], units=UNITS)
+    totals = over_time.monthly_totals(days, by=[SIZE])
     return top_per_group(totals, ["month"], [F.desc("quantity"), F.asc_nulls_last(SIZE)]).drop("position")
 
 
 def store_daily_rollup(spark: SparkSession, source: str) -> DataFrame:
     """One row per store and day with a sale: units by size and by category, and the totals."""
-    lines = with_sale_hour(read_table(spark, source, ORDER_LINES))
-    return bucket_rollup(lines.withColumn(SALE_DATE, F.col(HOUR).cast("date")), [STORE, SALE_DATE])
+    return daily_rollup(read_table(spark, source, ORDER_LINES), by=[STORE])
 
 
 def store_weekday_hour_profile(spark: SparkSession, source: str) -> DataFrame:
     """Each store's units by weekday and hour, with each weekday's peak marked, for planning shifts."""
-    lines = with_sale_hour(priced_lines(spark, source))
-    totals = over_time.weekday_hour_totals(lines, HOUR, F.hour(HOUR), by=[STORE])
+    slots = timed_sums(priced_lines(spark, source), [STORE], units=UNITS)
+    totals = over_time.weekday_hour_totals(slots, SALE_DATE, F.hour(HOUR), by=[STORE])
     busiest_first = Window.partitionBy(STORE, "weekday").orderBy(F.desc("quantity"), "hour")
     return totals.withColumn("is_peak", F.row_number().over(busiest_first) == 1)
 
 
 def earliest_hours_preview(spark: SparkSession, source: str, count: int = 20) -> DataFrame:
     """The first rows of the chain's hourly series, as a quick check that dates are read as intended."""
-    hours = bucket_rollup(with_sale_hour(read_table(spark, source, ORDER_LINES)), [HOUR], breakdowns={})
+    hours = hourly_rollup(read_table(spark, source, ORDER_LINES), breakdowns={})
     return preview(hours, HOUR, count).select(HOUR, "position", *TOTALS)

@@ -3,7 +3,9 @@
 import json
 import uuid
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +19,9 @@ from tillcast.sources.workspace import cached
 
 _PART = "part"
 
+# Points in time that are committed together with an update, such as how far its input went.
+Marks = Mapping[str, datetime]
+
 
 class Batch(NamedTuple):
     """Names a batch of changes, so that it is applied once. Numbers rise within a feed."""
@@ -27,16 +32,20 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a table: each partition's folder, each feed's last batch, and the writer's notes."""
+    """One version of a table: each partition's folder, each feed's last batch, and named points in time."""
 
     version: int = 0
     folders: dict[str, str] = field(default_factory=dict)
     applied: dict[str, int] = field(default_factory=dict)
-    notes: dict[str, str] = field(default_factory=dict)
+    marks: dict[str, str] = field(default_factory=dict)
 
     def includes(self, batch: Batch | None) -> bool:
         return batch is not None and batch.number <= self.applied.get(batch.feed, -1)
 
+    def mark(self, name: str) -> datetime:
+        """How far the writer had got; the earliest possible time if it has not said."""
+        return datetime.fromisoformat(self.marks[name]) if name in self.marks else datetime.min
+
 
 class SnapshotTable:
     """A partitioned table with a single writer.
@@ -71,28 +80,30 @@ class SnapshotTable:
         """The current rows of just the partitions that `changes` fall in."""
         return self._read_folders(self._touched(self.snapshot(), changes).values())
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None, **notes: str) -> None:
+    def replace(self, rows: DataFrame, batch: Batch | None = None, marks: Marks | None = None) -> None:
         """Make `rows` the whole table, unless `batch` has been applied."""
         current = self.snapshot()
         if not current.includes(batch):
-            self._commit(current, rows, current.folders, batch, notes)
+            self._commit(current, rows, current.folders, batch, marks)
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch: Batch | None = None,
+        marks: Marks | None = None,
+        cache: bool = True,
     ) -> None:
-        """Rewrite the touched partitions as `combine(stored, changes)`, unless `batch` has been applied."""
+        """Rewrite the touched partitions as `combine(stored, changes)`, unless `batch` has been applied.
+
+        The changes are read twice, first to find those partitions. A plain scan is not worth the `cache`.
+        """
         current = self.snapshot()
         if current.includes(batch):
             return
-        if not current.folders:
-            self._commit(current, combine(self._read_folders([]), changes), {}, batch, {})
-            return
-        with cached(changes):
+        with cached(changes) if cache and current.folders else nullcontext():
             touched = self._touched(current, changes)
-            self._commit(current, combine(self._read_folders(touched.values()), changes), touched, batch, {})
+            self._commit(current, combine(self._read_folders(touched.values()), changes), touched, batch, marks)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention job to clear between updates."""
@@ -123,7 +134,7 @@ class SnapshotTable:
         rows: DataFrame,
         replaced: Mapping[str, str],
         batch: Batch | None,
-        notes: Mapping[str, str],
+        marks: Marks | None,
     ) -> None:
         version = f"{current.version + 1:010d}"
         update = files.child("data", f"{version}-{uuid.uuid4().hex[:8]}")
@@ -139,7 +150,7 @@ class SnapshotTable:
             version=current.version + 1,
             folders=kept | written,
             applied=current.applied | ({batch.feed: batch.number} if batch else {}),
-            notes=current.notes | dict(notes),
+            marks=current.marks | {name: str(moment) for name, moment in (marks or {}).items()},
         )
         files.publish_text(self.spark, self._versions, f"{version}.json", json.dumps(asdict(following)))
 

@@ -34,11 +34,11 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return str(output) if output else new_folder(spark, "output")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, max_file_rows: int = 0) -> DataFrame:
     """Write rows that many passes will read, so that a lost executor costs a re-read and no more."""
     spark = rows.sparkSession
     folder = new_folder(spark, "rows")
-    rows.write.parquet(folder)
+    rows.write.option("maxRecordsPerFile", max_file_rows).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

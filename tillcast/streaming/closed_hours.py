@@ -10,13 +10,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.concurrency import concurrently
 from tillcast.functions.amounts import money
 from tillcast.functions.dates import hour_start, plus_hours, wall_clock
 from tillcast.operators.lines import CENTS, SALE_TIME, UNITS, with_amounts, with_sale_time
 from tillcast.schema import HOUR, ORDER_LINES, SALES, STORE, TARGET, TOTALS, ddl, hourly_columns
 from tillcast.sources.sinks import write_table
 from tillcast.sources.snapshots import Batch, SnapshotTable
+from tillcast.sources.workspace import cached
 from tillcast.streaming.runner import Pace, StreamRun, batch_folder, read_batches
 
 # Rows that are equal in all of these are copies of one line.
@@ -58,35 +58,27 @@ class _HourCloser:
         before = self.open_lines.snapshot()
         if before.includes(batch):
             return
-        previous = datetime.fromisoformat(before.notes.get("clock", str(datetime.min)))
-        (newest,) = rows.agg(F.max("received_at")).first()
-        clock = max(previous, newest or previous)
-
-        lines = with_amounts(with_sale_time(rows))
-        on_time = F.greatest("received_at", wall_clock(previous)) < self.deadline
-        late = lines.where(~on_time).select(*rows.columns)
-        waiting = self.open_lines.read().unionByName(lines.where(on_time).select(*_LINE_COLUMNS))
-        writes = {
-            "late": lambda: write_table(late, batch_folder(self.run.path("late_lines"), batch)),
-            "closed": lambda: self._publish(waiting, clock, batch),
-        }
-        concurrently(self.run.spark, writes)
-        self._keep_open(waiting, clock, batch)
+        previous = before.mark("clock")
+        is_late = F.greatest("received_at", wall_clock(previous)) >= self.deadline
+        as_received = F.when(is_late, F.struct(*rows.columns)).alias("late")
+        with cached(with_amounts(with_sale_time(rows)).select(*_LINE_COLUMNS, "received_at", as_received)) as lines:
+            (newest,) = lines.agg(F.max("received_at")).first()
+            clock = max(previous, newest or previous)
+            late = lines.where(F.isnotnull("late")).select("late.*")
+            write_table(late, batch_folder(self.run.path("late_lines"), batch))
+            on_time = lines.where(F.isnull("late")).select(*_LINE_COLUMNS)
+            self._advance(self.open_lines.read().unionByName(on_time), clock, batch)
 
     def close_all(self) -> None:
         batch = Batch("end")
         if not self.open_lines.snapshot().includes(batch):
-            waiting = self.open_lines.read()
-            self._publish(waiting, datetime.max, batch)
-            self._keep_open(waiting, datetime.max, batch)
+            self._advance(self.open_lines.read(), datetime.max, batch)
 
-    def _publish(self, waiting: DataFrame, clock: datetime, batch: Batch) -> None:
-        due = waiting.where(self.deadline <= wall_clock(clock)).distinct()
-        hours = due.groupBy(STORE, hour_start(SALE_TIME).alias(HOUR)).agg(
+    def _advance(self, waiting: DataFrame, clock: datetime, batch: Batch) -> None:
+        is_due = self.deadline <= wall_clock(clock)
+        hours = waiting.where(is_due).distinct().groupBy(STORE, hour_start(SALE_TIME).alias(HOUR))
+        totals = hours.agg(
             F.count("*").alias("line_count"), F.sum(UNITS).alias(TARGET), money(F.sum(CENTS)).alias(SALES)
         )
-        write_table(hours, batch_folder(self.run.path(self.run.name), batch))
-
-    def _keep_open(self, waiting: DataFrame, clock: datetime, batch: Batch) -> None:
-        still_open = waiting.where(self.deadline > wall_clock(clock)).distinct()
-        self.open_lines.replace(still_open, batch, clock=str(clock))
+        write_table(totals, batch_folder(self.run.path(self.run.name), batch))
+        self.open_lines.replace(waiting.where(~is_due).distinct(), batch, {"clock": clock})

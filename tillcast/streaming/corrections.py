@@ -43,7 +43,7 @@ def corrected_share_stream(
             former = lines.read_around(arrived).join(arrived, "line_id", "left_semi")
             change = _tally(keep_latest(former, arrived), 1).unionByName(_tally(former, -1))
             tallies.merge(change, _add_tallies, batch)
-            lines.merge(arrived, keep_latest, batch)
+            lines.merge(arrived, keep_latest, batch, cache=False)
         shares.replace(_shares_of(tallies.read()), batch)
 
     run.each_batch(run.read(source, ORDER_LINES), take)

@@ -68,7 +68,9 @@ def forecast_error_stream(
     return run.upsert_into(table, days, [STORE, SALE_DATE])
 
 
-def request_health_stream(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def request_health_stream(
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
+) -> DataFrame:
     """Keep `request_health`: calls, rejections and implausible inputs per hour.
 
     Calls that are logged late count in their own hour. The state is one row per hour, so it needs no

@@ -118,7 +118,7 @@ class _Inbox:
         files.make_folder(self.spark, self.delivered)
 
     def stream(self) -> DataFrame:
-        return self.spark.readStream.schema(self.rows.schema).option("recursiveFileLookup", True).parquet(self.delivered)
+        return self.spark.readStream.schema(self.rows.schema).parquet(self.delivered, recursiveFileLookup=True)
 
     def deliver(self, instalment: int) -> None:
         """All files of an instalment appear at once, and only once."""
