@@ -36,11 +36,12 @@ def table_frame(spark: SparkSession, table: Table, rows: Iterable[dict]) -> Data
 
 
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
-    """Add one file to each named table in the folder."""
+    """Add one file to each named table in the folder. It appears whole, as a running stream requires."""
     for name, rows in tables.items():
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(rows, TABLES[name].columns), table / f"{len(list(table.iterdir())):04d}.parquet")
+        pq.write_table(arrow_table(rows, TABLES[name].columns), table / "_draft")
+        (table / "_draft").rename(table / f"{len(list(table.iterdir())):04d}.parquet")
     return str(folder)
 
 

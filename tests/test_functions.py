@@ -85,6 +85,8 @@ def test_each_dialect_reads_existing_days_only(session):
 def test_only_well_formed_text_is_a_date_or_a_time(session):
     days = frame(session, zip(odd_rows.DATES), text="string").where(dates.parse_date("text").isNotNull())
     assert [row.text for row in days.collect()] == ["1/2/2024", "01-02-2024", "1-2/2024", "29/2/2024"]
+    iso = frame(session, zip(odd_rows.DATES), text="string").select(dates.parse_date("text", "year_first"))
+    assert iso.dropna().collect() == [(date(2024, 2, 1),)]
     times = frame(session, zip(odd_rows.TIMES), text="string").select(dates.parse_hour("text")).dropna()
     assert times.collect() == [(0,), (23,), (2,)]
 

@@ -10,7 +10,7 @@ from tillcast.operators import outliers
 from tillcast.operators.evaluation import regression_metrics, residual
 from tillcast.operators.features import with_continuous_lags, with_lags
 from tillcast.operators.folds import SeriesTooShort, short_series, time_folds, with_series_block
-from tillcast.operators.joins import attach
+from tillcast.operators.joins import MAX_BROADCAST_ROWS, attach
 from tillcast.operators.ordering import INDEX, LENGTH, leading_fraction, time_slices, with_series_index
 from tillcast.schema import HOUR, STORE
 
@@ -58,11 +58,12 @@ def test_lags_count_rows_and_restart(spark):
     hours = [datetime(*day) for day in ((2023, 1, 2), (2023, 1, 30), (2023, 2, 1), (2024, 1, 1), (2024, 1, 2))]
     rows = frame(spark, zip(hours, [1, 2, 3, None, 5]), **{HOUR: "timestamp_ntz", "y": "bigint"})
 
-    def first_lags(restart: str) -> list[int]:
-        return [lag for _, lag in tuples(with_lags(rows, ["y"], by=[], restart=restart), HOUR, "lag_y_1")]
+    def first_lags(**options) -> list[int]:
+        return [lag for _, lag in tuples(with_lags(rows, ["y"], by=[], **options), HOUR, "lag_y_1")]
 
-    assert first_lags("month") == [0, 1, 0, 0, 0]
-    assert first_lags("month_of_year") == [0, 1, 0, 2, 0]
+    assert first_lags() == [0, 1, 0, 0, 0]
+    assert first_lags(restart="month_of_year") == [0, 1, 0, 2, 0]
+    assert first_lags(fill=None) == [None, 1, None, None, None]
 
 
 @pytest.mark.parametrize("stretch_rows", [2, 7, 4096])
@@ -89,13 +90,14 @@ def test_metrics(spark):
     assert regression_metrics(rows).first() == pytest.approx((4, 3.5, 1.5, 1.8708), abs=1e-4)
 
 
-def test_attach_spreads_a_busy_key_and_matches_null_keys(spark):
+@pytest.mark.parametrize("fact_count", [None, MAX_BROADCAST_ROWS + 1])
+def test_attach_spreads_a_busy_key_and_matches_null_keys(spark, fact_count):
     shuffling = spark.newSession()
     shuffling.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     shuffling.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
     rows = shuffling.range(9000).withColumn("key", F.expr("CASE WHEN id < 8000 THEN 1 WHEN id < 8500 THEN 2 END"))
     facts = frame(shuffling, [(1, "one"), (None, "none")], key="int", fact="string")
-    joined = attach(rows, facts, ["key"], spread_by="id").withColumn("task", F.spark_partition_id()).toPandas()
+    joined = attach(rows, facts, ["key"], "id", fact_count).withColumn("task", F.spark_partition_id()).toPandas()
     assert joined.fact.value_counts().to_dict() == {"one": 8000, "none": 500}
     assert joined.task.value_counts().max() < 8500 / 3
 

@@ -25,7 +25,8 @@ from tillcast.plans.inputs import labelled_history
 from tillcast.plans.loading.lines import latest_line_upsert, typed_order_lines
 from tillcast.plans.loading.uploads import order_file_ingest, order_file_rejects
 from tillcast.plans.outliers.fences import fold_outlier_removal
-from tillcast.schema import CALENDAR, HOUR, ORDER_LINES, STORE
+from tillcast.plans.reports.ingredients import ingredient_demand_report
+from tillcast.schema import CALENDAR, HOUR, HOURLY_HISTORY, ORDER_LINES, STORE
 from tillcast.sources.csv_files import HeaderMismatch, read_csv, read_features
 from tillcast.sources.model_store import ModelUnreadable, load_model, load_store_model
 from tillcast.sources.snapshots import Batch, SnapshotTable
@@ -45,6 +46,17 @@ def test_csv_columns_bind_by_name_and_bad_values_become_null(spark, tmp_path):
     ]
 
 
+def test_a_pandas_export_of_the_history_reads_like_the_original(spark, odd, tmp_path):
+    history = read_table(spark, odd, HOURLY_HISTORY)
+    history.toArrow().to_pandas().rename(columns=str.capitalize).to_csv(tmp_path / "hours.csv")
+    assert tuples(read_table(spark, str(tmp_path / "hours.csv"), HOURLY_HISTORY)) == tuples(history)
+
+
+def test_any_column_of_the_file_can_be_the_list(spark, tmp_path):
+    (tmp_path / "order_lines.csv").write_text(f'{odd_rows.HEADER},extras\n{odd_rows.RECORD},"Dip, Cola"\n')
+    assert tuples(ingredient_demand_report(spark, str(tmp_path), "extras")) == [("Cola", 2), ("Dip", 2)]
+
+
 def test_wrong_or_missing_inputs_are_refused(spark, tmp_path):
     (tmp_path / "other.csv").write_text("order_date,amount\n1/1/2024,5\n")
     with pytest.raises(HeaderMismatch, match="lacks order_time, quantity"):

@@ -17,6 +17,8 @@ from tillcast.plans.quality.audits import dropped_line_reconciliation
 from tillcast.plans.quality.profile import missing_value_counts, order_line_profile_report
 from tillcast.plans.reports import mix, over_time
 from tillcast.plans.reports.ingredients import ingredient_demand_report
+from tillcast.schema import HOUR, TARGET
+from tillcast.streaming.totals import hourly_rollup_stream
 
 SALES = """\
 order_date,order_time,quantity,total_price,pizza_size,pizza_category,pizza_ingredients
@@ -89,6 +91,10 @@ def test_feature_export_replaces_the_earlier_one(spark, sales, tmp_path):
     assert min(row["order_timestamp_hour"] for row in exported) == "2015-01-04 11:00:00"
 
 
+def test_a_csv_file_can_be_streamed(spark, sales):
+    assert [units for _, units in tuples(hourly_rollup_stream(spark, sales), HOUR, TARGET)] == [3, 1, 3, 1, 2, 2, 4, 1]
+
+
 def test_size_reports(spark, sales):
     totals = dict(tuples(mix.size_totals_with_subtotal(spark, sales), "pizza_size", "quantity"))
     assert totals == {"S": 7, "M": 3, "L": 8, "XL": 3, "XXL": 1, "XS": 1, "XL + XXL": 4}

@@ -12,31 +12,29 @@ from pyspark.sql import functions as F
 
 from tillcast.functions import as_column
 
-_DAY = "(?:0?[1-9]|[12][0-9]|3[01])"
-_MONTH = "(?:0?[1-9]|1[0-2])"
-_YEAR = "(?!0000)[0-9]{4}"
+_PART_PATTERNS = {"d": "(?:0?[1-9]|[12][0-9]|3[01])", "m": "(?:0?[1-9]|1[0-2])", "y": "(?!0000)[0-9]{4}"}
 TIME_PATTERN = r"\A(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
 @dataclass(frozen=True)
 class DateLayout:
-    """Day and month in either order, then a four-digit year, joined by slashes or also by dashes."""
+    """Day, month and a four-digit year in some `order`, joined by slashes or also by dashes."""
 
-    day_first: bool
-    dashes: bool
+    order: str
+    dashes: bool = True
 
     @property
     def pattern(self) -> str:
-        parts = (_DAY, _MONTH, _YEAR) if self.day_first else (_MONTH, _DAY, _YEAR)
-        return r"\A" + ("[/-]" if self.dashes else "/").join(parts) + r"\z"
+        return r"\A" + ("[/-]" if self.dashes else "/").join(_PART_PATTERNS[part] for part in self.order) + r"\z"
 
 
 # The ways to read a date column. The first layout that gives an existing day wins.
 DIALECTS = {
-    "day_first": (DateLayout(day_first=True, dashes=True),),
-    "month_first": (DateLayout(day_first=False, dashes=False),),
-    "mixed": (DateLayout(day_first=True, dashes=True), DateLayout(day_first=False, dashes=True)),
-    "month_first_dashed": (DateLayout(day_first=False, dashes=True),),
+    "day_first": (DateLayout("dmy"),),
+    "month_first": (DateLayout("mdy", dashes=False),),
+    "month_first_dashed": (DateLayout("mdy"),),
+    "year_first": (DateLayout("ymd"),),
+    "mixed": (DateLayout("dmy"), DateLayout("mdy")),
 }
 
 
@@ -103,12 +101,11 @@ def _on_date(date: Column | str, dialect: str, hour: Column, minute: Column, sec
         raise ValueError(f"unknown date dialect {dialect!r}; choose from {', '.join(DIALECTS)}")
     date = as_column(date)
     slashed = F.replace(date, F.lit("-"), F.lit("/"))
-    leading = F.substring_index(slashed, "/", 1).try_cast("int")
-    middle = F.substring_index(F.substring_index(slashed, "/", 2), "/", -1).try_cast("int")
-    year = F.substring(date, -4, 4).try_cast("int")
+    texts = [F.substring_index(slashed, "/", 1), F.substring_index(F.substring_index(slashed, "/", 2), "/", -1)]
     readings = []
     for layout in DIALECTS[dialect]:
-        day, month = (leading, middle) if layout.day_first else (middle, leading)
-        moment = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
+        last = F.substring(date, -4, 4) if layout.order.endswith("y") else F.substring_index(slashed, "/", -1)
+        parts = {part: text.try_cast("int") for part, text in zip(layout.order, [*texts, last])}
+        moment = F.try_make_timestamp_ntz(parts["y"], parts["m"], parts["d"], hour, minute, second)
         readings.append(F.when(date.rlike(layout.pattern), moment))
     return F.coalesce(*readings)

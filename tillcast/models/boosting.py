@@ -73,6 +73,17 @@ def histogram(bins: Sequence[np.ndarray], nodes: np.ndarray, level: int, weights
     return sums.reshape(len(bins), -1, BINS).swapaxes(0, 1)
 
 
+def child_histogram(
+    bins: Sequence[np.ndarray], nodes: np.ndarray, level: int, weights: np.ndarray, parents: np.ndarray
+) -> np.ndarray:
+    """`histogram`, given that of the level above. Of two siblings, the larger is its parent less the smaller."""
+    sizes = np.bincount(nodes, minlength=2**level).reshape(-1, 2)
+    is_smaller = (sizes.argmin(axis=1, keepdims=True) == [0, 1]).ravel()
+    rows = np.flatnonzero(is_smaller.take(nodes) & (weights != 0))
+    smaller = histogram([feature.take(rows) for feature in bins], nodes.take(rows) // 2, level - 1, weights.take(rows))
+    return np.where(is_smaller[:, None, None], smaller.repeat(2, axis=0), (parents - smaller).repeat(2, axis=0))
+
+
 def descend(values: Sequence[np.ndarray], nodes: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """Every row's node on the next level, given the split of each node on this one."""
     children = nodes * 2

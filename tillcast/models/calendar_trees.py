@@ -112,7 +112,8 @@ class CalendarTrees(SharedPassEstimator):
 
         types = dict(sums.dtypes)
         # A fit is much work for few bytes, so adaptive execution must not pack the groups into one task.
-        tasks = 2 * sums.sparkSession.sparkContext.defaultParallelism
+        spark = sums.sparkSession
+        tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * spark.sparkContext.defaultParallelism)
         groups = sums.repartition(tasks, *by).groupBy(*by)
         return groups.applyInPandas(fit, ddl({key: types[key] for key in by} | _FIT_COLUMNS))
 
@@ -134,6 +135,7 @@ class CalendarTrees(SharedPassEstimator):
 
         sums = self.cell_sums(self.with_bag(rows).withColumn("trains", trains), ["trains"])
         schema = "trees int, train_rows bigint, test_rows bigint, train_rmse double, test_rmse double"
+        # The one group has at most 2 * CELL_COUNT * BAGS rows, whatever the size of the input.
         return sums.groupBy().applyInPandas(trace, schema)
 
 

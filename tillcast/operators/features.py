@@ -56,13 +56,14 @@ def with_lags(
     offsets: Sequence[int] = LAG_OFFSETS,
     restart: str = "month",
     order: str = HOUR,
+    fill: int | None = 0,
 ) -> DataFrame:
-    """Add `lag_<measure>_<k>`, the value `k` rows (not hours) earlier; 0 if that is missing or null.
+    """Add `lag_<measure>_<k>`, the value `k` rows (not hours) earlier; `fill` if that is missing or null.
 
     All lags share one window. Since they restart, it holds at most 744 rows of a series per year.
     """
     periods = series.withColumn("_period", RESTARTS[restart](order))
-    return _lag_within(periods, measures, offsets, [*by, "_period"], order).drop("_period")
+    return _lag_within(periods, measures, offsets, [*by, "_period"], order, fill).drop("_period")
 
 
 def with_continuous_lags(
@@ -120,11 +121,17 @@ def _rollup(sums: DataFrame, keys: Sequence[str], breakdowns: Breakdowns) -> Dat
 
 
 def _lag_within(
-    rows: DataFrame, measures: Sequence[str], offsets: Sequence[int], partition: Sequence[str], order: str
+    rows: DataFrame,
+    measures: Sequence[str],
+    offsets: Sequence[int],
+    partition: Sequence[str],
+    order: str,
+    fill: int | None = 0,
 ) -> DataFrame:
+    fallback = "NULL" if fill is None else fill
     window = f"PARTITION BY {', '.join(f'`{key}`' for key in partition)} ORDER BY `{order}`"
     lags = [
-        f"coalesce(lag(`{measure}`, {offset}) OVER ({window}), 0) AS `{lag_name(measure, offset)}`"
+        f"coalesce(lag(`{measure}`, {offset}) OVER ({window}), {fallback}) AS `{lag_name(measure, offset)}`"
         for measure in measures
         for offset in offsets
     ]

@@ -6,27 +6,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 64
+MAX_BROADCAST_ROWS = 200_000
 
 
-def attach(rows: DataFrame, facts: DataFrame, on: Sequence[str], spread_by: str, salts: int = SALTS) -> DataFrame:
+def attach(
+    rows: DataFrame, facts: DataFrame, on: Sequence[str], spread_by: str, fact_count: int | None = None
+) -> DataFrame:
     """Give each row the columns of its key's single row in `facts`; rows without one are dropped.
 
-    `facts` grows with the number of keys, so it is not broadcast by force; Spark does so by itself while
-    it is small. Beyond that, a busy key is spread over `salts` tasks by the values of `spread_by`.
-    Adaptive skew handling cannot do this, as it leaves joins alone whose input is an aggregate.
-    Null keys match each other.
+    `facts` grows with the number of keys, so a busy key is spread over `SALTS` tasks by the values of
+    `spread_by`, and adaptive execution splits any of those that is still too large. Null keys match.
+
+    For an aggregate, Spark chooses the join once it knows the size. For a stored table it would go by
+    the size before salting, so pass `fact_count` to have the choice made here.
     """
     if not on:
         return with_scalars(rows, facts)
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int")
-    salted = rows.withColumn("_salt", salt)
-    copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    twins = {key: f"_fact_{key}" for key in (*on, "_salt")}
-    same_key = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
-    return salted.join(copies.withColumnsRenamed(twins), same_key).drop("_salt", *twins.values())
+    if fact_count is not None and fact_count <= MAX_BROADCAST_ROWS:
+        return join_null_safe(rows, F.broadcast(facts), on)
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).cast("int"))
+    copies = facts.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    if fact_count is not None:
+        copies = copies.hint("merge")
+    return join_null_safe(salted, copies, [*on, "_salt"]).drop("_salt")
 
 
 def with_scalars(rows: DataFrame, single_row: DataFrame) -> DataFrame:
     """Give every row the columns of a one-row DataFrame, by a scalar subquery."""
     packed = single_row.select(F.struct(*single_row.columns)).scalar()
     return rows.withColumn("_scalars", packed).select("*", "_scalars.*").drop("_scalars")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which null keys match each other."""
+    twins = {key: f"_right_{key}" for key in on}
+    same_key = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    return left.join(right.withColumnsRenamed(twins), same_key).drop(*twins.values())

@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillcast.operators.joins import attach
+from tillcast.operators.joins import join_null_safe
 from tillcast.operators.mix import total_by
 
 FREQUENCY = "frequency"
@@ -50,7 +50,7 @@ def discrete_quantiles(rows: DataFrame, value: str, by: Sequence[str], band: flo
         F.sum("_size").over(group).alias("_all"),
     )
     within = banded.withColumn("_within", F.sum(FREQUENCY).over(Window.partitionBy(*keys).orderBy(value)))
-    ranked = attach(within, offsets, keys, value, salts=1).withColumn("_through", F.col("_before") + F.col("_within"))
+    ranked = join_null_safe(within, offsets, keys).withColumn("_through", F.col("_before") + F.col("_within"))
 
     def quantile(share: float) -> Column:
         return _value_at(value, F.ceil(F.col("_all") * Decimal(str(share))) - 1)

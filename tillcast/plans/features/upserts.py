@@ -43,13 +43,13 @@ def late_line_feature_upsert(spark: SparkSession, source: str, output: str | Non
     columns = {**hourly_columns(*STORE_HOUR, *TOTALS, *lag_names(TOTALS)), ACTION: "string"}
     table = monthly_table(spark, child(output_folder(spark, output), "repaired_features"), columns)
     before, received = table.snapshot(), F.col("received_at")
-    lines = priced_lines(spark, source).where(received > wall_clock(before.mark("merged")))
+    lines = priced_lines(spark, source).where(before.beyond("merged", "received_at"))
     (newest,) = lines.agg(F.max(received)).first()
     if newest is None:
         return table.read()
 
     # Whatever arrives after the first build is late for it, even on its day of sale.
-    built = before.mark("built") if before.version else newest
+    built = before.mark("built") or newest
     arrival_day = F.when(received <= wall_clock(built), received.cast("date")).otherwise(date.max)
     lines = lines.where(received <= wall_clock(newest)).withColumn("arrival_day", arrival_day)
     slots = materialize(timed_sums(lines, [STORE, "arrival_day"], units=UNITS, cents=CENTS))

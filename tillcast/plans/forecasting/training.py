@@ -34,14 +34,14 @@ def final_model_training(
     remove_outliers: bool = False,
     refit: bool = False,
 ) -> DataFrame:
-    """Backtest the calendar model, save its last fold's fit under `models`, and return the folds' errors.
+    """Backtest the calendar model, save its last fold's fit under `models`, and report the `fold_scores`.
 
     `source` may also be an exported feature file. With `mode="evaluate"`, all model types and feature
-    sets are compared instead, and nothing is saved. The last fold has not seen the newest sixth of the
+    sets are compared instead, and no model is saved. The last fold has not seen the newest sixth of the
     hours; `refit` saves a model of all hours instead.
     """
     if mode == "evaluate":
-        return model_comparison_grid(spark, source, remove_outliers)
+        return deliver_report(model_comparison_grid(spark, source, remove_outliers), output, "model_comparison")
     if mode != "final":
         raise ValueError(f"mode must be 'final' or 'evaluate', not {mode!r}")
     rows, folds = rows_and_folds(spark, source)
@@ -51,7 +51,7 @@ def final_model_training(
     else:
         model = result.models[folds.last.number].holding_out(folds.last.test_start)
     save_model(spark, model, child(output_folder(spark, output), MODELS))
-    return result.scores
+    return deliver_report(result.scores, output, "fold_scores")
 
 
 def saved_model_round_trip(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -71,7 +71,7 @@ def saved_model_round_trip(spark: SparkSession, source: str, output: str | None
         )
 
     compared = concurrently(spark, {model_type: partial(compare, model_type) for model_type in MODEL_TYPES})
-    return reduce(DataFrame.unionByName, compared.values())
+    return deliver_report(reduce(DataFrame.unionByName, compared.values()), output, "reloaded_predictions")
 
 
 def store_boosted_models(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -87,7 +87,8 @@ def store_boosted_models(spark: SparkSession, source: str, output: str | None =
     models = save_store_models(CalendarTrees().fit_by(blocks.where(~is_tested), [STORE]), child(folder, MODELS))
     baseline_rmse = F.sqrt(F.avg(residual(predicted="train_mean") ** 2)).alias("baseline_rmse")
     predictions = predict_by_store(blocks.where(is_tested), models)
-    return predictions.groupBy(STORE, "train_rows").agg(*error_metrics(), baseline_rmse).drop("mse")
+    scores = predictions.groupBy(STORE, "train_rows").agg(*error_metrics(), baseline_rmse).drop("mse")
+    return deliver_report(scores, output, "store_scores")
 
 
 def fit_final_model(rows: DataFrame, folds: TimeFolds) -> FittedModel:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillcast.concurrency import concurrently
 from tillcast.functions.amounts import money
-from tillcast.functions.dates import wall_clock
 from tillcast.functions.lists import list_items
 from tillcast.operators.features import with_calendar
 from tillcast.operators.lines import (
@@ -70,7 +69,7 @@ def latest_line_upsert(spark: SparkSession, source: str, output: str | None = No
     deliveries of any age.
     """
     table = current_lines_table(spark, output_folder(spark, output))
-    unread = F.col("received_at") > wall_clock(table.snapshot().mark(str(source)))
+    unread = table.snapshot().beyond(str(source), "received_at")
     deliveries = as_deliveries(read_table(spark, source, ORDER_LINES).where(unread))
     for end, in_slice in time_slices(deliveries, "received_at", batches).items():
         table.merge(deliveries.where(in_slice), keep_latest, marks={str(source): end}, cache=False)

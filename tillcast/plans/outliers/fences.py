@@ -13,7 +13,7 @@ from tillcast.operators.outliers import FENCE_FACTOR, FENCES
 from tillcast.plans.inputs import labelled_history, priced_lines, rows_and_folds
 from tillcast.schema import HOUR, PRODUCT, STORE, TARGET
 from tillcast.sources.files import child
-from tillcast.sources.sinks import write_table
+from tillcast.sources.sinks import deliver_report, write_table
 from tillcast.sources.small_tables import small_table
 from tillcast.sources.workspace import output_folder
 
@@ -39,7 +39,7 @@ def fold_outlier_removal(
     lower, upper = (by_fold({row[FOLD]: row[fence] for row in found}) for fence in ("lower_fence", "upper_fence"))
     kept = folds.assign(rows).where((F.col("role") == "train") & F.col(TARGET).between(lower, upper))
     write_table(kept.drop("role"), child(output_folder(spark, output), "kept_training_rows"), [FOLD])
-    return small_table(spark, found, dict(report.dtypes))
+    return deliver_report(small_table(spark, found, dict(report.dtypes)), output, "fold_fences")
 
 
 def leading_hours_outlier_report(

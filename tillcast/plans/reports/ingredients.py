@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillcast.functions.dates import month_start
 from tillcast.operators.ingredients import item_demand, portions_needed
 from tillcast.operators.joins import with_scalars
-from tillcast.operators.lines import SALE_DATE, UNITS, with_sale_date
+from tillcast.operators.lines import SALE_DATE, UNITS, with_amounts, with_sale_date
 from tillcast.operators.mix import total_by
 from tillcast.operators.ordering import top_per_group
 from tillcast.plans.inputs import labelled_history, priced_lines
@@ -18,7 +18,8 @@ def ingredient_demand_report(
     spark: SparkSession, source: str, list_column: str = INGREDIENTS, threshold: float = 0
 ) -> DataFrame:
     """How many pizzas used each ingredient, for those strictly above a threshold."""
-    return item_demand(priced_lines(spark, source), items=list_column, above=threshold)
+    lines = read_table(spark, source, ORDER_LINES.including(list_column.lower(), "string"))
+    return item_demand(with_amounts(lines), items=list_column, above=threshold)
 
 
 def top_ingredients_per_store_month(spark: SparkSession, source: str, count: int = 10) -> DataFrame:

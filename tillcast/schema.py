@@ -1,7 +1,7 @@
 """The chain's tables, measures and model features."""
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 STORE = "store_id"
 HOUR = "order_timestamp_hour"
@@ -77,6 +77,10 @@ class Table:
     columns: Mapping[str, str]
     optional: tuple[str, ...] = ()
 
+    def including(self, name: str, sql_type: str) -> "Table":
+        """The table with one more of its files' columns."""
+        return replace(self, columns={**self.columns, name: sql_type})
+
 
 # What a till records about a sale.
 SALE_COLUMNS = {

@@ -1,5 +1,8 @@
 """CSV files with a header: order lines coming in, feature tables and reports going out."""
 
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,10 +10,9 @@ from tillcast.schema import ddl, feature_columns
 
 _DIALECT = {"header": "true", "escape": '"'}
 
-# Every file's header is checked against the schema. Naming a null marker that never occurs keeps a
-# quoted empty text apart from an empty field, which stays null.
-READ_OPTIONS = {**_DIALECT, "enforceSchema": "false", "nullValue": "\0"}
-WRITE_OPTIONS = {**_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Naming a null marker that never occurs keeps a quoted empty text apart from an empty field, which stays null.
+_READ_OPTIONS = {**_DIALECT, "nullValue": "\0"}
+_WRITE_OPTIONS = {**_DIALECT, "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 
 class HeaderMismatch(ValueError):
@@ -19,7 +21,16 @@ class HeaderMismatch(ValueError):
 
 def read_csv(spark: SparkSession, location: str, infer_types: bool = False) -> DataFrame:
     """Whatever columns the header names, as text or, for one more pass, with inferred types."""
-    return spark.read.options(**READ_OPTIONS, inferSchema=infer_types).csv(location)
+    return spark.read.options(**_READ_OPTIONS, inferSchema=infer_types).csv(location)
+
+
+def checking_options(columns: Iterable[str]) -> dict[str, str]:
+    """Reader options that refuse any file whose header is not `columns`.
+
+    The check is off if Spark had to make up a name, as for the unnamed index column of a pandas export.
+    """
+    has_unnamed = any(re.fullmatch(r"_c\d+", name) for name in columns)
+    return {**_READ_OPTIONS, "enforceSchema": str(has_unnamed)}
 
 
 def read_features(spark: SparkSession, location: str, *series_keys: str) -> DataFrame:
@@ -28,11 +39,11 @@ def read_features(spark: SparkSession, location: str, *series_keys: str) -> Data
     found = read_csv(spark, location).columns
     if found != list(columns):
         raise HeaderMismatch(f"{location} has the header {found}, expected {list(columns)}")
-    return spark.read.options(**READ_OPTIONS, mode="FAILFAST").schema(ddl(columns)).csv(location)
+    return spark.read.options(**checking_options(columns), mode="FAILFAST").schema(ddl(columns)).csv(location)
 
 
 def write_csv(rows: DataFrame, location: str) -> None:
     """Replace the export at `location`. Sorted rows stay sorted across the numbered part files."""
     # As text, a timestamp has a fraction only if it needs one. Any fixed pattern would pad or cut it.
     times = {name: F.col(name).cast("string") for name, kind in rows.dtypes if kind == "timestamp_ntz"}
-    rows.withColumns(times).write.options(**WRITE_OPTIONS).mode("overwrite").csv(location)
+    rows.withColumns(times).write.options(**_WRITE_OPTIONS).mode("overwrite").csv(location)

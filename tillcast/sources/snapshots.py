@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import month_start
+from tillcast.functions.dates import month_start, wall_clock
 from tillcast.schema import HOUR, ddl
 from tillcast.sources import files
 from tillcast.sources.sinks import clustered
@@ -42,9 +42,12 @@ class Snapshot:
     def includes(self, batch: Batch | None) -> bool:
         return batch is not None and batch.number <= self.applied.get(batch.feed, -1)
 
-    def mark(self, name: str) -> datetime:
-        """How far the writer had got; the earliest possible time if it has not said."""
-        return datetime.fromisoformat(self.marks[name]) if name in self.marks else datetime.min
+    def mark(self, name: str) -> datetime | None:
+        return datetime.fromisoformat(self.marks[name]) if name in self.marks else None
+
+    def beyond(self, name: str, time: str) -> Column:
+        """Whether a row's time is later than a mark; always, if the mark has not been set."""
+        return F.col(time) > wall_clock(self.marks[name]) if name in self.marks else F.lit(True)
 
 
 class SnapshotTable:

@@ -5,35 +5,40 @@ folder of files), or the files of one table directly. Columns are bound by name
 declared types; a value that does not fit its type becomes null instead of stopping the job.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillcast.schema import STORE, Table, ddl
 from tillcast.sources import files
-from tillcast.sources.csv_files import READ_OPTIONS, HeaderMismatch, read_csv
+from tillcast.sources.csv_files import HeaderMismatch, checking_options, read_csv
 
 # The store that rows belong to when their file has no store column.
 SOLE_STORE = 0
 
 
+class _Files(NamedTuple):
+    path: str
+    format: str
+    schema: str
+    options: dict[str, str]
+
+
 def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
-    path, file_format, schema = _inspect(spark, source, table)
-    reader = spark.read.format(file_format).schema(schema)
-    return _conform(reader.options(**_options(file_format)).load(path), table, path)
+    found = _inspect(spark, source, table)
+    return _conform(spark.read.load(found.path, found.format, found.schema, **found.options), table, found.path)
 
 
-def stream_table(
-    spark: SparkSession, source: str, table: Table, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, source: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The table's files in order of arrival. Without `files_per_batch`, a batch takes all new ones."""
-    path, file_format, schema = _inspect(spark, source, table)
-    reader = spark.readStream.format(file_format).schema(schema).options(**_options(file_format))
+    path, file_format, schema, options = _inspect(spark, source, table)
     if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        options = {**options, "maxFilesPerTrigger": files_per_batch}
     if files.is_file(spark, path):
         # The file source takes a plain path for a folder, so a single file is named by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return _conform(reader.load(path), table, path)
+    return _conform(spark.readStream.load(path, file_format, schema, **options), table, path)
 
 
 def read_as_found(spark: SparkSession, source: str, table: Table) -> DataFrame:
@@ -57,13 +62,14 @@ def _locate(spark: SparkSession, source: str, table: Table) -> tuple[str, str]:
     return source, "csv" if holds_csv else "parquet"
 
 
-def _inspect(spark: SparkSession, source: str, table: Table) -> tuple[str, str, str]:
-    """Also the schema to read with: the declared one, unless the files may have been laid out otherwise."""
+def _inspect(spark: SparkSession, source: str, table: Table) -> _Files:
+    """How to read a table. Files that may be laid out otherwise than declared are asked for their columns."""
     path, file_format = _locate(spark, source, table)
     if path.endswith(f"{table.name}.parquet") or _is_empty_folder(spark, path):
-        return path, file_format, ddl(table.columns)
-    stored = read_csv(spark, path) if file_format == "csv" else spark.read.parquet(path)
-    return path, file_format, ddl(dict(stored.dtypes))
+        columns = table.columns
+    else:
+        columns = dict((read_csv(spark, path) if file_format == "csv" else spark.read.parquet(path)).dtypes)
+    return _Files(path, file_format, ddl(columns), checking_options(columns) if file_format == "csv" else {})
 
 
 def _is_empty_folder(spark: SparkSession, path: str) -> bool:
@@ -71,22 +77,20 @@ def _is_empty_folder(spark: SparkSession, path: str) -> bool:
     return is_folder and not files.any_match(spark, files.child(path, "[^_.]*"))
 
 
-def _options(file_format: str) -> dict[str, str]:
-    return READ_OPTIONS if file_format == "csv" else {}
-
-
 def _conform(rows: DataFrame, table: Table, path: str) -> DataFrame:
-    if rows.dtypes == list(table.columns.items()):
-        return rows
-    present = {name.lower() for name in rows.columns}
-    missing = [name for name in table.columns if name not in present and name not in table.optional]
+    stored = {name.lower(): kind for name, kind in rows.dtypes}
+    missing = [name for name in table.columns if name not in stored and name not in table.optional]
     if missing:
         raise HeaderMismatch(f"{path} is no {table.name} table: it lacks {', '.join(missing)}")
-    values = {STORE: str(SOLE_STORE), **{name: f"`{name}`" for name in present}}
-    return rows.selectExpr(
-        *(
-            f"try_cast({values[name]} AS {sql_type}) AS `{name}`"
-            for name, sql_type in table.columns.items()
-            if name in values
-        )
-    )
+
+    def declared(name: str, kind: str) -> str:
+        if name not in stored:
+            return f"bigint({SOLE_STORE}) AS `{name}`"
+        if (name, kind) in rows.dtypes:
+            # Even a needless alias can keep the branches of a union from sharing one scan.
+            return f"`{name}`"
+        # Other tools write whole numbers as `3.0`, which does not cast straight to an integer.
+        found = f"try_cast(`{name}` AS decimal(38,0))" if kind == "bigint" else f"`{name}`"
+        return f"try_cast({found} AS {kind}) AS `{name}`"
+
+    return rows.selectExpr(*(declared(name, kind) for name, kind in table.columns.items() if name in (*stored, STORE)))

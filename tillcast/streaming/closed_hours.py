@@ -58,7 +58,7 @@ class _HourCloser:
         before = self.open_lines.snapshot()
         if before.includes(batch):
             return
-        previous = before.mark("clock")
+        previous = before.mark("clock") or datetime.min
         is_late = F.greatest("received_at", wall_clock(previous)) >= self.deadline
         as_received = F.when(is_late, F.struct(*rows.columns)).alias("late")
         with cached(with_amounts(with_sale_time(rows)).select(*_LINE_COLUMNS, "received_at", as_received)) as lines:
@@ -75,7 +75,7 @@ class _HourCloser:
             self._advance(self.open_lines.read(), datetime.max, batch)
 
     def _advance(self, waiting: DataFrame, clock: datetime, batch: Batch) -> None:
-        is_due = self.deadline <= wall_clock(clock)
+        is_due = F.lit(True) if clock == datetime.max else self.deadline <= wall_clock(clock)
         hours = waiting.where(is_due).distinct().groupBy(STORE, hour_start(SALE_TIME).alias(HOUR))
         totals = hours.agg(
             F.count("*").alias("line_count"), F.sum(UNITS).alias(TARGET), money(F.sum(CENTS)).alias(SALES)

@@ -40,7 +40,8 @@ def outlier_alert_stream(
         ends = earlier.groupBy(STORE).agg(F.max(HOUR).alias("learnt_until"))
         fences = write_table(iqr_fences(earlier, TARGET, [STORE]).join(ends, STORE), run.path("fences"))
 
-    hours = attach(labelled(run.read(source, HOURLY_HISTORY)), fences, [STORE], spread_by=HOUR)
+    arriving = labelled(run.read(source, HOURLY_HISTORY))
+    hours = attach(arriving, fences, [STORE], spread_by=HOUR, fact_count=fences.count())
     is_low = F.col(TARGET) < F.col("lower_fence")
     alerts = hours.where((F.col(HOUR) > F.col("learnt_until")) & is_outside(TARGET)).select(
         STORE,

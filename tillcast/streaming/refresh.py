@@ -1,25 +1,25 @@
 """Retraining while scoring: two streams that share nothing but a folder of numbered models."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tillcast.concurrency import concurrently
 from tillcast.models.base import FittedModel
 from tillcast.models.calendar_trees import BAG, CELL, CELL_SUM_COLUMNS, CalendarModel, CalendarTrees
-from tillcast.operators.features import labelled, model_rows
-from tillcast.operators.ordering import time_slices
+from tillcast.operators.features import model_rows
 from tillcast.operators.requests import ANSWER_COLUMNS, answer_requests
 from tillcast.operators.upserts import add_rows
-from tillcast.schema import CALENDAR, HOUR, HOURLY_HISTORY, SCORE_REQUESTS, ddl
+from tillcast.schema import CALENDAR, HOURLY_HISTORY, SCORE_REQUESTS, ddl
 from tillcast.sources import files
 from tillcast.sources.model_store import ModelUnreadable, has_model, load_model, save_model
 from tillcast.sources.sinks import write_table
 from tillcast.sources.snapshots import Batch, SnapshotTable
-from tillcast.sources.tables import read_table
-from tillcast.sources.workspace import output_folder
-from tillcast.streaming.runner import StreamRun, batch_folder, read_batches
+from tillcast.streaming.runner import Pace, StreamRun, batch_folder, read_batches
 
 
 class Retrainer:
@@ -71,58 +71,36 @@ class SwitchingScorer:
         raise ModelUnreadable(f"no model has been saved in {self.versions} yet")
 
 
-def model_refresh_stream(
-    spark: SparkSession, source: str, output: str | None = None, instalments: int = 3
-) -> DataFrame:
-    """Replay the history and the requests in time order through a running retrainer and a running scorer.
+class Refreshing(NamedTuple):
+    training: StreamingQuery
+    scoring: StreamingQuery
+    scorer: SwitchingScorer
 
-    Each instalment of hours yields a model, which the scorer picks up between two batches without a
-    restart. Every request is answered once, with the `model_version` that was current on its arrival.
+
+@contextmanager
+def refreshing(hours: DataFrame, requests: DataFrame, folder: str, pace: Pace = Pace()) -> Iterator[Refreshing]:
+    """Run the retrainer and the scorer for the length of a block.
+
+    Scoring starts once the hours that are already there have been learnt, so that it finds a model.
+    """
+    spark = hours.sparkSession
+    with StreamRun(spark, "retrainer", folder, pace).running(hours, Retrainer(spark, folder)) as training:
+        training.processAllAvailable()
+        scorer = SwitchingScorer(spark, folder)
+        with StreamRun(spark, "scorer", folder, pace).running(requests, scorer) as scoring:
+            yield Refreshing(training, scoring, scorer)
+
+
+def model_refresh_stream(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
+    """Retrain as new hours arrive, and answer requests with the newest model without a restart.
+
+    Each batch of hours adds a model to `model_versions`. Every request is answered once, in
+    `versioned_answers`, with the `model_version` that was current when its batch began.
     """
-    folder = output_folder(spark, output)
-    history = labelled(read_table(spark, source, HOURLY_HISTORY))
-    inboxes = concurrently(
-        spark,
-        {
-            "hours": partial(_Inbox, history, HOUR, instalments, files.child(folder, "arriving_hours")),
-            "requests": partial(
-                _Inbox,
-                read_table(spark, source, SCORE_REQUESTS),
-                "received_at",
-                instalments,
-                files.child(folder, "arriving_requests"),
-            ),
-        },
-    )
-    hours, requests = inboxes["hours"], inboxes["requests"]
-    scorer = SwitchingScorer(spark, folder)
-    with (
-        StreamRun(spark, "retrainer", folder).running(hours.stream(), Retrainer(spark, folder)) as training,
-        StreamRun(spark, "scorer", folder).running(requests.stream(), scorer) as scoring,
-    ):
-        for instalment in range(instalments):
-            hours.deliver(instalment)
-            training.processAllAvailable()
-            requests.deliver(instalment)
-            scoring.processAllAvailable()
-    return scorer.answers()
-
-
-class _Inbox:
-    """A folder into which a recorded table is delivered again, one span of time after another."""
-
-    def __init__(self, rows: DataFrame, order: str, instalments: int, folder: str):
-        self.rows, self.spark = rows, rows.sparkSession
-        self.slices = list(time_slices(rows, order, instalments).values())
-        self.drafts, self.delivered = files.child(folder, "drafts"), files.child(folder, "delivered")
-        files.make_folder(self.spark, self.delivered)
-
-    def stream(self) -> DataFrame:
-        return self.spark.readStream.schema(self.rows.schema).parquet(self.delivered, recursiveFileLookup=True)
-
-    def deliver(self, instalment: int) -> None:
-        """All files of an instalment appear at once, and only once."""
-        draft, target = (files.child(folder, str(instalment)) for folder in (self.drafts, self.delivered))
-        if instalment < len(self.slices) and not files.exists(self.spark, target):
-            write_table(self.rows.where(self.slices[instalment]), draft)
-            files.publish(self.spark, draft, target)
+    run = StreamRun(spark, "refresh", output, pace)
+    with refreshing(run.read(source, HOURLY_HISTORY), run.read(source, SCORE_REQUESTS), run.folder, pace) as streams:
+        streams.scoring.processAllAvailable()
+        # Waiting on each in turn lets a failure of either end the job.
+        while pace.every and not (streams.training.awaitTermination(1) or streams.scoring.awaitTermination(1)):
+            pass
+    return streams.scorer.answers()

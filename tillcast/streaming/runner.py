@@ -49,7 +49,7 @@ class StreamRun:
 
     def running(self, stream: DataFrame, handle: BatchHandler) -> AbstractContextManager[StreamingQuery]:
         """Like `each_batch`, but in the background, for the length of a block."""
-        return self._started(self._batch_writer(stream, handle))
+        return self._started(self._batch_writer(stream, handle).trigger(processingTime=self.pace.every or "0 seconds"))
 
     def merge_into(
         self,
