@@ -4,12 +4,13 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillcast.cli import all_jobs
 from tillcast.models.calendar_trees import CELL_COUNT, CalendarModel
-from tillcast.operators.features import feature_table
+from tillcast.operators.features import feature_table, store_features_by_month
 from tillcast.operators.requests import answer_requests
-from tillcast.schema import CALENDAR, HOURLY_HISTORY, SCORE_REQUESTS, STORE
+from tillcast.schema import CALENDAR, HOURLY_HISTORY, ORDER_LINES, SCORE_REQUESTS, STORE
 from tillcast.sources.tables import read_table
 
 JOBS = all_jobs()
@@ -62,6 +63,11 @@ def test_all_lags_share_one_window_and_one_shuffle(spark, small_sample):
     assert (plan.count("Window"), plan.count("Exchange")) == (1, 1)
 
 
+def test_store_features_take_two_shuffles_from_the_lines(spark, small_sample):
+    plan = names(store_features_by_month(read_table(spark, small_sample, ORDER_LINES), F.lit(True)))
+    assert (plan.count("Window"), plan.count("Exchange")) == (1, 2)
+
+
 def test_top_lists_are_trimmed_before_the_shuffle(spark, small_sample):
     assert names(JOBS["top_ingredients_per_store_month"](spark, small_sample)).count("WindowGroupLimit") == 2
 

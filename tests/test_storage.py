@@ -29,7 +29,7 @@ from tillcast.plans.reports.ingredients import ingredient_demand_report
 from tillcast.schema import CALENDAR, HOUR, HOURLY_HISTORY, ORDER_LINES, STORE
 from tillcast.sources.csv_files import HeaderMismatch, read_csv, read_features
 from tillcast.sources.model_store import ModelUnreadable, load_model, load_store_model
-from tillcast.sources.snapshots import Batch, SnapshotTable
+from tillcast.sources.snapshots import Batch, SnapshotTable, read_snapshot
 from tillcast.sources.tables import read_table
 from tillcast.sources.workspace import shared_folder
 
@@ -135,7 +135,8 @@ def test_merging_the_history_again_changes_no_measure(spark, odd, tmp_path):
     once, twice = (hourly_history_upsert(spark, odd, str(tmp_path)) for _ in range(2))
     assert_matches_sql(once, hourly_history_upsert, odd)
     assert tuples(once.select("action").distinct()) == [("inserted",), ("kept",), ("replaced",)]
-    assert tuples(once.drop("action")) == tuples(twice.drop("action"))
+    as_training_source = read_table(spark, str(tmp_path / "merged_history"), HOURLY_HISTORY)
+    assert tuples(once.drop("action")) == tuples(twice.drop("action")) == tuples(as_training_source)
 
 
 def test_store_features_are_rebuilt_month_by_month(spark, tmp_path):
@@ -225,6 +226,6 @@ def test_new_forecasts_replace_those_of_the_same_hour(spark, tmp_path):
 
     forecast("earlier", 27, 4)
     week = forecast("later", 30, 6)
-    stored = SnapshotTable(spark, str(tmp_path / "forecasts"), dict(week.dtypes)).read()
+    stored = read_snapshot(spark, str(tmp_path / "forecasts"))
     assert week.count() == 7
     assert [predicted for _, _, predicted in tuples(stored)] == [4] * 3 + [6] * 7

@@ -13,8 +13,11 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from tillcast import plans, streaming
+from tillcast.operators.folds import SeriesTooShort
 from tillcast.session import build_session
+from tillcast.sources.csv_files import HeaderMismatch
 from tillcast.sources.files import child
+from tillcast.sources.model_store import ModelUnreadable
 from tillcast.sources.sinks import write_table
 from tillcast.streaming.runner import Pace
 
@@ -44,6 +47,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         command.add_argument("source", help="a folder of input tables, or the files of one table")
         command.add_argument("--output", help="the folder to write to; without it, the first rows are shown")
+        command.add_argument("--show", type=int, default=50, help="how many rows to show; default: %(default)s")
         for parameter in inspect.signature(job).parameters.values():
             if parameter.name not in ("spark", "source", "output"):
                 _add_option(command, parameter)
@@ -52,15 +56,20 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
-    job, output = options.pop("job"), options["output"]
+    job, shown, output = options.pop("job"), options.pop("show"), options["output"]
     parameters = inspect.signature(job).parameters
     if "pace" in parameters:
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
-    result = job(build_session(job.__name__), **{name: options[name] for name in options if name in parameters})
+    try:
+        result = job(build_session(job.__name__), **{name: options[name] for name in options if name in parameters})
+    except (FileNotFoundError, HeaderMismatch, ModelUnreadable, SeriesTooShort) as error:
+        raise SystemExit(f"{job.__name__}: {error}") from error
     if not output:
-        result.show(truncate=40)
-    elif "output" not in parameters:
+        result.show(shown, truncate=40)
+        return
+    if "output" not in parameters:
         write_table(result, child(output, job.__name__))
+    print(f"{job.__name__}: results are in {output}")
 
 
 def _is_job(function: Callable) -> bool:

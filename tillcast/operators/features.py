@@ -94,6 +94,19 @@ def feature_table(hours: DataFrame, by: Sequence[str] = (), restart: str = "mont
     return features.selectExpr(*feature_columns(*by))
 
 
+def store_features_by_month(lines: DataFrame, wanted: Column, dialect: str = "day_first") -> DataFrame:
+    """Every store's `feature_table` from its lines, for the `wanted` values of `sale_month`.
+
+    One range shuffle by month and store serves the rollup and the lags, and it leaves each task with
+    few months, so the wide result can be written by month without being shuffled again.
+    """
+    keys = [STORE, "sale_month"]
+    slots = timed_sums(with_amounts(lines), [STORE], dialect, **_line_measures(BREAKDOWNS))
+    months = slots.withColumn("sale_month", dates.month_start(SALE_DATE)).where(wanted)
+    hours = _rollup(months.repartitionByRange("sale_month", STORE), [*keys, HOUR], BREAKDOWNS)
+    return feature_table(hours, keys).drop("sale_month")
+
+
 def labelled(history: DataFrame) -> DataFrame:
     """The hours that a model can learn from or be judged on: those with a target."""
     return history.where(F.isnotnull(TARGET))

@@ -6,12 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import month_start
-from tillcast.operators.features import feature_table, hourly_rollup
+from tillcast.operators.features import feature_table, hourly_rollup, store_features_by_month
 from tillcast.schema import HOUR, HOURLY_HISTORY, ORDER_LINES, STORE
 from tillcast.sources import files
 from tillcast.sources.csv_files import read_features, write_csv
-from tillcast.sources.sinks import clustered, write_table
+from tillcast.sources.sinks import write_table
 from tillcast.sources.tables import read_table
 from tillcast.sources.workspace import output_folder
 
@@ -45,12 +44,12 @@ def store_feature_table(
     and `resume` skips the ones that are stored. A month's folder appears only once it is complete.
     """
     location = files.child(output_folder(spark, output), "store_features")
-    hours = hourly_rollup(read_table(spark, source, ORDER_LINES), by=[STORE])
+    month, wanted = F.col("sale_month"), F.lit(True)
     if months:
-        hours = hours.where(month_start(HOUR).isin([date.fromisoformat(f"{month}-01") for month in months]))
+        wanted &= month.isin([date.fromisoformat(f"{name}-01") for name in months])
     if resume:
-        hours = hours.where(~month_start(HOUR).isin(_stored_months(spark, location)))
-    features = clustered(feature_table(hours, by=[STORE]).withColumn("year", F.year(HOUR)), "year", "month")
+        wanted &= ~month.isin(_stored_months(spark, location))
+    features = store_features_by_month(read_table(spark, source, ORDER_LINES), wanted).withColumn("year", F.year(HOUR))
     return write_table(features, location, ["year", "month"], keep_other_partitions=True).drop("year")
 
 

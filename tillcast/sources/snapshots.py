@@ -18,6 +18,7 @@ from tillcast.sources.sinks import clustered
 from tillcast.sources.workspace import cached
 
 _PART = "part"
+_VERSIONS = "versions"
 
 # Points in time that are committed together with an update, such as how far its input went.
 Marks = Mapping[str, datetime]
@@ -35,6 +36,7 @@ class Snapshot:
     """One version of a table: each partition's folder, each feed's last batch, and named points in time."""
 
     version: int = 0
+    columns: dict[str, str] = field(default_factory=dict)
     folders: dict[str, str] = field(default_factory=dict)
     applied: dict[str, int] = field(default_factory=dict)
     marks: dict[str, str] = field(default_factory=dict)
@@ -60,20 +62,26 @@ class SnapshotTable:
     `partition` must be a date or a whole number with a bounded range, such as the month of a timestamp.
     """
 
-    def __init__(
-        self, spark: SparkSession, location: str, columns: Mapping[str, str], partition: Column | None = None
-    ):
+    def __init__(self, spark: SparkSession, location: str, columns: Mapping[str, str], partition: Column | None = None):
         self.spark = spark
         self.location = str(location)
         self.columns = dict(columns)
         self.partition = F.lit("all") if partition is None else F.coalesce(partition.cast("string"), F.lit("none"))
-        self._versions = files.child(self.location, "versions")
+        self._versions = files.child(self.location, _VERSIONS)
+        self._known: Snapshot | None = None
+
+    @staticmethod
+    def is_at(spark: SparkSession, location: str) -> bool:
+        return not files.is_file(spark, location) and files.exists(spark, files.child(location, _VERSIONS))
 
     def snapshot(self) -> Snapshot:
-        names = files.list_names(self.spark, self._versions)
-        if not names:
-            return Snapshot()
-        return Snapshot(**json.loads(files.read_text(self.spark, files.child(self._versions, names[-1]))))
+        """The current version. The versions are listed only if there is one after the last known."""
+        known = self._known
+        if known is None or files.exists(self.spark, files.child(self._versions, _version_file(known.version + 1))):
+            self._known = Snapshot()
+            for newest in files.list_names(self.spark, self._versions)[-1:]:
+                self._known = Snapshot(**json.loads(files.read_text(self.spark, files.child(self._versions, newest))))
+        return self._known
 
     def read(self) -> DataFrame:
         """The current rows. Later updates do not affect the returned DataFrame."""
@@ -139,8 +147,8 @@ class SnapshotTable:
         batch: Batch | None,
         marks: Marks | None,
     ) -> None:
-        version = f"{current.version + 1:010d}"
-        update = files.child("data", f"{version}-{uuid.uuid4().hex[:8]}")
+        version = current.version + 1
+        update = files.child("data", f"{version:010d}-{uuid.uuid4().hex[:8]}")
         typed = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
         target = files.child(self.location, update)
         clustered(typed.withColumn(_PART, self.partition), _PART).write.partitionBy(_PART).parquet(target)
@@ -150,14 +158,29 @@ class SnapshotTable:
         if kept.keys() & written.keys():
             raise ValueError("a merge may only produce rows in the partitions that its changes fall in")
         following = Snapshot(
-            version=current.version + 1,
+            version=version,
+            columns=self.columns,
             folders=kept | written,
             applied=current.applied | ({batch.feed: batch.number} if batch else {}),
             marks=current.marks | {name: str(moment) for name, moment in (marks or {}).items()},
         )
-        files.publish_text(self.spark, self._versions, f"{version}.json", json.dumps(asdict(following)))
+        files.publish_text(self.spark, self._versions, _version_file(version), json.dumps(asdict(following)))
+        self._known = following
+
+
+def read_snapshot(spark: SparkSession, location: str) -> DataFrame:
+    """The current rows of the table at a location, for readers that do not know its columns."""
+    table = SnapshotTable(spark, location, columns={})
+    table.columns = table.snapshot().columns
+    if not table.columns:
+        raise FileNotFoundError(f"no table has been published at {location}")
+    return table.read()
 
 
 def monthly_table(spark: SparkSession, location: str, columns: Mapping[str, str], time: str = HOUR) -> SnapshotTable:
     """A table that is divided by the month of a date or timestamp column."""
     return SnapshotTable(spark, location, columns, month_start(time))
+
+
+def _version_file(version: int) -> str:
+    return f"{version:010d}.json"

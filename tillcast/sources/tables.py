@@ -1,8 +1,9 @@
 """The input tables, as batches or as streams.
 
 A source location is either a folder that holds `<table>.parquet` or `<table>.csv` (each a file or a
-folder of files), or the files of one table directly. Columns are bound by name and given their
-declared types; a value that does not fit its type becomes null instead of stopping the job.
+folder of files), or one table directly: its files or, for a batch, a table that another job merges into.
+Columns are bound by name and given their declared types; a value that does not fit its type becomes
+null instead of stopping the job.
 """
 
 from typing import NamedTuple
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.schema import STORE, Table, ddl
 from tillcast.sources import files
 from tillcast.sources.csv_files import HeaderMismatch, checking_options, read_csv
+from tillcast.sources.snapshots import SnapshotTable, read_snapshot
 
 # The store that rows belong to when their file has no store column.
 SOLE_STORE = 0
@@ -25,6 +27,8 @@ class _Files(NamedTuple):
 
 
 def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
+    if SnapshotTable.is_at(spark, source):
+        return _conform(read_snapshot(spark, source), table, source)
     found = _inspect(spark, source, table)
     return _conform(spark.read.load(found.path, found.format, found.schema, **found.options), table, found.path)
 
@@ -32,8 +36,10 @@ def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
 def stream_table(spark: SparkSession, source: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The table's files in order of arrival. Without `files_per_batch`, a batch takes all new ones."""
     path, file_format, schema, options = _inspect(spark, source, table)
+    # By default, Spark would skip a file that is moved in with a modification time over a week old.
+    options = {**options, "maxFileAge": "36500d"}
     if files_per_batch:
-        options = {**options, "maxFilesPerTrigger": files_per_batch}
+        options["maxFilesPerTrigger"] = files_per_batch
     if files.is_file(spark, path):
         # The file source takes a plain path for a folder, so a single file is named by a pattern.
         folder, slash, name = path.rpartition("/")
