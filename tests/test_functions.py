@@ -132,7 +132,7 @@ def test_requests_agree_with_the_json_module(session):
             value = float(value)
         return value if isinstance(value, float) and math.isfinite(value) else None
 
-    def judge(body):
+    def expected(body):
         try:
             document = json.loads(body or "", parse_constant=refuse, parse_int=float)
         except ValueError:
@@ -145,4 +145,4 @@ def test_requests_agree_with_the_json_module(session):
         return body, *values.values(), error, bad
 
     found = parse_requests(frame(session, zip(bodies), request_body="string")).collect()
-    assert [row for row in found if row != judge(row.request_body)] == []
+    assert [row for row in found if row != expected(row.request_body)] == []

@@ -176,3 +176,9 @@ def test_one_row_is_enough_and_none_is_an_error(peaks, estimator):
     np.testing.assert_allclose(predicted, 5, atol=0.1)
     with pytest.raises(ValueError, match="no rows to train on"):
         estimator.fit(peaks.where(F.col(TARGET) < 0))
+
+
+@pytest.mark.parametrize("model_type", [ShardedTrees, RadialKernelRegressor, ElasticNet])
+def test_a_null_feature_is_an_error(peaks, model_type):
+    with pytest.raises(Exception, match="month must not be null"):
+        model_type(NINE).fit(peaks.withColumn("month", F.nullif("month", F.lit(3))))

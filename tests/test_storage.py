@@ -98,6 +98,8 @@ def test_a_merge_is_all_or_nothing_and_happens_once(spark, tmp_path):
     for _ in range(2):
         table.merge(rows([(1, 5), (3, None)]), add, Batch("feed", 1))
     assert tuples(table.read()) == [(None, 1), (1, 15), (2, 20), (3, None)]
+    with pytest.raises(ValueError, match="checkpoint lost"):
+        table.merge(rows([(1, 5)]), add, Batch("feed", 0))
     assert tuples(first) == [(None, 1), (1, 10), (2, 20)]
     assert table.snapshot().folders["part=0"] == folders["part=0"]
     assert [Path(folder).name for folder in table.superseded_folders()] == ["part=1", "part=1"]

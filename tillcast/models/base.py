@@ -34,7 +34,7 @@ class FittedModel(Model, HasInputCols, DefaultParamsReadable, DefaultParamsWrita
         return np.asarray(self.getOrDefault(self.numbers)[name])
 
     def holding_out(self, first_hour: datetime) -> Self:
-        """Record where the training rows end, so that monitoring judges the model on unseen hours only."""
+        """Record where the training rows end, so that monitoring scores the model on unseen hours only."""
         return self._set(heldOutFrom=str(first_hour))
 
     def unseen(self) -> Column:
@@ -104,7 +104,8 @@ class SharedPassEstimator(Estimator):
 
 
 def as_doubles(names: Iterable[str]) -> list[str]:
-    return [f"double(`{name}`) AS `{name}`" for name in names]
+    """Columns on their way to NumPy, where a null would turn into NaN and silently spoil a whole fit."""
+    return [f"coalesce(double(`{name}`), raise_error('{name} must not be null')) AS `{name}`" for name in names]
 
 
 def row_hash(rows: DataFrame, seed: int) -> Column:

@@ -18,7 +18,7 @@ def predict_by_store(rows: DataFrame, models: DataFrame) -> DataFrame:
     """Add the `prediction`, `train_rows` and `train_mean` of each row's store.
 
     The join is on store and calendar cell, which spreads a large store over many tasks. It must not
-    broadcast: Spark would judge the cells by the size of the models, not knowing each has 2,016.
+    broadcast: Spark would size the cells by the models, not knowing each has 2,016.
     """
     cells = models.select(STORE, "train_rows", "train_mean", F.posexplode("forecasts").alias(CELL, PREDICTION))
     return rows.withColumn(CELL, F.expr(cell_formula())).join(cells.hint("merge"), [STORE, CELL]).drop(CELL)

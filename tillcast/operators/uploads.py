@@ -1,4 +1,8 @@
-"""Order lines out of uploaded CSV files, one file per input row. Parsing needs no shuffle."""
+"""Order lines out of uploaded CSV files, one file per input row.
+
+Parsing needs no shuffle. A file is a single value of at most 2 GB, so even the largest is no more work
+than a few ordinary input splits.
+"""
 
 from collections.abc import Mapping
 from functools import reduce

@@ -62,7 +62,7 @@ def saved_model_round_trip(spark: SparkSession, source: str, output: str | None
     cells = all_cells(spark)
 
     def compare(model_type: str) -> DataFrame:
-        fitted = MODEL_TYPES[model_type](CALENDAR).fit(training)
+        fitted = MODEL_TYPES[model_type](CALENDAR).fit(training).holding_out(folds.last.test_start)
         save_model(spark, fitted, folder, model_type)
         before = fitted.transform(cells).select(*reversed(CALENDAR), F.col(PREDICTION).alias("predicted_before"))
         after = load_model(spark, folder, model_type).transform(before)

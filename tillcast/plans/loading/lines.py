@@ -68,7 +68,7 @@ def latest_line_upsert(spark: SparkSession, source: str, output: str | None = No
     it has read each source, so a rerun takes only what has arrived since. Another source may bring
     deliveries of any age.
     """
-    table = current_lines_table(spark, output_folder(spark, output))
+    table = line_versions_table(spark, child(output_folder(spark, output), "current_lines"))
     unread = table.snapshot().beyond(str(source), "received_at")
     deliveries = as_deliveries(read_table(spark, source, ORDER_LINES).where(unread))
     for end, in_slice in time_slices(deliveries, "received_at", batches).items():
@@ -77,7 +77,7 @@ def latest_line_upsert(spark: SparkSession, source: str, output: str | None = No
     return table.read().withColumns(numbers)
 
 
-def current_lines_table(spark: SparkSession, folder: str) -> SnapshotTable:
+def line_versions_table(spark: SparkSession, location: str) -> SnapshotTable:
     """The lines by ranges of their ids, so that a batch of recent lines rewrites only the last few.
 
     A range holds at least 2 ** 16 ids and at most 1/64 of those before it. The number of partitions
@@ -86,4 +86,4 @@ def current_lines_table(spark: SparkSession, folder: str) -> SnapshotTable:
     dropped_bits = "int(greatest(16, log2(abs(double(line_id))) - 6))"
     first_id = F.expr(f"shiftleft(shiftright(line_id, {dropped_bits}), {dropped_bits})")
     columns = {**ORDER_LINES.columns, DELIVERIES: "bigint"}
-    return SnapshotTable(spark, child(folder, "current_lines"), columns, first_id)
+    return SnapshotTable(spark, location, columns, first_id)

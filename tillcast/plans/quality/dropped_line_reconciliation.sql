@@ -1,5 +1,5 @@
 -- uses: read_lines
-WITH judged AS (
+WITH checked AS (
     SELECT *,
         CASE
             WHEN order_date IS NULL THEN 'missing_date'
@@ -12,5 +12,5 @@ WITH judged AS (
 )
 SELECT coalesce(fate, 'all') AS outcome, count(*) AS line_count, sum(units)::BIGINT AS quantity,
     sum(revenue)::DECIMAL(20, 2) AS revenue
-FROM judged
+FROM checked
 GROUP BY ROLLUP (fate)

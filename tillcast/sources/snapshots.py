@@ -42,7 +42,13 @@ class Snapshot:
     marks: dict[str, str] = field(default_factory=dict)
 
     def includes(self, batch: Batch | None) -> bool:
-        return batch is not None and batch.number <= self.applied.get(batch.feed, -1)
+        """Whether a batch has been applied. Only a feed's last batch can come again."""
+        if batch is None:
+            return False
+        last = self.applied.get(batch.feed, -1)
+        if batch.number < last:
+            raise ValueError(f"{batch} is older than batch {last}, which is stored; was the checkpoint lost?")
+        return batch.number == last
 
     def mark(self, name: str) -> datetime | None:
         return datetime.fromisoformat(self.marks[name]) if name in self.marks else None

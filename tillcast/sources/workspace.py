@@ -25,6 +25,12 @@ def shared_folder(spark: SparkSession) -> str:
     return _local_folder()
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let iterative MLlib fits cut their lineage, in the shared folder."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark))
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     return child(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillcast.operators.lines import CENTS, UNITS, with_amounts
 from tillcast.operators.mix import share_table, total_by
 from tillcast.operators.upserts import add_rows, as_deliveries, keep_latest, latest_versions
-from tillcast.plans.loading.lines import current_lines_table
+from tillcast.plans.loading.lines import line_versions_table
 from tillcast.schema import MONEY, ORDER_LINES, PRODUCT
 from tillcast.sources.snapshots import Batch, SnapshotTable
 from tillcast.sources.workspace import cached
@@ -33,7 +33,7 @@ def corrected_share_stream(
     need a pass over all lines.
     """
     run = StreamRun(spark, "live_shares", output, pace)
-    lines = current_lines_table(spark, run.folder)
+    lines = line_versions_table(spark, run.path("share_lines"))
     tallies = SnapshotTable(spark, run.path("share_tallies"), _TALLY_COLUMNS)
     shares = SnapshotTable(spark, run.path(run.name), _SHARE_COLUMNS)
 
