@@ -58,6 +58,11 @@ def test_the_lines_are_scanned_once_and_narrowly(spark, small_sample, name):
     assert not [node.nodeName() for node in nodes if re.search("Cartesian|NestedLoop|Python", node.nodeName())]
 
 
+def test_the_ingredient_mix_reads_each_table_once(spark, small_sample):
+    plan = names(JOBS["ingredient_need_by_weekday"](spark, small_sample))
+    assert sum(name.startswith("Scan parquet") for name in plan) == 2
+
+
 def test_all_lags_share_one_window_and_one_shuffle(spark, small_sample):
     plan = names(feature_table(read_table(spark, small_sample, HOURLY_HISTORY), [STORE]))
     assert (plan.count("Window"), plan.count("Exchange")) == (1, 1)

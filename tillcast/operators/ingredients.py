@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.lists import ITEM_SEPARATOR, list_items
-from tillcast.operators.joins import attach
+from tillcast.operators.joins import attach, join_null_safe
 from tillcast.operators.lines import UNITS
 from tillcast.operators.mix import total_by
 from tillcast.schema import INGREDIENTS, STORE
@@ -37,8 +37,11 @@ def portions_needed(lines: DataFrame, demand: DataFrame, period: str) -> DataFra
     A store's periods travel as one array, so there must be few of them, such as the days of a week.
     """
     plans = demand.groupBy(STORE).agg(F.collect_list(F.struct(period, "expected_units")).alias("periods"))
-    stores = total_by(lines, [STORE], store_units=UNITS).where(F.col("store_units") > 0).join(plans, STORE)
-    used = attach(item_demand(lines, [STORE], above=0), stores, [STORE], spread_by="ingredient")
+    recipes = total_by(lines, [STORE, INGREDIENTS], units=UNITS)
+    selling = total_by(recipes, [STORE], store_units=UNITS).where(F.col("store_units") > 0)
+    # A plain join would push a null check into this branch alone, and the two could no longer share a scan.
+    stores = join_null_safe(selling, plans, [STORE])
+    used = attach(item_demand(recipes, [STORE], above=0), stores, [STORE], spread_by="ingredient")
     portions = F.col("quantity") / F.col("store_units")
     return used.select("*", F.inline("periods")).select(
         STORE,

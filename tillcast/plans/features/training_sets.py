@@ -33,7 +33,7 @@ def store_fold_bounds(spark: SparkSession, source: str, output: str | None = Non
     """The five folds of each store's own series. Stores too short to split are listed in `short_stores`."""
     hours = labelled_history(spark, source).select(STORE, HOUR)
     deliver_report(short_series(hours, [STORE]), output_folder(spark, output), "short_stores")
-    return deliver_report(series_fold_bounds(hours, [STORE]), output, "store_folds")
+    return deliver_report(series_fold_bounds(hours, [STORE]), output, "store_folds", order=[STORE, FOLD])
 
 
 def fold_standardized_features(spark: SparkSession, source: str, feature_set: str = "quantity_sales") -> DataFrame:

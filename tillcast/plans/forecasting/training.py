@@ -88,7 +88,7 @@ def store_boosted_models(spark: SparkSession, source: str, output: str | None =
     baseline_rmse = F.sqrt(F.avg(residual(predicted="train_mean") ** 2)).alias("baseline_rmse")
     predictions = predict_by_store(blocks.where(is_tested), models)
     scores = predictions.groupBy(STORE, "train_rows").agg(*error_metrics(), baseline_rmse).drop("mse")
-    return deliver_report(scores, output, "store_scores")
+    return deliver_report(scores, output, "store_scores", order=[STORE])
 
 
 def fit_final_model(rows: DataFrame, folds: TimeFolds) -> FittedModel:

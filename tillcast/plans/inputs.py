@@ -12,6 +12,8 @@ from tillcast.schema import CALENDAR, HOURLY_HISTORY, ORDER_LINES
 from tillcast.sources.tables import read_table
 from tillcast.sources.workspace import materialize
 
+_ROWS_WORTH_A_TASK = 5_000
+
 
 def priced_lines(spark: SparkSession, source: str) -> DataFrame:
     """All order lines, with exact `units` and `cents`."""
@@ -33,4 +35,5 @@ def rows_and_folds(
 
 def stored_for_fitting(rows: DataFrame, row_count: int) -> DataFrame:
     """Write model rows once for a fit of several passes, in enough files to keep every core busy."""
-    return materialize(rows, max_file_rows=ceil(row_count / rows.sparkSession.sparkContext.defaultParallelism))
+    per_core = ceil(row_count / rows.sparkSession.sparkContext.defaultParallelism)
+    return materialize(rows, max_file_rows=max(per_core, _ROWS_WORTH_A_TASK))

@@ -22,7 +22,7 @@ from tillcast.sources.workspace import materialize
 def size_and_category_by_hour_report(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Units in each hour of the day, once by size and once by category. Lines with a bad date count too."""
     report = over_time.hourly_totals_by_each(priced_lines(spark, source), [SIZE, CATEGORY])
-    return deliver_report(report, output, "units_by_hour")
+    return deliver_report(report, output, "units_by_hour", order=report.columns)
 
 
 def sales_over_time_report(
@@ -50,7 +50,7 @@ def sales_over_time_report(
         "month": over_time.monthly_totals(days),
     }
     labelled = [
-        deliver_report(report, output, f"units_by_{name}").withColumn("report", F.lit(name))
+        deliver_report(report, output, f"units_by_{name}", order=report.columns).withColumn("report", F.lit(name))
         for name, report in reports.items()
     ]
     together = reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), labelled)

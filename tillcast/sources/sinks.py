@@ -8,10 +8,10 @@ from tillcast.sources.csv_files import write_csv
 from tillcast.sources.files import child
 
 
-def deliver_report(report: DataFrame, output: str | None, name: str) -> DataFrame:
+def deliver_report(report: DataFrame, output: str | None, name: str, order: Sequence[str] = ()) -> DataFrame:
     """Return a report, after writing it as CSV to `output/name` if there is an output location."""
     if output:
-        write_csv(report, child(output, name))
+        write_csv(report.orderBy(*order) if order else report, child(output, name))
     return report
 
 

@@ -56,7 +56,10 @@ def outlier_alert_stream(
 def forecast_error_stream(
     spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace(), models: str | None = None
 ) -> DataFrame:
-    """Keep `daily_errors`: how far the saved model is off per store and day, on hours it has not seen."""
+    """Keep `daily_errors`: how far the saved model is off per store and day, on hours it has not seen.
+
+    An hour counts however late it comes, so the state keeps a few sums for every store and day.
+    """
     run = StreamRun(spark, "daily_errors", output, pace)
     model = serving_model(spark, source, run.folder, models)
     hours = model.transform(model_rows(run.read(source, HOURLY_HISTORY), CALENDAR).where(model.unseen()))
