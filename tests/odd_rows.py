@@ -143,6 +143,7 @@ def order_lines() -> list[dict]:
         line(9003, store_id=10, quantity=-1.0, total_price=-5.0, pizza_size="L", received_at=datetime(2024, 1, 15, 15)),
         line(9005, order_date="31/12/9999", order_time="23:59:59"),
         line(9006, order_date="1/1/0001", order_time="00:00:00", received_at=datetime.min),
+        line(9008, order_date="31/12/9999", received_at=datetime(2025, 3, 1)),
         line(9007, order_date="10/10/1582"),
         line(9004, pizza_category="Corrected away"),
         line(9004, received_at=datetime(2025, 3, 1)),

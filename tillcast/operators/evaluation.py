@@ -1,4 +1,4 @@
-"""Judging forecasts and features: error metrics, naive yardsticks and correlations."""
+"""Assessing forecasts and features: error metrics, naive yardsticks and correlations."""
 
 from collections.abc import Sequence
 

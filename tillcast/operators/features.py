@@ -108,7 +108,7 @@ def store_features_by_month(lines: DataFrame, wanted: Column, dialect: str = "da
 
 
 def labelled(history: DataFrame) -> DataFrame:
-    """The hours that a model can learn from or be judged on: those with a target."""
+    """The hours that a model can learn from or be tested on: those with a target."""
     return history.where(F.isnotnull(TARGET))
 
 

@@ -36,7 +36,12 @@ def hourly_feature_export(
 
 
 def store_feature_table(
-    spark: SparkSession, source: str, output: str | None = None, months: Sequence[str] = (), resume: bool = False
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    months: Sequence[str] = (),
+    resume: bool = False,
+    dialect: str = "day_first",
 ) -> DataFrame:
     """Build `store_features`, every store's own feature table, divided by year and month.
 
@@ -49,8 +54,9 @@ def store_feature_table(
         wanted &= month.isin([date.fromisoformat(f"{name}-01") for name in months])
     if resume:
         wanted &= ~month.isin(_stored_months(spark, location))
-    features = store_features_by_month(read_table(spark, source, ORDER_LINES), wanted).withColumn("year", F.year(HOUR))
-    return write_table(features, location, ["year", "month"], keep_other_partitions=True).drop("year")
+    features = store_features_by_month(read_table(spark, source, ORDER_LINES), wanted, dialect)
+    by_year = features.withColumn("year", F.year(HOUR))
+    return write_table(by_year, location, ["year", "month"], keep_other_partitions=True).drop("year")
 
 
 def feature_file_round_trip(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

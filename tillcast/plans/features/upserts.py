@@ -1,6 +1,5 @@
 """Merging new order lines into stored hourly tables. A merge rewrites only the months that it touches."""
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +13,14 @@ from tillcast.operators.upserts import ACTION, STORE_HOUR, add_and_relag, replac
 from tillcast.plans.inputs import priced_lines
 from tillcast.schema import HOURLY_HISTORY, ORDER_LINES, SALES, STORE, TARGET, TOTALS, hourly_columns, lag_names
 from tillcast.sources.files import child
-from tillcast.sources.snapshots import Batch, monthly_table
+from tillcast.sources.snapshots import monthly_table
 from tillcast.sources.tables import read_table
 from tillcast.sources.workspace import materialize, output_folder
 
 
-def hourly_history_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def hourly_history_upsert(
+    spark: SparkSession, source: str, output: str | None = None, dialect: str = "day_first"
+) -> DataFrame:
     """Roll the order lines up to store hours and merge them into `merged_history`.
 
     The first run starts the table from the hourly history. Where both have an hour, the lines win whole.
@@ -27,13 +28,16 @@ def hourly_history_upsert(spark: SparkSession, source: str, output: str | None =
     """
     columns = {**HOURLY_HISTORY.columns, ACTION: "string"}
     table = monthly_table(spark, child(output_folder(spark, output), "merged_history"), columns)
-    table.replace(read_table(spark, source, HOURLY_HISTORY).withColumn(ACTION, F.lit("kept")), Batch("history"))
-    hours = hourly_rollup(read_table(spark, source, ORDER_LINES), by=[STORE])
+    if not table.snapshot().version:
+        table.replace(read_table(spark, source, HOURLY_HISTORY).withColumn(ACTION, F.lit("kept")))
+    hours = hourly_rollup(read_table(spark, source, ORDER_LINES), [STORE], dialect)
     table.merge(hours, partial(replace_and_label, keys=STORE_HOUR))
     return table.read()
 
 
-def late_line_feature_upsert(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def late_line_feature_upsert(
+    spark: SparkSession, source: str, output: str | None = None, dialect: str = "day_first"
+) -> DataFrame:
     """Build `repaired_features` from lines that arrived on their day of sale, then fold in the late ones.
 
     A late line changes its own hour and the lags of the rows after it. `action` says which rows the last
@@ -48,12 +52,12 @@ def late_line_feature_upsert(spark: SparkSession, source: str, output: str | Non
     if newest is None:
         return table.read()
 
-    # Whatever arrives after the first build is late for it, even on its day of sale.
+    # Whatever arrives after the first build is late for it, even on its day of sale, so its day is left out.
     built = before.mark("built") or newest
-    arrival_day = F.when(received <= wall_clock(built), received.cast("date")).otherwise(date.max)
+    arrival_day = F.when(received <= wall_clock(built), received.cast("date"))
     lines = lines.where(received <= wall_clock(newest)).withColumn("arrival_day", arrival_day)
-    slots = materialize(timed_sums(lines, [STORE, "arrival_day"], units=UNITS, cents=CENTS))
-    is_late = F.col("arrival_day") > F.col(SALE_DATE)
+    slots = materialize(timed_sums(lines, [STORE, "arrival_day"], dialect, units=UNITS, cents=CENTS))
+    is_late = F.isnull("arrival_day") | (F.col("arrival_day") > F.col(SALE_DATE))
     totals = [F.sum(UNITS).alias(TARGET), money(F.sum(CENTS)).alias(SALES)]
     on_time, late = (slots.where(kept).groupBy(*STORE_HOUR).agg(*totals) for kept in (~is_late, is_late))
 

@@ -1 +1 @@
-"""Training, judging and using the demand models."""
+"""Training, testing and using the demand models."""

@@ -22,10 +22,12 @@ def ingredient_demand_report(
     return item_demand(with_amounts(lines), items=list_column, above=threshold)
 
 
-def top_ingredients_per_store_month(spark: SparkSession, source: str, count: int = 10) -> DataFrame:
+def top_ingredients_per_store_month(
+    spark: SparkSession, source: str, count: int = 10, dialect: str = "day_first"
+) -> DataFrame:
     """The most used ingredients of each store in each month."""
     keys = [STORE, "month_start"]
-    lines = with_sale_date(priced_lines(spark, source)).withColumn("month_start", month_start(SALE_DATE))
+    lines = with_sale_date(priced_lines(spark, source), dialect).withColumn("month_start", month_start(SALE_DATE))
     top = top_per_group(item_demand(lines, keys, above=0), keys, [F.desc("quantity"), F.asc("ingredient")], count)
     return top.select(*keys, "position", "ingredient", "quantity")
 

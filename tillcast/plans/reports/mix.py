@@ -55,8 +55,8 @@ def store_share_against_chain(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def monthly_category_size_crosstab(spark: SparkSession, source: str) -> DataFrame:
+def monthly_category_size_crosstab(spark: SparkSession, source: str, dialect: str = "day_first") -> DataFrame:
     """Monthly revenue with categories down and sizes across, plus month subtotals and a grand total."""
-    days = dated_sums(priced_lines(spark, source), PRODUCT, cents=CENTS)
+    days = dated_sums(priced_lines(spark, source), PRODUCT, dialect, cents=CENTS)
     levels = {"category": ["month_start", CATEGORY], "month": ["month_start"], "all": []}
     return mix.revenue_crosstab(days.withColumn("month_start", month_start(SALE_DATE)), levels, SIZE, SIZES)

@@ -68,27 +68,27 @@ def monthly_size_report(
     return deliver_report(report.orderBy("month", SIZE), output, "units_by_month_and_size")
 
 
-def top_size_per_month(spark: SparkSession, source: str) -> DataFrame:
+def top_size_per_month(spark: SparkSession, source: str, dialect: str = "day_first") -> DataFrame:
     """The best-selling size of each month of the year; ties go to the size that sorts first."""
-    days = dated_sums(priced_lines(spark, source).where(has_valid_time()), [SIZE], units=UNITS)
+    days = dated_sums(priced_lines(spark, source).where(has_valid_time()), [SIZE], dialect, units=UNITS)
     totals = over_time.monthly_totals(days, by=[SIZE])
     return top_per_group(totals, ["month"], [F.desc("quantity"), F.asc_nulls_last(SIZE)]).drop("position")
 
 
-def store_daily_rollup(spark: SparkSession, source: str) -> DataFrame:
+def store_daily_rollup(spark: SparkSession, source: str, dialect: str = "day_first") -> DataFrame:
     """One row per store and day with a sale: units by size and by category, and the totals."""
-    return daily_rollup(read_table(spark, source, ORDER_LINES), by=[STORE])
+    return daily_rollup(read_table(spark, source, ORDER_LINES), [STORE], dialect)
 
 
-def store_weekday_hour_profile(spark: SparkSession, source: str) -> DataFrame:
+def store_weekday_hour_profile(spark: SparkSession, source: str, dialect: str = "day_first") -> DataFrame:
     """Each store's units by weekday and hour, with each weekday's peak marked, for planning shifts."""
-    slots = timed_sums(priced_lines(spark, source), [STORE], units=UNITS)
+    slots = timed_sums(priced_lines(spark, source), [STORE], dialect, units=UNITS)
     totals = over_time.weekday_hour_totals(slots, SALE_DATE, F.hour(HOUR), by=[STORE])
     busiest_first = Window.partitionBy(STORE, "weekday").orderBy(F.desc("quantity"), "hour")
     return totals.withColumn("is_peak", F.row_number().over(busiest_first) == 1)
 
 
-def earliest_hours_preview(spark: SparkSession, source: str, count: int = 20) -> DataFrame:
+def earliest_hours_preview(spark: SparkSession, source: str, count: int = 20, dialect: str = "day_first") -> DataFrame:
     """The first rows of the chain's hourly series, as a quick check that dates are read as intended."""
-    hours = hourly_rollup(read_table(spark, source, ORDER_LINES), breakdowns={})
+    hours = hourly_rollup(read_table(spark, source, ORDER_LINES), dialect=dialect, breakdowns={})
     return preview(hours, HOUR, count).select(HOUR, "position", *TOTALS)

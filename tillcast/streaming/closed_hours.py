@@ -31,6 +31,7 @@ def closed_hour_stream(
     pace: Pace = Pace(),
     grace_hours: int = 2,
     close_at_end: bool = True,
+    dialect: str = "day_first",
 ) -> DataFrame:
     """Append each store hour to `closed_hours` once its grace period is over, counting copies once.
 
@@ -39,7 +40,7 @@ def closed_hour_stream(
     pass `close_at_end=False`.
     """
     run = StreamRun(spark, "closed_hours", output, pace)
-    closer = _HourCloser(run, grace_hours)
+    closer = _HourCloser(run, grace_hours, dialect)
     run.each_batch(run.read(source, ORDER_LINES), closer.take)
     if close_at_end:
         closer.close_all()
@@ -49,8 +50,8 @@ def closed_hour_stream(
 class _HourCloser:
     """The open lines are committed last, with the clock, so a replayed batch writes the same again."""
 
-    def __init__(self, run: StreamRun, grace_hours: int):
-        self.run = run
+    def __init__(self, run: StreamRun, grace_hours: int, dialect: str):
+        self.run, self.dialect = run, dialect
         self.open_lines = SnapshotTable(run.spark, run.path("open_lines"), _LINE_COLUMNS)
         self.deadline = plus_hours(hour_start(SALE_TIME), 1 + grace_hours)
 
@@ -61,7 +62,8 @@ class _HourCloser:
         previous = before.mark("clock") or datetime.min
         is_late = F.greatest("received_at", wall_clock(previous)) >= self.deadline
         as_received = F.when(is_late, F.struct(*rows.columns)).alias("late")
-        with cached(with_amounts(with_sale_time(rows)).select(*_LINE_COLUMNS, "received_at", as_received)) as lines:
+        timed = with_amounts(with_sale_time(rows, self.dialect))
+        with cached(timed.select(*_LINE_COLUMNS, "received_at", as_received)) as lines:
             (newest,) = lines.agg(F.max("received_at")).first()
             clock = max(previous, newest or previous)
             late = lines.where(F.isnotnull("late")).select("late.*")

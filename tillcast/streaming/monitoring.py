@@ -30,7 +30,7 @@ def outlier_alert_stream(
     """Append to `alerts` every store hour that lies outside the fences of its store's earlier demand.
 
     The first run stores `fences`, from the first 80% of each store's hours; only later hours can alert.
-    Further runs keep those fences, so an hour is judged the same whenever it arrives.
+    Further runs keep those fences, so an hour is treated the same whenever it arrives.
     """
     run = StreamRun(spark, "alerts", output, pace)
     if files.is_complete(spark, run.path("fences")):

@@ -26,20 +26,23 @@ from tillcast.sources.snapshots import monthly_table
 from tillcast.streaming.runner import Pace, StreamRun
 
 
-def hourly_rollup_stream(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
+def hourly_rollup_stream(
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace(), dialect: str = "day_first"
+) -> DataFrame:
     """Keep `hourly_totals`, every store's measures per hour, up to date as order lines arrive."""
     run = StreamRun(spark, "hourly_totals", output, pace)
     lines = run.read(source, ORDER_LINES).select(STORE, *SALE_COLUMNS).drop(INGREDIENTS)
     table = monthly_table(spark, run.path(run.name), HOURLY_HISTORY.columns)
-    return run.merge_into(table, lines, partial(add_rows, keys=STORE_HOUR), partial(hourly_rollup, by=[STORE]))
+    add = partial(add_rows, keys=STORE_HOUR)
+    return run.merge_into(table, lines, add, partial(hourly_rollup, by=[STORE], dialect=dialect))
 
 
 def daily_ingredient_stream(
-    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()
+    spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace(), dialect: str = "day_first"
 ) -> DataFrame:
     """Keep `daily_ingredients`, the chain's use of every ingredient per day of sale."""
     run = StreamRun(spark, "daily_ingredients", output, pace)
-    lines = with_amounts(with_sale_date(run.read(source, ORDER_LINES))).select(SALE_DATE, INGREDIENTS, UNITS)
+    lines = with_amounts(with_sale_date(run.read(source, ORDER_LINES), dialect)).select(SALE_DATE, INGREDIENTS, UNITS)
     columns = {SALE_DATE: "date", "ingredient": "string", "quantity": "bigint"}
     table = monthly_table(spark, run.path(run.name), columns, SALE_DATE)
     add = partial(add_rows, keys=[SALE_DATE, "ingredient"])
