@@ -4,11 +4,10 @@ import re
 
 import pytest
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillcast.cli import all_jobs
 from tillcast.models.calendar_trees import CELL_COUNT, CalendarModel
-from tillcast.operators.features import feature_table, store_features_by_month
+from tillcast.operators.features import feature_table, store_features_by_month, store_hour_sums
 from tillcast.operators.requests import answer_requests
 from tillcast.schema import CALENDAR, HOURLY_HISTORY, ORDER_LINES, SCORE_REQUESTS, STORE
 from tillcast.sources.tables import read_table
@@ -69,7 +68,7 @@ def test_all_lags_share_one_window_and_one_shuffle(spark, small_sample):
 
 
 def test_store_features_take_two_shuffles_from_the_lines(spark, small_sample):
-    plan = names(store_features_by_month(read_table(spark, small_sample, ORDER_LINES), F.lit(True)))
+    plan = names(store_features_by_month(store_hour_sums(read_table(spark, small_sample, ORDER_LINES))))
     assert (plan.count("Window"), plan.count("Exchange")) == (1, 2)
 
 

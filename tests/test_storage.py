@@ -147,9 +147,11 @@ def test_store_features_are_rebuilt_month_by_month(spark, tmp_path):
         source = write_tables(tmp_path / name, order_lines=lines)
         return tuples(store_feature_table(spark, source, str(tmp_path), **options), "month", "total_quantity")
 
-    assert build("stopped early", 1, months=["2024-01"], resume=True) == [(1, 1)]
-    assert build("resumed", 2, resume=True) == [(1, 1), (2, 2), (3, 2)]
-    assert build("corrected", 3, months=["2024-02"]) == [(1, 1), (2, 3), (3, 2)]
+    assert build("first", 1) == [(1, 1), (2, 1), (3, 1)]
+    with stopped_before_commit("store_features_builds", commit=2):
+        build("stopped", 2, months_per_commit=1)
+    assert build("restarted", 3) == [(1, 2), (2, 3), (3, 3)]
+    assert build("corrected", 4, months=["2024-02"]) == [(1, 2), (2, 4), (3, 3)]
 
 
 def test_typed_lines_are_replaced_and_untimed_ones_set_aside(spark, odd, tmp_path):

@@ -22,6 +22,8 @@ from tillcast.schema import (
     lag_name,
 )
 
+SALE_MONTH = "sale_month"
+
 # Measure -> the column and value whose units it sums. Other lines add 0 to it.
 Breakdowns = Mapping[str, tuple[str, str]]
 
@@ -94,17 +96,21 @@ def feature_table(hours: DataFrame, by: Sequence[str] = (), restart: str = "mont
     return features.selectExpr(*feature_columns(*by))
 
 
-def store_features_by_month(lines: DataFrame, wanted: Column, dialect: str = "day_first") -> DataFrame:
-    """Every store's `feature_table` from its lines, for the `wanted` values of `sale_month`.
+def store_hour_sums(lines: DataFrame, dialect: str = "day_first") -> DataFrame:
+    """The lines' measures, partly summed by store and hour, with their `sale_month` as in `2024-03`."""
+    sums = timed_sums(with_amounts(lines), [STORE], dialect, **_line_measures(BREAKDOWNS))
+    return sums.withColumn(SALE_MONTH, F.substring(F.col(SALE_DATE).cast("string"), 1, 7)).drop(SALE_DATE)
+
+
+def store_features_by_month(sums: DataFrame) -> DataFrame:
+    """Every store's `feature_table`, from whole months of `store_hour_sums`.
 
     One range shuffle by month and store serves the rollup and the lags, and it leaves each task with
     few months, so the wide result can be written by month without being shuffled again.
     """
-    keys = [STORE, "sale_month"]
-    slots = timed_sums(with_amounts(lines), [STORE], dialect, **_line_measures(BREAKDOWNS))
-    months = slots.withColumn("sale_month", dates.month_start(SALE_DATE)).where(wanted)
-    hours = _rollup(months.repartitionByRange("sale_month", STORE), [*keys, HOUR], BREAKDOWNS)
-    return feature_table(hours, keys).drop("sale_month")
+    keys = [STORE, SALE_MONTH]
+    hours = _rollup(sums.repartitionByRange(SALE_MONTH, STORE), [*keys, HOUR], BREAKDOWNS)
+    return feature_table(hours, keys).drop(SALE_MONTH)
 
 
 def labelled(history: DataFrame) -> DataFrame:

@@ -1,18 +1,24 @@
 """Feature tables: hourly measures with calendar columns and the lags of 1, 3 and 5 rows."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators.features import feature_table, hourly_rollup, store_features_by_month
+from tillcast.operators.features import (
+    SALE_MONTH,
+    feature_table,
+    hourly_rollup,
+    store_features_by_month,
+    store_hour_sums,
+)
 from tillcast.schema import HOUR, HOURLY_HISTORY, ORDER_LINES, STORE
 from tillcast.sources import files
 from tillcast.sources.csv_files import read_features, write_csv
+from tillcast.sources.progress import BuildLog
 from tillcast.sources.sinks import write_table
 from tillcast.sources.tables import read_table
-from tillcast.sources.workspace import output_folder
+from tillcast.sources.workspace import materialize, output_folder
 
 CHAIN_FEATURES = "hourly_features"
 
@@ -40,23 +46,35 @@ def store_feature_table(
     source: str,
     output: str | None = None,
     months: Sequence[str] = (),
-    resume: bool = False,
+    months_per_commit: int = 12,
     dialect: str = "day_first",
 ) -> DataFrame:
     """Build `store_features`, every store's own feature table, divided by year and month.
 
-    Lags end with the month, so months can be built apart. `months` (as `2024-03`) rebuilds only those,
-    and `resume` skips the ones that are stored. A month's folder appears only once it is complete.
+    Lags end with the month, so months can be built apart, and a month's folder appears only once it is
+    complete. `months` (as `2024-03`) rebuilds only those. A full build commits some months at a time and
+    logs them in `store_features_builds`; if it is stopped, the next run completes the others.
     """
-    location = files.child(output_folder(spark, output), "store_features")
-    month, wanted = F.col("sale_month"), F.lit(True)
+    folder = output_folder(spark, output)
+    sums, month = store_hour_sums(read_table(spark, source, ORDER_LINES), dialect), F.col(SALE_MONTH)
+
+    def commit(whole_months: DataFrame) -> DataFrame:
+        features = store_features_by_month(whole_months).withColumn("year", F.year(HOUR))
+        location = files.child(folder, "store_features")
+        return write_table(features, location, ["year", "month"], keep_other_partitions=True).drop("year")
+
     if months:
-        wanted &= month.isin([date.fromisoformat(f"{name}-01") for name in months])
-    if resume:
-        wanted &= ~month.isin(_stored_months(spark, location))
-    features = store_features_by_month(read_table(spark, source, ORDER_LINES), wanted, dialect)
-    by_year = features.withColumn("year", F.year(HOUR))
-    return write_table(by_year, location, ["year", "month"], keep_other_partitions=True).drop("year")
+        return commit(sums.where(month.isin(*months)))
+
+    log = BuildLog(spark, files.child(folder, "store_features_builds"))
+    remaining = materialize(sums.where(~month.isin(log.done())))
+    names = sorted(name for (name,) in remaining.select(month).distinct().collect())
+    for start in range(0, max(len(names), 1), months_per_commit):
+        group = names[start : start + months_per_commit]
+        table = commit(remaining.where(month.isin(group)))
+        log.record(group)
+    log.finish()
+    return table
 
 
 def feature_file_round_trip(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
@@ -64,11 +82,3 @@ def feature_file_round_trip(spark: SparkSession, source: str, output: str | None
     location = files.child(output_folder(spark, output), "history_features")
     write_csv(feature_table(read_table(spark, source, HOURLY_HISTORY), by=[STORE]), location)
     return read_features(spark, location, STORE)
-
-
-def _stored_months(spark: SparkSession, location: str) -> list[date]:
-    return [
-        date(int(year.removeprefix("year=")), int(month.removeprefix("month=")), 1)
-        for year in files.list_names(spark, location)
-        for month in files.list_names(spark, files.child(location, year))
-    ]

@@ -6,6 +6,7 @@ from tillcast.operators.profile import column_types, distinct_estimates, missing
 from tillcast.schema import ORDER_LINES
 from tillcast.sources.sinks import deliver_report
 from tillcast.sources.tables import read_as_found, read_table
+from tillcast.sources.workspace import output_folder
 
 
 def order_line_profile_report(
@@ -13,12 +14,11 @@ def order_line_profile_report(
 ) -> DataFrame:
     """Type, count, mean, spread, extremes and quartiles of every number and text column.
 
-    The full schema is written next to the profile. With `infer_schema`, the files are profiled as
-    found, with all their columns and, for CSV, inferred types.
+    The full schema, timestamps included, goes to `order_line_schema`. With `infer_schema`, the files are
+    profiled as found, with all their columns and, for CSV, inferred types.
     """
     lines = (read_as_found if infer_schema else read_table)(spark, source, ORDER_LINES)
-    if output:
-        deliver_report(column_types(lines), output, "order_line_schema")
+    deliver_report(column_types(lines), output_folder(spark, output), "order_line_schema")
     return deliver_report(profile(lines), output, "order_line_profile")
 
 
