@@ -22,7 +22,7 @@ PRIOR_COUNT = 2.0
 MAX_COUNT_PER_STEM = 3.0
 MIN_LOG_ODDS_CHANGE = 1.0
 # What each word costs a passage, so that harmless stretches end it.
-WORD_PENALTY = 0.03
+WORD_PENALTY = 0.01
 # A passage counts if a clean text of the same length is expected to hold fewer than this many that are as bad.
 SIGNIFICANCE = 0.5
 
@@ -55,7 +55,9 @@ class ToxicityModel:
         return per_text(lambda texts: _scan(texts, *shipped.value), _FINDINGS)
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int = 100_000, max_entries: int = 1 << 18):
+def fit_toxicity(
+    documents: DataFrame, labels: DataFrame, max_examples: int = 100_000, max_entries: int = 1 << 18
+) -> ToxicityModel:
     """Learn a `ToxicityModel` from the texts of the documents that `labels` (`doc_id`, `toxic`) marks 0 or 1.
 
     At most `max_examples` labels are used, chosen by a hash of the id, and near copies among them count once. The
@@ -136,7 +138,7 @@ def _scan(texts: pa.Array, model: ToxicityModel, entries: pa.Array, log_odds: np
         [*spans, totals[kept], np.exp(log_e_values[kept])], ["start", "end", "log_odds", "e_value"]
     )
     passages = lists(passages, np.searchsorted(text[kept], np.arange(len(texts) + 1)))
-    probabilities = _logistic(model.intercept + model.slope * np.log1p(evidence))
+    probabilities = _logistic(model.intercept + model.slope * evidence)
     return pa.StructArray.from_arrays(
         [probabilities, evidence, lengths, passages], ["score", "evidence", "n_words", "passages"]
     )
@@ -215,11 +217,11 @@ def _with_chance_level(model: ToxicityModel, examples: DataFrame) -> ToxicityMod
 
 def _with_probabilities(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
     """Fit the logistic curve to a histogram of the examples' evidence, by Newton's method with a weak prior."""
-    level = F.round(F.log1p("evidence"), 2).alias("level")
+    level = F.expm1(F.round(F.log1p("evidence"), 2)).alias("level")
     histogram = with_toxicity(examples, model).groupBy(level).agg(F.sum("toxic"), F.count("*")).collect()
     levels, toxic, texts = np.array(sorted(histogram), float).reshape(-1, 3).T
     inputs = np.column_stack([np.ones(len(levels)), levels])
-    prior, precision = np.array([-3.0, 2.0]), 0.25
+    prior, precision = np.array([-3.0, 1.0]), 0.25
 
     def loss(curve: np.ndarray) -> float:
         logits = inputs @ curve
