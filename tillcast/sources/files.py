@@ -79,6 +79,18 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(path)
 
 
+def size(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Only for the working folders that this process has made itself."""
+    file_system, path = _resolve(spark, folder)
+    file_system.delete(path, True)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -3,28 +3,28 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillcast.sources.csv_files import write_csv
 from tillcast.sources.files import child
+from tillcast.sources.workspace import materialize
 
 
 def deliver_report(report: DataFrame, output: str | None, name: str, order: Sequence[str] = ()) -> DataFrame:
-    """Return a report, after writing it as CSV to `output/name` if there is an output location."""
+    """Return a report, after writing it as CSV to `output/name` if there is an output location.
+
+    The file and the returned rows come from one computation.
+    """
     if output:
-        write_csv(report.orderBy(*order) if order else report, child(output, name))
+        stored = materialize(report.withColumn("_place", F.monotonically_increasing_id()))
+        report = stored.orderBy(*order, "_place").drop("_place")
+        write_csv(report, child(output, name))
     return report
 
 
-def write_table(
-    rows: DataFrame, location: str, partition_by: Sequence[str] = (), keep_other_partitions: bool = False
-) -> DataFrame:
-    """Replace a Parquet table, or just the partitions that `rows` fall in, and return the stored table."""
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
-        .partitionBy(*partition_by)
-        .parquet(location)
-    )
+def write_table(rows: DataFrame, location: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace a Parquet table, and return the stored table."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(location)
     return rows.sparkSession.read.schema(rows.schema).parquet(location).selectExpr(*_quoted(rows.columns))
 
 

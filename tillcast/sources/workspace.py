@@ -5,15 +5,18 @@ import functools
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillcast.sources.files import child
+from tillcast.sources.files import child, remove
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. Only a local session may leave it unset."""
@@ -40,12 +43,21 @@ def output_folder(spark: SparkSession, output: str | None) -> str:
     return str(output) if output else new_folder(spark, "output")
 
 
-def materialize(rows: DataFrame, max_file_rows: int = 0) -> DataFrame:
+def materialize(rows: DataFrame, max_file_rows: int = 0, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write rows that many passes will read, so that a lost executor costs a re-read and no more."""
     spark = rows.sparkSession
     folder = new_folder(spark, "rows")
-    rows.write.option("maxRecordsPerFile", max_file_rows).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    rows.write.option("maxRecordsPerFile", max_file_rows).partitionBy(*partition_by).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _MATERIALIZED[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the folders of results of `materialize` that nothing will read again. Other DataFrames are left alone."""
+    for table in tables:
+        if table in _MATERIALIZED:
+            remove(table.sparkSession, _MATERIALIZED.pop(table))
 
 
 @contextmanager
