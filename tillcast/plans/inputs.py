@@ -15,9 +15,9 @@ from tillcast.sources.workspace import materialize
 _ROWS_WORTH_A_TASK = 5_000
 
 
-def priced_lines(spark: SparkSession, source: str) -> DataFrame:
-    """All order lines, with exact `units` and `cents`."""
-    return with_amounts(read_table(spark, source, ORDER_LINES))
+def priced_lines(spark: SparkSession, source: str, *needed: str) -> DataFrame:
+    """All order lines, with exact `units` and `cents`. They must have the `needed` optional columns."""
+    return with_amounts(read_table(spark, source, ORDER_LINES.needing(*needed)))
 
 
 def labelled_history(spark: SparkSession, source: str) -> DataFrame:

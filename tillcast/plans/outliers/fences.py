@@ -54,7 +54,7 @@ def outlier_hour_drivers(
     spark: SparkSession, source: str, factor: float = FENCE_FACTOR, dialect: str = "day_first"
 ) -> DataFrame:
     """Each store's unusually busy hours with their largest order, to tell a catering job from a rush."""
-    lines = with_sale_hour(priced_lines(spark, source), dialect).where(F.isnotnull(UNITS))
+    lines = with_sale_hour(priced_lines(spark, source, "order_id"), dialect).where(F.isnotnull(UNITS))
     orders = total_by(lines, [STORE, HOUR, "order_id"], units=UNITS)
     largest_first = F.when(F.isnotnull("order_id"), F.struct(-F.col(UNITS), "order_id", UNITS))
     hours = orders.groupBy(STORE, HOUR).agg(

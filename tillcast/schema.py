@@ -81,6 +81,10 @@ class Table:
         """The table with one more of its files' columns."""
         return replace(self, columns={**self.columns, name: sql_type})
 
+    def needing(self, *names: str) -> "Table":
+        """The table for a job that cannot do without some of the optional columns."""
+        return replace(self, optional=tuple(name for name in self.optional if name not in names))
+
 
 # What a till records about a sale.
 SALE_COLUMNS = {

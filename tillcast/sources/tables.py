@@ -3,14 +3,15 @@
 A source location is either a folder that holds `<table>.parquet` or `<table>.csv` (each a file or a
 folder of files), or one table directly: its files or, for a batch, a table that another job merges into.
 Columns are bound by name and given their declared types; a value that does not fit its type becomes
-null instead of stopping the job.
+null instead of stopping the job. Requests may also be `.jsonl` or `.json` files with one body per line.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from tillcast.schema import STORE, Table, ddl
+from tillcast.schema import SCORE_REQUESTS, STORE, Table, ddl
 from tillcast.sources import files
 from tillcast.sources.csv_files import HeaderMismatch, checking_options, read_csv
 from tillcast.sources.snapshots import SnapshotTable, read_snapshot
@@ -18,6 +19,9 @@ from tillcast.sources.snapshots import SnapshotTable, read_snapshot
 # The store that rows belong to when their file has no store column.
 SOLE_STORE = 0
 
+# File name ending -> Spark's format. JSON lines are read as text, as a malformed body is still a request.
+_FORMATS = {".parquet": "parquet", ".csv": "csv", ".jsonl": "text", ".json": "text"}
+
 
 class _Files(NamedTuple):
     path: str
@@ -25,16 +29,25 @@ class _Files(NamedTuple):
     schema: str
     options: dict[str, str]
 
+    def load(self, reader: DataFrameReader | DataStreamReader, table: Table) -> DataFrame:
+        rows = reader.load(self.path, self.format, self.schema, **self.options)
+        if self.format == "text" and table.name == SCORE_REQUESTS.name:
+            rows = rows.selectExpr(
+                "NULL AS request_id", "value AS request_body", "_metadata.file_modification_time AS received_at"
+            )
+        return _conform(rows, table, self.path)
+
 
 def read_table(spark: SparkSession, source: str, table: Table) -> DataFrame:
     if SnapshotTable.is_at(spark, source):
         return _conform(read_snapshot(spark, source), table, source)
-    found = _inspect(spark, source, table)
-    return _conform(spark.read.load(found.path, found.format, found.schema, **found.options), table, found.path)
+    return _inspect(spark, source, table).load(spark.read, table)
 
 
 def stream_table(spark: SparkSession, source: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The table's files in order of arrival. Without `files_per_batch`, a batch takes all new ones."""
+    if SnapshotTable.is_at(spark, source):
+        raise ValueError(f"{source} is updated in place, so it cannot be followed file by file")
     path, file_format, schema, options = _inspect(spark, source, table)
     # By default, Spark would skip a file that is moved in with a modification time over a week old.
     options = {**options, "maxFileAge": "36500d"}
@@ -44,7 +57,12 @@ def stream_table(spark: SparkSession, source: str, table: Table, files_per_batch
         # The file source takes a plain path for a folder, so a single file is named by a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return _conform(spark.readStream.load(path, file_format, schema, **options), table, path)
+    return _Files(path, file_format, schema, options).load(spark.readStream, table)
+
+
+def table_location(spark: SparkSession, source: str, table: Table) -> str:
+    """Where the table's files lie, spelt the same however the source names them."""
+    return files.qualified(spark, _locate(spark, source, table)[0])
 
 
 def read_as_found(spark: SparkSession, source: str, table: Table) -> DataFrame:
@@ -57,21 +75,26 @@ def _locate(spark: SparkSession, source: str, table: Table) -> tuple[str, str]:
     """The path and the file format of a table."""
     source = str(source).rstrip("/")
     if files.is_file(spark, source):
-        return source, "csv" if ".csv" in source.rpartition("/")[2].lower() else "parquet"
-    for file_format in ("parquet", "csv"):
-        path = files.child(source, f"{table.name}.{file_format}")
+        name = source.rpartition("/")[2].lower()
+        return source, next((kind for ending, kind in _FORMATS.items() if ending in name), "parquet")
+    for ending, file_format in _FORMATS.items():
+        path = files.child(source, table.name + ending)
         if files.exists(spark, path):
             return path, file_format
     if not files.any_match(spark, source):
         raise FileNotFoundError(f"there is no {table.name} table at {source}")
-    holds_csv = source.endswith(".csv") or files.any_match(spark, files.child(source, "*.csv*"))
-    return source, "csv" if holds_csv else "parquet"
+    for ending, file_format in _FORMATS.items():
+        if source.endswith(ending) or files.any_match(spark, files.child(source, f"[^_.]*{ending}*")):
+            return source, file_format
+    return source, "parquet"
 
 
 def _inspect(spark: SparkSession, source: str, table: Table) -> _Files:
-    """How to read a table. Files that may be laid out otherwise than declared are asked for their columns."""
+    """How to read a table. Its files are asked for their columns, whatever they are called."""
     path, file_format = _locate(spark, source, table)
-    if path.endswith(f"{table.name}.parquet") or _is_empty_folder(spark, path):
+    if file_format == "text":
+        columns = {"value": "string"}
+    elif _is_empty_folder(spark, path):
         columns = table.columns
     else:
         columns = dict((read_csv(spark, path) if file_format == "csv" else spark.read.parquet(path)).dtypes)
