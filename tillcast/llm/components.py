@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.sources.workspace import materialize
+from tillcast.sources.workspace import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,23 +21,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest neighbour."""
-    moved = edges.join(_smallest_neighbours(edges).withColumnRenamed("node", "root"), "root", "left")
-    return _stored(moved.select("node", F.coalesce("smallest", "root").alias("root")))
+    smallest = _smallest_neighbours(edges)
+    moved = edges.join(smallest.withColumnRenamed("node", "root"), "root", "left")
+    return _stored(moved.select("node", F.coalesce("smallest", "root").alias("root")), edges, smallest)
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    joined = edges.join(_smallest_neighbours(edges), "node")
-    return _stored(joined.select(moved.alias("node"), F.col("smallest").alias("root")))
+    smallest = _smallest_neighbours(edges)
+    joined = edges.join(smallest, "node")
+    return _stored(joined.select(moved.alias("node"), F.col("smallest").alias("root")), edges, smallest)
 
 
 def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     return materialize(edges.groupBy("node").agg(F.min("root").alias("smallest")))
 
 
-def _stored(edges: DataFrame) -> DataFrame:
-    return materialize(edges.where("node > root").distinct())
+def _stored(edges: DataFrame, *superseded: DataFrame) -> DataFrame:
+    stored = materialize(edges.where("node > root").distinct())
+    release(*superseded)
+    return stored
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:

@@ -22,7 +22,7 @@ from tillcast.llm.frames import lookup
 from tillcast.llm.shared_shingles import shared_shingle_counts
 from tillcast.llm.tasks import Batches, map_texts, per_text
 from tillcast.llm.words import shingle_sets
-from tillcast.sources.workspace import materialize
+from tillcast.sources.workspace import materialize, release
 
 SKETCH_SIZE = 9
 # A group has room for this many shingles, and each member takes up some more, which bounds their number too.
@@ -66,13 +66,14 @@ def jaccard_components(
 
     links = materialize(_pairs_of_groups(groups, percent).mapInArrow(partial(_open_groups, percent), _LINKS))
     roots = connected_components(links.select("doc_id", "anchor")).withColumnRenamed("node", "doc_id")
-    outcomes = (
+    outcomes = materialize(
         sets.join(roots, "doc_id", "left")
         .join(links.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id", "left")
         .selectExpr("digest", "coalesce(root, doc_id) AS root", "copies - 1 + coalesce(links, 0) AS links")
     )
+    release(sets, groups, links)
     # Both sides are stored tables, so adaptive execution can split the rows of a much-copied text.
-    return rows.join(materialize(outcomes), "digest", "left").selectExpr(
+    return rows.join(outcomes, "digest", "left").selectExpr(
         "doc_id", "size AS n_shingles", "coalesce(root, doc_id) AS component_id", "coalesce(links, 0) AS n_links"
     )
 

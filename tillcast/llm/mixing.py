@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.frames import document_key, lookup, spare_name
-from tillcast.sources.workspace import materialize
+from tillcast.sources.workspace import materialize, release
 
 MAX_DOMAINS = 64
 WORD_BUCKETS = 1 << 16
@@ -145,6 +145,8 @@ def fit_mixture(
         state, last_error = _descend(state, slopes, (run - 1) / (run + 2), max_rate), error
         if step % STEPS_PER_CHECKPOINT == 0:
             state = materialize(state)
+            release(members)
+            members = state
     raise RuntimeError(f"the rates have not settled after {max_steps} steps")
 
 

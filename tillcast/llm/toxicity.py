@@ -14,7 +14,7 @@ from tillcast.llm.arrays import lists, owners, run_bounds
 from tillcast.llm.frames import hash_sample, with_fields
 from tillcast.llm.tasks import Batches, map_texts, per_text, ship
 from tillcast.llm.words import bare_words, shingle_sets
-from tillcast.sources.workspace import materialize
+from tillcast.sources.workspace import materialize, release
 
 # A word borrows its prior from its stems, which are its first letters. A trailing space marks a whole word.
 STEM_LENGTHS = range(3, 11)
@@ -73,7 +73,9 @@ def fit_toxicity(
     originals = materialize(sample.groupBy("family", "toxic").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
     examples = sample.join(F.broadcast(originals), "doc_id", "left_semi").select("toxic", "text")
     model = ToxicityModel(_lexicon(examples, max_entries))
-    return _with_probabilities(_with_chance_level(model, examples), examples)
+    model = _with_probabilities(_with_chance_level(model, examples), examples)
+    release(marked, sample, originals)
+    return model
 
 
 def with_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -178,6 +180,7 @@ def _lexicon(examples: DataFrame, max_entries: int) -> dict[str, float]:
     attested = F.col("toxic") / toxic + (F.col("texts") - F.col("toxic")) / (texts - toxic)
     best = entries.where(F.col("texts") > MAX_COUNT_PER_STEM).orderBy(F.round(attested, 14).desc(), "entry")
     counts = best.limit(max_entries).toArrow().sort_by("entry")
+    release(words)
     return _log_odds(*(column.to_numpy() for column in counts.columns), toxic / texts)
 
 

@@ -21,7 +21,7 @@ from tillcast.llm.permutation import FeistelPermutation
 from tillcast.llm.tasks import Batches, map_texts, ship
 from tillcast.llm.token_counts import SLICE_BYTES, Encoder, token_count
 from tillcast.sources import files
-from tillcast.sources.workspace import materialize
+from tillcast.sources.workspace import materialize, release
 
 _LAYOUT = "layout.json"
 _PIECES = "shard long, slot long, place long, doc_id long, tokens binary"
@@ -102,6 +102,7 @@ def write_training_order(
         yield _write_shard(location, layout, shard[0].as_py(), batches)
 
     pieces.groupBy("shard").applyInArrow(write, _INDEX).write.parquet(files.child(folder, "index"))
+    release(sizes)
     files.publish_text(spark, folder, _LAYOUT, json.dumps(asdict(layout)))
     return spark.read.schema(_INDEX).parquet(files.child(folder, "index"))
 

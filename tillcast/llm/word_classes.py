@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import flat, lists, run_bounds, summed
 from tillcast.llm.tasks import Batches
-from tillcast.sources.workspace import materialize
+from tillcast.sources.workspace import materialize, release
 
 CONTEXTS = "shard long, keys array<long>, counts array<long>"
 SHARD_CONTEXTS = 2_000_000
@@ -78,6 +78,7 @@ def cluster(parcels: DataFrame, units: int, class_count: int, tolerance: float)
         swept = _counted(table, classes, class_count)
         gain = swept.information - best.information
         if gain <= tolerance:
+            release(table)
             return swept if gain > 0 else best
         best = swept
 
