@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillcast.llm.arrays import lists, owners, run_bounds
 from tillcast.llm.frames import hash_sample, with_fields
 from tillcast.llm.tasks import Batches, map_texts, per_text, ship
-from tillcast.llm.words import bare_words, shingle_sets
+from tillcast.llm.words import Words, bare_words, shingle_sets
 from tillcast.sources.workspace import materialize, release
 
 # A word borrows its prior from its stems, which are its first letters. A trailing space marks a whole word.
@@ -21,8 +21,8 @@ STEM_LENGTHS = range(3, 11)
 PRIOR_COUNT = 2.0
 MAX_COUNT_PER_STEM = 3.0
 MIN_LOG_ODDS_CHANGE = 1.0
-# What each word costs a passage, so that harmless stretches end it.
-WORD_PENALTY = 0.01
+# The least that each word costs a passage, so that harmless stretches end it.
+MIN_WORD_PENALTY = 0.01
 # A passage counts if a clean text of the same length is expected to hold fewer than this many that are as bad.
 SIGNIFICANCE = 0.5
 
@@ -34,14 +34,16 @@ _FINDINGS = (
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Log-odds of words and stems, and the two calibrations.
+    """A lexicon of words and stems with their log-odds, and the two calibrations.
 
     A clean text of n words is expected to hold `density * n * exp(-decay * s)` segments that score s or more
     (Karlin and Altschul, PNAS 1990). That is a passage's `e_value`. A text's `evidence` adds up by how much, on a log
     scale, its passages undercut `significance`, and a logistic curve turns the evidence into a probability.
     """
 
-    log_odds: dict[str, float]
+    entries: pa.StringArray
+    log_odds: pa.DoubleArray
+    word_penalty: float = MIN_WORD_PENALTY
     density: float = 1.0
     decay: float = 1.0
     significance: float = SIGNIFICANCE
@@ -50,9 +52,16 @@ class ToxicityModel:
 
     def findings(self, spark: SparkSession) -> Column:
         """The struct of `score`, `evidence`, `n_words` and `passages` for `text`."""
-        lexicon = pa.array(list(self.log_odds), pa.string()), np.array([*self.log_odds.values(), 0.0])
-        shipped = ship(spark, (replace(self, log_odds={}), *lexicon))
-        return per_text(lambda texts: _scan(texts, *shipped.value), _FINDINGS)
+        shipped = ship(spark, self)
+        return per_text(lambda texts: _scan(texts, shipped.value), _FINDINGS)
+
+    def word_log_odds(self, words: Words) -> np.ndarray:
+        """For each word, its own log-odds, or else those of its longest stem that has any, or else 0."""
+        distinct, places = words.encoded()
+        stems = [pc.utf8_slice_codeunits(distinct, 0, length) for length in reversed(STEM_LENGTHS)]
+        found = pc.index_in(pa.concat_arrays([pc.binary_join_element_wise(distinct, "", " "), *stems]), self.entries)
+        closest = pc.coalesce(*(found.slice(level * len(distinct), len(distinct)) for level in range(len(stems) + 1)))
+        return self.log_odds.take(closest).fill_null(0.0).to_numpy()[places]
 
 
 def fit_toxicity(
@@ -72,7 +81,8 @@ def fit_toxicity(
     sample = materialize(sample.withColumn("family", per_text(_smallest_shingle, "long")))
     originals = materialize(sample.groupBy("family", "toxic").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
     examples = sample.join(F.broadcast(originals), "doc_id", "left_semi").select("toxic", "text")
-    model = ToxicityModel(_lexicon(examples, max_entries))
+    lexicon = _lexicon(examples, max_entries)
+    model = ToxicityModel(pa.array(list(lexicon), pa.string()), pa.array(lexicon.values(), pa.float64()))
     model = _with_probabilities(_with_chance_level(model, examples), examples)
     release(marked, sample, originals)
     return model
@@ -114,14 +124,9 @@ def maximal_segments(rises: Iterable[tuple[int, float, float]]) -> list[tuple[in
     return [(first, last, high - low) for first, last, low, high, _ in stack]
 
 
-def _scan(texts: pa.Array, model: ToxicityModel, entries: pa.Array, log_odds: np.ndarray) -> pa.StructArray:
+def _scan(texts: pa.Array, model: ToxicityModel) -> pa.StructArray:
     words = bare_words(texts)
-    distinct, places = words.encoded()
-    stems = [pc.utf8_slice_codeunits(distinct, 0, length) for length in reversed(STEM_LENGTHS)]
-    found = pc.index_in(pa.concat_arrays([pc.binary_join_element_wise(distinct, "", " "), *stems]), entries)
-    closest = pc.coalesce(*(found.slice(level * len(distinct), len(distinct)) for level in range(len(stems) + 1)))
-    scores = log_odds[closest.fill_null(len(entries)).to_numpy()][places] - WORD_PENALTY
-
+    scores = model.word_log_odds(words) - model.word_penalty
     rises, segments = np.flatnonzero(scores > 0), []
     rise_bounds = np.searchsorted(rises, words.bounds)
     for text in np.flatnonzero(np.diff(rise_bounds)):
@@ -206,16 +211,33 @@ def _log_odds(entries: Sequence[str], toxic: np.ndarray, texts: np.ndarray, usua
 
 
 def _with_chance_level(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
-    """Fit how many segments clean texts have per word, and how fast their scores thin out."""
-    clean = with_toxicity(examples.where("toxic = 0"), replace(model, significance=1e300))
-    words, segments, total = clean.agg(
-        F.sum("n_words"),
-        F.sum(F.size("passages")),
-        F.sum(F.aggregate("passages.log_odds", F.lit(0.0), lambda a, b: a + b)),
-    ).first()
-    # One segment of score 1 is assumed, which is the mean that true log-odds give.
-    segments, total = (segments or 0) + 1, round(total or 0.0, 6) + 1
-    return replace(model, density=segments / ((words or 0) + 1), decay=segments / total)
+    """Fit the extreme-value law to the clean texts: `decay` to their words, and `density` to their median segment."""
+    clean, shipped = examples.where("toxic = 0"), ship(examples.sparkSession, model)
+
+    def count_levels(batches: Batches) -> Batches:
+        for batch in batches:
+            levels, counts = np.unique(shipped.value.word_log_odds(bare_words(batch["text"])), return_counts=True)
+            yield pa.record_batch({"level": levels, "words": counts})
+
+    histogram = map_texts(clean, count_levels, "level double, words long").groupBy("level").sum("words").collect()
+    # The worst word is assumed to occur once, so that even spotless texts leave it a chance.
+    penalty, decay = chance_decay(*np.array([(pc.max(model.log_odds).as_py() or 1.0, 1), *sorted(histogram)]).T)
+    model = replace(model, word_penalty=penalty, decay=decay)
+    segments = with_toxicity(clean, replace(model, significance=1e300)).select(F.inline("passages"))
+    count, median = segments.agg(F.count("*"), F.median(F.round("log_odds", 1))).first()
+    words = sum(words for _, words in histogram)
+    return replace(model, density=(count / 2 + 1) * math.exp(decay * (median or 0.0)) / (words + 1))
+
+
+def chance_decay(levels: np.ndarray, words: np.ndarray) -> tuple[float, float]:
+    """A penalty under which such words lose score on average, and the positive root of E[exp(decay * score)] = 1."""
+    penalty = max(MIN_WORD_PENALTY, 2 * float(np.average(levels, weights=words)))
+    low, high = 0.0, 16.0
+    while high - low > 1e-6:
+        middle = (low + high) / 2
+        is_past_root = np.average(np.exp(middle * (levels - penalty)), weights=words) > 1
+        low, high = (low, middle) if is_past_root else (middle, high)
+    return penalty, high
 
 
 def _with_probabilities(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
