@@ -5,7 +5,9 @@ from datetime import datetime
 from functools import partial
 from pathlib import Path
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from tests.compare import assert_matches_sql, assert_same_table, sql_result
 from tests.stops import stopped_before_commit
 from tillcast.models.calendar_trees import CalendarTrees
 from tillcast.operators.features import model_rows
-from tillcast.operators.upserts import add_rows
+from tillcast.operators.upserts import Rule, add_rows
 from tillcast.plans.features.tables import feature_file_round_trip, store_feature_table
 from tillcast.plans.features.upserts import hourly_history_upsert, late_line_feature_upsert
 from tillcast.plans.forecasting.forecasts import next_week_forecast
@@ -24,14 +26,17 @@ from tillcast.plans.forecasting.training import final_model_training, store_boos
 from tillcast.plans.inputs import labelled_history
 from tillcast.plans.loading.lines import latest_line_upsert, typed_order_lines
 from tillcast.plans.loading.uploads import order_file_ingest, order_file_rejects
-from tillcast.plans.outliers.fences import fold_outlier_removal
+from tillcast.plans.outliers.fences import fold_outlier_removal, outlier_hour_drivers
+from tillcast.plans.quality.audits import store_date_order
 from tillcast.plans.reports.ingredients import ingredient_demand_report
 from tillcast.schema import CALENDAR, HOUR, HOURLY_HISTORY, ORDER_LINES, STORE
+from tillcast.sources import snapshots
 from tillcast.sources.csv_files import HeaderMismatch, read_csv, read_features
 from tillcast.sources.model_store import ModelUnreadable, load_model, load_store_model
+from tillcast.sources.sinks import deliver_report
 from tillcast.sources.snapshots import Batch, SnapshotTable, read_snapshot
 from tillcast.sources.tables import read_table
-from tillcast.sources.workspace import shared_folder
+from tillcast.sources.workspace import materialize, release, shared_folder
 
 
 def test_csv_columns_bind_by_name_and_bad_values_become_null(spark, tmp_path):
@@ -65,6 +70,45 @@ def test_wrong_or_missing_inputs_are_refused(spark, tmp_path):
         read_table(spark, str(tmp_path / "nowhere"), ORDER_LINES)
 
 
+@pytest.mark.parametrize("name", ["hourly_history.parquet", "hours.parquet"])
+def test_parquet_columns_are_checked_whatever_the_file_is_called(spark, odd, tmp_path, name):
+    history = pq.read_table(Path(odd) / "hourly_history.parquet")
+    pq.write_table(history.drop_columns(STORE), tmp_path / name)
+    stores = read_table(spark, str(tmp_path / name), HOURLY_HISTORY).groupBy(STORE).count()
+    assert tuples(stores) == [(0, len(history))]
+    pq.write_table(history.drop_columns("total_quantity"), tmp_path / name)
+    with pytest.raises(HeaderMismatch, match="lacks total_quantity"):
+        read_table(spark, str(tmp_path / name), HOURLY_HISTORY)
+
+
+def test_seven_columns_are_typed_and_other_jobs_name_what_they_lack(spark, tmp_path):
+    (tmp_path / "order_lines.csv").write_text(f"{odd_rows.HEADER}\n{odd_rows.RECORD}\n")
+    typed = typed_order_lines(spark, str(tmp_path))
+    assert tuples(typed, "line_id", STORE, "quantity", "ingredients") == [(None, 0, 2, ["Tomato", "Cheese"])]
+    needs = {
+        outlier_hour_drivers: "order_id",
+        store_date_order: "received_at",
+        latest_line_upsert: "line_id, received_at",
+        late_line_feature_upsert: "received_at",
+    }
+    for job, columns in needs.items():
+        with pytest.raises(HeaderMismatch, match=f"lacks {columns}$"):
+            job(spark, str(tmp_path))
+
+
+def test_a_delivered_report_is_computed_once(spark, tmp_path):
+    report = spark.range(5).selectExpr("reflect('java.util.UUID', 'randomUUID') AS drawn")
+    assert tuples(deliver_report(report, str(tmp_path), "lots")) == tuples(read_csv(spark, str(tmp_path / "lots")))
+
+
+def test_only_working_tables_can_be_released(spark, odd):
+    given = read_table(spark, odd, HOURLY_HISTORY)
+    working = materialize(given)
+    paths = [Path(urlparse(table.inputFiles()[0]).path) for table in (given, working)]
+    release(given, working)
+    assert [path.exists() for path in paths] == [True, False]
+
+
 def test_feature_files_with_another_header_are_refused(spark, odd, tmp_path):
     feature_file_round_trip(spark, odd, str(tmp_path))
     folder = tmp_path / "history_features"
@@ -124,6 +168,31 @@ def test_upserts_take_only_what_has_arrived_since(spark, odd, tmp_path, job):
     assert_same_table(table.toArrow(), sql_result(job, odd).select(table.columns))
 
 
+@pytest.mark.parametrize("job", [latest_line_upsert, late_line_feature_upsert])
+def test_a_new_file_counts_once_however_old_its_rows(spark, tmp_path, job):
+    seen = datetime(2024, 1, 20, 13)
+    source = write_tables(tmp_path / "input", order_lines=[line(1, received_at=seen)])
+    job(spark, source, str(tmp_path))
+    older = [line(2, received_at=seen), line(3, quantity=5), line(1, quantity=7)]
+    write_tables(tmp_path / "input", order_lines=older)
+    for spelling in (f"{source}/", f"file:{source}/./order_lines.parquet"):
+        table = job(spark, spelling, str(tmp_path)).drop("action")
+        assert_same_table(table.toArrow(), sql_result(job, source).select(table.columns))
+
+
+def test_layers_are_compacted_without_rewriting_a_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapshots, "MAX_LAYERS", 3)
+    table = SnapshotTable(spark, str(tmp_path), {"key": "bigint", "total": "bigint"}, rule=Rule("newest", ["key"]))
+    table.append(spark.range(20_000).selectExpr("id AS key", "0L AS total"))
+    (large,) = table.snapshot().folders["part=all"]
+    for step in range(1, 5):
+        table.append(frame(spark, [(0, -step), (step, None)], **table.columns))
+        layers = table.snapshot().folders["part=all"]
+        assert layers[0] == large and len(layers) <= 3
+    changed = read_snapshot(spark, str(tmp_path)).where("NOT total <=> 0")
+    assert tuples(changed) == [(0, -4), (1, None), (2, None), (3, None), (4, None)] and table.read().count() == 20_000
+
+
 def test_older_deliveries_never_overwrite_newer_ones(spark, odd, tmp_path):
     newest_first = sorted(odd_rows.order_lines(), key=lambda row: row["received_at"], reverse=True)
     for name, rows in (("newer", newest_first[:1500:2]), ("older", newest_first[1:1500:2] + newest_first[1500:])):
@@ -154,6 +223,14 @@ def test_store_features_are_rebuilt_month_by_month(spark, tmp_path):
     assert build("corrected", 4, months=["2024-02"]) == [(1, 2), (2, 4), (3, 3)]
 
 
+@pytest.mark.parametrize("months", [(), ["2024-02"]])
+def test_a_month_that_has_lost_its_lines_leaves_the_table(spark, tmp_path, months):
+    lines = [line(1), line(2, order_date="5/2/2024")]
+    store_feature_table(spark, write_tables(tmp_path / "before", order_lines=lines), str(tmp_path))
+    table = store_feature_table(spark, write_tables(tmp_path / "after", order_lines=lines[:1]), str(tmp_path), months)
+    assert tuples(table, "month") == tuples(read_snapshot(spark, str(tmp_path / "store_features")), "month") == [(1,)]
+
+
 def test_typed_lines_are_replaced_and_untimed_ones_set_aside(spark, odd, tmp_path):
     typed_order_lines(spark, odd, str(tmp_path))
     source = write_tables(tmp_path / "input", order_lines=[line(1), line(2, order_time="lunch")])
@@ -201,6 +278,12 @@ def test_missing_and_damaged_models_fail_to_load(spark, odd, tmp_path):
             load_model(spark, str(tmp_path / name))
 
 
+def test_scoring_never_trains_over_a_half_written_model(spark, odd, tmp_path):
+    (tmp_path / "models" / "boosted_trees_model" / "metadata").mkdir(parents=True)
+    with pytest.raises(ModelUnreadable):
+        request_scoring_batch(spark, odd, str(tmp_path))
+
+
 def test_each_stage_runs_alone_from_the_files_before_it(spark, odd, tmp_path):
     whole = tuples(lines_to_forecast_run(spark, odd))
     lines_to_forecast_run(spark, odd, str(tmp_path), stages=["export"])

@@ -1,6 +1,7 @@
 """Ways to combine stored rows with a batch of changes."""
 
 from collections.abc import Sequence
+from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,29 @@ from tillcast.schema import HOUR, STORE, TOTALS, lag_names
 
 ACTION = "action"
 DELIVERIES = "deliveries"
+LAYER = "_layer"
 STORE_HOUR = (STORE, HOUR)
 
 
+class Rule(NamedTuple):
+    """How the rows that a key has in several layers of a table make up its one current row.
+
+    `sum` adds them, `newest` takes that of the highest layer, and `last_delivery` is `latest_versions`.
+    """
+
+    kind: Literal["sum", "newest", "last_delivery"]
+    keys: Sequence[str]
+
+    def combine(self, layers: DataFrame) -> DataFrame:
+        values = [name for name in layers.columns if name not in (*self.keys, LAYER)]
+        if self.kind == "sum":
+            return total_by(layers, self.keys, **{name: name for name in values})
+        if self.kind == "last_delivery":
+            return latest_versions(layers.drop(LAYER), *self.keys)
+        newest = layers.groupBy(*self.keys).agg(F.max_by(F.struct(*values), LAYER).alias("_newest"))
+        return newest.select(*self.keys, "_newest.*")
+
+
 def replace_rows(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A changed row takes the place of the stored row with its key. Keys must not be null."""
     return stored.join(changes, list(keys), "left_anti").unionByName(changes)
@@ -37,10 +58,12 @@ def replace_and_label(stored: DataFrame, changes: DataFrame, keys: Sequence[str]
     return merged.select(*keys, "_row.*", ACTION)
 
 
-def replace_and_relag(stored: DataFrame, hours: DataFrame, measures: Sequence[str] = TOTALS) -> DataFrame:
-    """Put store hours into whole stored months and recompute the lags, which end with the month."""
+def relagged_rows(stored: DataFrame, hours: DataFrame, measures: Sequence[str] = TOTALS) -> DataFrame:
+    """Put hours into their stores' whole stored months, recompute the lags, and return the rows that differ."""
     columns = [*STORE_HOUR, *measures]
-    return with_lags(replace_rows(stored.select(*columns), hours.select(*columns), STORE_HOUR), measures)
+    months = with_lags(replace_rows(stored.select(*columns), hours.select(*columns), STORE_HOUR), measures)
+    whole_row = F.struct(*stored.columns)
+    return months.join(stored.select(whole_row.alias("_stored")), whole_row == F.col("_stored"), "left_anti")
 
 
 def add_and_relag(stored: DataFrame, additions: DataFrame, measures: Sequence[str] = TOTALS) -> DataFrame:

@@ -12,13 +12,13 @@ from tillcast.operators.features import (
     store_features_by_month,
     store_hour_sums,
 )
-from tillcast.schema import HOUR, HOURLY_HISTORY, ORDER_LINES, STORE
+from tillcast.schema import HOUR, HOURLY_HISTORY, ORDER_LINES, STORE, feature_columns
 from tillcast.sources import files
 from tillcast.sources.csv_files import read_features, write_csv
 from tillcast.sources.progress import BuildLog
-from tillcast.sources.sinks import write_table
+from tillcast.sources.snapshots import SnapshotTable
 from tillcast.sources.tables import read_table
-from tillcast.sources.workspace import materialize, output_folder
+from tillcast.sources.workspace import materialize, output_folder, release
 
 CHAIN_FEATURES = "hourly_features"
 
@@ -51,30 +51,32 @@ def store_feature_table(
 ) -> DataFrame:
     """Build `store_features`, every store's own feature table, divided by year and month.
 
-    Lags end with the month, so months can be built apart, and a month's folder appears only once it is
-    complete. `months` (as `2024-03`) rebuilds only those. A full build commits some months at a time and
+    Lags end with the month, so months can be built apart. `months` (as `2024-03`) rebuilds only those, and a
+    rebuilt month that no longer has lines leaves the table. A full build commits some months at a time and
     logs them in `store_features_builds`; if it is stopped, the next run completes the others.
     """
     folder = output_folder(spark, output)
+    year_and_month = F.substring(F.col(HOUR).cast("string"), 1, 7)
+    table = SnapshotTable(spark, files.child(folder, "store_features"), feature_columns(STORE), year_and_month)
     sums, month = store_hour_sums(read_table(spark, source, ORDER_LINES), dialect), F.col(SALE_MONTH)
-
-    def commit(whole_months: DataFrame) -> DataFrame:
-        features = store_features_by_month(whole_months).withColumn("year", F.year(HOUR))
-        location = files.child(folder, "store_features")
-        return write_table(features, location, ["year", "month"], keep_other_partitions=True).drop("year")
-
     if months:
-        return commit(sums.where(month.isin(*months)))
+        table.replace_partitions(store_features_by_month(sums.where(month.isin(*months))), months)
+        return table.read()
 
     log = BuildLog(spark, files.child(folder, "store_features_builds"))
-    remaining = materialize(sums.where(~month.isin(log.done())))
-    names = sorted(name for (name,) in remaining.select(month).distinct().collect())
-    for start in range(0, max(len(names), 1), months_per_commit):
+    done = log.done()
+    # Divided by year and sorted by month, so that a commit reads little but its own months.
+    remaining = sums.where(~month.isin(done)).withColumn("year", F.substring(month, 1, 4))
+    remaining = materialize(remaining.sortWithinPartitions("year", month), partition_by=["year"])
+    names = sorted({*table.partitions(), *(name for (name,) in remaining.select(month).distinct().collect())} - {*done})
+    for start in range(0, len(names), months_per_commit):
         group = names[start : start + months_per_commit]
-        table = commit(remaining.where(month.isin(group)))
+        rows = remaining.where(F.col("year").isin([name[:4] for name in group]) & month.isin(group))
+        table.replace_partitions(store_features_by_month(rows), group)
         log.record(group)
     log.finish()
-    return table
+    release(remaining)
+    return table.read()
 
 
 def feature_file_round_trip(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:

@@ -6,16 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.amounts import money
-from tillcast.functions.dates import wall_clock
 from tillcast.operators.features import hourly_rollup, with_lags
-from tillcast.operators.lines import CENTS, SALE_DATE, UNITS, timed_sums
+from tillcast.operators.lines import CENTS, SALE_DATE, UNITS, timed_sums, with_amounts
 from tillcast.operators.upserts import ACTION, STORE_HOUR, add_and_relag, replace_and_label
-from tillcast.plans.inputs import priced_lines
 from tillcast.schema import HOURLY_HISTORY, ORDER_LINES, SALES, STORE, TARGET, TOTALS, hourly_columns, lag_names
 from tillcast.sources.files import child
-from tillcast.sources.snapshots import monthly_table
+from tillcast.sources.snapshots import Batch, monthly_table
 from tillcast.sources.tables import read_table
-from tillcast.sources.workspace import materialize, output_folder
+from tillcast.sources.workspace import materialize, output_folder, release
+from tillcast.streaming.runner import each_new_file
 
 
 def hourly_history_upsert(
@@ -41,27 +40,27 @@ def late_line_feature_upsert(
     """Build `repaired_features` from lines that arrived on their day of sale, then fold in the late ones.
 
     A late line changes its own hour and the lags of the rows after it. `action` says which rows the last
-    merge of their month `inserted`, `updated` or left `unchanged`. The table remembers the last arrival
-    it has seen, so a rerun folds in only what has come since.
+    merge of their month `inserted`, `updated` or left `unchanged`. A rerun folds in the files that no earlier
+    run has taken, whenever their lines were received.
     """
+    folder = output_folder(spark, output)
     columns = {**hourly_columns(*STORE_HOUR, *TOTALS, *lag_names(TOTALS)), ACTION: "string"}
-    table = monthly_table(spark, child(output_folder(spark, output), "repaired_features"), columns)
-    before, received = table.snapshot(), F.col("received_at")
-    lines = priced_lines(spark, source).where(before.beyond("merged", "received_at"))
-    (newest,) = lines.agg(F.max(received)).first()
-    if newest is None:
-        return table.read()
-
-    # Whatever arrives after the first build is late for it, even on its day of sale, so its day is left out.
-    built = before.mark("built") or newest
-    arrival_day = F.when(received <= wall_clock(built), received.cast("date"))
-    lines = lines.where(received <= wall_clock(newest)).withColumn("arrival_day", arrival_day)
-    slots = materialize(timed_sums(lines, [STORE, "arrival_day"], dialect, units=UNITS, cents=CENTS))
-    is_late = F.isnull("arrival_day") | (F.col("arrival_day") > F.col(SALE_DATE))
+    table = monthly_table(spark, child(folder, "repaired_features"), columns)
     totals = [F.sum(UNITS).alias(TARGET), money(F.sum(CENTS)).alias(SALES)]
-    on_time, late = (slots.where(kept).groupBy(*STORE_HOUR).agg(*totals) for kept in (~is_late, is_late))
 
-    if not before.version:
-        table.replace(with_lags(on_time, TOTALS).withColumn(ACTION, F.lit("unchanged")), marks={"built": built})
-    table.merge(late, add_and_relag, marks={"merged": newest}, cache=False)
+    def take(rows: DataFrame, batch: Batch) -> None:
+        before, build = table.snapshot(), Batch(f"{batch.feed}-build", batch.number)
+        if before.includes(batch):
+            return
+        lines = with_amounts(rows).withColumn("arrival_day", F.col("received_at").cast("date"))
+        late = slots = materialize(timed_sums(lines, [STORE, "arrival_day"], dialect, units=UNITS, cents=CENTS))
+        # Whatever comes after the batch of the first build is late for it, even on its day of sale.
+        if not before.version or before.includes(build):
+            is_on_time = (F.col("arrival_day") <= F.col(SALE_DATE)).eqNullSafe(True)
+            on_time, late = slots.where(is_on_time).groupBy(*STORE_HOUR).agg(*totals), slots.where(~is_on_time)
+            table.replace(with_lags(on_time, TOTALS).withColumn(ACTION, F.lit("unchanged")), build)
+        table.merge(late.groupBy(*STORE_HOUR).agg(*totals), add_and_relag, batch, cache=False)
+        release(slots)
+
+    each_new_file(spark, "repaired_features", folder, source, ORDER_LINES.needing("received_at"), take)
     return table.read()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillcast.concurrency import concurrently
 from tillcast.functions.amounts import money
+from tillcast.functions.dates import wall_clock
 from tillcast.functions.lists import list_items
 from tillcast.operators.features import with_calendar
 from tillcast.operators.lines import (
@@ -17,13 +18,17 @@ from tillcast.operators.lines import (
     with_sale_time,
 )
 from tillcast.operators.ordering import time_slices
-from tillcast.operators.upserts import DELIVERIES, as_deliveries, keep_latest
+from tillcast.operators.upserts import DELIVERIES, Rule, as_deliveries, latest_versions
 from tillcast.schema import CATEGORY, INGREDIENTS, ORDER_LINES, SIZE, STORE
 from tillcast.sources.files import child
 from tillcast.sources.sinks import clustered, write_table
-from tillcast.sources.snapshots import SnapshotTable
+from tillcast.sources.snapshots import Batch, SnapshotTable
 from tillcast.sources.tables import read_table
 from tillcast.sources.workspace import output_folder
+from tillcast.streaming.runner import each_new_file
+
+# Telling the versions of a line apart takes its id and the time of each delivery.
+DELIVERED_LINES = ORDER_LINES.needing("line_id", "received_at")
 
 
 def typed_order_lines(
@@ -32,14 +37,14 @@ def typed_order_lines(
     """Lines with exact amounts, one timestamp, calendar columns and an ingredient list.
 
     They replace `typed_lines`, which is divided by year and month of sale. Lines without a valid sale
-    time replace `untimed_lines`, as they came and with their `problem`.
+    time replace `untimed_lines`, as they came and with their `problem`. `line_id` is null if the files have none.
     """
     folder = output_folder(spark, output)
     lines = read_table(spark, source, ORDER_LINES)
     problem = sale_time_problem(has_valid_time(), dialect)
     untimed = lines.withColumn("problem", problem).where(F.isnotnull("problem"))
     typed = with_calendar(with_amounts(with_sale_time(lines, dialect)), SALE_TIME).select(
-        "line_id",
+        "line_id" if "line_id" in lines.columns else F.lit(None).cast("bigint").alias("line_id"),
         STORE,
         SALE_TIME,
         "day_of_week",
@@ -64,26 +69,36 @@ def typed_order_lines(
 def latest_line_upsert(spark: SparkSession, source: str, output: str | None = None, batches: int = 3) -> DataFrame:
     """Keep `current_lines`, the last version of each line, absorbing copies and corrections.
 
-    The deliveries at `source` are merged in `batches` slices of arrival time. The table remembers how far
-    it has read each source, so a rerun takes only what has arrived since. Another source may bring
-    deliveries of any age.
+    Each run takes the files of `source` that no earlier run has taken, whatever the age of their deliveries,
+    and merges them in `batches` slices of arrival time. Several sources may feed one table.
     """
-    table = line_versions_table(spark, child(output_folder(spark, output), "current_lines"))
-    unread = table.snapshot().beyond(str(source), "received_at")
-    deliveries = as_deliveries(read_table(spark, source, ORDER_LINES).where(unread))
-    for end, in_slice in time_slices(deliveries, "received_at", batches).items():
-        table.merge(deliveries.where(in_slice), keep_latest, marks={str(source): end}, cache=False)
+    folder = output_folder(spark, output)
+    table = line_versions_table(spark, child(folder, "current_lines"))
+
+    def take(rows: DataFrame, batch: Batch) -> None:
+        before = table.snapshot()
+        if before.includes(batch):
+            return
+        # A stopped batch comes again with the same rows, and a mark says how far its slices had come.
+        begun = Batch(f"{batch.feed}-begun", batch.number)
+        if before.includes(begun):
+            rows = rows.where(F.col("received_at") > wall_clock(before.mark(begun.feed)))
+        slices = time_slices(rows, "received_at", batches)
+        for end, in_slice in slices.items():
+            step = batch if end == max(slices) else None if table.snapshot().includes(begun) else begun
+            table.append(latest_versions(as_deliveries(rows.where(in_slice))), step, {begun.feed: end})
+
+    each_new_file(spark, "current_lines", folder, source, DELIVERED_LINES, take)
     numbers = {name: F.nanvl(name, F.lit(None)) for name in ("quantity", "total_price")}
     return table.read().withColumns(numbers)
 
 
 def line_versions_table(spark: SparkSession, location: str) -> SnapshotTable:
-    """The lines by ranges of their ids, so that a batch of recent lines rewrites only the last few.
+    """The last version of each line, in ranges of 2 ** 26 ids.
 
-    A range holds at least 2 ** 16 ids and at most 1/64 of those before it. The number of partitions
-    thus grows with the logarithm of the table, while each stays a small part of it.
+    Ids beyond 2 ** 42 are too large to be serial numbers. Their ranges widen, so that they stay few.
     """
-    dropped_bits = "int(greatest(16, log2(abs(double(line_id))) - 6))"
+    dropped_bits = "int(if(abs(double(line_id)) < pow(2, 42), 26, log2(abs(double(line_id))) - 6))"
     first_id = F.expr(f"shiftleft(shiftright(line_id, {dropped_bits}), {dropped_bits})")
     columns = {**ORDER_LINES.columns, DELIVERIES: "bigint"}
-    return SnapshotTable(spark, location, columns, first_id)
+    return SnapshotTable(spark, location, columns, first_id, Rule("last_delivery", ("line_id",)))

@@ -2,7 +2,7 @@
 
 import json
 import uuid
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from contextlib import nullcontext
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
@@ -11,17 +11,21 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.functions.dates import month_start, wall_clock
+from tillcast.functions.dates import month_start
+from tillcast.operators.upserts import LAYER, Rule
 from tillcast.schema import HOUR, ddl
 from tillcast.sources import files
 from tillcast.sources.sinks import clustered
 from tillcast.sources.workspace import cached
 
+MAX_LAYERS = 8
 _PART = "part"
 _VERSIONS = "versions"
 
-# Points in time that are committed together with an update, such as how far its input went.
+# Points in time that are committed together with an update, such as a stream's clock.
 Marks = Mapping[str, datetime]
+# For each partition, its folders from the oldest to the newest.
+Folders = dict[str, list[str]]
 
 
 class Batch(NamedTuple):
@@ -33,11 +37,12 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Snapshot:
-    """One version of a table: each partition's folder, each feed's last batch, and named points in time."""
+    """One version of a table: each partition's folders, each feed's last batch, and named points in time."""
 
     version: int = 0
     columns: dict[str, str] = field(default_factory=dict)
-    folders: dict[str, str] = field(default_factory=dict)
+    rule: Sequence | None = None
+    folders: Folders = field(default_factory=dict)
     applied: dict[str, int] = field(default_factory=dict)
     marks: dict[str, str] = field(default_factory=dict)
 
@@ -53,25 +58,27 @@ class Snapshot:
     def mark(self, name: str) -> datetime | None:
         return datetime.fromisoformat(self.marks[name]) if name in self.marks else None
 
-    def beyond(self, name: str, time: str) -> Column:
-        """Whether a row's time is later than a mark; always, if the mark has not been set."""
-        return F.col(time) > wall_clock(self.marks[name]) if name in self.marks else F.lit(True)
-
 
 class SnapshotTable:
     """A partitioned table with a single writer.
 
     Overwriting partitions that are also being read can lose them if the job stops. So an update writes
-    the partitions it touches to a new folder and then publishes a small file that says where every
-    partition now lies. Until that file exists, readers and restarted writers see the earlier version.
+    to a new folder and then publishes a small file that says where every partition now lies. Until that
+    file exists, readers and restarted writers see the earlier version.
 
     `partition` must be a date or a whole number with a bounded range, such as the month of a timestamp.
+    A table with a `rule` for combining the rows of a key can also be appended to.
     """
 
-    def __init__(self, spark: SparkSession, location: str, columns: Mapping[str, str], partition: Column | None = None):
-        self.spark = spark
-        self.location = str(location)
-        self.columns = dict(columns)
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        columns: Mapping[str, str],
+        partition: Column | None = None,
+        rule: Rule | None = None,
+    ):
+        self.spark, self.location, self.columns, self.rule = spark, str(location), dict(columns), rule
         self.partition = F.lit("all") if partition is None else F.coalesce(partition.cast("string"), F.lit("none"))
         self._versions = files.child(self.location, _VERSIONS)
         self._known: Snapshot | None = None
@@ -89,26 +96,47 @@ class SnapshotTable:
                 self._known = Snapshot(**json.loads(files.read_text(self.spark, files.child(self._versions, newest))))
         return self._known
 
+    def partitions(self) -> list[str]:
+        """The values of `partition` that have rows."""
+        return sorted(name.removeprefix(f"{_PART}=") for name in self.snapshot().folders)
+
     def read(self) -> DataFrame:
         """The current rows. Later updates do not affect the returned DataFrame."""
-        return self._read_folders(self.snapshot().folders.values())
+        return self._read(self.snapshot().folders)
 
-    def read_around(self, changes: DataFrame) -> DataFrame:
-        """The current rows of just the partitions that `changes` fall in."""
-        return self._read_folders(self._touched(self.snapshot(), changes).values())
+    def read_around(self, changes: DataFrame, key: str) -> DataFrame:
+        """The current rows that share their partition and their value of `key`, a whole number, with a change."""
+        stored = self.snapshot().folders
+        wanted = changes.select(self.partition.alias(_PART), key)
+        spans = wanted.groupBy(_PART).agg(F.min(key), F.max(key)).collect() if stored else []
+        touched = _among(stored, (value for value, _, _ in spans))
+        if not touched:
+            return self._read({})
+        # Files are sorted by key, so the range lets the scan skip most of their pages.
+        near = F.col(key).between(min(low for _, low, _ in spans), max(high for _, _, high in spans))
+
+        def matching(rows: DataFrame) -> DataFrame:
+            return rows.where(near).withColumn(_PART, self.partition).join(wanted, [_PART, key], "left_semi").drop(_PART)
+
+        return self._read(touched, matching)
 
     def replace(self, rows: DataFrame, batch: Batch | None = None, marks: Marks | None = None) -> None:
         """Make `rows` the whole table, unless `batch` has been applied."""
         current = self.snapshot()
         if not current.includes(batch):
-            self._commit(current, rows, current.folders, batch, marks)
+            self._publish(current, self._write(current, rows), batch, marks)
+
+    def replace_partitions(self, rows: DataFrame, values: Iterable[str]) -> None:
+        """Make `rows`, written as they lie, the content of these partitions. One without rows leaves the table."""
+        current = self.snapshot()
+        written = self._write(current, rows, shuffle=False)
+        self._publish(current, _exchanged(current.folders, _among(current.folders, values), written))
 
     def merge(
         self,
         changes: DataFrame,
         combine: Callable[[DataFrame, DataFrame], DataFrame],
         batch: Batch | None = None,
-        marks: Marks | None = None,
         cache: bool = True,
     ) -> None:
         """Rewrite the touched partitions as `combine(stored, changes)`, unless `batch` has been applied.
@@ -119,12 +147,32 @@ class SnapshotTable:
         if current.includes(batch):
             return
         with cached(changes) if cache and current.folders else nullcontext():
-            touched = self._touched(current, changes)
-            self._commit(current, combine(self._read_folders(touched.values()), changes), touched, batch, marks)
+            values = changes.select(self.partition).distinct().collect() if current.folders else []
+            touched = _among(current.folders, (value for (value,) in values))
+            written = self._write(current, combine(self._read(touched), changes))
+        self._publish(current, _exchanged(current.folders, touched, written), batch)
+
+    def append(self, changes: DataFrame, batch: Batch | None = None, marks: Marks | None = None) -> None:
+        """Store changes, one row per key, as a new layer of their partitions, unless `batch` has been applied.
+
+        Nothing stored is read or rewritten; readers combine the layers by the table's rule. Once a partition has
+        too many, its newest layers are compacted. A layer takes part only when those after it have outgrown
+        it, so a small batch never pays for a large partition.
+        """
+        current = self.snapshot()
+        if current.includes(batch):
+            return
+        grown = {name: [*current.folders.get(name, ()), *new] for name, new in self._write(current, changes).items()}
+        current = self._publish(current, current.folders | grown, batch, marks)
+        tails = {name: self._outgrown(layers) for name, layers in grown.items() if len(layers) > MAX_LAYERS}
+        if tails:
+            written = self._write(current, self.rule.combine(self._scan(tails.values())))
+            compacted = {name: grown[name][: -len(tail)] + written[name] for name, tail in tails.items()}
+            self._publish(current, current.folders | compacted)
 
     def superseded_folders(self) -> list[str]:
         """Folders that the current version does not use, for a retention job to clear between updates."""
-        in_use = set(self.snapshot().folders.values())
+        in_use = {folder for layers in self.snapshot().folders.values() for folder in layers}
         data = files.child(self.location, "data")
         return [
             files.child(data, update, part)
@@ -133,59 +181,77 @@ class SnapshotTable:
             if files.child("data", update, part) not in in_use
         ]
 
-    def _touched(self, current: Snapshot, changes: DataFrame) -> dict[str, str]:
-        if not current.folders:
-            return {}
-        names = {f"{_PART}={value}" for (value,) in changes.select(self.partition).distinct().collect()}
-        return {name: folder for name, folder in current.folders.items() if name in names}
+    def _outgrown(self, layers: list[str]) -> list[str]:
+        sizes = [files.size(self.spark, files.child(self.location, layer)) for layer in layers]
+        return layers[next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), -2) :]
+
+    def _read(self, folders: Folders, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        rows = narrow(self._scan(layers for layers in folders.values() if len(layers) == 1)).select(*self.columns)
+        layered = [layers for layers in folders.values() if len(layers) > 1]
+        return rows.unionByName(self._typed(self.rule.combine(narrow(self._scan(layered))))) if layered else rows
 
-    def _read_folders(self, folders: Iterable[str]) -> DataFrame:
-        paths = [files.child(self.location, folder) for folder in folders]
-        rows = self.spark.read.schema(ddl(self.columns)).option("recursiveFileLookup", True).parquet(*paths)
+    def _scan(self, partitions: Iterable[list[str]]) -> DataFrame:
+        paths = [files.child(self.location, folder) for layers in partitions for folder in layers]
+        reader = self.spark.read.schema(ddl({**self.columns, LAYER: "bigint"})).option("recursiveFileLookup", True)
         # The limit tells the optimizer that unions and joins with a new table need no work.
-        return rows if paths else rows.limit(0)
+        return reader.parquet(*paths) if paths else reader.parquet().limit(0)
 
-    def _commit(
-        self,
-        current: Snapshot,
-        rows: DataFrame,
-        replaced: Mapping[str, str],
-        batch: Batch | None,
-        marks: Marks | None,
-    ) -> None:
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
+
+    def _write(self, current: Snapshot, rows: DataFrame, shuffle: bool = True) -> Folders:
         version = current.version + 1
         update = files.child("data", f"{version:010d}-{uuid.uuid4().hex[:8]}")
-        typed = rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
+        rows = self._typed(rows).withColumn(_PART, self.partition)
+        if shuffle:
+            rows = clustered(rows, _PART)
+        if self.rule:
+            rows = rows.sortWithinPartitions(_PART, *self.rule.keys).withColumn(LAYER, F.lit(version).cast("bigint"))
         target = files.child(self.location, update)
-        clustered(typed.withColumn(_PART, self.partition), _PART).write.partitionBy(_PART).parquet(target)
+        rows.write.partitionBy(_PART).parquet(target)
+        return {name: [files.child(update, name)] for name in files.list_names(self.spark, target)}
 
-        kept = {name: folder for name, folder in current.folders.items() if name not in replaced}
-        written = {name: files.child(update, name) for name in files.list_names(self.spark, target)}
-        if kept.keys() & written.keys():
-            raise ValueError("a merge may only produce rows in the partitions that its changes fall in")
+    def _publish(
+        self, current: Snapshot, folders: Folders, batch: Batch | None = None, marks: Marks | None = None
+    ) -> Snapshot:
         following = Snapshot(
-            version=version,
+            version=current.version + 1,
             columns=self.columns,
-            folders=kept | written,
+            rule=self.rule,
+            folders=folders,
             applied=current.applied | ({batch.feed: batch.number} if batch else {}),
             marks=current.marks | {name: str(moment) for name, moment in (marks or {}).items()},
         )
-        files.publish_text(self.spark, self._versions, _version_file(version), json.dumps(asdict(following)))
+        files.publish_text(self.spark, self._versions, _version_file(following.version), json.dumps(asdict(following)))
         self._known = following
+        return following
 
 
 def read_snapshot(spark: SparkSession, location: str) -> DataFrame:
     """The current rows of the table at a location, for readers that do not know its columns."""
-    table = SnapshotTable(spark, location, columns={})
-    table.columns = table.snapshot().columns
-    if not table.columns:
+    current = SnapshotTable(spark, location, columns={}).snapshot()
+    if not current.columns:
         raise FileNotFoundError(f"no table has been published at {location}")
-    return table.read()
+    return SnapshotTable(spark, location, current.columns, rule=current.rule and Rule(*current.rule)).read()
 
 
-def monthly_table(spark: SparkSession, location: str, columns: Mapping[str, str], time: str = HOUR) -> SnapshotTable:
+def monthly_table(
+    spark: SparkSession, location: str, columns: Mapping[str, str], time: str = HOUR, rule: Rule | None = None
+) -> SnapshotTable:
     """A table that is divided by the month of a date or timestamp column."""
-    return SnapshotTable(spark, location, columns, month_start(time))
+    return SnapshotTable(spark, location, columns, month_start(time), rule)
+
+
+def _among(folders: Folders, values: Iterable[str]) -> Folders:
+    names = {f"{_PART}={value}" for value in values}
+    return {name: layers for name, layers in folders.items() if name in names}
+
+
+def _exchanged(folders: Folders, replaced: Folders, written: Folders) -> Folders:
+    kept = {name: layers for name, layers in folders.items() if name not in replaced}
+    if kept.keys() & written.keys():
+        raise ValueError("an update may only produce rows in the partitions that it replaces")
+    return kept | written
 
 
 def _version_file(version: int) -> str:

@@ -14,6 +14,7 @@ from tillcast.functions.amounts import money
 from tillcast.functions.dates import hour_start, plus_hours, wall_clock
 from tillcast.operators.lines import CENTS, SALE_TIME, UNITS, with_amounts, with_sale_time
 from tillcast.schema import HOUR, ORDER_LINES, SALES, STORE, TARGET, TOTALS, ddl, hourly_columns
+from tillcast.sources.files import is_complete
 from tillcast.sources.sinks import write_table
 from tillcast.sources.snapshots import Batch, SnapshotTable
 from tillcast.sources.workspace import cached
@@ -22,6 +23,7 @@ from tillcast.streaming.runner import Pace, StreamRun, batch_folder, read_batche
 # Rows that are equal in all of these are copies of one line.
 _LINE_COLUMNS = {"line_id": "bigint", STORE: "bigint", SALE_TIME: "timestamp_ntz", UNITS: "bigint", CENTS: "bigint"}
 _HOUR_COLUMNS = hourly_columns(STORE, HOUR, "line_count", *TOTALS)
+_CLOSING = "closing"
 
 
 def closed_hour_stream(
@@ -35,52 +37,71 @@ def closed_hour_stream(
 ) -> DataFrame:
     """Append each store hour to `closed_hours` once its grace period is over, counting copies once.
 
-    Lines that arrive after that, or whose hour has been published, go to `late_lines`. By default the
-    input is taken to be complete and all hours close at its end; a run that will be continued should
-    pass `close_at_end=False`.
+    Lines that arrive after that, or whose hour has been published, go to `late_lines`. By default, the hours
+    that are open when the input ends are published too; the next run goes on with all other hours. With
+    `close_at_end=False` they stay open for it.
     """
     run = StreamRun(spark, "closed_hours", output, pace)
     closer = _HourCloser(run, grace_hours, dialect)
-    run.each_batch(run.read(source, ORDER_LINES), closer.take)
+    closer.finish_closing()
+    run.each_batch(run.read(source, ORDER_LINES.needing("line_id", "received_at")), closer.take)
     if close_at_end:
         closer.close_all()
     return read_batches(spark, run.path(run.name), ddl(_HOUR_COLUMNS))
 
 
 class _HourCloser:
-    """The open lines are committed last, with the clock, so a replayed batch writes the same again."""
+    """The waiting lines are committed last, with the clock, so a replayed batch writes the same again.
+
+    The lines of an hour that was closed early go on waiting, marked with the number of that `closing`. They stand
+    for the hour until the clock has passed its deadline too.
+    """
 
     def __init__(self, run: StreamRun, grace_hours: int, dialect: str):
         self.run, self.dialect = run, dialect
-        self.open_lines = SnapshotTable(run.spark, run.path("open_lines"), _LINE_COLUMNS)
+        self.waiting = SnapshotTable(run.spark, run.path("open_lines"), {**_LINE_COLUMNS, _CLOSING: "bigint"})
         self.deadline = plus_hours(hour_start(SALE_TIME), 1 + grace_hours)
 
     def take(self, rows: DataFrame, batch: Batch) -> None:
-        before = self.open_lines.snapshot()
+        before, stored = self.waiting.snapshot(), self.waiting.read()
         if before.includes(batch):
             return
         previous = before.mark("clock") or datetime.min
-        is_late = F.greatest("received_at", wall_clock(previous)) >= self.deadline
+        closed_early = stored.dropna(subset=_CLOSING).select(STORE, hour_start(SALE_TIME).alias(HOUR), _CLOSING)
+        is_late = F.isnotnull(_CLOSING) | (F.greatest("received_at", wall_clock(previous)) >= self.deadline)
         as_received = F.when(is_late, F.struct(*rows.columns)).alias("late")
-        timed = with_amounts(with_sale_time(rows, self.dialect))
+        timed = with_amounts(with_sale_time(rows, self.dialect)).withColumn(HOUR, hour_start(SALE_TIME))
+        timed = timed.join(closed_early.distinct(), [STORE, HOUR], "left")
         with cached(timed.select(*_LINE_COLUMNS, "received_at", as_received)) as lines:
             (newest,) = lines.agg(F.max("received_at")).first()
             clock = max(previous, newest or previous)
             late = lines.where(F.isnotnull("late")).select("late.*")
             write_table(late, batch_folder(self.run.path("late_lines"), batch))
             on_time = lines.where(F.isnull("late")).select(*_LINE_COLUMNS)
-            self._advance(self.open_lines.read().unionByName(on_time), clock, batch)
+            waiting, is_due = stored.unionByName(on_time, allowMissingColumns=True), self.deadline <= wall_clock(clock)
+            self._publish(waiting.where(is_due & F.isnull(_CLOSING)), batch)
+            self.waiting.replace(waiting.where(~is_due).distinct(), batch, {"clock": clock})
 
     def close_all(self) -> None:
-        batch = Batch("end")
-        if not self.open_lines.snapshot().includes(batch):
-            self._advance(self.open_lines.read(), datetime.max, batch)
+        """The closing is recorded before its hours are written, so that no later batch can publish them too."""
+        waiting = self.waiting.read()
+        if not waiting.where(F.isnull(_CLOSING)).isEmpty():
+            closing = Batch(_CLOSING, self.waiting.snapshot().version)
+            self.waiting.replace(waiting.fillna({_CLOSING: closing.number}), closing)
+            self.finish_closing()
 
-    def _advance(self, waiting: DataFrame, clock: datetime, batch: Batch) -> None:
-        is_due = F.lit(True) if clock == datetime.max else self.deadline <= wall_clock(clock)
-        hours = waiting.where(is_due).distinct().groupBy(STORE, hour_start(SALE_TIME).alias(HOUR))
+    def finish_closing(self) -> None:
+        """Write the hours of the last closing, unless they are there."""
+        closing = Batch(_CLOSING, self.waiting.snapshot().applied.get(_CLOSING))
+        if closing.number is not None and not is_complete(self.run.spark, self._folder(closing)):
+            self._publish(self.waiting.read().where(F.col(_CLOSING) == closing.number), closing)
+
+    def _publish(self, lines: DataFrame, batch: Batch) -> None:
+        hours = lines.distinct().groupBy(STORE, hour_start(SALE_TIME).alias(HOUR))
         totals = hours.agg(
             F.count("*").alias("line_count"), F.sum(UNITS).alias(TARGET), money(F.sum(CENTS)).alias(SALES)
         )
-        write_table(totals, batch_folder(self.run.path(self.run.name), batch))
-        self.open_lines.replace(waiting.where(~is_due).distinct(), batch, {"clock": clock})
+        write_table(totals, self._folder(batch))
+
+    def _folder(self, batch: Batch) -> str:
+        return batch_folder(self.run.path(self.run.name), batch)

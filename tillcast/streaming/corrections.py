@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillcast.operators.lines import CENTS, UNITS, with_amounts
 from tillcast.operators.mix import share_table, total_by
 from tillcast.operators.upserts import add_rows, as_deliveries, keep_latest, latest_versions
-from tillcast.plans.loading.lines import line_versions_table
-from tillcast.schema import MONEY, ORDER_LINES, PRODUCT
+from tillcast.plans.loading.lines import DELIVERED_LINES, line_versions_table
+from tillcast.schema import MONEY, PRODUCT
 from tillcast.sources.snapshots import Batch, SnapshotTable
 from tillcast.sources.workspace import cached
 from tillcast.streaming.runner import Pace, StreamRun
@@ -40,13 +40,14 @@ def corrected_share_stream(
     def take(rows: DataFrame, batch: Batch) -> None:
         # The tallies go first: if the batch is replayed, the former versions must still be in the table.
         with cached(latest_versions(as_deliveries(rows))) as arrived:
-            former = lines.read_around(arrived).join(arrived, "line_id", "left_semi")
-            change = _tally(keep_latest(former, arrived), 1).unionByName(_tally(former, -1))
-            tallies.merge(change, _add_tallies, batch)
-            lines.merge(arrived, keep_latest, batch, cache=False)
+            former = lines.read_around(arrived, "line_id")
+            with cached(former):
+                change = _tally(keep_latest(former, arrived), 1).unionByName(_tally(former, -1))
+                tallies.merge(change, _add_tallies, batch)
+            lines.append(arrived, batch)
         shares.replace(_shares_of(tallies.read()), batch)
 
-    run.each_batch(run.read(source, ORDER_LINES), take)
+    run.each_batch(run.read(source, DELIVERED_LINES), take)
     return shares.read()
 
 

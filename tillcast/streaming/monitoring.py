@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.operators.evaluation import PREDICTION, error_metrics
+from tillcast.operators.evaluation import PREDICTION, residual
 from tillcast.operators.features import labelled, model_rows
 from tillcast.operators.joins import attach
 from tillcast.operators.lines import SALE_DATE
+from tillcast.operators.mix import total_by
 from tillcast.operators.ordering import leading_fraction
 from tillcast.operators.outliers import iqr_fences, is_outside
 from tillcast.operators.requests import request_health
+from tillcast.operators.upserts import Rule
 from tillcast.plans.forecasting.training import serving_model
 from tillcast.plans.inputs import labelled_history
 from tillcast.plans.outliers.fences import LEADING_FRACTION
@@ -58,18 +60,19 @@ def forecast_error_stream(
 ) -> DataFrame:
     """Keep `daily_errors`: how far the saved model is off per store and day, on hours it has not seen.
 
-    An hour counts however late it comes, so the state keeps a few sums for every store and day.
+    An hour counts however late it comes. The table holds sums that each batch adds to, so the stream keeps no
+    state of its own; `mae` and `rmse` are derived from them in the result.
     """
     run = StreamRun(spark, "daily_errors", output, pace)
     model = serving_model(spark, source, run.folder, models)
     hours = model.transform(model_rows(run.read(source, HOURLY_HISTORY), CALENDAR).where(model.unseen()))
-    days = (
-        hours.groupBy(STORE, F.col(HOUR).cast("date").alias(SALE_DATE))
-        .agg(F.sum(TARGET).alias("actual"), F.sum(PREDICTION).alias("predicted"), *error_metrics())
-        .select(STORE, SALE_DATE, F.col("test_rows").alias("hour_count"), "actual", "predicted", "mae", "rmse")
-    )
-    table = monthly_table(spark, run.path(run.name), dict(days.dtypes), SALE_DATE)
-    return run.upsert_into(table, days, [STORE, SALE_DATE])
+    columns = dict(_daily_error_sums(hours).dtypes)
+    table = monthly_table(spark, run.path(run.name), columns, SALE_DATE, Rule("sum", (STORE, SALE_DATE)))
+    rmse = F.sqrt(F.col("squared_error") / F.col("hour_count"))
+    # When all errors are equal in size, floating-point noise could otherwise lift the MAE over the RMSE.
+    mae = F.least(F.col("absolute_error") / F.col("hour_count"), rmse)
+    days = run.merge_into(table, hours, _daily_error_sums)
+    return days.withColumns({"mae": mae, "rmse": rmse}).drop("absolute_error", "squared_error")
 
 
 def request_health_stream(
@@ -84,3 +87,15 @@ def request_health_stream(
     hours = request_health(run.read(source, SCORE_REQUESTS))
     table = monthly_table(spark, run.path(run.name), dict(hours.dtypes), "received_hour")
     return run.upsert_into(table, hours, ["received_hour"])
+
+
+def _daily_error_sums(hours: DataFrame) -> DataFrame:
+    return total_by(
+        hours,
+        [STORE, F.col(HOUR).cast("date").alias(SALE_DATE)],
+        hour_count=F.lit(1),
+        actual=TARGET,
+        predicted=PREDICTION,
+        absolute_error=F.abs(residual()),
+        squared_error=residual() ** 2,
+    )

@@ -1,5 +1,6 @@
 """Starting streams and connecting them to sinks that tolerate a replayed batch."""
 
+import hashlib
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
@@ -13,7 +14,7 @@ from tillcast.operators.upserts import replace_rows
 from tillcast.schema import Table
 from tillcast.sources import files
 from tillcast.sources.snapshots import Batch, SnapshotTable
-from tillcast.sources.tables import stream_table
+from tillcast.sources.tables import stream_table, table_location
 from tillcast.sources.workspace import output_folder
 
 BatchHandler = Callable[[DataFrame, Batch], None]
@@ -52,14 +53,10 @@ class StreamRun:
         return self._started(self._batch_writer(stream, handle).trigger(processingTime=self.pace.every or "0 seconds"))
 
     def merge_into(
-        self,
-        table: SnapshotTable,
-        stream: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        summarize: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        self, table: SnapshotTable, stream: DataFrame, summarize: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        """Merge each batch's summary into a table exactly once, so that the table is the stream's state."""
-        self.each_batch(stream, lambda rows, batch: table.merge(summarize(rows), combine, batch))
+        """Append each batch's summary to a table exactly once, so that the table is the stream's state."""
+        self.each_batch(stream, lambda rows, batch: table.append(summarize(rows), batch))
         return table.read()
 
     def upsert_into(self, table: SnapshotTable, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -93,6 +90,16 @@ class StreamRun:
             query.stop()
 
 
+def each_new_file(spark: SparkSession, name: str, folder: str, source: str, table: Table, handle: BatchHandler) -> None:
+    """Hand over, as one batch, the rows of those files of a source that the named job has not had before.
+
+    Every source has a record of its own, which does not depend on how its path is spelt.
+    """
+    location = hashlib.sha256(table_location(spark, source, table).encode()).hexdigest()[:16]
+    run = StreamRun(spark, f"{name}-{location}", folder)
+    run.each_batch(run.read(source, table), handle)
+
+
 def batch_folder(location: str, batch: Batch) -> str:
     """A batch's own folder in an append-only table. Writing it again replaces only that batch."""
     return files.child(location, f"batch={batch.feed}-{batch.number}")

@@ -1,7 +1,7 @@
 """Totals that stay current as rows arrive, however late.
 
 No hour or day is ever final here, so no watermark could trim a state store. The stored table is the
-state instead: a batch is summed on its own and merged into the months that it touches.
+state instead: a batch is summed on its own, and only the rows that it changes are written.
 """
 
 from functools import partial
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillcast.operators.features import hourly_rollup
 from tillcast.operators.ingredients import item_demand
 from tillcast.operators.lines import SALE_DATE, UNITS, with_amounts, with_sale_date
-from tillcast.operators.upserts import STORE_HOUR, add_rows, replace_and_relag
+from tillcast.operators.upserts import STORE_HOUR, Rule, relagged_rows
 from tillcast.schema import (
     HOURLY_HISTORY,
     INGREDIENTS,
@@ -32,9 +32,8 @@ def hourly_rollup_stream(
     """Keep `hourly_totals`, every store's measures per hour, up to date as order lines arrive."""
     run = StreamRun(spark, "hourly_totals", output, pace)
     lines = run.read(source, ORDER_LINES).select(STORE, *SALE_COLUMNS).drop(INGREDIENTS)
-    table = monthly_table(spark, run.path(run.name), HOURLY_HISTORY.columns)
-    add = partial(add_rows, keys=STORE_HOUR)
-    return run.merge_into(table, lines, add, partial(hourly_rollup, by=[STORE], dialect=dialect))
+    table = monthly_table(spark, run.path(run.name), HOURLY_HISTORY.columns, rule=Rule("sum", STORE_HOUR))
+    return run.merge_into(table, lines, partial(hourly_rollup, by=[STORE], dialect=dialect))
 
 
 def daily_ingredient_stream(
@@ -44,14 +43,14 @@ def daily_ingredient_stream(
     run = StreamRun(spark, "daily_ingredients", output, pace)
     lines = with_amounts(with_sale_date(run.read(source, ORDER_LINES), dialect)).select(SALE_DATE, INGREDIENTS, UNITS)
     columns = {SALE_DATE: "date", "ingredient": "string", "quantity": "bigint"}
-    table = monthly_table(spark, run.path(run.name), columns, SALE_DATE)
-    add = partial(add_rows, keys=[SALE_DATE, "ingredient"])
-    return run.merge_into(table, lines, add, partial(item_demand, by=[SALE_DATE]))
+    table = monthly_table(spark, run.path(run.name), columns, SALE_DATE, Rule("sum", (SALE_DATE, "ingredient")))
+    return run.merge_into(table, lines, partial(item_demand, by=[SALE_DATE]))
 
 
 def hourly_lag_stream(spark: SparkSession, source: str, output: str | None = None, pace: Pace = Pace()) -> DataFrame:
     """Keep `hourly_lags` current as store hours arrive. An hour that comes late corrects the later lags."""
     run = StreamRun(spark, "hourly_lags", output, pace)
     hours = run.read(source, HOURLY_HISTORY).select(*STORE_HOUR, *TOTALS)
-    table = monthly_table(spark, run.path(run.name), hourly_columns(*hours.columns, *lag_names(TOTALS)))
-    return run.merge_into(table, hours, replace_and_relag)
+    columns = hourly_columns(*hours.columns, *lag_names(TOTALS))
+    table = monthly_table(spark, run.path(run.name), columns, rule=Rule("newest", STORE_HOUR))
+    return run.merge_into(table, hours, lambda arrived: relagged_rows(table.read_around(arrived, STORE), arrived))
