@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.builders import frame, meal_peak_history, table_frame
+from tillcast.models import elastic_net, sharded_trees
 from tillcast.models.backtest import backtest
+from tillcast.models.base import NotConverged
 from tillcast.models.boosting import Boosting
 from tillcast.models.calendar_trees import CalendarTrees
 from tillcast.models.catalog import mllib_boosted_trees
@@ -59,21 +61,38 @@ def test_boosting_equals_boosting_on_the_rows(odd_rows, estimator, features):
     np.testing.assert_allclose(rows.prediction, expected, atol=1e-4)
 
 
-def test_many_shards_fit_about_as_well_as_one(spark):
+@pytest.fixture(scope="module")
+def many_rows() -> pd.DataFrame:
     random = np.random.default_rng(3)
-    table = pd.DataFrame(random.normal(size=(8000, 5)), columns=list("abcde"))
-    table["y"] = 5 * np.sin(2 * table.a) + 3 * table.b * (table.c > 0) + random.normal(size=8000)
-    train, test = spark.createDataFrame(table[:4000]), spark.createDataFrame(table[4000:])
+    table = pd.DataFrame(random.integers(-20, 20, size=(4800, 4)), columns=list("abcd"))
+    return table.assign(y=5 * np.sin(table.a / 5) + table.b / 3 * (table.c > 0) + random.normal(size=4800))
+
+
+@pytest.mark.parametrize("shards", [1, 2, 8])
+def test_any_number_of_shards_gives_boosting_on_the_rows(spark, many_rows, shards, monkeypatch):
+    monkeypatch.setattr(sharded_trees, "_TREES_PER_CHECKPOINT", 2)
+    boosting, rows = Boosting(trees=4, rate=0.5, row_sample=1.0), spark.createDataFrame(many_rows)
+    trees = ShardedTrees(list("abcd"), "y", boosting, max_shard_rows=4800 // shards)
+    assert trees.shard_count(4800) == shards
+    expected = brute_force.boosted_fit(many_rows[list("abcd")].to_numpy(float), many_rows.y.to_numpy(), boosting)
+    np.testing.assert_allclose(trees.fit(rows).transform(rows).toPandas().prediction, expected, atol=1e-6)
+
+
+def test_sampled_and_binned_trees_do_not_depend_on_the_shards_either(spark, many_rows):
+    rows, sets = spark.createDataFrame(many_rows), {"few": F.col("d") < -15, "half": F.col("d") < 0, "all": F.lit(True)}
+    one, many = (
+        ShardedTrees(list("abcd"), "y", Boosting(trees=2, bins=4), limit).fit_each(rows, sets) for limit in (4800, 1500)
+    )
+    for name in sets:
+        assert all(np.array_equal(one[name].fitted(part), many[name].fitted(part)) for part in ("thresholds", "leaves"))
+    thresholds = one["all"].fitted("thresholds")[one["all"].fitted("gains") > 0]
+    assert set(thresholds) <= {-11, -10, -9, -1, 0, 1, 9, 10, 11}
 
-    def test_error(max_shard_rows: int, shards: int) -> float:
-        trees = ShardedTrees(list("abcde"), "y", max_shard_rows=max_shard_rows)
-        assert trees.shard_count(4000) == shards
-        scored = trees.fit(train).transform(test).toPandas()
-        return brute_force.rmse(scored.y - scored.prediction)
 
-    one, many = test_error(4000, 1), test_error(1000, 4)
-    assert one < 0.35 * table.y.std()
-    assert many < 1.05 * one
+def test_trees_fit_a_curved_surface(spark, many_rows):
+    train, test = spark.createDataFrame(many_rows[:4000]), spark.createDataFrame(many_rows[4000:])
+    scored = ShardedTrees(list("abcd"), "y").fit(train).transform(test).toPandas()
+    assert brute_force.rmse(scored.y - scored.prediction) < 0.35 * many_rows.y.std()
 
 
 def test_shards_stay_bounded_however_many_rows():
@@ -129,6 +148,22 @@ def test_kernel_regressor_is_close_to_the_exact_machine(spark):
     assert brute_force.rmse(found - kernel @ dual) < 0.05 * np.std(kernel @ dual)
 
 
+def test_further_passes_no_longer_move_the_kernel_fit(odd_rows):
+    machines = {"strict": RadialKernelRegressor(NINE, tolerance=1e-13), "other": RadialKernelRegressor(CALENDAR)}
+    strict = RadialKernelRegressor.fit_several(machines, odd_rows, {"all": F.lit(True)})["strict"]["all"]
+    usual = RadialKernelRegressor(NINE).fit(odd_rows)
+    assert usual.fitted("objective") == pytest.approx(strict.fitted("objective"), rel=1e-6)
+    moved = odd_rows.select((usual.prediction() - strict.prediction()).alias("moved")).toPandas().moved
+    assert brute_force.rmse(moved) < 0.01
+
+
+def test_a_solver_that_runs_out_of_steps_says_so(odd_rows, monkeypatch):
+    monkeypatch.setattr(elastic_net, "_STEPS_PER_FEATURE", 0)
+    for estimator in (RadialKernelRegressor(NINE, max_passes=2), ElasticNet(NINE)):
+        with pytest.raises(NotConverged):
+            estimator.fit(odd_rows)
+
+
 def test_trees_learn_the_meal_peaks(peaks):
     scores = {row.fold: row for row in backtest(peaks, CalendarTrees(), time_folds(peaks)).scores.collect()}
     assert [(scores[fold].train_rows, scores[fold].test_rows) for fold in range(1, 6)] == [

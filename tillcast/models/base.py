@@ -3,6 +3,7 @@
 from abc import abstractmethod
 from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
 from datetime import datetime
+from functools import partial
 from typing import Self
 
 import numpy as np
@@ -14,12 +15,17 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillcast.concurrency import concurrently
 from tillcast.functions.dates import wall_clock
 from tillcast.operators.evaluation import PREDICTION
 from tillcast.operators.folds import RowSets
 from tillcast.schema import HOUR, STORE
 
 
+class NotConverged(ArithmeticError):
+    """A solver has not reached the minimum within its limit of steps."""
+
+
 class FittedModel(Model, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
     """Adds a `prediction` column. Features are bound by name, and the names are saved with the model."""
 
@@ -99,6 +105,14 @@ class SharedPassEstimator(Estimator):
     def fit_each(self, rows: DataFrame, sets: RowSets) -> dict[Hashable, FittedModel]:
         """One model per set. Each depends on the rows of its own set and on nothing else."""
 
+    @classmethod
+    def fit_several(
+        cls, estimators: Mapping[Hashable, Self], rows: DataFrame, sets: RowSets
+    ) -> dict[Hashable, dict[Hashable, FittedModel]]:
+        """`fit_each` for several estimators of this class. Those that can share their passes override this."""
+        fits = {name: partial(estimator.fit_each, rows, sets) for name, estimator in estimators.items()}
+        return concurrently(rows.sparkSession, fits)
+
     def _fit(self, rows: DataFrame) -> FittedModel:
         return self.fit_each(rows, {"all": F.lit(True)})["all"]
 

@@ -1,20 +1,21 @@
 """Settings of the boosted trees, and the few array steps that turn histograms into trees.
 
 Features are bin numbers, laid out as one array per feature. A split `(feature, cut)` sends the bins
-from `cut` upward to the right, and a node that is not split has the cut `BINS`, which no bin reaches.
+from `cut` upward to the right, and a node that is not split has a cut that no bin reaches.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 
-BINS = 32
-
 
 @dataclass(frozen=True)
 class Boosting:
-    """Squared-error boosting. The defaults are the settings of the chain's demand model."""
+    """Squared-error boosting. The defaults are the settings of the chain's demand model.
+
+    A feature with more than `bins` values is split at as many of its quantiles. Calendar features are never binned.
+    """
 
     trees: int = 500
     depth: int = 3
@@ -25,17 +26,13 @@ class Boosting:
     leaf_l1: float = 0.1
     leaf_l2: float = 1.0
     seed: int = 42
+    bins: int = 256
 
     def columns_by_tree(self, width: int) -> np.ndarray:
         """The features that each tree may split on."""
         shuffled = np.random.default_rng(self.seed).permuted(np.tile(np.arange(width), (self.trees, 1)), axis=1)
         return np.sort(shuffled[:, : max(1, int(width * self.column_sample))], axis=1)
 
-    def for_share(self, share: float) -> "Boosting":
-        """The settings that have the same effect on a share of the rows."""
-        limits = {name: getattr(self, name) * share for name in ("min_leaf_rows", "leaf_l1", "leaf_l2")}
-        return replace(self, **limits)
-
     def leaf_steps(self, rows: np.ndarray, residuals: np.ndarray) -> np.ndarray:
         """What a tree adds in leaves with these row counts and residual sums."""
         return self.rate * self._shrunk(residuals) / self._weight(rows)
@@ -48,9 +45,9 @@ class Boosting:
         gains = self._score(left_rows, left_sums) + self._score(right_rows, all_sums - left_sums)
         allowed = (rows > 0) & (np.minimum(left_rows, right_rows) >= self.min_leaf_rows)
         gains = np.where(allowed, gains - self._score(all_rows, all_sums), 0.0).reshape(len(rows), -1)
-        features, cuts = np.divmod(gains.argmax(axis=1), BINS)
+        features, cuts = np.divmod(gains.argmax(axis=1), rows.shape[2])
         best = gains.max(axis=1)
-        return features, np.where(best > 0, cuts, BINS), best
+        return features, np.where(best > 0, cuts, rows.shape[2]), best
 
     def _shrunk(self, residuals: np.ndarray) -> np.ndarray:
         return residuals - np.minimum(np.maximum(residuals, -self.leaf_l1), self.leaf_l1)
@@ -66,24 +63,6 @@ def at_root(count: int) -> np.ndarray:
     return np.zeros(count, np.uint16)
 
 
-def histogram(bins: Sequence[np.ndarray], nodes: np.ndarray, level: int, weights: np.ndarray) -> np.ndarray:
-    """The sum of the weights by (node, feature, bin) on one level of a tree."""
-    offsets = nodes * BINS
-    sums = np.array([np.bincount(offsets + feature, weights, BINS << level) for feature in bins])
-    return sums.reshape(len(bins), -1, BINS).swapaxes(0, 1)
-
-
-def child_histogram(
-    bins: Sequence[np.ndarray], nodes: np.ndarray, level: int, weights: np.ndarray, parents: np.ndarray
-) -> np.ndarray:
-    """`histogram`, given that of the level above. Of two siblings, the larger is its parent less the smaller."""
-    sizes = np.bincount(nodes, minlength=2**level).reshape(-1, 2)
-    is_smaller = (sizes.argmin(axis=1, keepdims=True) == [0, 1]).ravel()
-    rows = np.flatnonzero(is_smaller.take(nodes) & (weights != 0))
-    smaller = histogram([feature.take(rows) for feature in bins], nodes.take(rows) // 2, level - 1, weights.take(rows))
-    return np.where(is_smaller[:, None, None], smaller.repeat(2, axis=0), (parents - smaller).repeat(2, axis=0))
-
-
 def descend(values: Sequence[np.ndarray], nodes: np.ndarray, features: np.ndarray, cuts: np.ndarray) -> np.ndarray:
     """Every row's node on the next level, given the split of each node on this one."""
     children = nodes * 2

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.models.base import FormulaModel, SharedPassEstimator, require_rows, row_hash
-from tillcast.models.boosting import Boosting, at_root, descend, histogram
+from tillcast.models.boosting import Boosting, at_root, descend
 from tillcast.operators.folds import SET_NUMBER, RowSets, with_set_number
 from tillcast.schema import CALENDAR, CALENDAR_RANGES, TARGET, ddl
 
@@ -143,6 +143,13 @@ def _per_cell(bags: pd.DataFrame, name: str) -> np.ndarray:
     return np.bincount(bags[CELL], bags[name], CELL_COUNT)
 
 
+def _histogram(bins: np.ndarray, nodes: np.ndarray, level: int, weights: np.ndarray) -> np.ndarray:
+    """The sum of the weights by (node, feature, value) on one level of a tree."""
+    width = max(CELL_SHAPE)
+    sums = np.array([np.bincount(nodes * width + feature, weights, width << level) for feature in bins])
+    return sums.reshape(len(bins), -1, width).swapaxes(0, 1)
+
+
 def _staged_forecasts(bags: pd.DataFrame, boosting: Boosting) -> Iterator[np.ndarray]:
     """The forecast for every cell after each further tree."""
     rows, totals = np.zeros((2, BAGS, CELL_COUNT))
@@ -157,7 +164,7 @@ def _staged_forecasts(bags: pd.DataFrame, boosting: Boosting) -> Iterator[np.nda
         residuals = (totals * drawn).sum(axis=0) - counts * forecasts
         bins, nodes = cell_bins[columns], at_root(CELL_COUNT)
         for level in range(boosting.depth):
-            features, cuts, _ = boosting.best_splits(*(histogram(bins, nodes, level, w) for w in (counts, residuals)))
+            features, cuts, _ = boosting.best_splits(*(_histogram(bins, nodes, level, w) for w in (counts, residuals)))
             nodes = descend(bins, nodes, features, cuts)
         forecasts = forecasts + boosting.leaf_steps(np.bincount(nodes, counts), np.bincount(nodes, residuals))[nodes]
         yield forecasts

@@ -20,6 +20,7 @@ from tillcast.schema import HOUR
 FOLD = "fold"
 FOLD_COUNT = 5
 SET_NUMBER = "set_number"
+SETS = "_sets"
 
 # Named, possibly overlapping subsets of a table, each given by a condition on its rows.
 RowSets = Mapping[Hashable, Column]
@@ -134,6 +135,19 @@ def with_set_number(rows: DataFrame, sets: RowSets) -> DataFrame:
     return rows.withColumn(SET_NUMBER, F.explode(numbers)).where(F.isnotnull(SET_NUMBER))
 
 
+def with_sets(rows: DataFrame, sets: RowSets) -> DataFrame:
+    """The rows that some set holds, once each. Bit n of `_sets` says whether the set at place n does."""
+    if len(sets) > 63:
+        raise ValueError(f"at most 63 sets can share a pass, not {len(sets)}")
+    bits = (F.when(holds, 1 << number).otherwise(0).cast("bigint") for number, holds in enumerate(sets.values()))
+    return rows.withColumn(SETS, sum(bits)).where(F.col(SETS) != 0)
+
+
+def per_set(rows: DataFrame, count: int) -> DataFrame:
+    """Like `with_set_number`, for rows that have `_sets`. Summing by `_sets` first leaves few rows to repeat."""
+    return with_set_number(rows, {number: F.getbit(SETS, F.lit(number)) == 1 for number in range(count)}).drop(SETS)
+
+
 def with_series_block(
     series: DataFrame, by: Sequence[str], count: int = FOLD_COUNT, order: str = HOUR
 ) -> DataFrame:
