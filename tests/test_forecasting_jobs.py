@@ -88,6 +88,25 @@ def test_residuals_are_those_of_the_saved_model(result, rows):
     assert rmse(found.residual) == pytest.approx(result("final_model_training").set_index("fold").rmse[5])
 
 
+def test_residuals_and_the_outlier_switch_serve_any_model(spark, rows, sample):
+    options = {"model": "elastic_net", "feature_set": "quantity_sales", "remove_outliers": True}
+    found = JOBS["last_fold_residuals"](spark, sample, **options).toArrow().to_pandas().sort_values([STORE, HOUR])
+    low, high = rows.target[rows.fold < 5].quantile([0.25, 0.75])
+    kept = rows[(rows.fold == 5) | rows.target.between(low - 1.5 * (high - low), high + 1.5 * (high - low))]
+    expected = brute_force.elastic_net_predictions(kept, FEATURE_SETS["quantity_sales"]).query("fold == 5")
+    np.testing.assert_allclose(found.residual, expected.error, atol=1e-5)
+    scores = JOBS["elastic_net_backtest"](spark, sample, remove_outliers=True)
+    assert scores.where("fold = 5 AND feature_set = 'quantity_sales'").first().rmse == pytest.approx(rmse(found.residual))
+
+
+def test_a_new_hour_of_the_day_and_a_store_without_lines_keep_their_rows(spark, tmp_path):
+    hours = [*hours_from(datetime(2024, 1, 1, 12), 5, step=24), datetime(2024, 1, 6, 20)]
+    source = write_tables(tmp_path, hourly_history=[store_hour(2, hour, 3) for hour in hours], order_lines=[line()])
+    assert JOBS["forecast_range_coverage"](spark, source).collect() == [(20, None, None, 1, None)]
+    plan = JOBS["next_week_ingredient_plan"](spark, source).select(STORE, "ingredient", "expected_units")
+    assert plan.collect() == [(2, None, 3.0)] * 6
+
+
 def test_error_curve_ends_at_the_saved_model(result):
     curve = result("boosting_round_curve").set_index("trees").sort_index()
     final = result("final_model_training").set_index("fold").loc[5]
@@ -154,13 +173,15 @@ def test_ingredient_plan_follows_the_forecast(result, sample):
     keys = [STORE, "forecast_date", "ingredient"]
     expected = days.reset_index().merge(mix.drop_duplicates([STORE, "ingredient"])).sort_values(keys)
     plan = result("next_week_ingredient_plan").sort_values(keys)
+    assert set(plan[STORE]) == set(week[STORE])
+    plan = plan[plan[STORE].isin(mix[STORE])]
     assert plan[keys].values.tolist() == expected[keys].values.tolist()
     np.testing.assert_allclose(plan.expected_portions, expected.predicted_quantity * expected.portions_per_unit)
 
 
 def test_forecast_ranges_hold_on_the_last_fold(result, rows):
     ranges = result("forecast_range_coverage").set_index("hour")
-    assert ranges.test_rows.sum() == rows[rows.fold == 5].hour.isin(rows[rows.fold.between(1, 4)].hour).sum()
+    assert ranges.test_rows.sum() == (rows.fold == 5).sum()
     assert np.average(ranges.coverage, weights=ranges.test_rows) == pytest.approx(0.8, abs=0.05)
     width = ranges.above - ranges.below
     assert width[12] > width[15] > 0
@@ -238,4 +259,6 @@ def test_awkward_input_gives_finite_results(awkward_results, name):
         found = found[found.status == "scored"]
     if name == "size_and_category_forecast":
         assert found.pop("actual").isna().any()
+    if name == "next_week_ingredient_plan":
+        found = found.dropna(subset="ingredient")
     assert len(found) and np.isfinite(found.select_dtypes("number")).all(axis=None)

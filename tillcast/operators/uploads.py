@@ -63,6 +63,12 @@ def parse_uploads(uploads: DataFrame, columns: Mapping[str, str] = SALE_COLUMNS)
     )
 
 
+def distinct_uploads(uploads: DataFrame) -> DataFrame:
+    """Of the files that a store has sent with the same text, the one with the smallest id."""
+    firsts = uploads.groupBy(STORE, F.sha2("csv_text", 256)).agg(F.min("file_id").alias("file_id"))
+    return uploads.join(firsts, "file_id", "left_semi")
+
+
 def accepted_lines(records: DataFrame) -> DataFrame:
     return records.where(F.col(OUTCOME) == "accepted").drop("reason", "record_text", OUTCOME)
 
@@ -112,5 +118,6 @@ def _numbered_lines(files: DataFrame) -> DataFrame:
     """Line 1 and every non-empty line of each file, with `line_no` and raw `_fields`."""
     lines = files.select("*", F.posexplode("_lines").alias("_offset", "_line")).drop("_lines")
     kept = lines.where((F.col("_offset") == 0) | (F.col("_line") != ""))
-    numbered = kept.withColumn("line_no", F.col("_offset") + 1)
+    unmarked = F.when(F.col("_offset") == 0, csv_text.without_byte_order_mark(F.col("_line"))).otherwise(F.col("_line"))
+    numbered = kept.withColumns({"line_no": F.col("_offset") + 1, "_line": unmarked})
     return numbered.withColumn("_fields", evaluated_once(csv_text.raw_fields("_line")))

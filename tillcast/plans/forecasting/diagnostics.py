@@ -3,38 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillcast.models.backtest import backtest
+from tillcast.models.backtest import backtest, training_rows
 from tillcast.models.calendar_trees import CalendarTrees
+from tillcast.models.catalog import FINAL_MODEL_TYPE, MODEL_TYPES
 from tillcast.models.elastic_net import ElasticNet
 from tillcast.models.sharded_trees import ShardedTrees
 from tillcast.operators.evaluation import PREDICTION, error_metrics, residual
 from tillcast.operators.features import model_rows
 from tillcast.operators.folds import FOLD
-from tillcast.operators.joins import attach
 from tillcast.operators.ordering import INDEX, with_series_index
 from tillcast.operators.quantiles import discrete_quantiles
-from tillcast.plans.forecasting.training import fit_final_model
 from tillcast.plans.inputs import labelled_history, rows_and_folds
 from tillcast.schema import FEATURE_SETS, HOUR, STORE, TARGET
 from tillcast.sources.small_tables import small_table
-from tillcast.sources.workspace import materialize
+from tillcast.sources.workspace import materialize, release
 
 
-def last_fold_residuals(spark: SparkSession, source: str) -> DataFrame:
-    """Actual, predicted and residual demand of every hour that the saved model was tested on."""
-    rows, folds = rows_and_folds(spark, source)
+def last_fold_residuals(
+    spark: SparkSession,
+    source: str,
+    model: str = FINAL_MODEL_TYPE,
+    feature_set: str = "calendar",
+    remove_outliers: bool = False,
+) -> DataFrame:
+    """Actual, predicted and residual demand of every hour of the last fold, by default for the saved model."""
+    features = FEATURE_SETS[feature_set]
+    rows, folds = rows_and_folds(spark, source, features)
+    training = rows.where(training_rows(rows, folds, remove_outliers).sets[folds.last.number])
     tested = with_series_index(rows.where(folds.tests(folds.last)), [STORE])
-    return (
-        fit_final_model(rows, folds)
-        .transform(tested)
-        .select(
-            STORE,
-            HOUR,
-            (F.col(INDEX) + 1).cast("int").alias("position"),
-            F.col(TARGET).alias("actual"),
-            F.col(PREDICTION).alias("predicted"),
-            residual().alias("residual"),
-        )
+    fitted = MODEL_TYPES[model](features).fit(training)
+    return fitted.transform(tested).select(
+        STORE,
+        HOUR,
+        (F.col(INDEX) + 1).cast("int").alias("position"),
+        F.col(TARGET).alias("actual"),
+        F.col(PREDICTION).alias("predicted"),
+        residual().alias("residual"),
     )
 
 
@@ -42,7 +46,8 @@ def forecast_range_coverage(spark: SparkSession, source: str, level: float = 0.8
     """Per hour of the day, how far below and above the forecast demand falls, and whether that holds up.
 
     The range spans the central `level` of the calendar model's residuals in the earlier folds, in
-    hundredths of a unit. `coverage` is the share of the last fold's hours that stayed inside it.
+    hundredths of a unit. `coverage` is the share of the last fold's hours that stayed inside it. An hour
+    of the day that only the last fold has gets a null range and coverage.
     """
     rows, folds = rows_and_folds(spark, source)
     predictions = backtest(rows, CalendarTrees(), folds).predictions
@@ -50,9 +55,11 @@ def forecast_range_coverage(spark: SparkSession, source: str, level: float = 0.8
     is_last = F.col(FOLD) == folds.last.number
     tail = round((1 - level) / 2, 9)
     ranges = discrete_quantiles(errors.where(~is_last), "residual", ["hour"], 100, below=tail, above=1 - tail)
+    # There is one range per hour of the day, so 24 at most.
     inside = F.col("residual").between(F.col("below"), F.col("above")).cast("int")
     return (
-        attach(errors.where(is_last), ranges, ["hour"], spread_by="residual")
+        errors.where(is_last)
+        .join(F.broadcast(ranges), "hour", "left")
         .groupBy("hour", "below", "above")
         .agg(F.count("*").alias("test_rows"), F.avg(inside).alias("coverage"))
     )
@@ -69,6 +76,7 @@ def boosted_feature_importance(spark: SparkSession, source: str, feature_set: st
     features = FEATURE_SETS[feature_set]
     rows = materialize(model_rows(labelled_history(spark, source), features))
     usage = ShardedTrees(features).fit(rows).importances()
+    release(rows)
     total_gain = sum(gain for _, gain in usage.values())
     ranked = sorted(usage.items(), key=lambda entry: -entry[1][1])
     return small_table(

@@ -37,10 +37,12 @@ def next_week_ingredient_plan(spark: SparkSession, source: str) -> DataFrame:
     """Portions to order per store and day of the coming week: forecast units times the store's ingredient mix.
 
     Unlike `ingredient_need_by_weekday`, this follows the season. A day forecast below zero counts as zero.
+    A store whose lines give no mix still has its days, with a null ingredient and null portions.
     """
     days = _coming_week(spark, source).groupBy(STORE, F.col("forecast_hour").cast("date").alias("forecast_date"))
-    demand = days.agg(F.greatest(F.sum("predicted_quantity"), F.lit(0.0)).alias("expected_units"))
-    return portions_needed(priced_lines(spark, source), demand, "forecast_date")
+    demand = materialize(days.agg(F.greatest(F.sum("predicted_quantity"), F.lit(0.0)).alias("expected_units")))
+    portions = portions_needed(priced_lines(spark, source), demand, "forecast_date")
+    return demand.join(portions.drop("expected_units"), [STORE, "forecast_date"], "left").select(portions.columns)
 
 
 def recursive_lag_forecast(spark: SparkSession, source: str, steps: int = 24) -> DataFrame:

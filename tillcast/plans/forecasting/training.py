@@ -18,8 +18,8 @@ from tillcast.operators.outliers import drop_outliers
 from tillcast.plans.forecasting.backtests import model_comparison_grid
 from tillcast.plans.inputs import labelled_history, rows_and_folds, stored_for_fitting
 from tillcast.schema import CALENDAR, STORE, TARGET
-from tillcast.sources.files import child
-from tillcast.sources.model_store import has_model, load_model, save_model, save_store_models
+from tillcast.sources.files import child, exists
+from tillcast.sources.model_store import load_model, model_path, save_model, save_store_models
 from tillcast.sources.sinks import deliver_report
 from tillcast.sources.workspace import output_folder
 
@@ -97,9 +97,12 @@ def fit_final_model(rows: DataFrame, folds: TimeFolds) -> FittedModel:
 
 
 def serving_model(spark: SparkSession, source: str, folder: str, models: str | None) -> FittedModel:
-    """Load the saved model from `models`. Without that, a job keeps its own, trained on its first run."""
+    """Load the saved model from `models`. Without that, a job keeps its own, trained on its first run.
+
+    A model that is there but damaged is an error either way; it is never trained over.
+    """
     if models is None:
         models = child(folder, MODELS)
-        if not has_model(spark, models):
+        if not exists(spark, model_path(models)):
             save_model(spark, fit_final_model(*rows_and_folds(spark, source)), models)
     return load_model(spark, models)

@@ -31,10 +31,10 @@ def store_date_order(spark: SparkSession, source: str) -> DataFrame:
     """Whether each store writes the day or the month first, and what reading it day first does to its lines.
 
     A date like 1/2/2024 cannot tell, but its arrival can: nearly all lines reach head office on their day
-    of sale. Each reading scores a match when it gives that day, and the one with more matches wins. For
-    a month-first store, `misdated_lines` land on a wrong day and `lost_lines` cannot be read at all.
+    of sale. Each reading scores a match when it gives that day, and the one with more matches wins; a tie
+    is `unknown`. For a month-first store, `misdated_lines` land on a wrong day and `lost_lines` cannot be read.
     """
-    lines = read_table(spark, source, ORDER_LINES)
+    lines = read_table(spark, source, ORDER_LINES.needing("received_at"))
     spellings = lines.groupBy(STORE, "order_date", F.col("received_at").cast("date").alias("arrival")).count()
     readings = spellings.withColumns(
         {"usual": parse_date("order_date"), "swapped": parse_date("order_date", "month_first_dashed")}
@@ -50,7 +50,9 @@ def store_date_order(spark: SparkSession, source: str) -> DataFrame:
     )
     month_first = F.col("month_first_matches") > F.col("day_first_matches")
     damage = {name: F.when(month_first, F.col(name)).otherwise(0) for name in ("misdated_lines", "lost_lines")}
-    return stores.withColumns({**damage, "date_order": F.when(month_first, "month_first").otherwise("day_first")})
+    day_first = F.col("day_first_matches") > F.col("month_first_matches")
+    order = F.when(month_first, "month_first").when(day_first, "day_first").otherwise("unknown")
+    return stores.withColumns({**damage, "date_order": order})
 
 
 def dropped_line_reconciliation(spark: SparkSession, source: str, dialect: str = "day_first") -> DataFrame:

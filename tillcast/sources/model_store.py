@@ -1,5 +1,7 @@
 """Saved models, in Spark ML's own format, each in a folder named after its type."""
 
+import uuid
+
 from pyspark.ml import Model
 from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,7 @@ from tillcast.sources import files
 from tillcast.sources.sinks import write_table
 
 _STORE_MODELS = f"{FINAL_MODEL_TYPE}_by_store"
+_PROMOTED = "promoted"
 
 
 class ModelUnreadable(RuntimeError):
@@ -32,9 +35,19 @@ def save_model(spark: SparkSession, model: Model, folder: str, model_type: str =
     model.write().session(spark).overwrite().save(model_path(folder, model_type))
 
 
+def promote_model(spark: SparkSession, model: Model, folder: str, model_type: str = FINAL_MODEL_TYPE) -> None:
+    """Put a model in service in place of the saved one, in one step. The earlier ones are kept."""
+    promoted = files.child(model_path(folder, model_type), _PROMOTED)
+    draft = files.child(promoted, f"_draft-{uuid.uuid4().hex}")
+    model.write().session(spark).save(draft)
+    files.publish(spark, draft, files.child(promoted, f"{len(files.list_names(spark, promoted)) + 1:010d}"))
+
+
 def load_model(spark: SparkSession, folder: str, model_type: str = FINAL_MODEL_TYPE) -> Model:
-    """Load a model, and fail now rather than at the first row if it cannot predict."""
+    """Load the model in service, and fail now rather than at the first row if it cannot predict."""
     path = model_path(folder, model_type)
+    for newest in files.list_names(spark, files.child(path, _PROMOTED))[-1:]:
+        path = files.child(path, _PROMOTED, newest)
     try:
         model = DefaultParamsReader.loadParamsInstance(path, spark)
         if isinstance(model, FittedModel):
