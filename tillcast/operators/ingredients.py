@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.functions.lists import ITEM_SEPARATOR, list_items
-from tillcast.operators.joins import attach, join_null_safe
+from tillcast.operators.joins import attach, join_null_safe, with_scalars
 from tillcast.operators.lines import UNITS
 from tillcast.operators.mix import total_by
 from tillcast.schema import INGREDIENTS, STORE
+from tillcast.sources.workspace import materialize
 
 
 def item_demand(
@@ -51,3 +52,24 @@ def portions_needed(lines: DataFrame, demand: DataFrame, period: str) -> DataFra
         portions.alias("portions_per_unit"),
         (F.col("expected_units") * portions).alias("expected_portions"),
     )
+
+
+def item_pairs(lines: DataFrame, items: str = INGREDIENTS, measure: str = UNITS) -> DataFrame:
+    """Every two different items that share a list, with the measure of lines that hold both or each, and the lift.
+
+    Equal lists are summed before their pairs are formed, and the pairs are summed before they are shuffled.
+    """
+    recipes = total_by(lines.where((F.col(measure) > 0) & F.isnotnull(items)), [items], amount=measure)
+    members = recipes.withColumn("items", F.sort_array(F.array_distinct(list_items(items)))).select(
+        "amount", "items", F.posexplode("items").alias("place", "ingredient_a")
+    )
+    # Each item is also paired with itself, which gives its own total in the same sum.
+    partners = members.withColumn("ingredient_b", F.explode(F.slice("items", F.col("place") + 1, F.size("items"))))
+    is_single, leads = F.col("ingredient_a") == F.col("ingredient_b"), F.when(F.col("place") == 0, F.col("amount"))
+    sums = materialize(total_by(partners, ["ingredient_a", "ingredient_b"], pair_units="amount", led_units=leads))
+    pairs = with_scalars(sums.where(~is_single), sums.where(is_single).agg(F.sum("led_units").alias("all_units")))
+    for side in "ab":
+        totals = sums.where(is_single).select(f"ingredient_{side}", F.col("pair_units").alias(f"{side}_units"))
+        pairs = pairs.join(totals, f"ingredient_{side}")
+    lift = F.col("pair_units") / F.col("a_units") * F.col("all_units") / F.col("b_units")
+    return pairs.select("ingredient_a", "ingredient_b", "pair_units", "a_units", "b_units", lift.alias("lift"))

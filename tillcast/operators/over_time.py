@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillcast.functions import dates
@@ -33,3 +33,25 @@ def hourly_totals_by_each(lines: DataFrame, dims: Sequence[str], time: str = "or
     long = cells.unpivot(["hour", UNITS], list(dims), "dimension", "dimension_value")
     known = long.dropna(subset=["hour", "dimension_value"])
     return total_by(known, ["dimension", "dimension_value", "hour"], quantity=UNITS)
+
+
+def weekly_decomposition(days: DataFrame, by: Sequence[str], day: str = SALE_DATE) -> DataFrame:
+    """Split each series' daily `quantity` into a centred seven-day `trend`, a `weekday_effect` and a `remainder`.
+
+    Absent days within a series count as 0. The effects add up to 0, and are null until every weekday has had a
+    trend. All windows share one shuffle, and the calendar bounds their size.
+    """
+    whole = Window.partitionBy(*by)
+    in_order = whole.orderBy(day)
+    until = F.coalesce(F.date_sub(F.lead(day).over(in_order), 1), F.col(day))
+    spans = days.withColumn("_days", F.sequence(day, until))
+    filled = spans.select(*by, "quantity", F.posexplode("_days").alias("_gap", day))
+    filled = filled.select(*by, day, F.when(F.col("_gap") == 0, F.col("quantity")).otherwise(0).alias("quantity"))
+
+    week = in_order.rowsBetween(-3, 3)
+    trended = filled.withColumn("trend", F.when(F.count("*").over(week) == 7, F.sum("quantity").over(week) / 7))
+    detrended = F.col("quantity") - F.col("trend")
+    raw = F.array(*(F.avg(F.when(F.weekday(day) == weekday, detrended)).over(whole) for weekday in range(7)))
+    effect = F.col("_raw")[F.weekday(day)] - sum(F.col("_raw")[weekday] for weekday in range(7)) / 7
+    parts = {"weekday_effect": effect, "remainder": detrended - effect}
+    return trended.withColumn("_raw", raw).withColumns(parts).drop("_raw")

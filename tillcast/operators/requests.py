@@ -66,6 +66,12 @@ def answer_requests(requests: DataFrame, model: Transformer) -> DataFrame:
     ).select(*requests.columns, "status", *REQUEST_FIELDS, "predicted_sales", "error", "bad_fields")
 
 
+def distinct_inputs(requests: DataFrame) -> DataFrame:
+    """Each combination of values that valid requests ask for, with the number of those `requests`."""
+    valid = parse_requests(requests).dropna(subset=REQUEST_FIELDS)
+    return valid.groupBy(*REQUEST_FIELDS).agg(F.count("*").alias("requests"))
+
+
 def request_health(requests: DataFrame) -> DataFrame:
     """Per hour of arrival: calls, rejections, and accepted inputs that are no real calendar values."""
     on_calendar = F.lit(True)

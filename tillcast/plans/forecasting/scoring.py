@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.operators.evaluation import PREDICTION
-from tillcast.operators.requests import answer_requests, parse_requests
+from tillcast.operators.requests import answer_requests, distinct_inputs, parse_requests
 from tillcast.plans.features.tables import CHAIN_FEATURES, hourly_feature_export
 from tillcast.plans.forecasting.training import MODELS, final_model_training, serving_model
 from tillcast.schema import REQUEST_FIELDS, SCORE_REQUESTS
@@ -71,7 +71,6 @@ def lines_to_forecast_run(
 
 def _answer_each_input_once(spark: SparkSession, source: str, folder: str) -> DataFrame:
     model = load_model(spark, child(folder, MODELS))
-    valid = request_validation(spark, source).dropna(subset=REQUEST_FIELDS)
-    inputs = valid.groupBy(*REQUEST_FIELDS).agg(F.count("*").alias("requests"))
+    inputs = distinct_inputs(read_table(spark, source, SCORE_REQUESTS))
     answers = model.transform(inputs).withColumnRenamed(PREDICTION, "predicted_sales")
     return write_table(answers, child(folder, "answers"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.functions.dates import month_start
-from tillcast.operators.ingredients import item_demand, portions_needed
+from tillcast.operators.ingredients import item_demand, item_pairs, portions_needed
 from tillcast.operators.joins import with_scalars
 from tillcast.operators.lines import SALE_DATE, UNITS, with_amounts, with_sale_date
 from tillcast.operators.mix import total_by
@@ -22,6 +22,11 @@ def ingredient_demand_report(
     return item_demand(with_amounts(lines), items=list_column, above=threshold)
 
 
+def ingredient_pair_affinity(spark: SparkSession, source: str) -> DataFrame:
+    """Which ingredients are sold together. A `lift` above 1 means more often than chance; refunds do not count."""
+    return item_pairs(priced_lines(spark, source))
+
+
 def top_ingredients_per_store_month(
     spark: SparkSession, source: str, count: int = 10, dialect: str = "day_first"
 ) -> DataFrame:

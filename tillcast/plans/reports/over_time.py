@@ -12,8 +12,8 @@ from tillcast.operators.features import daily_rollup, hourly_rollup
 from tillcast.operators.lines import SALE_DATE, UNITS, dated_sums, has_valid_time, timed_sums, with_sale_date
 from tillcast.operators.mix import total_by
 from tillcast.operators.ordering import preview, top_per_group
-from tillcast.plans.inputs import priced_lines
-from tillcast.schema import CATEGORY, HOUR, ORDER_LINES, SIZE, STORE, TOTALS
+from tillcast.plans.inputs import labelled_history, priced_lines
+from tillcast.schema import CATEGORY, HOUR, ORDER_LINES, SIZE, STORE, TARGET, TOTALS
 from tillcast.sources.sinks import deliver_report
 from tillcast.sources.tables import read_table
 from tillcast.sources.workspace import materialize
@@ -92,3 +92,10 @@ def earliest_hours_preview(spark: SparkSession, source: str, count: int = 20, di
     """The first rows of the chain's hourly series, as a quick check that dates are read as intended."""
     hours = hourly_rollup(read_table(spark, source, ORDER_LINES), dialect=dialect, breakdowns={})
     return preview(hours, HOUR, count).select(HOUR, "position", *TOTALS)
+
+
+def daily_demand_decomposition(spark: SparkSession, source: str) -> DataFrame:
+    """Each store's daily demand as trend, weekday effect and remainder. Days without sales count as zero."""
+    day = F.col(HOUR).cast("date").alias(SALE_DATE)
+    days = total_by(labelled_history(spark, source), [STORE, day], quantity=TARGET)
+    return over_time.weekly_decomposition(days, [STORE])
