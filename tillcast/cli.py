@@ -8,7 +8,8 @@ import importlib
 import inspect
 import pkgutil
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -24,23 +25,26 @@ from tillcast.streaming.runner import Pace
 Job = Callable[..., DataFrame]
 
 
+def jobs_in(module: ModuleType) -> dict[str, Job]:
+    """A module's own public functions that go from a source to a DataFrame."""
+    functions = inspect.getmembers(module, inspect.isfunction)
+    return {name: job for name, job in functions if job.__module__ == module.__name__ and _is_job(job)}
+
+
 def all_jobs() -> dict[str, Job]:
-    """Every public function under `plans` and `streaming` that goes from a source to a DataFrame."""
+    """Every job under `plans` and `streaming`."""
     jobs = {}
     for package in (plans, streaming):
         for found in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            if found.name == f"{plans.__name__}.inputs":
-                continue
-            for name, function in inspect.getmembers(importlib.import_module(found.name), inspect.isfunction):
-                if function.__module__ == found.name and _is_job(function):
-                    jobs[name] = function
+            if found.name != f"{plans.__name__}.inputs":
+                jobs |= jobs_in(importlib.import_module(found.name))
     return jobs
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillcast", description="Sales reports and demand forecasts on Spark.")
+def build_parser(jobs: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillcast", description="Run one of the library's jobs on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in sorted(all_jobs().items()):
+    for name, job in sorted((jobs or all_jobs()).items()):
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
@@ -54,8 +58,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, shown, output = options.pop("job"), options.pop("show"), options["output"]
     parameters = inspect.signature(job).parameters
     if "pace" in parameters:
