@@ -139,7 +139,7 @@ def fit_class_model(
     )
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def text_tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of all texts, and their bounds."""
     words = spaced_words(texts)
     ending = np.zeros(len(words.ends), np.int64)
@@ -150,7 +150,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_tokens(batches: Batches) -> Batches:
-    counted = (np.unique(_tokens(batch["text"])[0], return_counts=True) for batch in batches)
+    counted = (np.unique(text_tokens(batch["text"])[0], return_counts=True) for batch in batches)
     for tokens, counts in summed(counted, MAX_HELD_WORDS):
         yield pa.record_batch({"token": tokens, "count": counts})
 
@@ -166,14 +166,14 @@ def _most_frequent(vocabulary: DataFrame, limit: int) -> tuple[np.ndarray, np.nd
 
 
 def _count_contexts(frequent: Broadcast, shards: int, batches: Batches) -> Batches:
-    sequences = (frequent.value.find(_tokens(batch["text"])[0])[1] for batch in batches)
+    sequences = (frequent.value.find(text_tokens(batch["text"])[0])[1] for batch in batches)
     bigrams = ((np.roll(units, 1), units) for units in sequences)
     return context_parcels(bigrams, frequent.value.clustered + ENDINGS, shards)
 
 
 def _sum_logs(texts: pa.Array, frequent: FrequentWords, classes: np.ndarray, steps: np.ndarray) -> pa.StructArray:
     """All of a text's score but the counts of its `unlisted` tokens."""
-    tokens, bounds = _tokens(texts)
+    tokens, bounds = text_tokens(texts)
     places, units = frequent.find(tokens)
     text, is_listed, sequence = owners(bounds), places >= 0, classes[units]
     columns = {
