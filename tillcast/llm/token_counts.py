@@ -3,10 +3,14 @@
 import json
 import os
 import re
+import string
+from collections.abc import Iterable, Iterator
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from tokenizers import Tokenizer
@@ -15,12 +19,28 @@ from tillcast.llm.arrays import bounds_of, ranges, strings, utf8_bytes
 from tillcast.llm.tasks import per_text, ship
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# Every slice looks the remembered chunks up anew, so slices are larger here than elsewhere.
-SLICE_BYTES = 6 << 20
-MEMO_BYTES = 16 << 20
+# Each distinct chunk of a slice is encoded once, so slices are larger here than elsewhere.
+SLICE_BYTES = 4 << 20
+MEMO_BYTES = 8 << 20
 
-# Bytes that white space may start with in UTF-8.
-_MAY_START_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
+# A chunk that is one short pre-token under any version of Unicode: Latin, Greek, Cyrillic, Han or Hangul letters.
+_PLAIN_WORD = r"^ ?[A-Za-zÀ-ÖØ-öø-ɏα-ωА-я一-龥가-힣]{1,40}$"
+_NO_MERGE = np.iinfo(np.int32).max
+
+
+def _byte_set(members: bytes) -> np.ndarray:
+    return np.isin(np.arange(256), list(members))
+
+
+_IS_SPACE = _byte_set(string.whitespace.encode())
+_IS_LETTER = _byte_set(string.ascii_letters.encode())
+_IS_PUNCTUATION = _byte_set(string.punctuation.encode())
+# The bytes that white space of any script may start with in UTF-8.
+_MAY_START_SPACE = _byte_set(bytes([*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]))
+
+# Byte-level vocabularies spell printable bytes as themselves, and the others as the code points from 256 on.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_UNPRINTABLE = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 256))
 
 
 def default_tokenizer() -> str:
@@ -35,17 +55,59 @@ def whole_tokens(tokenizer: Tokenizer) -> dict[str, int]:
     """
     vocabulary = tokenizer.get_vocab(with_added_tokens=False)
     return {
-        string: token_id
-        for string, token_id in vocabulary.items()
-        if [token.id for token in tokenizer.model.tokenize(string)] == [token_id]
+        entry: token_id
+        for entry, token_id in vocabulary.items()
+        if [token.id for token in tokenizer.model.tokenize(entry)] == [token_id]
     }
 
 
+class Merger:
+    """Applies a vocabulary's merges to many short pre-tokens at once: the earliest merge first, leftmost on a tie."""
+
+    def __init__(self, vocabulary: dict[str, int], merges: list[list[str]]):
+        self.byte_ids = np.full(256, -1, np.int32)
+        for entry in filter(lambda entry: len(entry) == 1, vocabulary):
+            self.byte_ids[_entry_bytes(entry)[0]] = vocabulary[entry]
+        self.pairs = pd.Index([vocabulary[left] << 32 | vocabulary[right] for left, right in merges], np.int64)
+        self.products = np.array([vocabulary[left + right] for left, right in merges], np.int32)
+
+    def merge(self, pre_tokens: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places of pre-tokens that end up equally long, with their ids as one column each.
+
+        A merge shortens a pre-token by one, so going down the lengths meets each at every length that it has.
+        """
+        data, bounds = utf8_bytes(pre_tokens)
+        lengths = np.diff(bounds)
+        longest = lengths.max(initial=1)
+        places, ids, ranks = np.zeros(0, int), np.zeros((longest, 0), np.int32), np.zeros((longest - 1, 0), np.int32)
+        for length in range(longest, 0, -1):
+            joining, rows = np.flatnonzero(lengths == length), np.arange(length)[:, None]
+            fresh = self.byte_ids[data[bounds[joining] + rows]]
+            places, ids = np.append(places, joining), np.hstack([ids, fresh])
+            ranks = np.hstack([ranks, self._ranks(fresh[:-1], fresh[1:])])
+            best = ranks.min(axis=0, initial=_NO_MERGE)
+            merges = best < _NO_MERGE
+            yield places[~merges], ids[:, ~merges]
+            if length == 1:
+                return
+            places, ids, ranks = places[merges], ids.compress(merges, axis=1), ranks.compress(merges, axis=1)
+            at, columns = ranks.argmin(axis=0), np.arange(len(places))
+            ids, ranks = np.where(rows[:-1] < at, ids[:-1], ids[1:]), np.where(rows[:-2] < at, ranks[:-1], ranks[1:])
+            ids[at, columns] = self.products[best[merges]]
+            for pair in (np.maximum(at - 1, 0), np.minimum(at, length - 3)) if length > 2 else ():
+                ranks[pair, columns] = self._ranks(ids[pair, columns], ids[pair + 1, columns])
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        found = self.pairs.get_indexer((left.astype(np.int64) << 32 | right).ravel())
+        return (found & _NO_MERGE).astype(np.int32).reshape(left.shape)
+
+
 class Encoder:
     """Gives the ids that the `tokenizers` library gives for a byte-level BPE file, without added special tokens.
 
     A pre-token among the `whole_tokens` is taken as it is, and only the others are merged. Before that, texts are
-    cut into chunks at spaces that must begin a pre-token, and each distinct chunk is worked out once.
+    cut into chunks where a pre-token must begin. Most chunks are plain words and are handled as arrays; the
+    library itself splits the rest. The chunks met first, which include the frequent ones, are remembered.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -56,39 +118,50 @@ class Encoder:
         self.special = {token["content"]: token["id"] for token in settings["added_tokens"]}
         longest_first = sorted(self.special, key=len, reverse=True)
         self._around_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._chunks = pa.array([], pa.large_string())
-        self._ids, self._lengths = np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self._whole_bytes = pa.array(map(_entry_bytes, self.whole), pa.large_binary())
+        self._whole_ids = pa.array(self.whole.values())
+        self._merger = Merger(settings["model"]["vocab"], settings["model"]["merges"])
+        self._memo = pa.array([], pa.large_string()), np.zeros(0, np.int32), np.zeros(0, int), np.zeros(0, int)
 
     def count(self, texts: pa.Array) -> np.ndarray:
-        chunks, bounds = self._remembered(texts)
-        return np.diff(bounds_of(self._lengths[chunks])[bounds])
+        _, _, lengths, bounds = self._encode_chunks(texts)
+        return np.diff(bounds_of(lengths)[bounds])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds."""
-        chunks, bounds = self._remembered(texts)
-        lengths = self._lengths[chunks]
-        return self._ids[ranges(bounds_of(self._lengths)[chunks], lengths)], bounds_of(lengths)[bounds]
-
-    def _remembered(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The places of the texts' chunks in the memo, which is extended as needed, and their bounds."""
-        while self._chunks.nbytes > MEMO_BYTES:
-            # Frequent chunks were met early, so the older half is the one to keep.
-            half = len(self._chunks) // 2
-            self._chunks, self._lengths = self._chunks[:half], self._lengths[:half]
-            self._ids = self._ids[: self._lengths.sum()]
-        data, text_bounds = utf8_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == 0x20)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces[~_MAY_START_SPACE[data[spaces + 1]]]] = is_cut[text_bounds] = True
-        cuts, known = np.flatnonzero(is_cut), len(self._chunks)
-        chunks = pa.concat_arrays([self._chunks, strings(data, cuts)]).dictionary_encode()
-        new = [self._encode_chunk(chunk) for chunk in chunks.dictionary[known:].to_numpy(zero_copy_only=False)]
-        self._chunks, self._ids, self._lengths = (
-            chunks.dictionary,
-            np.concatenate([self._ids, np.fromiter(chain.from_iterable(new), np.int32)]),
-            np.concatenate([self._lengths, np.fromiter(map(len, new), np.int32)]),
-        )
-        return chunks.indices.to_numpy()[known:], np.searchsorted(cuts, text_bounds)
+        ids, starts, lengths, bounds = self._encode_chunks(texts)
+        return ids[ranges(starts, lengths)], bounds_of(lengths)[bounds]
+
+    def _encode_chunks(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """Like `_encode_distinct` for all chunks of the texts, followed by the chunks' bounds."""
+        chunks, bounds = _chunks(texts, self.special)
+        known, ids, starts, lengths = self._memo
+        encoded = pa.concat_arrays([known, chunks]).dictionary_encode()
+        new_ids, new_starts, new_lengths = self._encode_distinct(encoded.dictionary[len(known) :])
+        starts, lengths = np.append(starts, new_starts + len(ids)), np.append(lengths, new_lengths)
+        ids, places = np.append(ids, new_ids), encoded.indices.to_numpy()[len(known) :]
+        if encoded.dictionary.nbytes <= MEMO_BYTES:
+            self._memo = encoded.dictionary, ids, starts, lengths
+        return ids, starts.take(places), lengths.take(places), bounds
+
+    def _encode_distinct(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A pool of ids, and the start and length of each chunk's ids in it."""
+        is_plain = pc.match_substring_regex(chunks, _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        found = pc.index_in(chunks.cast(pa.large_binary()), self._whole_bytes)
+        single = self._whole_ids.take(found).fill_null(-1).to_numpy()
+        whole, rest, others = map(np.flatnonzero, (is_plain & (single >= 0), is_plain & (single < 0), ~is_plain))
+
+        split = [self._encode_chunk(chunk) for chunk in chunks.take(others).to_pylist()]
+        parts = [
+            (whole, single[whole], np.ones(len(whole), int)),
+            (others, np.fromiter(chain.from_iterable(split), int), np.fromiter(map(len, split), int)),
+        ]
+        for places, ids in self._merger.merge(chunks.take(rest)):
+            parts.append((rest[places], ids.T.ravel(), np.full(len(places), len(ids))))
+        places, ids, counts = map(np.concatenate, zip(*parts))
+        starts, lengths = np.empty((2, len(chunks)), int)
+        starts[places], lengths[places] = bounds_of(counts)[:-1], counts
+        return ids.astype(np.int32), starts, lengths
 
     def _encode_chunk(self, chunk: str) -> tuple[int, ...]:
         ids = []
@@ -118,6 +191,31 @@ def with_token_counts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     return documents.withColumn("n_tokens", token_count(ship(documents.sparkSession, Encoder(tokenizer_file))))
 
 
+def _chunks(texts: pa.Array, special: Iterable[str]) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut where a pre-token begins whatever else surrounds the place, and the bounds of their chunks."""
+    data, text_bounds = utf8_bytes(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] <= 0x20)
+    last_spaces = spaces[_IS_SPACE[data[spaces]] & ~_MAY_START_SPACE[data[spaces + 1]]]
+    searchable = data.tobytes()
+    marks = np.flatnonzero(np.frombuffer(searchable.translate(_IS_PUNCTUATION), bool)[1:]) + 1
+    # The last white space before other text starts a pre-token, and only a plain space stays with that text.
+    is_cut[last_spaces] = is_cut[last_spaces[data[last_spaces] != 0x20] + 1] = True
+    is_cut[marks[_IS_LETTER[data[marks - 1]]]] = True
+    for content in map(str.encode, special):
+        start = searchable.find(content)
+        while start >= 0:
+            is_cut[start + 1 : start + len(content)] = False
+            start = searchable.find(content, start + 1)
+    is_cut[text_bounds] = True
+    cuts = np.flatnonzero(is_cut)
+    return strings(data, cuts), np.searchsorted(cuts, text_bounds)
+
+
+def _entry_bytes(entry: str) -> bytes:
+    return entry.translate(_UNPRINTABLE).encode("latin-1")
+
+
 def _require_plain_byte_level(settings: dict) -> None:
     """Chunks and pre-tokens encode independently only if nothing else looks at their surroundings."""
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
@@ -126,7 +224,7 @@ def _require_plain_byte_level(settings: dict) -> None:
         and splitter["use_regex"]
         and not (splitter["add_prefix_space"] or settings["normalizer"] or model["dropout"])
         and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
+            token["lstrip"] or token["rstrip"] or token["single_word"] or re.match(_PLAIN_WORD, token["content"])
             for token in settings["added_tokens"]
         )
     )
