@@ -43,7 +43,8 @@ def prose(rng: random.Random, length: int, letters: str = "abcdefgh") -> list[st
 def documents_table(rows: Iterable[tuple]) -> pa.Table:
     """Rows of id, text and, optionally, language and source."""
     padded = ((*row, None, None)[:4] for row in rows)
-    return pa.Table.from_pylist([dict(zip(SCHEMA.names, (*row, row[1] and len(row[1]) or None))) for row in padded], SCHEMA)
+    sized = ((*row, None if row[1] is None else len(row[1])) for row in padded)
+    return pa.Table.from_pylist([dict(zip(SCHEMA.names, row)) for row in sized], SCHEMA)
 
 
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:

@@ -81,7 +81,7 @@ def test_any_turns_can_be_read_back_from_their_parts(spark):
     text = F.col("formatted")
     found = parts.select("conv_id", read_turns(text), masked_texts(text, F.col("loss_spans")), text).collect()
     for key in (None, *range(40)):
-        own = sorted((turn is None, turn or 0, role or "", said or "") for conv, turn, role, said in rows if conv == key)
+        own = sorted((n is None, n or 0, role or "", said or "") for conv, n, role, said in rows if conv == key)
         _, turns, masked, formatted = zip(*(part for part in found if part.conv_id == key))
         assert sum(turns, []) == [turn[2:] for turn in own]
         assert sum(masked, []) == [said for *_, role, said in own if role == "assistant"]

@@ -39,9 +39,10 @@ def test_matches_equal_brute_force_in_one_block_or_several(spark):
         for _ in range(rng.randrange(len(passage) // 3 + 2)):
             place = rng.randrange(len(passage))
             passage[place : place + rng.randint(0, 1)] = prose(rng, rng.randint(0, 1))
-        rows.append((key, " ".join([*prose(rng, key % 7, "abcé"), ",\n".join(passage).upper(), *prose(rng, key % 11, "abc")])))
+        words = [*prose(rng, key % 7, "abcé"), ",\n".join(passage).upper(), *prose(rng, key % 11, "abc")]
+        rows.append((key, " ".join(words)))
     benchmark = frame(spark, enumerate(map(" ".join, items)), item_id="bigint", text="string")
-    distances = {(key, n): min(distances_by_end(item, bare(text))) for key, text in rows for n, item in enumerate(items)}
+    distances = {(key, n): min(distances_by_end(items[n], bare(text))) for key, text in rows for n in range(5)}
     expected = {pair: distance for pair, distance in distances.items() if distance <= len(items[pair[1]]) // 5}
     assert 60 < len(expected) < 120
 

@@ -37,6 +37,10 @@ JOBS = [
 ]
 
 
+def computed(job, spark, source: str):
+    return job(spark, source).toArrow()
+
+
 def stage_by_stage(spark, source: str, table) -> list:
     outputs = []
     for _, stage in corpus_pipeline.STAGES:
@@ -58,13 +62,12 @@ def results(spark, sample, tables, tmp_path_factory):
         pq.write_table(arrow_table([], table.columns), empty / f"{table.name}.parquet")
     # Made up: a clean text, its near copy, an insulting one and one that quotes the benchmark.
     text = " ".join(prose(random.Random(1), 300, "jkqxz"))
-    planted = enumerate([text, text + " more", "you stupid idiot, pathetic loser", "See: " + tables["benchmark"].text[3]])
+    quotation = "See: " + tables["benchmark"].text[3]
+    planted = enumerate([text, text + " more", "you stupid idiot, pathetic loser", quotation])
     odd = with_clashes(documents(spark, [*planted, *odd_rows()]))
-    runs = {
-        "odd": partial(stage_by_stage, spark, sample, odd),
-        "empty": lambda: corpus_pipeline.run(spark, str(empty)).collect(),
-    }
-    return in_parallel(runs | {job: partial(lambda run: run(spark, sample).toArrow(), job) for job in JOBS})
+    runs = {job: partial(computed, job, spark, sample) for job in JOBS}
+    runs |= {(job, "empty"): partial(computed, job, spark, str(empty)) for job in JOBS}
+    return in_parallel({"odd": partial(stage_by_stage, spark, sample, odd)} | runs)
 
 
 @pytest.fixture(scope="module")
@@ -113,8 +116,8 @@ def test_toxicity_matches_held_out_labels(result, tables):
 
 
 def test_exactly_the_quoting_documents_are_contaminated(result, tables):
-    found = result(jobs.benchmark_contamination)
-    assert found.contaminated.tolist() == [any(item in text for item in tables["benchmark"].text) for text in found.text]
+    found, items = result(jobs.benchmark_contamination), tables["benchmark"].text
+    assert found.contaminated.tolist() == [any(item in text for item in items) for text in found.text]
 
 
 def test_the_real_languages_get_their_weights(result):
@@ -143,5 +146,7 @@ def test_each_stage_removes_its_own_cases_and_keeps_the_columns(spark, results):
     assert all(output.column_names == with_clashes(documents(spark, [])).columns for output in outputs)
 
 
-def test_no_documents_give_no_shards(results):
-    assert results["empty"].result() == []
+@pytest.mark.parametrize("job", JOBS)
+def test_no_documents_give_no_rows_but_the_usual_columns(results, job):
+    found = results[job, "empty"].result()
+    assert (found.num_rows, found.column_names) == (0, results[job].result().column_names)

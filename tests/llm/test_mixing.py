@@ -58,7 +58,8 @@ def test_targets_out_of_reach_give_the_least_squares_solution(table, classifier)
     tokens, rates, _ = arrays(mixture)
     targets, best = np.array(list(mixture.target_tokens.values())), np.ones(len(rates))
     for _ in range(5000):
-        best = np.clip(best - tokens / tokens.sum(axis=1)[:, None] @ ((best @ tokens - targets) / tokens.sum(axis=0)), 0, 2)
+        errors = (best @ tokens - targets) / tokens.sum(axis=0)
+        best = np.clip(best - tokens @ errors / tokens.sum(axis=1), 0, 2)
     np.testing.assert_allclose(rates @ tokens, best @ tokens, atol=150)
     assert (rates.min(), rates.max()) == (0, 2)
     assert targets[1] == pytest.approx(30_000 * tokens[:, 1].sum() / tokens.sum())

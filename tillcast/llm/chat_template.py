@@ -80,4 +80,4 @@ def read_turns(formatted: Column) -> Column:
 
 def masked_texts(formatted: Column, spans: Column) -> Column:
     """The original texts under the loss mask."""
-    return F.transform(spans, lambda span: unescape(F.substr(formatted, span["start"] + 1, span["end"] - span["start"])))
+    return F.transform(spans, lambda span: unescape(F.substr(formatted, span.start + 1, span.end - span.start)))

@@ -83,11 +83,12 @@ class ClassModel:
         )
         log_counts = F.col("log_counts") + F.coalesce("rare_logs", F.lit(0.0))
         score = log_counts + F.col("log_classes")
+        log_total = math.log10(self.train_tokens + self.distinct_tokens + 1)
         return rows.join(rare, "row", "left").select(
             "doc_id",
             "n_tokens",
             (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-            (log_counts - F.col("n_tokens") * math.log10(self.train_tokens + self.distinct_tokens + 1)).alias("base_score"),
+            (log_counts - F.col("n_tokens") * log_total).alias("base_score"),
             score.alias("score"),
             F.pow(10.0, -score / F.col("n_tokens")).alias("perplexity"),
         )

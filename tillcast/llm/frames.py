@@ -62,9 +62,11 @@ def rank_among(key: Sequence[Column], marks: DataFrame) -> Column:
     ordered = F.sort_array(F.from_json(F.lit(text), ArrayType(marks.schema)))
     sought = F.struct(*(part.alias(name) for part, name in zip(key, names)))
     steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(max(count.bit_length(), 1)))))
-    return F.aggregate(
-        steps, F.lit(0), lambda rank, step: F.when(F.get(ordered, rank + step - 1) <= sought, rank + step).otherwise(rank)
-    )
+
+    def advance(rank: Column, step: Column) -> Column:
+        return F.when(F.get(ordered, rank + step - 1) <= sought, rank + step).otherwise(rank)
+
+    return F.aggregate(steps, F.lit(0), advance)
 
 
 def with_running_total(rows: DataFrame, order: Sequence[str], weight: Column, name: str) -> tuple[DataFrame, int]:

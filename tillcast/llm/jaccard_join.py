@@ -85,7 +85,8 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80
     """
     components = materialize(jaccard_components(documents, width, percent).where("n_links > 0"))
     ids = components.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min("component_id").alias("component_id"))
-    kept = documents.join(lookup(ids.where("component_id < doc_id OR rows > 1").select("doc_id")), "doc_id", "left_anti")
+    surplus = lookup(ids.where("component_id < doc_id OR rows > 1").select("doc_id"))
+    kept = documents.join(surplus, "doc_id", "left_anti")
     repeated = lookup(ids.where("component_id = doc_id AND rows > 1").select("doc_id"))
     if not repeated.isEmpty():
         kept = kept.union(documents.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]))
@@ -104,9 +105,8 @@ class _Group:
 
     @classmethod
     def read(cls, row: pa.StructScalar) -> Self:
-        union, members, sizes, copies = (row[name].values.to_numpy() for name in ("union", "members", "sizes", "copies"))
-        holds = np.frombuffer(row["holds"].as_buffer(), np.uint8).reshape(len(members), -1)
-        return cls(union, members, sizes, copies, holds)
+        arrays = [row[name].values.to_numpy() for name in ("union", "members", "sizes", "copies")]
+        return cls(*arrays, np.frombuffer(row["holds"].as_buffer(), np.uint8).reshape(len(row["members"]), -1))
 
     def columns(self, places: np.ndarray) -> np.ndarray:
         """Whether each member has the shingles at these places of the union, as 0 or 1."""
@@ -239,7 +239,8 @@ def _links(query: _Group, target: _Group, is_same: bool, percent: int) -> Iterat
     anchors, target_anchors, nowhere = query.members, target.members, np.iinfo(np.int64).max
     while True:
         target_anchors = np.minimum(target_anchors, np.where(linked, anchors[:, None], nowhere).min(axis=0))
-        reached = np.minimum(target_anchors if is_same else anchors, np.where(linked, target_anchors, nowhere).min(axis=1))
+        offered = np.where(linked, target_anchors, nowhere).min(axis=1)
+        reached = np.minimum(target_anchors if is_same else anchors, offered)
         if np.array_equal(reached, anchors):
             break
         anchors = reached
@@ -249,4 +250,5 @@ def _links(query: _Group, target: _Group, is_same: bool, percent: int) -> Iterat
 
 
 def _batch(rows: list[tuple], schema: str) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(column) for column in zip(*rows)], [field.split()[0] for field in schema.split(", ")])
+    names = [field.split()[0] for field in schema.split(", ")]
+    return pa.record_batch([pa.array(column) for column in zip(*rows)], names)

@@ -31,7 +31,8 @@ def hilbert_shard_assignment(spark: SparkSession, source: str, output: str | Non
     (null, as adding a shard means cutting the curve anew) and `curve_index`, all read from the written files.
     """
     folder = child(output_folder(spark, output), "shards")
-    shards = write_shards(read_table(spark, source, DOCUMENTS), folder, SHARD_DIMENSIONS, SHARDS)
+    documents = read_table(spark, source, DOCUMENTS.needing(*SHARD_DIMENSIONS))
+    shards = write_shards(documents, folder, SHARD_DIMENSIONS, SHARDS)
     text = F.coalesce("text", F.lit("")).cast("binary")
     return shards.rows.select(
         "doc_id",
@@ -115,7 +116,7 @@ def benchmark_contamination(spark: SparkSession, source: str, error_percent: int
 
 def language_mixing_rates(spark: SparkSession, source: str, max_rate: float = 4.0, seed: int = 0) -> DataFrame:
     """How often to use each document so that the languages, as recognised from the texts, get their weights."""
-    documents = read_table(spark, source, DOCUMENTS)
+    documents = read_table(spark, source, DOCUMENTS.needing("lang"))
     classifier = fit_domain_classifier(documents, "lang")
     mixture = fit_mixture(documents, classifier, LANGUAGE_WEIGHTS, max_rate, seed=seed)
     domains = F.array(*map(F.lit, classifier.domains)).cast("array<string>")

@@ -34,23 +34,19 @@ class DomainClassifier:
         """
         places = range(len(self.domains))
         words = _word_buckets(documents.select(document_key().alias("document"), "text").select("document.*", "text"))
+        means = [F.avg(f"weight{place}").alias(f"mean{place}") for place in places]
         sums = (
             words.join(F.broadcast(self.weights), "bucket", "left")
             .groupBy("doc_id", "text_hash")
-            .agg(F.count("bucket").alias("tokens"), *(F.avg(f"weight{place}").alias(f"mean{place}") for place in places))
+            .agg(F.count("bucket").alias("tokens"), *means)
         )
         trust = F.least("tokens", F.lit(evidence_words))
         logits = F.array(*(trust * F.coalesce(f"mean{place}", F.lit(0.0)) + self.log_priors[place] for place in places))
+        posteriors = F.transform("odds", lambda odds: odds / F.aggregate("odds", F.lit(0.0), lambda a, b: a + b))
         return (
             sums.withColumn("logits", logits.cast("array<double>"))
             .withColumn("odds", F.transform("logits", lambda logit: F.exp(logit - F.array_max("logits"))))
-            .select(
-                F.struct("doc_id", "text_hash").alias("document"),
-                "tokens",
-                F.transform("odds", lambda odds: odds / F.aggregate("odds", F.lit(0.0), lambda a, b: a + b)).alias(
-                    "posteriors"
-                ),
-            )
+            .select(F.struct("doc_id", "text_hash").alias("document"), "tokens", posteriors.alias("posteriors"))
         )
 
 

@@ -75,7 +75,8 @@ def write_shards(documents: DataFrame, folder: str, dimensions: Sequence[str], s
         F.struct(*(extreme(F.col("point")[name]).alias(name) for name in dimensions)).alias(side)
         for side, extreme in (("low", F.min), ("high", F.max))
     ]
-    described.groupBy("file", "shard").agg(F.count("*").alias("rows"), *extremes).write.parquet(child(folder, "manifest"))
+    manifest = described.groupBy("file", "shard").agg(F.count("*").alias("rows"), *extremes)
+    manifest.write.parquet(child(folder, "manifest"))
     return Shards(stored, spark.read.parquet(child(folder, "manifest")))
 
 

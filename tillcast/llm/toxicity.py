@@ -77,7 +77,8 @@ def fit_toxicity(
     """
     marked = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
     marked = materialize(marked.agg(F.max(F.col("toxic").cast("int")).alias("toxic")))
-    sample = documents.select("doc_id", "text").join(F.broadcast(hash_sample(marked, ["doc_id"], max_examples)), "doc_id")
+    drawn = F.broadcast(hash_sample(marked, ["doc_id"], max_examples))
+    sample = documents.select("doc_id", "text").join(drawn, "doc_id")
     sample = materialize(sample.withColumn("family", per_text(_smallest_shingle, "long")))
     originals = materialize(sample.groupBy("family", "toxic").agg(F.min("doc_id").alias("doc_id")).select("doc_id"))
     examples = sample.join(F.broadcast(originals), "doc_id", "left_semi").select("toxic", "text")

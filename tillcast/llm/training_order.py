@@ -168,7 +168,7 @@ def _write_shard(folder: str, layout: Layout, shard: int, batches: Batches) -> p
 
     pieces = pa.concat_tables(placed)
     places, firsts = np.unique(pieces["place"].to_numpy(), return_index=True)
-    sequences = layout.order.backward(slots)
+    doc_ids, sequences = pieces["doc_id"].take(firsts).combine_chunks(), layout.order.backward(slots)
     return pa.record_batch(
         {
             "slot": slots,
@@ -176,7 +176,7 @@ def _write_shard(folder: str, layout: Layout, shard: int, batches: Batches) -> p
             "shard": np.full(len(slots), shard),
             "byte_offset": np.arange(len(slots)) * layout.stride,
             "n_tokens": np.minimum(layout.tokens - sequences * layout.sequence_length, layout.sequence_length),
-            "doc_ids": lists(pieces["doc_id"].take(firsts).combine_chunks(), run_bounds(places // layout.sequence_length)),
+            "doc_ids": lists(doc_ids, run_bounds(places // layout.sequence_length)),
             "tokens_crc32": [zlib.crc32(record) for record in records],
         }
     )

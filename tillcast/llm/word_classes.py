@@ -11,9 +11,8 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tillcast.llm.arrays import flat, lists, run_bounds, summed
+from tillcast.llm.arrays import lists, run_bounds, summed
 from tillcast.llm.tasks import Batches
 from tillcast.sources.workspace import materialize, release
 
@@ -62,8 +61,7 @@ def cluster(parcels: DataFrame, units: int, class_count: int, tolerance: float)
     """
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((keys.values.to_numpy(), counts.values.to_numpy()) for batch in batches for keys, counts in _rows(batch))
-        for keys, counts in summed(rows):
+        for keys, counts in summed(_arrays(batches, "keys")):
             whole = np.array([0, len(keys)])
             yield pa.record_batch([lists(np.diff(keys, prepend=0), whole), lists(counts, whole)], ["steps", "counts"])
 
@@ -157,14 +155,14 @@ def _moves(start: Clustering, batches: Batches) -> Batches:
         yield pa.record_batch({"unit": moved, "class": classes[moved]})
 
 
-def _rows(batch: pa.RecordBatch) -> Iterator[tuple[pa.ListScalar, pa.ListScalar]]:
-    return zip(batch["keys"], batch["counts"])
+def _arrays(batches: Batches, keys: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in batches:
+        for row in zip(batch[keys], batch["counts"]):
+            yield tuple(column.values.to_numpy() for column in row)
 
 
 def _shards(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for row in range(len(batch)):
-            yield np.cumsum(flat(batch["steps"][row : row + 1])), flat(batch["counts"][row : row + 1])
+    return ((np.cumsum(steps), counts) for steps, counts in _arrays(batches, "steps"))
 
 
 def _entropy_term(counts: np.ndarray) -> np.ndarray:
