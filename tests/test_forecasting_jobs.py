@@ -95,8 +95,8 @@ def test_residuals_and_the_outlier_switch_serve_any_model(spark, rows, sample):
     kept = rows[(rows.fold == 5) | rows.target.between(low - 1.5 * (high - low), high + 1.5 * (high - low))]
     expected = brute_force.elastic_net_predictions(kept, FEATURE_SETS["quantity_sales"]).query("fold == 5")
     np.testing.assert_allclose(found.residual, expected.error, atol=1e-5)
-    scores = JOBS["elastic_net_backtest"](spark, sample, remove_outliers=True)
-    assert scores.where("fold = 5 AND feature_set = 'quantity_sales'").first().rmse == pytest.approx(rmse(found.residual))
+    scores = JOBS["elastic_net_backtest"](spark, sample, remove_outliers=True).where("fold = 5")
+    assert scores.where("feature_set = 'quantity_sales'").first().rmse == pytest.approx(rmse(found.residual))
 
 
 def test_a_new_hour_of_the_day_and_a_store_without_lines_keep_their_rows(spark, tmp_path):

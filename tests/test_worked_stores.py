@@ -10,14 +10,16 @@ from tests.builders import in_parallel, line, store_hour, tuples, write_tables
 from tillcast.cli import all_jobs
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
-UNKNOWN_AMOUNT = {"quantity": None, "pizza_category": "Veggie", "pizza_ingredients": None, "order_time": "09:59:59"}
+HAM = {"quantity": 3, "pizza_category": None, "pizza_ingredients": "Ham, Ham"}
+TOMATO = {"total_price": 50, "pizza_size": "S", "pizza_ingredients": "Tomato"}
+VAGUE = {"quantity": None, "pizza_category": "Veggie", "pizza_ingredients": None, "order_time": "09:59:59"}
 LINES = [
     line(1, quantity=2.5, total_price=30, pizza_size="S"),
-    line(2, order_date="15-01-2024", order_time="13:30:00", quantity=3, pizza_category=None, pizza_ingredients="Ham, Ham"),
-    line(3, order_date="1/2/2024", total_price=None, pizza_size=None, received_at=datetime(2024, 1, 2), **UNKNOWN_AMOUNT),
+    line(2, order_date="15-01-2024", order_time="13:30:00", **HAM),
+    line(3, order_date="1/2/2024", total_price=None, pizza_size=None, received_at=datetime(2024, 1, 2)) | VAGUE,
     line(4, order_date="soon", pizza_ingredients="Tomato"),
-    line(5, store_id=2, order_date="1/15/2024", order_time="noon", total_price=50, pizza_size="S", pizza_ingredients="Tomato"),
-    line(6, store_id=3, order_date="2/2/2024", total_price=0, pizza_size="L", received_at=datetime(2024, 2, 2), **UNKNOWN_AMOUNT),
+    line(5, store_id=2, order_date="1/15/2024", order_time="noon", **TOMATO),
+    line(6, store_id=3, order_date="2/2/2024", total_price=0, pizza_size="L", received_at=datetime(2024, 2, 2)) | VAGUE,
 ]
 # Noon on days of January 2024. The 1st and the 8th are Mondays.
 DEMAND = {1: 2, 2: 4, 3: None, 4: 6, 5: 4, 6: 4, 8: 10}
@@ -83,7 +85,7 @@ EXPECTED = {
     ],
     "approx_frequent_ingredients": [("Cheese", 1, 6), ("Ham", 2, 6), ("Tomato", 3, 6)],
     "ingredient_pair_affinity": [("Cheese", "Tomato", 3, 3, 5, 1.6)],
-    "store_fold_bounds": [(1, fold, fold, 1, NOONS[0], NOONS[fold - 1], NOONS[fold], NOONS[fold]) for fold in range(1, 6)],
+    "store_fold_bounds": [(1, n, n, 1, NOONS[0], NOONS[n - 1], NOONS[n], NOONS[n]) for n in range(1, 6)],
     "baseline_backtest_metrics": [
         (baseline, fold, 1, error**2, error, error)
         for baseline, errors in {
@@ -97,7 +99,12 @@ EXPECTED = {
         (1, date(2024, 1, day), DEMAND.get(day) or 0, {4: 20 / 7, 5: 4.0}.get(day), None, None) for day in range(1, 9)
     ],
 }
-CHECKED_IN_PART = ["model_feature_sets", "fold_standardized_features", "lag_target_correlation", "ingredient_need_by_weekday"]
+CHECKED_IN_PART = [
+    "model_feature_sets",
+    "fold_standardized_features",
+    "lag_target_correlation",
+    "ingredient_need_by_weekday",
+]
 
 
 @pytest.fixture(scope="module")

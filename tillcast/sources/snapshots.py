@@ -116,7 +116,8 @@ class SnapshotTable:
         near = F.col(key).between(min(low for _, low, _ in spans), max(high for _, _, high in spans))
 
         def matching(rows: DataFrame) -> DataFrame:
-            return rows.where(near).withColumn(_PART, self.partition).join(wanted, [_PART, key], "left_semi").drop(_PART)
+            nearby = rows.where(near).withColumn(_PART, self.partition)
+            return nearby.join(wanted, [_PART, key], "left_semi").drop(_PART)
 
         return self._read(touched, matching)
 
