@@ -14,7 +14,7 @@ from tillcast.sources.files import child
 from tillcast.sources.model_store import load_model
 from tillcast.sources.sinks import write_table
 from tillcast.sources.tables import read_table
-from tillcast.sources.workspace import output_folder
+from tillcast.sources.workspace import materialize, output_folder
 
 STAGES = ("export", "train", "score")
 
@@ -29,11 +29,12 @@ def request_scoring_batch(
 ) -> DataFrame:
     """Answer all requests with the model saved in `models`, and return the valid ones with their response.
 
-    One pass writes JSON lines to `responses`: answers under `status=scored`, and invalid requests with
+    Requests are parsed once. JSON lines go to `responses`: answers under `status=scored`, and invalid requests with
     their error under `status=rejected`. Without `models`, the first run trains and saves a model.
     """
     folder = output_folder(spark, output)
-    answers = answer_requests(read_table(spark, source, SCORE_REQUESTS), serving_model(spark, source, folder, models))
+    model = serving_model(spark, source, folder, models)
+    answers = materialize(answer_requests(read_table(spark, source, SCORE_REQUESTS), model))
     is_scored = F.col("status") == "scored"
     documents = answers.withColumns(
         {
@@ -44,9 +45,8 @@ def request_scoring_batch(
     location = child(folder, "responses")
     documents.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("status").json(location)
 
-    scored = spark.read.schema(documents.schema).json(location).where(is_scored)
     response = F.to_json(F.struct("input", "predicted_sales")).alias("response")
-    return scored.select("request_id", "input.*", "predicted_sales", response)
+    return documents.where(is_scored).select("request_id", "input.*", "predicted_sales", response)
 
 
 def lines_to_forecast_run(
