@@ -39,12 +39,16 @@ class Boosting:
 
     def best_splits(self, rows: np.ndarray, residuals: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each node's best feature, cut and gain, from histograms shaped (node, feature, bin)."""
-        left_rows, left_sums = rows.cumsum(axis=2) - rows, residuals.cumsum(axis=2) - residuals
-        all_rows, all_sums = rows.sum(axis=2, keepdims=True), residuals.sum(axis=2, keepdims=True)
+        # Only a bin with rows can start a side, and most bins of most features have none.
+        node, feature, _ = filled = np.nonzero(rows)
+        left_rows, left_sums = (sums.cumsum(axis=2)[filled] - sums[filled] for sums in (rows, residuals))
+        all_rows, all_sums = (sums.sum(axis=2)[node, feature] for sums in (rows, residuals))
         right_rows = all_rows - left_rows
-        gains = self._score(left_rows, left_sums) + self._score(right_rows, all_sums - left_sums)
-        allowed = (rows > 0) & (np.minimum(left_rows, right_rows) >= self.min_leaf_rows)
-        gains = np.where(allowed, gains - self._score(all_rows, all_sums), 0.0).reshape(len(rows), -1)
+        split = self._score(left_rows, left_sums) + self._score(right_rows, all_sums - left_sums)
+        gains = np.zeros(rows.shape)
+        allowed = np.minimum(left_rows, right_rows) >= self.min_leaf_rows
+        gains[filled] = np.where(allowed, split - self._score(all_rows, all_sums), 0.0)
+        gains = gains.reshape(len(rows), -1)
         features, cuts = np.divmod(gains.argmax(axis=1), rows.shape[2])
         best = gains.max(axis=1)
         return features, np.where(best > 0, cuts, rows.shape[2]), best
