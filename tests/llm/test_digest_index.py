@@ -7,13 +7,13 @@ from tests.builders import tuples
 from tests.llm.corpus import documents, odd_rows, with_clashes
 from tillcast.llm.digest_index import DigestIndex, text_digest
 
-VERDICT = ("doc_id", "keep_id", "group_size", "kept")
+OUTCOME = ("doc_id", "keep_id", "group_size", "kept")
 
 
 def test_odd_rows(spark, tmp_path):
     rows = [*odd_rows(), (7, "a  row\nthat has no id"), (8, " one")]
     found = DigestIndex(spark, str(tmp_path), 3).deduplicate(with_clashes(documents(spark, rows)), instalments=3)
-    assert [row for row in tuples(found, *VERDICT) if row[2] > 1 or not row[3]] == [
+    assert [row for row in tuples(found, *OUTCOME) if row[2] > 1 or not row[3]] == [
         (None, 7, 2, False),
         (7, 7, 2, True),
         (1000, 1000, 2, True),
@@ -34,7 +34,7 @@ def test_the_index_outlives_its_table_and_ignores_a_replay(spark, tmp_path):
 
     reopened, delivery = DigestIndex(spark, folder + "/", buckets=9), [(1, "old"), (3, "new"), (2, "new")]
     for _ in range(2):
-        found = tuples(reopened.deduplicate(documents(spark, delivery)), *VERDICT)
+        found = tuples(reopened.deduplicate(documents(spark, delivery)), *OUTCOME)
         assert found == [(1, 50, 1, False), (2, 2, 2, True), (3, 2, 2, False)]
     assert (reopened.buckets, reopened.entries().count()) == (2, 3)
 

@@ -81,7 +81,7 @@ def class_model_scores(spark: SparkSession, source: str) -> DataFrame:
 
 
 def toxicity_scores(spark: SparkSession, source: str, threshold: float = TOXICITY_THRESHOLD) -> DataFrame:
-    """Each document's probability of being toxic, the verdict, and the passages that gave rise to it."""
+    """Each document's probability of being toxic, the decision, and the passages that gave rise to it."""
     return with_toxicity(read_table(spark, source, DOCUMENTS), toxicity_model(spark, source)).select(
         "doc_id",
         _is_held_out(4).alias("held_out"),

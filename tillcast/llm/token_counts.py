@@ -183,7 +183,7 @@ def token_count(encoder: Broadcast) -> Column:
 
 
 def with_token_counts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Add `n_tokens` for each whole `text`, without a shuffle. The file is read on the driver only.
+    """Add `n_tokens` for each whole `text`, without a shuffle. Executors need not have the file.
 
     A special string inside a text is one token, and nothing is added, cut or padded. Null and empty texts have 0
     tokens. Every row is counted, repeated or not, and other columns are carried along, except one named `n_tokens`.
