@@ -72,11 +72,12 @@ def rank_among(key: Sequence[Column], marks: DataFrame) -> Column:
 def with_running_total(rows: DataFrame, order: Sequence[str], weight: Column, name: str) -> tuple[DataFrame, int]:
     """Add the total weight of all earlier rows, and also return the total of all rows.
 
-    The order is cut into ranges, each summed by a window of its own, and only one total per range reaches the
-    driver. Where the cuts fall does not affect the result. Rows come back range-partitioned in that order.
+    The order is cut into ranges, each summed by a window of its own, and only one total per range is
+    collected. Where the cuts fall does not affect the result. Rows come back range-partitioned in that order.
     """
     spark, part = rows.sparkSession, spare_name(rows, "key_range")
-    cuts = hash_sample(rows.select(*order), order, RANGES_PER_PARTITION * shuffle_partitions(spark))
+    # Sampling by the last column, which breaks ties, lets Spark compute the others for the sampled rows only.
+    cuts = hash_sample(rows.select(*order), order[-1:], RANGES_PER_PARTITION * shuffle_partitions(spark))
     ranged = rows.withColumn(part, rank_among([F.col(column) for column in order], cuts))
     totals = dict(ranged.groupBy(part).agg(F.sum(weight)).collect())
     *before, total = accumulate((totals.get(place, 0) for place in range(max(totals, default=0) + 1)), initial=0)
