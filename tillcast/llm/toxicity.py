@@ -224,8 +224,9 @@ def _with_chance_level(model: ToxicityModel, examples: DataFrame) -> ToxicityMod
     # The worst word is assumed to occur once, so that even spotless texts leave it a chance.
     penalty, decay = chance_decay(*np.array([(pc.max(model.log_odds).as_py() or 1.0, 1), *sorted(histogram)]).T)
     model = replace(model, word_penalty=penalty, decay=decay)
-    segments = with_toxicity(clean, replace(model, significance=1e300)).select(F.inline("passages"))
-    count, median = segments.agg(F.count("*"), F.median(F.round("log_odds", 1))).first()
+    # A plain `inline` would make Spark filter out empty lists first, by a second scan in a second Python worker.
+    segments = with_toxicity(clean, replace(model, significance=1e300)).select(F.inline_outer("passages"))
+    count, median = segments.agg(F.count("log_odds"), F.median(F.round("log_odds", 1))).first()
     words = sum(words for _, words in histogram)
     return replace(model, density=(count / 2 + 1) * math.exp(decay * (median or 0.0)) / (words + 1))
 
