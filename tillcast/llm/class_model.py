@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import lists, mix, owners, summed
+from tillcast.llm.frames import highest_levels
 from tillcast.llm.tasks import Batches, map_texts, per_text, ship
 from tillcast.llm.word_classes import CONTEXTS, SHARD_CONTEXTS, cluster, context_parcels
 from tillcast.llm.words import spaced_words
@@ -157,11 +158,7 @@ def _count_tokens(batches: Batches) -> Batches:
 
 
 def _most_frequent(vocabulary: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens and counts above the lowest count that admits at most `limit` words, in falling order."""
-    histogram = vocabulary.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count")).limit(limit + 1)
-    levels, words = (column.to_numpy() for column in histogram.toArrow().columns)
-    too_low = levels[np.cumsum(words) > limit].max(initial=0)
-    top = vocabulary.where(F.col("count") > int(too_low)).toArrow()
+    top = highest_levels(vocabulary, "count", limit).toArrow()
     top = top.sort_by([("count", "descending"), ("token", "ascending")])
     return top["token"].to_numpy(), top["count"].to_numpy()
 

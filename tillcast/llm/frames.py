@@ -54,6 +54,17 @@ def hash_sample(rows: DataFrame, by: Sequence[str], size: int) -> DataFrame:
     return rows.where(lot < size).orderBy(F.xxhash64(*by)).limit(size)
 
 
+def highest_levels(rows: DataFrame, level: str, limit: int) -> DataFrame:
+    """The rows with the highest values of a whole-number column, for as many values as have `limit` rows at most.
+
+    A histogram gives the cut, so no task has to merge the best rows of all others.
+    """
+    histogram = rows.groupBy(level).agg(F.count("*")).orderBy(F.desc(level)).limit(limit + 1).collect()
+    so_far = accumulate(count for _, count in histogram)
+    too_low = next((value for (value, _), count in zip(histogram, so_far) if count > limit), None)
+    return rows if too_low is None else rows.where(F.col(level) > too_low)
+
+
 def rank_among(key: Sequence[Column], marks: DataFrame) -> Column:
     """How many rows of a bounded table sort before or at the key, by a binary search that stays in the JVM."""
     names = [f"part{place}" for place in range(len(key))]

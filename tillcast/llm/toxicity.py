@@ -1,7 +1,7 @@
 """Toxic passages as the maximal-scoring segments of a text, so that no length of harmless text can hide one."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import lists, owners, run_bounds
-from tillcast.llm.frames import hash_sample, with_fields
+from tillcast.llm.frames import hash_sample, highest_levels, with_fields
 from tillcast.llm.tasks import Batches, map_texts, per_text, ship
 from tillcast.llm.words import Words, bare_words, shingle_sets
 from tillcast.sources.workspace import materialize, release
@@ -69,8 +69,8 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn a `ToxicityModel` from the texts of the documents that `labels` (`doc_id`, `toxic`) marks 0 or 1.
 
-    At most `max_examples` labels are used, chosen by a hash of the id, and near copies among them count once. The
-    `max_entries` best-attested words and stems are tested for the lexicon.
+    At most `max_examples` labels are used, chosen by a hash of the id, and near copies among them count once. Up to
+    `max_entries` of the best-attested words and stems are tested for the lexicon.
 
     Null labels and labels without a document are ignored, and of conflicting labels the toxic one holds. Without
     toxic or without clean examples the lexicon is empty, and every text gets the same score.
@@ -183,32 +183,40 @@ def _lexicon(examples: DataFrame, max_entries: int) -> dict[str, float]:
         .agg(F.sum(share * F.col("toxic")).alias("toxic"), F.sum(share * F.col("texts")).alias("texts"))
     )
     entries = stems.union(words.select(F.concat("word", F.lit(" ")), "toxic", "texts"))
-    attested = F.col("toxic") / toxic + (F.col("texts") - F.col("toxic")) / (texts - toxic)
-    best = entries.where(F.col("texts") > MAX_COUNT_PER_STEM).orderBy(F.round(attested, 14).desc(), "entry")
-    counts = best.limit(max_entries).toArrow().sort_by("entry")
-    release(words)
-    return _log_odds(*(column.to_numpy() for column in counts.columns), toxic / texts)
+    # Each occurrence counts by the rarity of its label, so that toxic words are not crowded out by clean ones.
+    attested = F.col("toxic") * texts / toxic + (F.col("texts") - F.col("toxic")) * texts / (texts - toxic)
+    entries = materialize(entries.where(F.col("texts") > MAX_COUNT_PER_STEM).withColumn("attested", F.floor(attested)))
+    tested = highest_levels(entries, "attested", max_entries)
+    tests = tested.count()
+    # Entries that start differently have no stem in common, so they are judged apart and only the lexicon is collected.
+    judged = tested.groupBy(F.substring("entry", 1, STEM_LENGTHS[0])).applyInArrow(
+        lambda counts: _log_odds(counts, toxic / texts, tests), "entry string, log_odds double"
+    )
+    lexicon = dict(sorted(judged.collect()))
+    release(words, entries)
+    return lexicon
 
 
-def _log_odds(entries: Sequence[str], toxic: np.ndarray, texts: np.ndarray, usual: float) -> dict[str, float]:
+def _log_odds(counts: pa.Table, usual: float, tests: int) -> pa.Table:
     """Log-odds under a Dirichlet prior that is centred on the longest known stem, or else on the usual toxic share.
 
-    `entries` are sorted, which puts stems before their words. An entry is kept only if a likelihood-ratio test,
-    corrected for the number of entries, tells it from its prior; the others fall back to that prior when scanning.
+    Sorting the entries puts stems before their words. An entry is kept only if a likelihood-ratio test,
+    corrected for the number of `tests`, tells it from its prior; the others fall back to that prior when scanning.
     """
 
     def logit(share: float) -> float:
         return math.log(share / (1 - share))
 
     shares: dict[str, float] = {}
-    for entry, hits, count in zip(entries, toxic.tolist(), texts.tolist()):
+    for entry, hits, count in zip(*counts.select(["entry", "toxic", "texts"]).sort_by("entry").to_pydict().values()):
         prior = next((shares[entry[:length]] for length in reversed(STEM_LENGTHS) if entry[:length] in shares), usual)
         share = min(max((hits + PRIOR_COUNT * prior) / (count + PRIOR_COUNT), 1e-6), 1 - 1e-6)
         if abs(logit(share) - logit(prior)) >= MIN_LOG_ODDS_CHANGE and max(share, prior) > usual:
             sides = ((hits, prior), (count - hits, 1 - prior))
-            if sum(seen * math.log(seen / count / rate) for seen, rate in sides if seen > 0) > math.log(len(entries)):
+            if sum(seen * math.log(seen / count / rate) for seen, rate in sides if seen > 0) > math.log(tests):
                 shares[entry] = share
-    return {entry: max(logit(share) - logit(usual), 0.0) for entry, share in shares.items()}
+    log_odds = [max(logit(share) - logit(usual), 0.0) for share in shares.values()]
+    return pa.table({"entry": pa.array(list(shares), pa.string()), "log_odds": pa.array(log_odds, pa.float64())})
 
 
 def _with_chance_level(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
