@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillcast.sources.workspace import materialize, release
+from tillcast.llm.frames import store
+from tillcast.sources.workspace import release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -12,36 +13,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots themselves are not listed. Every step is a partial aggregation or a join between stored tables, so a
     node with very many neighbours is split over tasks, and a lost executor costs one step at most.
     """
-    first, second = edges.columns
-    edges = _stored(edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("root")))
+    # No step adds to the number of edges.
+    (first, second), count = edges.columns, edges.count()
+
+    def stored(moved: DataFrame) -> DataFrame:
+        return store(moved.where("node > root").distinct(), count)
+
+    edges = stored(edges.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("root")))
     while not _is_forest_of_stars(edges):
-        edges = _small_star(_large_star(edges))
+        for step in (_small_star, _large_star):
+            before, smallest = edges, store(edges.groupBy("node").agg(F.min("root").alias("smallest")), count)
+            edges = stored(step(before, smallest))
+            release(before, smallest)
     return edges
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest neighbour."""
-    smallest = _smallest_neighbours(edges)
     moved = edges.join(smallest.withColumnRenamed("node", "root"), "root", "left")
-    return _stored(moved.select("node", F.coalesce("smallest", "root").alias("root")), edges, smallest)
+    return moved.select("node", F.coalesce("smallest", "root").alias("root"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, smallest: DataFrame) -> DataFrame:
     """Hand each node and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    smallest = _smallest_neighbours(edges)
-    joined = edges.join(smallest, "node")
-    return _stored(joined.select(moved.alias("node"), F.col("smallest").alias("root")), edges, smallest)
-
-
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("node").agg(F.min("root").alias("smallest")))
-
-
-def _stored(edges: DataFrame, *superseded: DataFrame) -> DataFrame:
-    stored = materialize(edges.where("node > root").distinct())
-    release(*superseded)
-    return stored
+    return edges.join(smallest, "node").select(moved.alias("node"), F.col("smallest").alias("root"))
 
 
 def _is_forest_of_stars(edges: DataFrame) -> bool:

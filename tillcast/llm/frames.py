@@ -11,7 +11,8 @@ from pyspark.sql.types import ArrayType
 from tillcast.sources.workspace import materialize
 
 MAX_BROADCAST_ROWS = 500_000
-RANGES_PER_PARTITION = 16
+MIN_FILE_ROWS = 50_000
+RANGES_PER_PARTITION = 8
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -38,6 +39,12 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
 
 
+def store(rows: DataFrame, max_rows: int) -> DataFrame:
+    """`materialize` for narrow rows of a known greatest number, so that a small table is not many tiny files."""
+    tasks = max(max_rows // MIN_FILE_ROWS, rows.sparkSession.sparkContext.defaultParallelism)
+    return materialize(rows.coalesce(tasks))
+
+
 def lookup(rows: DataFrame) -> DataFrame:
     """Store a few fixed-width columns per document, ready to be joined to the texts.
 

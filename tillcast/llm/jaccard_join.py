@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillcast.llm.arrays import bounds_of, lists, mix, ranges
 from tillcast.llm.components import connected_components
-from tillcast.llm.frames import lookup
+from tillcast.llm.frames import lookup, store
 from tillcast.llm.shared_shingles import shared_shingle_counts
 from tillcast.llm.tasks import Batches, map_texts, per_text
 from tillcast.llm.words import shingle_sets
@@ -55,22 +55,24 @@ def jaccard_components(
     summary = per_text(partial(_summarise, width), _SUMMARY).alias("summary")
     rows = materialize(texts.select("doc_id", summary).select("doc_id", "summary.*"))
     sets = rows.where("size > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
-    sets = materialize(sets)
+    count, shingle_count = rows.agg(F.count("*"), F.sum("size")).first()
+    sets = store(sets, count)
 
-    shared = shared_shingle_counts(texts, width, rows.agg(F.sum("size")).first()[0] or 0)
+    shared = shared_shingle_counts(texts, width, shingle_count or 0)
     candidates = rows.join(shared, "doc_id").where(100 * F.col("shared") >= percent * F.col("size"))
     candidates = candidates.join(sets, ["doc_id", "digest"]).select("doc_id", "digest", "size", "copies", "sketch")
-    placed = texts.join(lookup(_assign_groups(materialize(candidates.distinct()), group_shingles)), "doc_id")
+    placed = texts.join(lookup(_assign_groups(store(candidates.distinct(), count), count, group_shingles)), "doc_id")
     groups = placed.repartition("group").sortWithinPartitions("group", "doc_id")
     groups = materialize(map_texts(groups, partial(_build_groups, width), _GROUPS))
 
     links = materialize(_pairs_of_groups(groups, percent).mapInArrow(partial(_open_groups, percent), _LINKS))
     roots = connected_components(links.select("doc_id", "anchor")).withColumnRenamed("node", "doc_id")
-    outcomes = materialize(
+    outcomes = (
         sets.join(roots, "doc_id", "left")
         .join(links.groupBy("doc_id").agg(F.sum("links").alias("links")), "doc_id", "left")
         .selectExpr("digest", "coalesce(root, doc_id) AS root", "copies - 1 + coalesce(links, 0) AS links")
     )
+    outcomes = store(outcomes, count)
     release(sets, groups, links)
     # Both sides are stored tables, so adaptive execution can split the rows of a much-copied text.
     return rows.join(outcomes, "digest", "left").selectExpr(
@@ -124,25 +126,26 @@ def _summarise(width: int, texts: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays([sizes, digests, sketches], ["size", "digest", "sketch"])
 
 
-def _assign_groups(sets: DataFrame, group_shingles: int) -> DataFrame:
+def _assign_groups(sets: DataFrame, max_sets: int, group_shingles: int) -> DataFrame:
     """Group the sets by the smallest hash of their sketch that is about as common as its typical hash.
 
     That passes over a set's own edits, which are rarer, and over boilerplate, which is more common, so near copies
     mostly choose alike. Sets that are too many for one group are dealt over several.
     """
     sketched = sets.select("doc_id", "digest", "size", "copies", F.explode("sketch").alias("shingle"))
-    holders = materialize(sketched.groupBy("shingle").agg(F.count("*").alias("holders")))
-    chosen = materialize(
+    holders = store(sketched.groupBy("shingle").agg(F.count("*").alias("holders")), SKETCH_SIZE * max_sets)
+    chosen = store(
         sketched.join(holders, "shingle")
         .groupBy("doc_id", "digest", "size", "copies")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("sketch"))
         .withColumn("typical", F.expr("sketch[size(sketch) div 2].holders"))
         .withColumn("sketch", F.expr("filter(sketch, s -> s.holders < 2 * typical AND typical < 2 * s.holders)"))
-        .select("doc_id", "digest", "size", "copies", F.array_min("sketch.shingle").alias("family"))
+        .select("doc_id", "digest", "size", "copies", F.array_min("sketch.shingle").alias("family")),
+        max_sets,
     )
     parts = chosen.groupBy("family").agg(F.ceil(F.sum(F.col("size") + MEMBER_SHINGLES) / group_shingles).alias("parts"))
     group = F.xxhash64("family", F.pmod(F.xxhash64("digest"), "parts")).alias("group")
-    return chosen.join(materialize(parts), "family").select("doc_id", "digest.high", "copies", group)
+    return chosen.join(store(parts, max_sets), "family").select("doc_id", "digest.high", "copies", group)
 
 
 def _build_groups(width: int, batches: Batches) -> Batches:
