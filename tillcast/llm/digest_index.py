@@ -48,7 +48,8 @@ class DigestIndex:
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The entries that rows of `digest` and `doc_id` would add, found by a sort-merge anti-join."""
-        firsts = digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id"))
+        # Unless the groups are stored, Spark moves the join below them and shuffles every copy of a text to one task.
+        firsts = materialize(digests.groupBy("digest").agg(F.min("doc_id").alias("keep_id")))
         return self._merged(firsts, "left_anti")
 
     def deduplicate(self, documents: DataFrame, instalments: int = 1) -> DataFrame:
