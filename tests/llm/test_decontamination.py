@@ -1,6 +1,7 @@
 import random
 import re
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -54,15 +55,29 @@ def test_matches_equal_brute_force_in_one_block_or_several(spark):
             assert distances_by_end(items[match.item_id], bare(row.text[match.start : match.end]))[-1] == match.distance
 
 
-def test_odd_rows_and_items(spark):
+@pytest.mark.parametrize("block_bytes", [1 << 20, 30])
+def test_odd_rows_and_items(spark, block_bytes):
     question = "which of these five planets is the largest"
     items = [(1, question), (1, question), (None, "a row that has no id"), (2, None), (3, ""), (4, "one")]
     benchmark = frame(spark, items, item_id="bigint", text="string")
     halves = [(1, "which of these five"), (2, "planets is the largest")]
     table = with_clashes(documents(spark, [*halves, (3, "filler " * 50_000 + question), *odd_rows()])).coalesce(1)
-    found = with_benchmark_matches(table, benchmark).where("size(matches) > 0")
+    searched = with_benchmark_matches(table, benchmark, block_bytes=block_bytes)
+    assert searched.columns == table.columns and searched.where("size(matches) = 0").count() == len(odd_rows()) + 1
+    found = searched.where("size(matches) > 0")
     assert tuples(found, "doc_id", "matches") == [(None, [(None, 0, 0, 20)]), (3, [(1, 0, 350_000, 350_042)])]
     kept = decontaminate(table, benchmark)
     assert kept.columns == table.columns and tuples(kept, "matches") == [("mine",)] * (len(odd_rows()) + 1)
     assert decontaminate(table, benchmark.limit(0)).count() == table.count()
     assert decontaminate(documents(spark, []), benchmark).collect() == []
+
+
+def test_a_benchmark_of_several_blocks_stores_matches_and_no_texts(spark):
+    rng = random.Random(9)
+    items = [" ".join(prose(rng, 20)) for _ in range(4)]
+    table = documents(spark, enumerate([" ".join(items)] * 20 + ["nothing to be found here"] * 20))
+    benchmark = frame(spark, enumerate(items), item_id="bigint", text="string")
+    searched = with_benchmark_matches(table, benchmark, block_bytes=100)
+    assert tuples(searched, "matches.item_id") == [([],)] * 20 + [([0, 1, 2, 3],)] * 20
+    stored = spark.read.parquet(*searched.inputFiles())
+    assert stored.count() == 1 and "text" not in stored.columns

@@ -2,7 +2,8 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -14,7 +15,7 @@ from tillcast.llm.arrays import lists, ranges, run_bounds
 from tillcast.llm.frames import spare_name
 from tillcast.llm.tasks import per_text, ship
 from tillcast.llm.words import Words, bare_words, gram_hashes
-from tillcast.sources.workspace import materialize
+from tillcast.sources.workspace import materialize, release
 
 BLOCK_BYTES = 16 << 20
 _MATCHES = "array<struct<item_id: long, distance: long, start: long, end: long>>"
@@ -35,7 +36,8 @@ def with_benchmark_matches(
     unchanged, so looking up the pieces and measuring the distance around their hits misses nothing. A match has
     the `item_id`, the least `distance`, and the `start` and `end` of the first such passage in code points.
 
-    Documents are not shuffled. The benchmark is broadcast in blocks of about `block_bytes`, one pass for each.
+    The benchmark is broadcast in blocks of about `block_bytes`, one scan of the documents for each. One block needs
+    no shuffle. With several, each scan stores only its matches, and all are joined to the documents at the end.
 
     Null and empty texts contain nothing. Items of fewer than `min_words` words, null ones included, are too
     common to prove anything and match nothing. A repeated item counts once; a repeated document is searched like any
@@ -51,10 +53,9 @@ def with_benchmark_matches(
         index = ship(documents.sparkSession, PieceIndex(part.toArrow(), error_percent, min_words))
         return per_text(lambda texts: index.value.search(texts), _MATCHES)
 
-    documents = documents.withColumn(name, found_in(0))
-    for block in range(1, blocks):
-        documents = materialize(documents).withColumn(name, F.concat(name, found_in(block)))
-    return documents.withColumn(name, F.sort_array(name))
+    if blocks == 1:
+        return documents.withColumn(name, F.sort_array(found_in(0)))
+    return _with_gathered_matches(documents, map(found_in, range(blocks)), name)
 
 
 def decontaminate(documents: DataFrame, benchmark: DataFrame, error_percent: int = 20, min_words: int = 5) -> DataFrame:
@@ -64,6 +65,20 @@ def decontaminate(documents: DataFrame, benchmark: DataFrame, error_percent: int
     return searched.where(F.size(name) == 0).drop(name)
 
 
+def _with_gathered_matches(documents: DataFrame, searches: Iterable[Column], name: str) -> DataFrame:
+    """Run the searches one after another. Matches are kept by the text's digest, so its copies share one row."""
+    key, gathered = (spare_name(documents, f"{name}_{part}") for part in ("digest", "gathered"))
+    digest = F.unhex(F.sha2(F.col("text").cast("string"), 256))
+    # A plain `explode` would make Spark filter out empty lists first, by a second search.
+    scans = (documents.select("text", F.explode_outer(search).alias("match")).dropna() for search in searches)
+    found = [materialize(scan.select(digest.alias(key), "match")) for scan in scans]
+    matches = reduce(lambda upper, lower: upper.union(lower), found).groupBy(key)
+    matches = materialize(matches.agg(F.sort_array(F.collect_set("match")).alias(gathered)))
+    release(*found)
+    joined = documents.join(matches, digest == F.col(key), "left")
+    return joined.withColumn(name, F.coalesce(gathered, F.array().cast(_MATCHES))).drop(key, gathered)
+
+
 class PieceIndex:
     """A block of items, with their pieces sorted by hash."""
 
