@@ -14,7 +14,7 @@ from tillcast.llm.sharding import assign_shards
 from tillcast.llm.tables import BENCHMARK, DOCUMENTS
 from tillcast.llm.toxicity import drop_toxic
 from tillcast.sources.tables import read_table
-from tillcast.sources.workspace import materialize
+from tillcast.sources.workspace import materialize, release
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +58,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
+    """Apply the stages to the folder's documents. Each result is written as Parquet and read by the next stage.
+
+    A stage's result is freed once the next one is written, so no more than two are stored at a time.
+    """
     docs = read_table(spark, sf_dir, DOCUMENTS)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        before, docs = docs, materialize(stage(spark, docs, sf_dir))
+        release(before)
     return docs
