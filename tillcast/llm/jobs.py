@@ -3,17 +3,19 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillcast.llm.chat_layouts import with_canonical_turns
+from tillcast.llm.chat_template import gather_turns, with_formatted_text
 from tillcast.llm.class_model import fit_class_model
 from tillcast.llm.decontamination import with_benchmark_matches
 from tillcast.llm.digest_index import DigestIndex
 from tillcast.llm.jaccard_join import jaccard_components
 from tillcast.llm.mixing import fit_domain_classifier, fit_mixture
 from tillcast.llm.sharding import write_shards
-from tillcast.llm.tables import BENCHMARK, DOCUMENTS, LABELS
+from tillcast.llm.tables import BENCHMARK, CONVERSATIONS, DOCUMENTS, LABELS
 from tillcast.llm.token_counts import default_tokenizer, with_token_counts
 from tillcast.llm.toxicity import ToxicityModel, fit_toxicity, with_toxicity
 from tillcast.llm.training_order import write_training_order
-from tillcast.sources.files import child
+from tillcast.sources.files import child, list_names
 from tillcast.sources.tables import read_table
 from tillcast.sources.workspace import output_folder
 
@@ -24,6 +26,23 @@ TOXICITY_THRESHOLD = 0.3
 LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.18, "fr": 0.18, "es": 0.14}
 
 
+def formatted_chat_records(spark: SparkSession, source: str, trained_role: str = "assistant") -> DataFrame:
+    """Training text and loss spans from files with one JSON chat record per line, in any mixture of layouts.
+
+    Each line gives its `file`, `fingerprint`, `layout`, `formatted` and `loss_spans`. A line that fits no layout has
+    null text, and comes back whole as `unmapped`.
+    """
+    records = spark.read.text(str(source)).select(F.col("_metadata.file_path").alias("file"), "value")
+    formatted = with_formatted_text(with_canonical_turns(records, "value"), trained_role)
+    unmapped = F.when(F.isnull("layout"), F.col("value")).alias("unmapped")
+    return formatted.select("file", "fingerprint", "layout", "formatted", "loss_spans", unmapped)
+
+
+def formatted_conversations(spark: SparkSession, source: str, trained_role: str = "assistant") -> DataFrame:
+    """Training text and loss spans from a table with one row per turn. A long conversation has several `part`s."""
+    return with_formatted_text(gather_turns(read_table(spark, source, CONVERSATIONS)), trained_role).drop("turns")
+
+
 def hilbert_shard_assignment(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the documents as 16 shards of equally many rows to `shards`, and list where each one went.
 
@@ -132,9 +151,18 @@ def language_mixing_rates(spark: SparkSession, source: str, max_rate: float = 4.
 
 
 def exact_duplicates(spark: SparkSession, source: str, output: str | None = None, instalments: int = 2) -> DataFrame:
-    """Check the documents against `digest_index`, which is started or continued, and say which of them stay."""
+    """Check the documents against `digest_index`, which is started or continued, and say which of them stay.
+
+    With an output location, each run also writes its result to the next numbered folder under `decisions`.
+    """
     index = DigestIndex(spark, child(output_folder(spark, output), "digest_index"))
-    return index.deduplicate(read_table(spark, source, DOCUMENTS), instalments)
+    decisions = index.deduplicate(read_table(spark, source, DOCUMENTS), instalments)
+    if not output:
+        return decisions
+    earlier_runs = map(int, filter(str.isdecimal, list_names(spark, child(output, "decisions"))))
+    folder = child(output, "decisions", f"{max(earlier_runs, default=0) + 1:06d}")
+    decisions.write.parquet(folder)
+    return spark.read.schema(decisions.schema).parquet(folder)
 
 
 def _is_held_out(folds: int) -> Column:
