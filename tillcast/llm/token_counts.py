@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from tokenizers import Tokenizer
 
 from tillcast.llm.arrays import bounds_of, ranges, strings, utf8_bytes
+from tillcast.llm.normalising_counters import PieceCounter, ShortcutCounter, WordCounter, around
 from tillcast.llm.tasks import per_text, ship
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -113,11 +114,11 @@ class Encoder:
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(str(tokenizer_file))
         settings = json.loads(self.tokenizer.to_str())
-        _require_plain_byte_level(settings)
+        if not _is_plain_byte_level(settings):
+            raise ValueError("the tokenizer must be a byte-level BPE without normaliser, prefix space or dropout")
         self.whole = whole_tokens(self.tokenizer)
         self.special = {token["content"]: token["id"] for token in settings["added_tokens"]}
-        longest_first = sorted(self.special, key=len, reverse=True)
-        self._around_special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
+        self._around_special = around(self.special)
         self._whole_bytes = pa.array(map(_entry_bytes, self.whole), pa.large_binary())
         self._whole_ids = pa.array(self.whole.values())
         self._merger = Merger(settings["model"]["vocab"], settings["model"]["merges"])
@@ -177,18 +178,27 @@ class Encoder:
         return tuple(ids)
 
 
-def token_count(encoder: Broadcast) -> Column:
-    """The number of tokens in `text`, by a shipped `Encoder`."""
-    return per_text(lambda texts: pa.array(encoder.value.count(texts)), "long", SLICE_BYTES)
+def load_counter(tokenizer_file: str) -> Encoder | ShortcutCounter:
+    """The counter for a SentencePiece `.model` or a `tokenizers` `.json` file, with its whole tokens proved."""
+    if str(tokenizer_file).endswith(".model"):
+        return PieceCounter(tokenizer_file)
+    is_byte_level = _is_plain_byte_level(json.loads(Tokenizer.from_file(str(tokenizer_file)).to_str()))
+    return Encoder(tokenizer_file) if is_byte_level else WordCounter(tokenizer_file)
+
+
+def token_count(counter: Broadcast) -> Column:
+    """The number of tokens in `text`, by a shipped counter."""
+    return per_text(lambda texts: pa.array(counter.value.count(texts)), "long", SLICE_BYTES)
 
 
 def with_token_counts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add `n_tokens` for each whole `text`, without a shuffle. Executors need not have the file.
 
-    A special string inside a text is one token, and nothing is added, cut or padded. Null and empty texts have 0
-    tokens. Every row is counted, repeated or not, and other columns are carried along, except one named `n_tokens`.
+    Nothing is added, cut or padded. A special string inside a text is one token for a `.json` file and ordinary text
+    for a `.model` file, as in their libraries. Null and empty texts have 0 tokens. Every row is counted, repeated or
+    not, and other columns are carried along, except one named `n_tokens`.
     """
-    return documents.withColumn("n_tokens", token_count(ship(documents.sparkSession, Encoder(tokenizer_file))))
+    return documents.withColumn("n_tokens", token_count(ship(documents.sparkSession, load_counter(tokenizer_file))))
 
 
 def _chunks(texts: pa.Array, special: Iterable[str]) -> tuple[pa.Array, np.ndarray]:
@@ -216,10 +226,10 @@ def _entry_bytes(entry: str) -> bytes:
     return entry.translate(_UNPRINTABLE).encode("latin-1")
 
 
-def _require_plain_byte_level(settings: dict) -> None:
+def _is_plain_byte_level(settings: dict) -> bool:
     """Chunks and pre-tokens encode independently only if nothing else looks at their surroundings."""
     splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
-    is_plain = (
+    return (
         (model["type"], splitter.get("type")) == ("BPE", "ByteLevel")
         and splitter["use_regex"]
         and not (splitter["add_prefix_space"] or settings["normalizer"] or model["dropout"])
@@ -228,5 +238,3 @@ def _require_plain_byte_level(settings: dict) -> None:
             for token in settings["added_tokens"]
         )
     )
-    if not is_plain:
-        raise ValueError("the tokenizer must be a byte-level BPE without normaliser, prefix space or dropout")
