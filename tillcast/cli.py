@@ -66,7 +66,7 @@ def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None
         options["pace"] = Pace(options.pop("files_per_batch"), options.pop("every"))
     try:
         result = job(build_session(job.__name__), **{name: options[name] for name in options if name in parameters})
-    except (FileNotFoundError, HeaderMismatch, ModelUnreadable, SeriesTooShort) as error:
+    except (FileExistsError, FileNotFoundError, HeaderMismatch, ModelUnreadable, SeriesTooShort) as error:
         raise SystemExit(f"{job.__name__}: {error}") from error
     if not output:
         result.show(shown, truncate=40)
