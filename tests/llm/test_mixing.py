@@ -65,6 +65,12 @@ def test_targets_out_of_reach_give_the_least_squares_solution(table, classifier)
     assert targets[1] == pytest.approx(30_000 * tokens[:, 1].sum() / tokens.sum())
 
 
+def test_a_filter_on_the_rates_does_not_repeat_the_gradient_steps(table, classifier):
+    drawn = fit_mixture(table, classifier, {"large": 1, "small": 1}).rates.where("copies > 0")
+    plan = drawn._jdf.queryExecution().optimizedPlan().toString()
+    assert "greatest" not in plan and len(plan) < 500
+
+
 @pytest.mark.parametrize("language", [None, "only"])
 def test_odd_rows_all_stay_if_there_is_nothing_to_balance(spark, language):
     odd = with_clashes(documents(spark, [(*row, language) for row in odd_rows()]))

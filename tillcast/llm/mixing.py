@@ -133,7 +133,9 @@ def fit_mixture(
         error = math.sqrt(sum(miss**2 / held for miss, held in zip(misses, present) if held))
         if all(abs(miss) <= tolerance * total_tokens for miss in misses) or abs(last_error - error) <= 1e-5 * error:
             lot = F.pmod(F.xxhash64("document", F.lit(seed)), F.lit(1 << 52)) / (1 << 52)
-            rates = state.drop("ahead").withColumn("copies", F.floor(F.col("rate") + lot).cast("int"))
+            # A filter pushed through the pending steps would inline each into the next, and grow exponentially.
+            rates = materialize(state.drop("ahead").withColumn("copies", F.floor(F.col("rate") + lot).cast("int")))
+            release(members)
             return Mixture(rates, dict(zip(classifier.domains, targets)), dict(zip(classifier.domains, expected)))
         # Dividing each error by its domain's tokens makes 1 a safe step size. Momentum restarts when it overshoots.
         slopes = [(found - target) / held if held else 0.0 for found, target, held in zip(ahead, targets, present)]
