@@ -212,10 +212,12 @@ def _chunks(texts: pa.Array, special: Iterable[str]) -> tuple[pa.Array, np.ndarr
     # The last white space before other text starts a pre-token, and only a plain space stays with that text.
     is_cut[last_spaces] = is_cut[last_spaces[data[last_spaces] != 0x20] + 1] = True
     is_cut[marks[_IS_LETTER[data[marks - 1]]]] = True
+    # White space at the end of a text or before a special string has no text after it, and stays in one piece.
+    is_cut[np.maximum(text_bounds - 1, 0)] = False
     for content in map(str.encode, special):
         start = searchable.find(content)
         while start >= 0:
-            is_cut[start + 1 : start + len(content)] = False
+            is_cut[max(start - 1, 0) : start + len(content)] = False
             start = searchable.find(content, start + 1)
     is_cut[text_bounds] = True
     cuts = np.flatnonzero(is_cut)
