@@ -1,6 +1,7 @@
 """The estimators against brute force, on rows that the tests build."""
 
 from datetime import datetime
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.builders import frame, meal_peak_history, table_frame
-from tillcast.models import elastic_net, sharded_trees
+from tests.costs import cached_rdds, cost_of
+from tillcast.models import elastic_net, sharded_trees, sums
 from tillcast.models.backtest import backtest
 from tillcast.models.base import NotConverged
 from tillcast.models.boosting import Boosting
@@ -89,6 +91,41 @@ def test_sampled_and_binned_trees_do_not_depend_on_the_shards_either(spark, many
     assert set(thresholds) <= {-11, -10, -9, -1, 0, 1, 9, 10, 11}
 
 
+def test_a_level_across_shards_takes_one_stage_and_nothing_stays_cached(spark, many_rows):
+    rows, cached = spark.createDataFrame(many_rows), cached_rdds(spark)
+    shallow, deep = (
+        cost_of(spark, partial(ShardedTrees(list("abcd"), "y", Boosting(trees=2, depth=depth), 1500).fit, rows))
+        for depth in (1, 3)
+    )
+    assert deep.stages - shallow.stages == 4
+    assert deep.shuffled_rows == shallow.shuffled_rows
+    assert cached_rdds(spark) <= cached
+
+
+def test_trees_are_the_same_after_the_lineage_starts_over(spark, many_rows, monkeypatch):
+    monkeypatch.setattr(sharded_trees, "_TREES_PER_CHECKPOINT", 2)
+    monkeypatch.setattr(sharded_trees, "_CHECKPOINTS_PER_LINEAGE", 2)
+    rows, boosting = spark.createDataFrame(many_rows), Boosting(trees=8, depth=2)
+    one, many = (ShardedTrees(list("abcd"), "y", boosting, limit).fit(rows) for limit in (4800, 1500))
+    assert all(np.array_equal(one.fitted(part), many.fitted(part)) for part in ("thresholds", "gains", "leaves"))
+
+
+@pytest.mark.parametrize("largest", [1, 2**10, 2**32])
+def test_histograms_are_exact_for_residuals_of_any_size(largest):
+    random = np.random.default_rng(5)
+    bins = random.choice(np.arange(3, dtype=np.uint8), 16_000, p=[0.98, 0.01, 0.01])
+    units, found = random.integers(-largest, largest, len(bins)).astype(float), np.zeros((2, 1, 4))
+    sharded_trees._add_histograms(found, [bins], np.arange(len(bins)), units)
+    assert np.array_equal(found[:, 0], [np.bincount(bins, minlength=4), np.bincount(bins, units, 4)])
+
+
+@pytest.mark.parametrize("tasks_per_reducer", [2, 256])
+def test_sparse_sums_with_and_without_reducers(spark, monkeypatch, tasks_per_reducer):
+    monkeypatch.setattr(sums, "_TASKS_PER_REDUCER", tasks_per_reducer)
+    arrays = spark.sparkContext.parallelize([(value % 2, np.array([0.0, value, -1.0])) for value in range(4)], 5)
+    assert {number: list(total) for number, total in sums.sparse_sums(arrays).items()} == {0: [0, 2, -2], 1: [0, 4, -2]}
+
+
 def test_trees_fit_a_curved_surface(spark, many_rows):
     train, test = spark.createDataFrame(many_rows[:4000]), spark.createDataFrame(many_rows[4000:])
     scored = ShardedTrees(list("abcd"), "y").fit(train).transform(test).toPandas()
