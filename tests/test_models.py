@@ -102,6 +102,15 @@ def test_a_level_across_shards_takes_one_stage_and_nothing_stays_cached(spark, m
     assert cached_rdds(spark) <= cached
 
 
+def test_a_small_fold_shares_the_passes_of_a_large_one(spark, many_rows):
+    rows, trees = spark.createDataFrame(many_rows), ShardedTrees(list("abcd"), "y", Boosting(trees=1), 1500)
+    with_small, with_large = (
+        cost_of(spark, partial(trees.fit_each, rows, {"first": F.col("d") < end, "all": F.lit(True)}))
+        for end in (-15, 0)
+    )
+    assert with_small.stages == with_large.stages
+
+
 def test_trees_are_the_same_after_the_lineage_starts_over(spark, many_rows, monkeypatch):
     monkeypatch.setattr(sharded_trees, "_TREES_PER_CHECKPOINT", 2)
     monkeypatch.setattr(sharded_trees, "_CHECKPOINTS_PER_LINEAGE", 2)
