@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -111,6 +112,20 @@ def test_a_small_fold_shares_the_passes_of_a_large_one(spark, many_rows):
     assert with_small.stages == with_large.stages
 
 
+@pytest.mark.parametrize("limit", [4800, 1500])
+def test_feature_sets_share_their_passes_and_keep_their_own_models(spark, many_rows, limit):
+    rows, sets = spark.createDataFrame(many_rows), {"half": F.col("d") < 0, "all": F.lit(True)}
+    trees = {name: ShardedTrees(list(name), "y", Boosting(trees=2), limit) for name in ("ca", "abcd")}
+    alone, together = {"ca": trees["ca"].fit_each(rows, sets)}, {}
+    one = cost_of(spark, lambda: alone.update(abcd=trees["abcd"].fit_each(rows, sets)))
+    both = cost_of(spark, lambda: together.update(ShardedTrees.fit_several(trees, rows, sets)))
+    assert both.stages == one.stages
+    for name, set_name in product(trees, sets):
+        found, expected = together[name][set_name], alone[name][set_name]
+        assert found.getInputCols() == list(name)
+        assert found.getOrDefault("numbers") == expected.getOrDefault("numbers")
+
+
 def test_trees_are_the_same_after_the_lineage_starts_over(spark, many_rows, monkeypatch):
     monkeypatch.setattr(sharded_trees, "_TREES_PER_CHECKPOINT", 2)
     monkeypatch.setattr(sharded_trees, "_CHECKPOINTS_PER_LINEAGE", 2)
