@@ -1,9 +1,10 @@
 """Ways to combine stored rows with a batch of changes."""
 
 from collections.abc import Sequence
+from functools import reduce
 from typing import Literal, NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillcast.operators.features import with_lags
@@ -15,6 +16,9 @@ DELIVERIES = "deliveries"
 LAYER = "_layer"
 STORE_HOUR = (STORE, HOUR)
 
+# The filter of repeated keys is broadcast, and has at most 2 ** 20 words.
+_FILTER_ADDRESS_BITS = 20
+
 
 class Rule(NamedTuple):
     """How the rows that a key has in several layers of a table make up its one current row.
@@ -93,14 +97,37 @@ def latest_versions(deliveries: DataFrame, key: str = "line_id", arrival: str =
     """The last delivery of each key, whole, and the number of `deliveries`.
 
     Ties go to the row that sorts last by its other columns. This is a plain maximum, so batches may be
-    merged in any order, and a flood of copies shrinks to one row per task before the shuffle.
+    merged in any order, and a flood of copies shrinks to one row per task before the shuffle. A key's only
+    delivery needs no comparing and stays where it is. The deliveries must be the same each time they are read.
     """
     others = [name for name in deliveries.columns if name not in (key, arrival, DELIVERIES)]
-    latest = deliveries.groupBy(key).agg(
+    single, contested = _split_by_repeats(deliveries, key)
+    latest = contested.groupBy(key).agg(
         F.max(F.struct(arrival, *others)).alias("_latest"), F.sum(DELIVERIES).alias(DELIVERIES)
     )
-    return latest.select(key, "_latest.*", DELIVERIES).select(*deliveries.columns)
+    return single.unionByName(latest.select(key, "_latest.*", DELIVERIES))
 
 
 def keep_latest(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
     return latest_versions(stored.unionByName(deliveries))
+
+
+def _split_by_repeats(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key surely occurs once, and all others. Only keys are shuffled to tell them apart.
+
+    Each repeated key sets three bits in one word of a Bloom filter. A false hit just puts a single row
+    among the others, and the rows of a key are never parted.
+    """
+    hashed = F.xxhash64(key)
+    address = F.shiftrightunsigned(hashed, 64 - _FILTER_ADDRESS_BITS)
+    places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+    bits = reduce(lambda left, right: left.bitwiseOR(right), map(_single_bit, places))
+    repeated = rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
+    words = repeated.groupBy(address.alias("_address")).agg(F.bit_or(bits).alias("_word"))
+    probed = rows.withColumn("_address", address).join(F.broadcast(words), "_address", "left")
+    is_hit = F.zeroifnull("_word").bitwiseAND(bits) == bits
+    return probed.where(~is_hit).select(*rows.columns), probed.where(is_hit).select(*rows.columns)
+
+
+def _single_bit(place: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), place)

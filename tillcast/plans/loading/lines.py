@@ -98,7 +98,9 @@ def line_versions_table(spark: SparkSession, location: str) -> SnapshotTable:
 
     Ids beyond 2 ** 42 are too large to be serial numbers. Their ranges widen, so that they stay few.
     """
-    dropped_bits = "int(if(abs(double(line_id)) < pow(2, 42), 26, log2(abs(double(line_id))) - 6))"
+    is_serial = "abs(double(line_id)) < pow(2, 42)"
+    dropped_bits = f"int(if({is_serial}, 26, log2(abs(double(line_id))) - 6))"
     first_id = F.expr(f"shiftleft(shiftright(line_id, {dropped_bits}), {dropped_bits})")
+    grain = F.expr(f"if({is_serial}, shiftright(line_id, 16), 0)")
     columns = {**ORDER_LINES.columns, DELIVERIES: "bigint"}
-    return SnapshotTable(spark, location, columns, first_id, Rule("last_delivery", ("line_id",)))
+    return SnapshotTable(spark, location, columns, first_id, Rule("last_delivery", ("line_id",)), grain)

@@ -19,6 +19,7 @@ from tillcast.sources.sinks import clustered
 from tillcast.sources.workspace import cached
 
 MAX_LAYERS = 8
+_GRAIN = "_grain"
 _PART = "part"
 _VERSIONS = "versions"
 
@@ -68,6 +69,9 @@ class SnapshotTable:
 
     `partition` must be a date or a whole number with a bounded range, such as the month of a timestamp.
     A table with a `rule` for combining the rows of a key can also be appended to.
+
+    Adaptive execution cannot split what one task sends to one partition, so rows that come in order would be
+    sorted in very large pieces. `grain` names smaller runs within a partition, which different tasks may write.
     """
 
     def __init__(
@@ -77,9 +81,11 @@ class SnapshotTable:
         columns: Mapping[str, str],
         partition: Column | None = None,
         rule: Rule | None = None,
+        grain: Column | None = None,
     ):
         self.spark, self.location, self.columns, self.rule = spark, str(location), dict(columns), rule
         self.partition = F.lit("all") if partition is None else F.coalesce(partition.cast("string"), F.lit("none"))
+        self.grain = F.lit(0) if grain is None else grain
         self._versions = files.child(self.location, _VERSIONS)
         self._known: Snapshot | None = None
 
@@ -205,7 +211,7 @@ class SnapshotTable:
         update = files.child("data", f"{version:010d}-{uuid.uuid4().hex[:8]}")
         rows = self._typed(rows).withColumn(_PART, self.partition)
         if shuffle:
-            rows = clustered(rows, _PART)
+            rows = clustered(rows.withColumn(_GRAIN, self.grain), _PART, _GRAIN).drop(_GRAIN)
         if self.rule:
             rows = rows.sortWithinPartitions(_PART, *self.rule.keys).withColumn(LAYER, F.lit(version).cast("bigint"))
         target = files.child(self.location, update)
