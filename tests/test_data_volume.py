@@ -8,6 +8,7 @@ import pytest
 from tests.builders import frame, line, tuples, write_tables
 from tests.costs import cost_of
 from tillcast.operators import upserts
+from tillcast.plans.loading.channels import all_channel_sales_load
 from tillcast.plans.loading.lines import latest_line_upsert
 
 LINES = 3000
@@ -42,3 +43,9 @@ def test_latest_versions_are_exact_however_full_the_filter(spark, monkeypatch, a
     rows = frame(spark, sent, line_id="bigint", received_at="int", text="string")
     expected = [(key, count - 1, f"version {count - 1}", count) for key, count in copies.items()]
     assert tuples(upserts.latest_versions(upserts.as_deliveries(rows))) == expected
+
+
+def test_the_sales_load_shuffles_and_writes_the_whole_lines_once(spark, wide_lines):
+    cost = cost_of(spark, lambda: all_channel_sales_load(spark, wide_lines).toArrow())
+    assert 0 < cost.shuffled_bytes < 1.5 * LINES * TEXT_BYTES
+    assert cost.written_rows == LINES

@@ -38,12 +38,8 @@ def all_channel_sales_load(
     `rejected_uploads`. Lines without a valid sale time go to `untimed_sales` and are reported under a null day.
     """
     folder = output_folder(spark, output)
-    deliveries = as_deliveries(read_table(spark, source, DELIVERED_LINES))
-    channels = {
-        "till": lambda: materialize(latest_versions(deliveries).drop(DELIVERIES)),
-        "upload": lambda: materialize(parse_uploads(distinct_uploads(read_table(spark, source, ORDER_FILES)))),
-    }
-    current, records = concurrently(spark, channels).values()
+    current = latest_versions(as_deliveries(read_table(spark, source, DELIVERED_LINES))).drop(DELIVERIES)
+    records = materialize(parse_uploads(distinct_uploads(read_table(spark, source, ORDER_FILES))))
     lines = current.withColumn("channel", F.lit("till")).unionByName(
         accepted_lines(records).withColumn("channel", F.lit("upload")), allowMissingColumns=True
     )
@@ -52,15 +48,16 @@ def all_channel_sales_load(
 
     timed = with_calendar(with_sale_time(lines, dialect), SALE_TIME).drop("order_date", "order_time")
     untimed = lines.withColumn("problem", sale_time_problem(has_valid_time(), dialect)).where(F.isnotnull("problem"))
-    table = monthly_table(spark, child(folder, "all_sales"), dict(timed.dtypes), SALE_TIME)
+    day = F.col(SALE_TIME).cast("date")
+    table = monthly_table(spark, child(folder, "all_sales"), dict(timed.dtypes), SALE_TIME, grain=day)
     quarantines = {
         "untimed": lambda: write_table(untimed, child(folder, "untimed_sales")),
         "rejected": lambda: write_table(rejected_records(records), child(folder, "rejected_uploads")),
     }
     set_aside = concurrently(spark, quarantines)["untimed"]
     table.replace(timed)
-    release(current, records)
+    release(records)
 
     counted = table.read().unionByName(set_aside, allowMissingColumns=True)
-    keys = [STORE, "channel", F.col(SALE_TIME).cast("date").alias(SALE_DATE)]
+    keys = [STORE, "channel", day.alias(SALE_DATE)]
     return total_by(counted, keys, line_count=F.lit(1), **{TARGET: "quantity", SALES: "total_price"})

@@ -243,10 +243,15 @@ def read_snapshot(spark: SparkSession, location: str) -> DataFrame:
 
 
 def monthly_table(
-    spark: SparkSession, location: str, columns: Mapping[str, str], time: str = HOUR, rule: Rule | None = None
+    spark: SparkSession,
+    location: str,
+    columns: Mapping[str, str],
+    time: str = HOUR,
+    rule: Rule | None = None,
+    grain: Column | None = None,
 ) -> SnapshotTable:
     """A table that is divided by the month of a date or timestamp column."""
-    return SnapshotTable(spark, location, columns, month_start(time), rule)
+    return SnapshotTable(spark, location, columns, month_start(time), rule, grain)
 
 
 def _among(folders: Folders, values: Iterable[str]) -> Folders:
