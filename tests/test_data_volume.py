@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 from hashlib import shake_128
+from pathlib import Path
 
 import pytest
 
@@ -10,6 +11,8 @@ from tests.costs import cost_of
 from tillcast.operators import upserts
 from tillcast.plans.loading.channels import all_channel_sales_load
 from tillcast.plans.loading.lines import latest_line_upsert
+from tillcast.sources.workspace import shared_folder
+from tillcast.streaming.corrections import corrected_share_stream
 
 LINES = 3000
 TEXT_BYTES = 1000
@@ -49,3 +52,10 @@ def test_the_sales_load_shuffles_and_writes_the_whole_lines_once(spark, wide_lin
     cost = cost_of(spark, lambda: all_channel_sales_load(spark, wide_lines).toArrow())
     assert 0 < cost.shuffled_bytes < 1.5 * LINES * TEXT_BYTES
     assert cost.written_rows == LINES
+
+
+def test_the_share_stream_shuffles_the_whole_lines_once_and_frees_its_working_tables(spark, wide_lines):
+    working = set(Path(shared_folder(spark)).glob("rows-*"))
+    cost = cost_of(spark, lambda: corrected_share_stream(spark, wide_lines).toArrow())
+    assert 0 < cost.shuffled_bytes < 1.5 * LINES * TEXT_BYTES
+    assert set(Path(shared_folder(spark)).glob("rows-*")) == working

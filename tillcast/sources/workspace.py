@@ -60,6 +60,16 @@ def release(*tables: DataFrame) -> None:
             remove(table.sparkSession, _MATERIALIZED.pop(table))
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a block. Many rows with text take far less room this way than `cached`."""
+    stored = materialize(rows)
+    try:
+        yield stored
+    finally:
+        release(stored)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost blocks are recomputed."""

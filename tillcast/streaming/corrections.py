@@ -9,7 +9,7 @@ from tillcast.operators.upserts import add_rows, as_deliveries, keep_latest, lat
 from tillcast.plans.loading.lines import DELIVERED_LINES, line_versions_table
 from tillcast.schema import MONEY, PRODUCT
 from tillcast.sources.snapshots import Batch, SnapshotTable
-from tillcast.sources.workspace import cached
+from tillcast.sources.workspace import materialized
 from tillcast.streaming.runner import Pace, StreamRun
 
 _PRODUCT_COLUMNS = dict.fromkeys(PRODUCT, "string")
@@ -38,13 +38,12 @@ def corrected_share_stream(
     shares = SnapshotTable(spark, run.path(run.name), _SHARE_COLUMNS)
 
     def take(rows: DataFrame, batch: Batch) -> None:
+        arrived = as_deliveries(rows)
         # The tallies go first: if the batch is replayed, the former versions must still be in the table.
-        with cached(latest_versions(as_deliveries(rows))) as arrived:
-            former = lines.read_around(arrived, "line_id")
-            with cached(former):
-                change = _tally(keep_latest(former, arrived), 1).unionByName(_tally(former, -1))
-                tallies.merge(change, _add_tallies, batch)
-            lines.append(arrived, batch)
+        with materialized(lines.read_around(arrived.select("line_id").distinct(), "line_id")) as former:
+            change = _tally(keep_latest(former, arrived), 1).unionByName(_tally(former, -1))
+            tallies.merge(change, _add_tallies, batch)
+        lines.append(latest_versions(arrived), batch)
         shares.replace(_shares_of(tallies.read()), batch)
 
     run.each_batch(run.read(source, DELIVERED_LINES), take)
