@@ -6,6 +6,7 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.builders import frame, meal_peak_history, table_frame
 from tests.costs import cached_rdds, cost_of
-from tillcast.models import elastic_net, sharded_trees, sums
+from tillcast.models import elastic_net, kernel, sharded_trees, sums
 from tillcast.models.backtest import backtest
 from tillcast.models.base import NotConverged
 from tillcast.models.boosting import Boosting
@@ -25,7 +26,7 @@ from tillcast.models.elastic_net import ElasticNet
 from tillcast.models.kernel import RadialKernelRegressor
 from tillcast.models.sharded_trees import ShardedTrees
 from tillcast.operators.features import model_rows
-from tillcast.operators.folds import time_folds
+from tillcast.operators.folds import SETS, time_folds
 from tillcast.plans.inputs import labelled_history
 from tillcast.schema import CALENDAR, FEATURE_SETS, HOUR, HOURLY_HISTORY, TARGET
 from tillcast.sources.workspace import materialize
@@ -278,3 +279,15 @@ def test_one_row_is_enough_and_none_is_an_error(peaks, estimator):
 def test_a_null_feature_is_an_error(peaks, model_type):
     with pytest.raises(Exception, match="month must not be null"):
         model_type(NINE).fit(peaks.withColumn("month", F.nullif("month", F.lit(3))))
+
+
+def test_rows_with_equal_features_meet_the_kernel_centres_once(monkeypatch):
+    table = pd.DataFrame({SETS: 1, "a": np.arange(60.0) % 3, "b": np.arange(60.0) % 2, "y": np.arange(60.0) % 7})
+    machine = kernel._Machine(np.zeros(2), np.ones(2), np.eye(2), 0.5)
+    fits = {0: kernel._Fit(["a", "b"], "y", 0, 0.1, machine, (np.ones(3), np.arange(3.0)))}
+    batch, compared, compare = pa.RecordBatch.from_pandas(table), [], kernel._kernel
+    row_by_row = sum(total for row in range(60) for _, total in kernel._newton_sums(fits, batch.slice(row, 1)))
+    monkeypatch.setattr(kernel, "_kernel", lambda machine, rows: compared.append(len(rows)) or compare(machine, rows))
+    ((_, pooled),) = kernel._newton_sums(fits, batch)
+    np.testing.assert_allclose(pooled, row_by_row)
+    assert compared == [6]
