@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 class Cost(NamedTuple):
     stages: int
+    read_rows: int
     shuffled_rows: int
     shuffled_bytes: int
     written_rows: int
@@ -24,6 +25,7 @@ def cost_of(spark: SparkSession, action: Callable[[], object]) -> Cost:
     stages = [stage for stage in map(context.statusStore().lastStageAttempt, known) if stage.numCompleteTasks()]
     return Cost(
         stages=len(stages),
+        read_rows=sum(stage.inputRecords() for stage in stages),
         shuffled_rows=sum(stage.shuffleWriteRecords() for stage in stages),
         shuffled_bytes=sum(stage.shuffleWriteBytes() for stage in stages),
         written_rows=sum(stage.outputRecords() for stage in stages),

@@ -1,4 +1,4 @@
-"""How much the jobs that absorb resent lines shuffle and write."""
+"""How much the jobs that absorb resent lines read, shuffle and write."""
 
 from datetime import datetime, timedelta
 from hashlib import shake_128
@@ -54,6 +54,11 @@ def test_the_sales_load_shuffles_and_writes_the_whole_lines_once(spark, wide_lin
     assert cost.written_rows == LINES
 
 
+def test_the_sales_load_picks_the_current_lines_once(spark, wide_lines):
+    cost = cost_of(spark, lambda: all_channel_sales_load(spark, wide_lines))
+    assert 0 < cost.read_rows < 3.5 * LINES
+
+
 def test_the_share_stream_shuffles_the_whole_lines_once_and_frees_its_working_tables(spark, wide_lines):
     working = set(Path(shared_folder(spark)).glob("rows-*"))
     cost = cost_of(spark, lambda: corrected_share_stream(spark, wide_lines).toArrow())

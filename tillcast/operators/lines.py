Pick and type the lines once in all_channel_sales_load

Symptom: all_channel_sales_load picked each line's last version and parsed its date twice, once for the quarantine and once for the sales table.
Evidence: On 5,000,000 deliveries it scanned order_lines six times, and the four stages that find and compare resent lines ran twice with the same row counts.
Fix: One pass writes all lines as an unpublished draft of the table. The untimed ones are read back from it for the quarantine, then the rest is published. Calendar columns are added after the sort, so sorted rows are no wider.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1358 -> 1178 s, shuffle 4.72 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 4.60 -> 2.75 GB, longest task 22 -> 23 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6220 -> 5187 s, shuffle 28.17 -> 27.07 GB, spill 4.53 -> 2.05 GB, read 27.13 -> 16.09 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 1076 -> 1076 MB; with hot keys, at 1 GB of input CPU 1258 -> 1135 s, shuffle 4.68 -> 4.52 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 2.66 GB, longest task 21 -> 22 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -32,10 +32,17 @@ def with_sale_hour(
 
 
 def with_sale_time(
-    lines: DataFrame, dialect: str = "day_first", date: str = "order_date", time: str = "order_time"
+    lines: DataFrame,
+    dialect: str = "day_first",
+    date: str = "order_date",
+    time: str = "order_time",
+    keep_untimed: bool = False,
 ) -> DataFrame:
-    """Add `order_timestamp`, dropping lines whose date or time cannot be read."""
-    return _keep_readable(lines, SALE_TIME, dates.parse_timestamp(date, time, dialect))
+    """Add `order_timestamp`. Lines whose date or time cannot be read are dropped, or with `keep_untimed` get null."""
+    parsed = dates.parse_timestamp(date, time, dialect)
+    if keep_untimed:
+        return lines.withColumn(SALE_TIME, evaluated_once(parsed))
+    return _keep_readable(lines, SALE_TIME, parsed)
 
 
 def dated_sums(

@@ -1,5 +1,7 @@
 """One sales table for the lines that tills deliver and those that stores upload."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,8 @@ from tillcast.sources.snapshots import monthly_table
 from tillcast.sources.tables import read_table
 from tillcast.sources.workspace import materialize, output_folder, release
 
+_TIME_TEXTS = ("order_date", "order_time")
+
 
 def all_channel_sales_load(
     spark: SparkSession, source: str, output: str | None = None, dialect: str = "day_first"
@@ -46,12 +50,21 @@ def all_channel_sales_load(
     exact = {"quantity": F.col(UNITS), "total_price": money(CENTS, "decimal(10,2)")}
     lines = with_amounts(lines).withColumns(exact).drop(UNITS, CENTS)
 
-    timed = with_calendar(with_sale_time(lines, dialect), SALE_TIME).drop("order_date", "order_time")
-    untimed = lines.withColumn("problem", sale_time_problem(has_valid_time(), dialect)).where(F.isnotnull("problem"))
+    unreadable = {name: F.when(F.isnull(SALE_TIME), F.col(name)) for name in _TIME_TEXTS}
+    sales = with_sale_time(lines, dialect, keep_untimed=True).withColumns(unreadable)
+    add_calendar = partial(with_calendar, timestamp=SALE_TIME)
+    columns = dict(add_calendar(sales).drop(*_TIME_TEXTS).dtypes)
     day = F.col(SALE_TIME).cast("date")
-    table = monthly_table(spark, child(folder, "all_sales"), dict(timed.dtypes), SALE_TIME, grain=day)
+    # Lines without a day are spread by their origin, so that they do not all meet in one task.
+    grain = F.coalesce(F.unix_date(day), F.hash("line_id", "file_id", "line_no"))
+    table = monthly_table(spark, child(folder, "all_sales"), columns, SALE_TIME, grain=grain)
+
+    # One pass writes all lines. Those without a sale time are read back for the quarantine and never published.
+    timed, untimed = table.write_draft(sales, add_calendar).split_off_nulls()
+    problem = sale_time_problem(has_valid_time(), dialect)
+    explained = table.read_draft(untimed).select(*lines.columns, problem.alias("problem"))
     quarantines = {
-        "untimed": lambda: write_table(untimed, child(folder, "untimed_sales")),
+        "untimed": lambda: write_table(explained, child(folder, "untimed_sales")),
         "rejected": lambda: write_table(rejected_records(records), child(folder, "rejected_uploads")),
     }
     set_aside = concurrently(spark, quarantines)["untimed"]

@@ -20,6 +20,7 @@ from tillcast.sources.workspace import cached
 
 MAX_LAYERS = 8
 _GRAIN = "_grain"
+_NULL_PARTITION = "none"
 _PART = "part"
 _VERSIONS = "versions"
 
@@ -36,6 +37,18 @@ class Batch(NamedTuple):
     number: int = 0
 
 
+class Draft(NamedTuple):
+    """Rows that have been written for a table, but belong to none of its versions yet."""
+
+    columns: dict[str, str]
+    folders: Folders
+
+    def split_off_nulls(self) -> tuple["Draft", "Draft"]:
+        """The rows that have a value for the table's `partition`, and those that have none."""
+        nulls = _among(self.folders, [_NULL_PARTITION])
+        return Draft(self.columns, _exchanged(self.folders, nulls, {})), Draft(self.columns, nulls)
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """One version of a table: each partition's folders, each feed's last batch, and named points in time."""
@@ -84,7 +97,9 @@ class SnapshotTable:
         grain: Column | None = None,
     ):
         self.spark, self.location, self.columns, self.rule = spark, str(location), dict(columns), rule
-        self.partition = F.lit("all") if partition is None else F.coalesce(partition.cast("string"), F.lit("none"))
+        self.partition = (
+            F.lit("all") if partition is None else F.coalesce(partition.cast("string"), F.lit(_NULL_PARTITION))
+        )
         self.grain = F.lit(0) if grain is None else grain
         self._versions = files.child(self.location, _VERSIONS)
         self._known: Snapshot | None = None
@@ -127,7 +142,21 @@ class SnapshotTable:
 
         return self._read(touched, matching)
 
-    def replace(self, rows: DataFrame, batch: Batch | None = None, marks: Marks | None = None) -> None:
+    def write_draft(self, rows: DataFrame, complete: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Draft:
+        """Write rows without publishing them, so that other results can be read from them first.
+
+        `complete` adds derived columns once the rows are shuffled and sorted. The result must have the table's
+        columns with their types. Further columns are written too, but only `read_draft` shows them.
+        """
+        rows = self._arranged(rows)
+        # Left to itself, the writer would sort by partition only after the rows have been widened.
+        rows = complete(rows if self.rule else rows.sortWithinPartitions(_PART))
+        return Draft(dict(rows.drop(_PART).dtypes), self._store(self.snapshot(), rows))
+
+    def read_draft(self, draft: Draft) -> DataFrame:
+        return self._scan(draft.folders.values(), draft.columns).drop(LAYER)
+
+    def replace(self, rows: DataFrame | Draft, batch: Batch | None = None, marks: Marks | None = None) -> None:
         """Make `rows` the whole table, unless `batch` has been applied."""
         current = self.snapshot()
         if not current.includes(batch):
@@ -197,23 +226,32 @@ class SnapshotTable:
         layered = [layers for layers in folders.values() if len(layers) > 1]
         return rows.unionByName(self._typed(self.rule.combine(narrow(self._scan(layered))))) if layered else rows
 
-    def _scan(self, partitions: Iterable[list[str]]) -> DataFrame:
+    def _scan(self, partitions: Iterable[list[str]], columns: Mapping[str, str] | None = None) -> DataFrame:
         paths = [files.child(self.location, folder) for layers in partitions for folder in layers]
-        reader = self.spark.read.schema(ddl({**self.columns, LAYER: "bigint"})).option("recursiveFileLookup", True)
+        schema = ddl({**(columns or self.columns), LAYER: "bigint"})
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
         # The limit tells the optimizer that unions and joins with a new table need no work.
         return reader.parquet(*paths) if paths else reader.parquet().limit(0)
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
 
-    def _write(self, current: Snapshot, rows: DataFrame, shuffle: bool = True) -> Folders:
-        version = current.version + 1
-        update = files.child("data", f"{version:010d}-{uuid.uuid4().hex[:8]}")
-        rows = self._typed(rows).withColumn(_PART, self.partition)
+    def _write(self, current: Snapshot, rows: DataFrame | Draft, shuffle: bool = True) -> Folders:
+        if isinstance(rows, Draft):
+            return rows.folders
+        return self._store(current, self._arranged(self._typed(rows), shuffle))
+
+    def _arranged(self, rows: DataFrame, shuffle: bool = True) -> DataFrame:
+        rows = rows.withColumn(_PART, self.partition)
         if shuffle:
             rows = clustered(rows.withColumn(_GRAIN, self.grain), _PART, _GRAIN).drop(_GRAIN)
+        return rows.sortWithinPartitions(_PART, *self.rule.keys) if self.rule else rows
+
+    def _store(self, current: Snapshot, rows: DataFrame) -> Folders:
+        version = current.version + 1
+        update = files.child("data", f"{version:010d}-{uuid.uuid4().hex[:8]}")
         if self.rule:
-            rows = rows.sortWithinPartitions(_PART, *self.rule.keys).withColumn(LAYER, F.lit(version).cast("bigint"))
+            rows = rows.withColumn(LAYER, F.lit(version).cast("bigint"))
         target = files.child(self.location, update)
         rows.write.partitionBy(_PART).parquet(target)
         return {name: [files.child(update, name)] for name in files.list_names(self.spark, target)}
