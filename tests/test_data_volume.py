@@ -64,3 +64,9 @@ def test_the_share_stream_shuffles_the_whole_lines_once_and_frees_its_working_ta
     cost = cost_of(spark, lambda: corrected_share_stream(spark, wide_lines).toArrow())
     assert 0 < cost.shuffled_bytes < 1.5 * LINES * TEXT_BYTES
     assert set(Path(shared_folder(spark)).glob("rows-*")) == working
+
+
+def test_the_share_stream_picks_the_last_versions_once(spark, wide_lines):
+    cost = cost_of(spark, lambda: corrected_share_stream(spark, wide_lines))
+    assert 0 < cost.read_rows < 4.5 * LINES
+    assert cost.written_rows < 1.1 * LINES

Pick a batch's last versions once in corrected_share_stream

Symptom: corrected_share_stream picked each line's last version twice per batch, once for the tallies and once for the line table.
Evidence: On 5,000,000 deliveries it scanned the batch six times with all columns, and shuffled the ids and the resent lines twice.
Fix: The new layer is written first as a draft, tallied from its files, and published after the tallies as before. Only stored ids can repeat at that point, so they are not searched for again, and the scan for resent lines is skipped when there are none.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1110 -> 764 s, shuffle 3.68 -> 3.34 GB, spill 0.00 -> 0.00 GB, read 5.06 -> 2.91 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 5426 -> 3402 s, shuffle 22.06 -> 19.91 GB, spill 4.10 -> 2.05 GB, read 30.16 -> 17.44 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 1076 -> 1076 MB; with hot keys, at 1 GB of input CPU 1111 -> 714 s, shuffle 3.65 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 4.81 -> 2.78 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -93,26 +93,31 @@ def as_deliveries(lines: DataFrame) -> DataFrame:
     return lines.withColumn(DELIVERIES, F.lit(1).cast("bigint"))
 
 
-def latest_versions(deliveries: DataFrame, key: str = "line_id", arrival: str = "received_at") -> DataFrame:
+def latest_versions(
+    deliveries: DataFrame, key: str = "line_id", arrival: str = "received_at", repeated: DataFrame | None = None
+) -> DataFrame:
     """The last delivery of each key, whole, and the number of `deliveries`.
 
     Ties go to the row that sorts last by its other columns. This is a plain maximum, so batches may be
     merged in any order, and a flood of copies shrinks to one row per task before the shuffle. A key's only
     delivery needs no comparing and stays where it is. The deliveries must be the same each time they are read.
+
+    `repeated`, if given, must hold every key that has several deliveries, and saves the pass that finds them.
     """
     others = [name for name in deliveries.columns if name not in (key, arrival, DELIVERIES)]
-    single, contested = _split_by_repeats(deliveries, key)
+    single, contested = _split_by_repeats(deliveries, key, repeated)
     latest = contested.groupBy(key).agg(
         F.max(F.struct(arrival, *others)).alias("_latest"), F.sum(DELIVERIES).alias(DELIVERIES)
     )
     return single.unionByName(latest.select(key, "_latest.*", DELIVERIES))
 
 
-def keep_latest(stored: DataFrame, deliveries: DataFrame) -> DataFrame:
-    return latest_versions(stored.unionByName(deliveries))
+def keep_latest(stored: DataFrame, deliveries: DataFrame, one_per_key: bool = False) -> DataFrame:
+    """The `latest_versions` of both together. If each side has `one_per_key`, only stored keys can repeat."""
+    return latest_versions(stored.unionByName(deliveries), repeated=stored if one_per_key else None)
 
 
-def _split_by_repeats(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def _split_by_repeats(rows: DataFrame, key: str, repeated: DataFrame | None) -> tuple[DataFrame, DataFrame]:
     """The rows whose key surely occurs once, and all others. Only keys are shuffled to tell them apart.
 
     Each repeated key sets three bits in one word of a Bloom filter. A false hit just puts a single row
@@ -122,11 +127,14 @@ def _split_by_repeats(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     address = F.shiftrightunsigned(hashed, 64 - _FILTER_ADDRESS_BITS)
     places = (F.shiftright(hashed, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
     bits = reduce(lambda left, right: left.bitwiseOR(right), map(_single_bit, places))
-    repeated = rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
-    words = repeated.groupBy(address.alias("_address")).agg(F.bit_or(bits).alias("_word"))
+    if repeated is None:
+        repeated = rows.groupBy(key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
+    # A word that cannot be null gets no filter of its own in either result, so both share one broadcast.
+    words = repeated.groupBy(address.alias("_address")).agg(F.zeroifnull(F.bit_or(bits)).alias("_word"))
     probed = rows.withColumn("_address", address).join(F.broadcast(words), "_address", "left")
-    is_hit = F.zeroifnull("_word").bitwiseAND(bits) == bits
-    return probed.where(~is_hit).select(*rows.columns), probed.where(is_hit).select(*rows.columns)
+    # Only a row that has met a word can be a hit, so Spark skips the scan for hits if no key repeats.
+    is_hit = F.col("_word").bitwiseAND(bits) == bits
+    return probed.where(F.isnull("_word") | ~is_hit).select(*rows.columns), probed.where(is_hit).select(*rows.columns)
 
 
 def _single_bit(place: Column) -> Column:

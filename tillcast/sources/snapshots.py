@@ -188,7 +188,7 @@ class SnapshotTable:
             written = self._write(current, combine(self._read(touched), changes))
         self._publish(current, _exchanged(current.folders, touched, written), batch)
 
-    def append(self, changes: DataFrame, batch: Batch | None = None, marks: Marks | None = None) -> None:
+    def append(self, changes: DataFrame | Draft, batch: Batch | None = None, marks: Marks | None = None) -> None:
         """Store changes, one row per key, as a new layer of their partitions, unless `batch` has been applied.
 
         Nothing stored is read or rewritten; readers combine the layers by the table's rule. Once a partition has

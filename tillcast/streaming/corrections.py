@@ -38,12 +38,14 @@ def corrected_share_stream(
     shares = SnapshotTable(spark, run.path(run.name), _SHARE_COLUMNS)
 
     def take(rows: DataFrame, batch: Batch) -> None:
-        arrived = as_deliveries(rows)
-        # The tallies go first: if the batch is replayed, the former versions must still be in the table.
-        with materialized(lines.read_around(arrived.select("line_id").distinct(), "line_id")) as former:
-            change = _tally(keep_latest(former, arrived), 1).unionByName(_tally(former, -1))
-            tallies.merge(change, _add_tallies, batch)
-        lines.append(latest_versions(arrived), batch)
+        if not all(table.snapshot().includes(batch) for table in (tallies, lines)):
+            layer = lines.write_draft(latest_versions(as_deliveries(rows)))
+            arrived = lines.read_draft(layer)
+            # The tallies go first: if the batch is replayed, the former versions must still be in the table.
+            with materialized(lines.read_around(arrived, "line_id")) as former:
+                change = _tally(keep_latest(former, arrived, one_per_key=True), 1).unionByName(_tally(former, -1))
+                tallies.merge(change, _add_tallies, batch)
+            lines.append(layer, batch)
         shares.replace(_shares_of(tallies.read()), batch)
 
     run.each_batch(run.read(source, DELIVERED_LINES), take)
