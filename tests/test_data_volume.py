@@ -38,6 +38,14 @@ def test_merging_and_reading_shuffle_the_whole_lines_once(spark, wide_lines):
     assert 0 < cost.shuffled_bytes < 1.5 * LINES * TEXT_BYTES
 
 
+@pytest.mark.parametrize("batches, passes", [(1, 4), (4, 5)])
+def test_a_merge_reads_only_its_own_slice_and_frees_it(spark, wide_lines, batches, passes):
+    working = set(Path(shared_folder(spark)).glob("rows-*"))
+    cost = cost_of(spark, lambda: latest_line_upsert(spark, wide_lines, batches=batches))
+    assert 0 < cost.read_rows < (passes + 0.5) * LINES
+    assert set(Path(shared_folder(spark)).glob("rows-*")) == working
+
+
 @pytest.mark.parametrize("address_bits", [1, 4, 20])
 def test_latest_versions_are_exact_however_full_the_filter(spark, monkeypatch, address_bits):
     monkeypatch.setattr(upserts, "_FILTER_ADDRESS_BITS", address_bits)

@@ -180,6 +180,29 @@ def test_a_new_file_counts_once_however_old_its_rows(spark, tmp_path, job):
         assert_same_table(table.toArrow(), sql_result(job, source).select(table.columns))
 
 
+def test_each_slice_is_published_with_the_versions_of_its_own_time(spark, tmp_path):
+    sent = [(1, 1), (1, 2), (1, 30), (2, 1), (2, 1), (None, 3), (None, 29), (3, 31), (2**50, 2)]
+    lines = [line(key, quantity=day, received_at=datetime(2024, 1, day)) for key, day in sent]
+    never_received = [line(key, received_at=None) for key in (1, 4)]
+    source = write_tables(tmp_path / "input", order_lines=lines + never_received)
+    columns = ("line_id", "quantity", "deliveries")
+
+    with stopped_before_commit("current_lines", commit=3):
+        latest_line_upsert(spark, source, str(tmp_path))
+    stopped = read_snapshot(spark, str(tmp_path / "current_lines"))
+    assert tuples(stopped, *columns) == [(None, 3, 1), (1, 2, 2), (2, 1, 2), (2**50, 2, 1)]
+
+    resumed = latest_line_upsert(spark, source, str(tmp_path))
+    assert tuples(resumed, *columns) == [(None, 29, 2), (1, 30, 3), (2, 1, 2), (3, 31, 1), (2**50, 2, 1)]
+
+
+@pytest.mark.parametrize("lines", [[], [line(received_at=None)]])
+def test_files_without_a_delivery_publish_nothing(spark, tmp_path, lines):
+    source = write_tables(tmp_path / "input", order_lines=lines)
+    assert tuples(latest_line_upsert(spark, source, str(tmp_path))) == []
+    assert not (tmp_path / "current_lines").exists()
+
+
 def test_layers_are_compacted_without_rewriting_a_large_one(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(snapshots, "MAX_LAYERS", 3)
     table = SnapshotTable(spark, str(tmp_path), {"key": "bigint", "total": "bigint"}, rule=Rule("newest", ["key"]))

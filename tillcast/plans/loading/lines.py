Split a batch into its slices once in latest_line_upsert

Symptom: latest_line_upsert read the whole batch three times for every time slice, because filters and column choices do not reach the files of a stream's batch.
Evidence: On 5,000,000 deliveries in three slices it scanned order_lines ten times with all columns; nine of those scans kept a third of the rows.
Fix: One unsorted pass stores the batch by slice in a working folder. Each merge reads only its own slice and then frees it. The slices are merged and published one by one as before, and a single slice is not copied.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1250 -> 999 s, shuffle 3.62 -> 3.62 GB, spill 0.00 -> 0.00 GB, read 10.89 -> 6.94 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 5927 -> 5246 s, shuffle 21.44 -> 21.42 GB, spill 2.03 -> 2.28 GB, read 65.38 -> 41.89 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1221 -> 1160 s, shuffle 3.59 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 10.43 -> 6.75 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -24,7 +24,7 @@ from tillcast.sources.files import child
 from tillcast.sources.sinks import clustered, write_table
 from tillcast.sources.snapshots import Batch, SnapshotTable
 from tillcast.sources.tables import read_table
-from tillcast.sources.workspace import output_folder
+from tillcast.sources.workspace import materialized_slices, output_folder, release
 from tillcast.streaming.runner import each_new_file
 
 # Telling the versions of a line apart takes its id and the time of each delivery.
@@ -84,9 +84,12 @@ def latest_line_upsert(spark: SparkSession, source: str, output: str | None = No
         if before.includes(begun):
             rows = rows.where(F.col("received_at") > wall_clock(before.mark(begun.feed)))
         slices = time_slices(rows, "received_at", batches)
-        for end, in_slice in slices.items():
-            step = batch if end == max(slices) else None if table.snapshot().includes(begun) else begun
-            table.append(latest_versions(as_deliveries(rows.where(in_slice))), step, {begun.feed: end})
+        # Every pass over a stream's batch reads all its rows and columns, and a merge makes several.
+        with materialized_slices(rows, list(slices.values())) as stored:
+            for end, arrived in zip(slices, stored):
+                step = batch if end == max(slices) else None if table.snapshot().includes(begun) else begun
+                table.append(latest_versions(as_deliveries(arrived)), step, {begun.feed: end})
+                release(arrived)
 
     each_new_file(spark, "current_lines", folder, source, DELIVERED_LINES, take)
     numbers = {name: F.nanvl(name, F.lit(None)) for name in ("quantity", "total_price")}

@@ -9,12 +9,15 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillcast.sources.files import child, remove
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_SLICE = "_slice"
 _MATERIALIZED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -70,6 +73,28 @@ def materialized(rows: DataFrame) -> Iterator[DataFrame]:
         release(stored)
 
 
+@contextmanager
+def materialized_slices(rows: DataFrame, conditions: Sequence[Column]) -> Iterator[list[DataFrame]]:
+    """The rows that meet each of some conditions that exclude each other, for the length of a block.
+
+    Several slices are stored in one pass, so that reading one skips the others. `release` frees a slice early.
+    """
+    if len(conditions) < 2:
+        yield [rows.where(condition) for condition in conditions]
+        return
+    number = F.coalesce(*(F.when(condition, place) for place, condition in enumerate(conditions)))
+    # A task that may keep a file open for every slice does not sort its rows to write them.
+    with _setting(rows.sparkSession, _OPEN_FILES_SETTING, len(conditions) + 1):
+        stored = materialize(rows.withColumn(_SLICE, number).where(F.isnotnull(_SLICE)), partition_by=[_SLICE])
+    try:
+        slices = [stored.where(F.col(_SLICE) == place).drop(_SLICE) for place in range(len(conditions))]
+        for place, piece in enumerate(slices):
+            _MATERIALIZED[piece] = child(_MATERIALIZED[stored], f"{_SLICE}={place}")
+        yield slices
+    finally:
+        release(stored)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors for the length of a block. Lost blocks are recomputed."""
@@ -80,6 +105,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: int) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 @functools.cache
 def _local_folder() -> str:
     folder = tempfile.mkdtemp(prefix="tillcast-")
